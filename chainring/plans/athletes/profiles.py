@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainring.jobs import job
 from chainring.operators.frames import derive
 from chainring.sources.tables import read_table
 
@@ -24,6 +25,7 @@ def settings_by_sport(profiles: DataFrame) -> DataFrame:
     )
 
 
+@job
 def sport_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each athlete's settings for riding, running, swimming and other sports."""
     return settings_by_sport(read_table(spark, data_dir, "athlete_profiles"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chainring.functions.numeric import finite, whole
 from chainring.functions.times import strict_date
+from chainring.jobs import job
 from chainring.operators.frames import aggregate, derive, latest, named
 from chainring.plans.periods import DEFAULT_LOAD_BORDERS, Season, cut_into_loads
 from chainring.sources.commits import publish
@@ -90,6 +90,7 @@ def merge_fetch(store: KeyedTable, json_path: str, label: str) -> None:
     store.upsert_newer(latest(fetched, store.key, "fetched_at"), "fetched_at", label)
 
 
+@job
 def wellness_prepared(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn the wellness feed into one filled row per athlete and day; rows with a bad date go to quarantine."""
     out = out or new_folder(spark, "wellness")
@@ -98,13 +99,15 @@ def wellness_prepared(spark: SparkSession, data_dir: str, out: str | None = None
     return prepare_wellness(feed)
 
 
+@job
 def current_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each athlete's latest loads, threshold power and weight as whole numbers."""
     return latest_fitness(current_days(read_table(spark, data_dir, "wellness_days")))
 
 
+@job
 def wellness_upsert(
-    spark: SparkSession, data_dir: str, out: str | None = None, borders: Sequence[dt.datetime] = DEFAULT_LOAD_BORDERS
+    spark: SparkSession, data_dir: str, out: str | None = None, borders: Sequence[str] = DEFAULT_LOAD_BORDERS
 ) -> DataFrame:
     """Backfill the stored wellness table load by load, keeping the newest version of each day.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.functions.display import speed_kmh
+from chainring.jobs import job
 from chainring.models.features import DURATION_FEATURES, DURATION_LABEL
 from chainring.operators.frames import aggregate, derive, small_frame
 from chainring.operators.moments import total_moments
@@ -96,21 +97,25 @@ def principal_components(rows: DataFrame) -> DataFrame:
     return small_frame(rows.sparkSession, records, schema)
 
 
+@job
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each duration feature and the label: mean, spread, median, range and histogram."""
     return describe_columns(model_rows_of_tables(spark, data_dir))
 
 
+@job
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the duration features with each other and the label, to spot redundant and useless ones."""
     return correlate_columns(model_rows_of_tables(spark, data_dir))
 
 
+@job
 def feature_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the principal components of the duration features and the variance that each explains."""
     return principal_components(model_rows_of_tables(spark, data_dir))
 
 
+@job
 def ride_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag summary rows whose distance, climb, duration or speed lies outside the box-plot fences."""
     summary = derive(summary_of_tables(spark, data_dir), speed_kmh=speed_kmh("distance_meters", "duration_seconds"))

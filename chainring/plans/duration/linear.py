@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chainring.jobs import job
 from chainring.models.linear import (
     ALPHAS,
     LINEAR_GRIDS,
@@ -58,6 +59,7 @@ def personal_model_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SCHEMAS["saved_models"], key=["athlete_id", "model"])
 
 
+@job
 def duration_linear_fits(spark: SparkSession, data_dir: str, alpha: float = 1.0, l1_ratio: float = 0.5) -> DataFrame:
     """Fit ridge, lasso and elastic net on all rides to convergence and show their weights per standardised unit."""
     moments = total_moments(model_rows_of_tables(spark, data_dir), FEATURES_AND_LABEL)
@@ -69,6 +71,7 @@ def duration_linear_fits(spark: SparkSession, data_dir: str, alpha: float = 1.0,
     return small_frame(spark, records, schema)
 
 
+@job
 def linear_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate every linear setting on five blocks of time and mark the best of each model."""
     rows = consecutive_folds(model_rows_of_tables(spark, data_dir), ["ride_date", "activity_id", "athlete_id"])
@@ -83,6 +86,7 @@ def linear_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, records, schema)
 
 
+@job
 def athlete_duration_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Tune, fit and store a personal ridge model for every athlete, replacing their earlier one."""
     fitted = checkpoint(fit_personal_models(model_rows_of_tables(spark, data_dir)))

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chainring.functions.numeric import array_of
+from chainring.jobs import job
 from chainring.models.features import DURATION_FEATURES, DURATION_LABEL
 from chainring.operators.frames import aggregate
 from chainring.operators.splits import split_rows
@@ -47,11 +48,13 @@ def model_rows_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(model_rows(summary_of_tables(spark, data_dir)))
 
 
+@job
 def duration_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the summary as CSV and turn its complete rows into features and label."""
     return read_model_rows(spark, store_summary(spark, data_dir, out or new_folder(spark, "duration")))
 
 
+@job
 def duration_row_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the duration rows into a repeatable 80/20 split and five cross-validation folds."""
     return split_rows(model_rows_of_tables(spark, data_dir).select(*SUMMARY_KEY), SUMMARY_KEY)

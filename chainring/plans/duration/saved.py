@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chainring.functions.errors import error_measures
+from chainring.jobs import job
 from chainring.models.features import DURATION_LABEL
 from chainring.models.personal import score_with_own_models, unusable_models, usable_models
 from chainring.operators.frames import aggregate, derive, rows_at_max, small_frame
@@ -27,7 +28,8 @@ def read_metrics_log(spark: SparkSession, path: str) -> DataFrame:
     metrics = read_csv(spark, path, schema) if files.exists(spark, path) else small_frame(spark, [], schema)
     if metrics.isEmpty():
         log.warning("There are no model metrics at %s. Train the duration models first.", path)
-    return metrics
+    # CSV reads empty text as null, and every run names its model.
+    return derive(metrics, model="coalesce(model, '')")
 
 
 def best_runs(metrics: DataFrame) -> DataFrame:
@@ -45,6 +47,7 @@ def score_rides(summary: DataFrame, saved_models: DataFrame) -> DataFrame:
     return scored.select(*SUMMARY_KEY, "model", "predicted_seconds", DURATION_LABEL)
 
 
+@job
 def best_model_runs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the training metrics as CSV and show each athlete's best duration model."""
     landing = f"{out or new_folder(spark, 'metrics')}/landing/metrics"
@@ -53,17 +56,20 @@ def best_model_runs(spark: SparkSession, data_dir: str, out: str | None = None)
     return best_runs(read_metrics_log(spark, landing))
 
 
+@job
 def saved_model_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the saved models that cannot be evaluated, with what is wrong with each."""
     return unusable_models(read_table(spark, data_dir, "saved_models"))
 
 
+@job
 def saved_model_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply each athlete's saved models to their rides, and record the models that are unusable."""
     publish(saved_model_problems(spark, data_dir), f"{out or new_folder(spark, 'scores')}/unusable_models")
     return score_rides(summary_of_tables(spark, data_dir), read_table(spark, data_dir, "saved_models"))
 
 
+@job
 def saved_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each athlete's saved models still predict their rides: MSE, MAE, MAPE and R squared."""
     scored = score_rides(summary_of_tables(spark, data_dir), read_table(spark, data_dir, "saved_models"))

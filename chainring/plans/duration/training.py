@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainring.jobs import job
 from chainring.models.features import DURATION_FEATURES
 from chainring.models.forest import TREE_COUNTS, fit_spark_forest, grow_forest, held_out_forest_errors
 from chainring.models.linear import LINEAR_GRIDS, fit_linear, fold_scores, held_out_errors, lasso, other_folds, ridge
@@ -90,6 +91,7 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, METRICS_SCHEMA)
 
 
+@job
 def train_from_summary(spark: SparkSession, summary_path: str, metrics_path: str, models_path: str) -> DataFrame:
     """Tune the duration models on a stored summary, publish them in place of the old ones and return the metrics.
 
@@ -104,6 +106,7 @@ def train_from_summary(spark: SparkSession, summary_path: str, metrics_path: str
     return read_metrics(spark, metrics_path)
 
 
+@job
 def duration_training(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Summarise all rides, then tune, cross-validate and save four models of their duration."""
     out = out or new_folder(spark, "duration")
@@ -111,6 +114,7 @@ def duration_training(spark: SparkSession, data_dir: str, out: str | None = None
     return train_from_summary(spark, summary_path, f"{out}/duration_metrics", f"{out}/duration_models")
 
 
+@job
 def duration_feature_importance(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rank the features by their share of the error that a forest's splits remove; save both forest and ranking."""
     rows = model_rows_of_tables(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainring.functions.times import strict_timestamp, utc_date
+from chainring.jobs import job
 from chainring.operators.frames import aggregate, derive, latest
 from chainring.operators.joins import flag_matches
 from chainring.plans.periods import DEFAULT_RUN_DAY, DEFAULT_START_DATE, Season
@@ -55,6 +56,7 @@ def read_planned(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, PLANNED_SCHEMA, UNPAIRED_TEXT)
 
 
+@job
 def listed_activities(
     spark: SparkSession,
     data_dir: str,
@@ -71,6 +73,7 @@ def listed_activities(
     return flag_matches(list_activities(feed, season), _cached_bodies(spark, data_dir), "activity_id", "cached")
 
 
+@job
 def planned_export(
     spark: SparkSession,
     data_dir: str,
@@ -85,6 +88,7 @@ def planned_export(
     return read_planned(spark, f"{out}/planned")
 
 
+@job
 def unplanned_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rides that no workout is paired with, beside their athlete's counts of all and of such rides."""
     samples = distinct_samples(read_table(spark, data_dir, "ride_samples"))
@@ -118,6 +122,7 @@ def look_up_activities(asked: DataFrame, cached: DataFrame, samples: DataFrame)
     )
 
 
+@job
 def activity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the rides that workouts are paired with in the cache and the sample table, found or not."""
     asked = paired_activities(read_table(spark, data_dir, "planned_workouts"))

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainring.jobs import job
 from chainring.operators.frames import small_frame
 from chainring.plans.duration.rows import model_rows
 from chainring.plans.duration.training import METRICS_SCHEMA, read_metrics, save_run, tune_models
@@ -17,6 +18,7 @@ from chainring.sources.commits import Commits, current
 from chainring.workspace import new_folder
 
 
+@job
 def nightly_refresh(
     spark: SparkSession,
     data_dir: str,

@@ -12,7 +12,7 @@ from chainring.functions.times import between_days, timestamp_literal
 
 DEFAULT_START_DATE = "01/01/2025"
 DEFAULT_RUN_DAY = "2025-06-30"
-DEFAULT_LOAD_BORDERS = (dt.datetime(2025, 3, 1, tzinfo=dt.UTC), dt.datetime(2025, 5, 1, tzinfo=dt.UTC))
+DEFAULT_LOAD_BORDERS = ("2025-03-01", "2025-05-01")
 
 
 @dataclass(frozen=True)
@@ -35,10 +35,11 @@ class Season:
         return between_days(day, self.start, self.run_day + dt.timedelta(days=days_after))
 
 
-def cut_into_loads(rows: DataFrame, arrived_at: str, borders: Sequence[dt.datetime]) -> list[DataFrame]:
-    """Cut a backlog into loads by arrival time: before the first border, between borders, and the rest."""
-    lower = ["true", *(f"{arrived_at} >= {timestamp_literal(border)}" for border in borders)]
-    upper = [*(f"{arrived_at} < {timestamp_literal(border)}" for border in borders), "true"]
+def cut_into_loads(rows: DataFrame, arrived_at: str, borders: Sequence[str]) -> list[DataFrame]:
+    """Cut a backlog into loads at the given UTC dates or times: before the first, between them, and the rest."""
+    instants = [timestamp_literal(dt.datetime.fromisoformat(border)) for border in borders]
+    lower = ["true", *(f"{arrived_at} >= {instant}" for instant in instants)]
+    upper = [*(f"{arrived_at} < {instant}" for instant in instants), "true"]
     return [rows.where(f"{since} AND {until}") for since, until in zip(lower, upper)]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainring.functions.numeric import double, is_finite, positive_part
 from chainring.functions.times import seconds_between
+from chainring.jobs import job
 from chainring.models.features import POWER_COLUMNS, POWER_FEATURES
 from chainring.operators.fills import carry_over_gaps, interpolate_gaps
 from chainring.operators.frames import aggregate, derive
@@ -130,18 +131,21 @@ def stored_features(spark: SparkSession, data_dir: str, out: str, fill: Fill) ->
     return store_features(features, paired_activities(read_table(spark, data_dir, "planned_workouts")), out)
 
 
+@job
 def power_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Prepare features and target for every sample of unplanned rides, with readings carried over gaps."""
     features = stored_features(spark, data_dir, out or new_folder(spark, "power"), carry_over_gaps)
     return features.drop("athlete_id", "place")
 
 
+@job
 def power_features_interpolated(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Prepare features and target for every sample of unplanned rides, with gaps bridged by straight lines."""
     features = stored_features(spark, data_dir, out or new_folder(spark, "power"), interpolate_gaps)
     return features.drop("athlete_id", "place")
 
 
+@job
 def power_features_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the features over each athlete's whole history as one series, for models that were trained that way."""
     census = read_table(spark, data_dir, "ride_samples")
@@ -150,6 +154,7 @@ def power_features_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_rows(drop_planned(sample_features(histories), paired)).drop("place")
 
 
+@job
 def route_power_features(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Build the power model's features for every point of every route."""
     return route_features(read_routes(spark, data_dir, gpx_folder)).withColumnRenamed("place", "point_no")

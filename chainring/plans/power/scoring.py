@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainring.jobs import job
 from chainring.models.attribution import explain_predictions
 from chainring.models.features import POWER_FEATURES, POWER_TARGET, WINDOW_LENGTH
 from chainring.models.power import PowerModel, TrainingSet, ride_blocks
@@ -45,6 +46,7 @@ def predict_along_routes(model: PowerModel, route_files: DataFrame, rider: Rider
     )
 
 
+@job
 def score_activities(
     spark: SparkSession, data_dir: str, model_folder: str, activity_id: int | None = None
 ) -> DataFrame:
@@ -59,6 +61,7 @@ def score_activities(
     return replay_rides(model, ride_blocks(features, model.length))
 
 
+@job
 def score_routes(
     spark: SparkSession,
     data_dir: str,
@@ -74,6 +77,7 @@ def score_routes(
     return predict_along_routes(load_model(spark, model_folder), read_routes(spark, data_dir, gpx_folder), rider)
 
 
+@job
 def power_activity_scoring(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train and save a power model on the unplanned rides, then replay all rides through the saved model."""
     out = out or new_folder(spark, "power")
@@ -84,6 +88,7 @@ def power_activity_scoring(spark: SparkSession, data_dir: str, out: str | None =
     return replay_rides(load_model(spark, out), blocks)
 
 
+@job
 def route_power_prediction(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train and save a power model, then predict the watts along every uploaded route."""
     out = out or new_folder(spark, "power")
@@ -91,6 +96,7 @@ def route_power_prediction(spark: SparkSession, data_dir: str, out: str | None =
     return score_routes(spark, data_dir, out)
 
 
+@job
 def power_feature_attribution(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train a power model and explain each of its test predictions by the features' Shapley contributions."""
     out = out or new_folder(spark, "power")
@@ -100,6 +106,7 @@ def power_feature_attribution(spark: SparkSession, data_dir: str, out: str | Non
     return explain_predictions(load_model(spark, out), data.blocks.where(f"split = '{TEST}'"), means)
 
 
+@job
 def power_feature_influence(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sum up the Shapley contributions per feature: how many watts each moves a test prediction."""
     return aggregate(

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainring.jobs import job
 from chainring.operators.frames import derive
 from chainring.operators.joins import having_keys, key_set
 from chainring.plans.athletes.wellness import prepare_wellness
@@ -37,8 +37,9 @@ def apply_load(store: KeyedTable, number: int, load: DataFrame, landed: DataFram
     store.upsert(derive(summary, last_load=str(number)), label, touched)
 
 
+@job
 def summary_incremental(
-    spark: SparkSession, data_dir: str, out: str | None = None, borders: Sequence[dt.datetime] = DEFAULT_LOAD_BORDERS
+    spark: SparkSession, data_dir: str, out: str | None = None, borders: Sequence[str] = DEFAULT_LOAD_BORDERS
 ) -> DataFrame:
     """Build the stored summary load by load in order of arrival, resuming after the last finished load."""
     store = summary_store(spark, f"{out or new_folder(spark, 'summary')}/live_summary")

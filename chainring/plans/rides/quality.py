@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainring.functions.numeric import is_finite, is_infinite, is_missing, positive_part
 from chainring.functions.times import utc_date
+from chainring.jobs import job
 from chainring.operators.frames import aggregate, derive
 from chainring.operators.series import Series, earlier_known
 from chainring.plans.athletes.wellness import FITNESS_FEATURES, join_wellness, prepare_wellness
@@ -88,17 +89,20 @@ def audit_altitude_gaps(rides: Series) -> DataFrame:
     )
 
 
+@job
 def sample_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing and non-finite values in every sensor column."""
     return count_gaps(distinct_samples(read_table(spark, data_dir, "ride_samples")), RECORD_COLUMNS)
 
 
+@job
 def power_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge whether each ride is fit for power training: complete, fillable, unfillable or infinite."""
     wellness = prepare_wellness(read_table(spark, data_dir, "wellness_days"))
     return judge_power_inputs(read_table(spark, data_dir, "ride_samples"), wellness)
 
 
+@job
 def dropout_gain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each ride's reported climb comes from altitude dropouts being read as zero."""
     return audit_altitude_gaps(ride_series(read_table(spark, data_dir, "ride_samples")))

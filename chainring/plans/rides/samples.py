@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainring.functions.numeric import finite
 from chainring.functions.times import utc_date, utc_hour
+from chainring.jobs import job
 from chainring.operators.frames import derive
 from chainring.operators.series import Series
 from chainring.plans.athletes.wellness import WELLNESS_VALUES, join_wellness, prepare_wellness
@@ -68,6 +69,7 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, RAW_SCHEMA)
 
 
+@job
 def clean_samples(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the sensor records as CSV, validate them and store the clean table, numbered within each ride."""
     out = out or new_folder(spark, "samples")
@@ -75,6 +77,7 @@ def clean_samples(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return store_clean_samples(spark, f"{out}/landing/samples", out)
 
 
+@job
 def raw_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export every sample with its day's wellness, in place of the previous export, and read it back."""
     path = f"{out or new_folder(spark, 'export')}/raw"

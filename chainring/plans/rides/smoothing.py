@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainring.jobs import job
 from chainring.operators.fills import carry_over_gaps, interpolate_gaps
 from chainring.plans.rides.samples import SAMPLE_KEY, ride_series
 from chainring.sources.tables import READINGS, read_table
@@ -12,6 +13,7 @@ from chainring.sources.tables import READINGS, read_table
 _SPANS = (("power", 5), ("grade", 5), ("grade", 30))
 
 
+@job
 def sample_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close dropouts by carrying the last reading forward and the first one backward; count the filled cells."""
     present = " + ".join(f"int({name} IS NOT NULL)" for name in READINGS)
@@ -20,12 +22,14 @@ def sample_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.rows.selectExpr(*SAMPLE_KEY, *READINGS, f"{present} - n_measured AS n_filled")
 
 
+@job
 def sample_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close dropouts with straight lines between the neighbouring readings. A gap at the start stays open."""
     rides = ride_series(read_table(spark, data_dir, "ride_samples"))
     return interpolate_gaps(rides, READINGS, fill_start=False).rows.select(*SAMPLE_KEY, *READINGS)
 
 
+@job
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth power and grade over rows, and over true seconds for devices that do not record every second."""
     by_rows = {f"{name}_{span}_rows": (name, span) for name, span in _SPANS}

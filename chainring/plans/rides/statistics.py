@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from chainring.functions.times import between_days, seconds_between, utc_date
+from chainring.jobs import job
 from chainring.operators.frames import aggregate
 from chainring.operators.series import Series, first_known
 from chainring.plans.ingest.feeds import list_activities
@@ -43,6 +44,7 @@ def best_efforts(rides: Series) -> DataFrame:
     )
 
 
+@job
 def power_curves(
     spark: SparkSession, data_dir: str, start_date: str = DEFAULT_START_DATE, run_day: str = DEFAULT_RUN_DAY
 ) -> DataFrame:
@@ -61,6 +63,7 @@ def power_curves(
     )
 
 
+@job
 def sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of power, heart rate and cadence in each slope band, from mergeable sketches."""
     fractions = f"array{tuple(percent / 100 for percent in SPREAD_PERCENTS)}"
@@ -78,6 +81,7 @@ def sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def active_riders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct athletes and rides per day, per month and overall, by merging daily sketches."""
     timed = read_table(spark, data_dir, "ride_samples").where("ts IS NOT NULL")

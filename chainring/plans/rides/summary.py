@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainring.functions.numeric import positive_part
 from chainring.functions.terrain import BANDS, SHARE_COLUMNS, band_shares, band_sums, slope_band, slope_percent
 from chainring.functions.times import seconds_between, utc_date, utc_hour
+from chainring.jobs import job
 from chainring.operators.frames import aggregate, derive, named
 from chainring.operators.series import Series, first_known
 from chainring.plans.athletes.wellness import (
@@ -100,6 +101,7 @@ def summary_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_rides(ride_series(read_table(spark, data_dir, "ride_samples")), wellness)
 
 
+@job
 def activity_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Reduce every ride to one stored row per day: distance, climb, duration, fitness, temperature, band shares."""
     samples = read_table(spark, data_dir, "ride_samples", REQUIRED_SAMPLE_COLUMNS)
@@ -108,6 +110,7 @@ def activity_summary(spark: SparkSession, data_dir: str, out: str | None = None)
     return publish(summarize_rides(ride_series(samples), wellness), path)
 
 
+@job
 def sample_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sample its step, height change, slope, slope band and seconds since the ride began."""
     rides = with_slopes(ride_series(read_table(spark, data_dir, "ride_samples")).with_scans(start=first_known("ts")))
@@ -115,6 +118,7 @@ def sample_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.rows.selectExpr(*SAMPLE_KEY, "distance_diff", "altitude_diff", "slope", "slope_color", *elapsed)
 
 
+@job
 def band_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the metres ridden in each slope band of every ride."""
     return band_meters(ride_series(read_table(spark, data_dir, "ride_samples")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainring.functions.numeric import positive_part
 from chainring.functions.terrain import BANDS, band_shares, band_sums, great_circle_meters, slope_band, slope_percent
+from chainring.jobs import job
 from chainring.operators.frames import aggregate, derive, named
 from chainring.sources.commits import publish
 from chainring.sources.gpx import parse_routes, read_gpx_folder, track_points, unreadable_routes
@@ -121,6 +122,7 @@ def describe_prefixes(traced: DataFrame) -> DataFrame:
     )
 
 
+@job
 def gpx_points(spark: SparkSession, data_dir: str, out: str | None = None, gpx_folder: str | None = None) -> DataFrame:
     """Read the routes into one ordered table of track points; unreadable files go to quarantine with a reason."""
     parsed = checkpoint(parse_routes(read_routes(spark, data_dir, gpx_folder)))
@@ -128,17 +130,20 @@ def gpx_points(spark: SparkSession, data_dir: str, out: str | None = None, gpx_f
     return track_points(parsed)
 
 
+@job
 def route_geometry(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Give every route point its step distance, height change, slope, slope band and distance so far."""
     steps = ("step_distance", "altitude_diff", "slope", "slope_color", "distance_accumulated", "distance_diff")
     return trace(route_points(read_routes(spark, data_dir, gpx_folder))).select("route_id", "point_no", *steps)
 
 
+@job
 def route_summary(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Summarise every route in both directions: length, climb, slope-band shares and map centre."""
     return summarize_routes(trace(route_points(read_routes(spark, data_dir, gpx_folder)), both_ways=True))
 
 
+@job
 def route_prefixes(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Describe the first 25, 50, 75 and 100 percent of every route, in both directions."""
     traced = trace(route_points(read_routes(spark, data_dir, gpx_folder)), both_ways=True)

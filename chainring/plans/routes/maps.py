@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainring.functions.display import hours_minutes_text
 from chainring.functions.terrain import map_color
+from chainring.jobs import job
 from chainring.operators.frames import derive, named
 from chainring.plans.routes.geometry import read_routes, route_points, trace
 from chainring.plans.routes.requests import requests_of_tables
@@ -22,12 +23,14 @@ def place_markers(timed: DataFrame) -> DataFrame:
     return derive(timed, arrival_no=number).selectExpr("request_id", markers).where("marker_no IS NOT NULL")
 
 
+@job
 def route_markers(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Place a start marker and the best model's numbered arrival times on each requested route."""
     best = checkpoint(best_timing_model(timing_models_of_tables(spark, data_dir)))
     return place_markers(time_requests(*requests_of_tables(spark, data_dir, gpx_folder), best))
 
 
+@job
 def route_legs(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """List the line pieces that draw each route on a map, coloured by slope."""
     legs = trace(route_points(read_routes(spark, data_dir, gpx_folder))).where("point_no > 0")
@@ -35,6 +38,7 @@ def route_legs(spark: SparkSession, data_dir: str, gpx_folder: str | None = None
     return legs.selectExpr("route_id", "point_no", "from_lat", "from_lon", *ends)
 
 
+@job
 def elevation_profile(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Give each route's height above its first point against the kilometres covered."""
     return trace(route_points(read_routes(spark, data_dir, gpx_folder))).selectExpr(

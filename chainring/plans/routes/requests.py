@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainring.functions.numeric import array_of
+from chainring.jobs import job
 from chainring.models.features import DURATION_FEATURES
 from chainring.operators.frames import derive, named
 from chainring.plans.athletes.wellness import current_fitness
@@ -13,10 +14,13 @@ from chainring.session import run_together
 from chainring.sources.tables import read_table
 from chainring.workspace import checkpoint
 
+DEFAULT_HOUR = 10
+DEFAULT_TEMPERATURE = 20
+
 # For each number of a request: its default, and the least and greatest valid value.
 _NUMBERS = {
-    "hour_of_day": ("10", 0, 23),
-    "avg_temperature": ("20", -20, 50),
+    "hour_of_day": (DEFAULT_HOUR, 0, 23),
+    "avg_temperature": (DEFAULT_TEMPERATURE, -20, 50),
     "watts": ("fitness.ftp", 0, 1000),
     "kilos": ("fitness.weight_kg", 1, 200),
     "atl": ("fitness.atl", 0, 200),
@@ -38,6 +42,15 @@ def complete_requests(requests: DataFrame, fitness: DataFrame) -> DataFrame:
     return derive(scenarios, watt_kg="try_divide(watts, kilos)", is_valid=f"({within_limits}) IS TRUE")
 
 
+def checked_numbers(**numbers: int) -> dict[str, str]:
+    """The numbers of a single request as literals. Raises ``ValueError`` for one outside its limits."""
+    for name, number in numbers.items():
+        _, low, high = _NUMBERS[name]
+        if not low <= number <= high:
+            raise ValueError(f"{name} must lie from {low} to {high}, not at {number}.")
+    return {name: str(int(number)) for name, number in numbers.items()}
+
+
 def rideable_prefixes(route_files: DataFrame) -> DataFrame:
     """The prefixes, in both directions, that have a length to time."""
     return describe_prefixes(trace(route_points(route_files), both_ways=True)).where("distance_meters > 0")
@@ -56,10 +69,14 @@ def prepare_requests(requests: DataFrame, route_files: DataFrame, fitness: DataF
     return complete_requests(requests, fitness), prefixes
 
 
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add the duration model's ``features`` to rows that hold a prefix and a scenario."""
+    return derive(derive(rows, atl_start="atl", ctl_start="ctl"), features=array_of(DURATION_FEATURES))
+
+
 def with_route_features(scenarios: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Each valid scenario with each prefix of its route and direction, and the duration model's ``features``."""
-    paired = scenarios.where("is_valid").join(prefixes, list(DIRECTED_ROUTE))
-    return derive(derive(paired, atl_start="atl", ctl_start="ctl"), features=array_of(DURATION_FEATURES))
+    """Each valid scenario with each prefix of its route and direction, and their ``features``."""
+    return with_features(scenarios.where("is_valid").join(prefixes, list(DIRECTED_ROUTE)))
 
 
 def requests_of_tables(
@@ -70,12 +87,14 @@ def requests_of_tables(
     return prepare_requests(requests, read_routes(spark, data_dir, gpx_folder), current_fitness(spark, data_dir))
 
 
+@job
 def request_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each route request with the rider's defaults and check its values."""
     fitness = checkpoint(current_fitness(spark, data_dir))
     return complete_requests(read_table(spark, data_dir, "route_requests"), fitness)
 
 
+@job
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the duration model's input row for each quarter of every requested route."""
     rows = with_route_features(*requests_of_tables(spark, data_dir))

@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainring.functions.display import clock_text, kilometers_text, speed_kmh
-from chainring.functions.numeric import whole
+from chainring.functions.numeric import double, whole
+from chainring.jobs import job
 from chainring.models.features import FOREST
 from chainring.models.personal import score_with_own_models, usable_models
 from chainring.models.pooled import load_models, save_models, score_with_models
 from chainring.operators.frames import derive, latest, named, rows_at_max
 from chainring.plans.duration.rows import model_rows_of_tables
-from chainring.plans.duration.training import fit_timing_models
+from chainring.plans.duration.training import fit_timing_models, read_metrics
 from chainring.plans.routes.geometry import DIRECTED_ROUTE, WHOLE_ROUTE
-from chainring.plans.routes.requests import requests_of_tables, with_route_features
+from chainring.plans.routes.requests import (
+    DEFAULT_HOUR,
+    DEFAULT_TEMPERATURE,
+    checked_numbers,
+    requests_of_tables,
+    rideable_prefixes,
+    with_features,
+    with_route_features,
+)
 from chainring.session import run_together
 from chainring.sources.commits import Commits, current, publish
+from chainring.sources.gpx import read_gpx_folder
 from chainring.sources.tables import read_table
 from chainring.workspace import checkpoint, new_folder
 
@@ -23,6 +34,20 @@ from chainring.workspace import checkpoint, new_folder
 TIMING_MODELS = (FOREST, "Lasso", "Ridge")
 WATTS_CHANGES = (-20, 0, 20)
 
+_TIME_COLUMNS = (
+    "quart",
+    "model",
+    "prediction_seconds",
+    "prediction_parsed",
+    "avg_speed_kmh",
+    "lat",
+    "lon",
+    "distance",
+    "altitude_gain",
+    "r2_score",
+    "trained_at",
+)
+
 
 def timing_models(saved_models: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each athlete's usable timing models from the latest run that scored any, with ``r2_score`` and ``trained_at``.
@@ -74,18 +99,13 @@ def predict_route_times(
     models = checkpoint(timing_models(saved_models, metrics))
     unanswered = with_status(scenarios, prefixes, models).where("status <> 'answered'")
     publish(unanswered.selectExpr("request_id", "route_id", "athlete_id", "status AS reason"), f"{out}/unanswered")
-    return time_requests(scenarios, prefixes, models).select(
-        *("request_id", "quart", "model", "prediction_seconds", "prediction_parsed", "avg_speed_kmh"),
-        *("lat", "lon", "distance", "altitude_gain", "r2_score", "trained_at"),
-    )
+    return time_requests(scenarios, prefixes, models).select("request_id", *_TIME_COLUMNS)
 
 
-def time_with_pooled_models(scenarios: DataFrame, prefixes: DataFrame, models_path: str) -> DataFrame:
-    """Time every valid request with the models that were trained on all athletes and saved at ``models_path``."""
-    spark = scenarios.sparkSession
-    models = [model for model in load_models(spark, current(spark, models_path)) if model.name in TIMING_MODELS]
-    timed = with_times(score_with_models(with_route_features(scenarios, prefixes), models))
-    return timed.select("request_id", "quart", "model", "distance", "prediction_seconds", "avg_speed_kmh")
+def time_with_pooled_models(rows: DataFrame, release: str) -> DataFrame:
+    """Time prefixes that have ``features`` by the timing models that were trained on all athletes and saved."""
+    models = [model for model in load_models(rows.sparkSession, release) if model.name in TIMING_MODELS]
+    return with_times(score_with_models(rows, models))
 
 
 def timing_models_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +113,7 @@ def timing_models_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing_models(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_metrics"))
 
 
+@job
 def route_time_prediction(
     spark: SparkSession, data_dir: str, out: str | None = None, gpx_folder: str | None = None
 ) -> DataFrame:
@@ -105,6 +126,7 @@ def route_time_prediction(
     )
 
 
+@job
 def route_report(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Give the rider's result table: time, speed, distance and climb by the best-scoring model. Ties all stay."""
     best = checkpoint(rows_at_max(timing_models_of_tables(spark, data_dir), ["athlete_id"], "r2_score"))
@@ -115,6 +137,7 @@ def route_report(spark: SparkSession, data_dir: str, gpx_folder: str | None = No
     )
 
 
+@job
 def route_what_if(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Compare each request's finish time in both directions and with 20 watts more or less, by the ridge model."""
     scenarios, prefixes = requests_of_tables(spark, data_dir, gpx_folder)
@@ -131,6 +154,7 @@ def route_what_if(spark: SparkSession, data_dir: str, gpx_folder: str | None = N
     return scored.select("request_id", "reversed", "watts_change", "watt_kg", "predicted_seconds", "as_requested")
 
 
+@job
 def train_and_time_routes(
     spark: SparkSession, data_dir: str, out: str | None = None, gpx_folder: str | None = None
 ) -> DataFrame:
@@ -143,4 +167,31 @@ def train_and_time_routes(
     )
     with Commits(spark, models_path).write() as folder:
         save_models(spark, models, folder)
-    return time_with_pooled_models(scenarios, prefixes, models_path)
+    timed = time_with_pooled_models(with_route_features(scenarios, prefixes), folder)
+    return timed.select("request_id", "quart", "model", "distance", "prediction_seconds", "avg_speed_kmh")
+
+
+@job
+def time_gpx_files(
+    spark: SparkSession,
+    gpx_folder: str,
+    models_path: str,
+    watts: int,
+    kilos: int,
+    atl: int,
+    ctl: int,
+    hour_of_day: int = DEFAULT_HOUR,
+    avg_temperature: int = DEFAULT_TEMPERATURE,
+    reverse: bool = False,
+) -> DataFrame:
+    """Time the quarters of GPX files for one rider with the last published duration models, beside their scores."""
+    numbers = checked_numbers(
+        hour_of_day=hour_of_day, avg_temperature=avg_temperature, watts=watts, kilos=kilos, atl=atl, ctl=ctl
+    )
+    prefixes = rideable_prefixes(read_gpx_folder(spark, gpx_folder)).where(f"reversed = {bool(reverse)}")
+    release = current(spark, models_path)
+    timed = time_with_pooled_models(with_features(derive(prefixes, **numbers, watt_kg=double(watts / kilos))), release)
+    scores = read_metrics(spark, f"{release}/metrics").selectExpr("model", "r2_score_mean AS r2_score", "trained_at")
+    names = read_gpx_folder(spark, gpx_folder).select("route_id", "file_name")
+    # A training run has one row of scores per model.
+    return timed.join(F.broadcast(scores), "model").join(names, "route_id").select("file_name", *_TIME_COLUMNS)

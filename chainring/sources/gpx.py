@@ -13,7 +13,7 @@ _FILE = f"gpx ARRAY<STRUCT<trk ARRAY<STRUCT<trkseg ARRAY<STRUCT<trkpt ARRAY<{_PO
 
 # What XML allows before and after the root element: white space, comments and processing instructions.
 _FILLER = r"\s++|<!--.*?-->|<\?.*?\?>"
-_PROLOG = rf"(?s)\A\x{{FEFF}}?(?:{_FILLER}|<!DOCTYPE[^>\[]*(?:\[.*?\])?\s*>)*+"
+_PROLOG = rf"(?s)\A\x{{FEFF}}?(?:{_FILLER}|<!DOCTYPE[^>\[]*(?:\[.*?\])?\s*>)*+(?=<gpx[\s/>])"
 _ENDING = rf"(?s)</gpx\s*>(?:{_FILLER})*+\z"
 
 

@@ -17,6 +17,11 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def stated_results() -> set[str]:
+    """The names of all results that have a statement."""
+    return set(_texts())
+
+
 def statement(result: str) -> str:
     """One self-contained query for ``result``, with all it needs as common table expressions."""
     texts = _texts()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainring.jobs import job
 from chainring.operators.frames import derive, latest
 from chainring.operators.joins import having_keys, key_set
 from chainring.plans.athletes.wellness import DAY_KEY, current_days, latest_fitness, undated_rows
@@ -31,6 +32,7 @@ def pairing_status(workouts: DataFrame, activities: DataFrame) -> DataFrame:
     return derive(paired.unionByName(unpaired, allowMissingColumns=True), status=status)
 
 
+@job
 def stream_current_fitness(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep each athlete's current loads, threshold power and weight as days arrive or are revised.
 
@@ -55,6 +57,7 @@ def stream_current_fitness(spark: SparkSession, data_dir: str, out: str | None =
     return fitness.read()
 
 
+@job
 def stream_workout_pairing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the status of every planned workout current, whether the calendar or the activity feed changes first."""
     out = out or new_folder(spark, "pairing")

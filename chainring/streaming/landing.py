@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainring.jobs import job
 from chainring.operators.frames import aggregate, named
 from chainring.operators.joins import having_keys, key_set
 from chainring.plans.rides.samples import SAMPLE_KEY, distinct_samples, timed_samples
@@ -58,6 +59,7 @@ class SampleStore:
         return Landed(stored.where(f"label = '{label}'").drop("label"), stored.drop("label"))
 
 
+@job
 def stream_sample_landing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land arriving samples once each in a table by day, or in quarantine without a time; report both per ride."""
     out = out or new_folder(spark, "landing")
@@ -82,6 +84,7 @@ def stream_sample_landing(spark: SparkSession, data_dir: str, out: str | None =
     )
 
 
+@job
 def stream_fit_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Decode FIT files as they arrive, append their records to a table, and return a receipt for each file."""
     out = out or new_folder(spark, "downloads")

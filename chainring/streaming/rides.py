@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainring.functions.numeric import positive_part
 from chainring.functions.times import seconds_between, slot_start
+from chainring.jobs import job
 from chainring.operators.frames import aggregate, derive
 from chainring.operators.joins import having_keys, key_set
 from chainring.operators.series import Series
@@ -89,6 +90,7 @@ def join_into_sessions(spans: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_activity_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep each ride's distance, climb, duration and mean power current. A batch redoes only the days it touches."""
     out = out or new_folder(spark, "totals")
@@ -105,6 +107,7 @@ def stream_activity_totals(spark: SparkSession, data_dir: str, out: str | None =
     return totals.read()
 
 
+@job
 def stream_power_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep each ride's power and grade in 30-second windows of device time."""
     out = out or new_folder(spark, "windows")
@@ -126,6 +129,7 @@ def stream_power_windows(spark: SparkSession, data_dir: str, out: str | None = N
     return windows.read().drop("ride_date")
 
 
+@job
 def stream_ride_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep each athlete's outings: samples with no break of over half an hour. A late sample may merge two."""
     out = out or new_folder(spark, "sessions")
@@ -143,6 +147,7 @@ def stream_ride_sessions(spark: SparkSession, data_dir: str, out: str | None = N
     return sessions.read()
 
 
+@job
 def stream_wellness_join(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep each athlete's daily effort beside their threshold power and weight of that day."""
     out = out or new_folder(spark, "effort")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainring.jobs import job
 from chainring.plans.athletes.wellness import current_fitness
 from chainring.plans.routes.geometry import WHOLE_ROUTE, read_routes
 from chainring.plans.routes.requests import complete_requests, rideable_prefixes
@@ -16,6 +17,7 @@ from chainring.workspace import checkpoint, new_folder
 _ANSWER_SCHEMA = "request_id BIGINT, status STRING, model STRING, prediction_seconds BIGINT, prediction_parsed STRING"
 
 
+@job
 def stream_route_times(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Answer each request once, with the finish time by the rider's best model or the reason why there is none.
 
