@@ -11,14 +11,19 @@ from chainring.workspace import checkpoint
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def key_set(rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct values of a few narrow columns, computed once, for picking rows out of a much larger table.
+def broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
+    """Rows of a few numbers each, computed once and counted, for a join with a much larger table.
 
-    They are counted, and broadcast only if few, which spares the large table its shuffle. Otherwise
-    the join shuffles both sides as usual.
+    If they are few they are broadcast, which spares the large table its shuffle. Otherwise the join
+    shuffles both sides as usual.
     """
-    keys = checkpoint(rows.select(*columns).distinct())
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    stored = checkpoint(narrow_rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+
+
+def key_set(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of some key columns, for picking rows out of a larger table."""
+    return broadcast_if_few(rows.select(*columns).distinct())
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

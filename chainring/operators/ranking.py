@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chainring.functions.numeric import double
 from chainring.operators.frames import aggregate, derive, small_frame
+from chainring.operators.joins import broadcast_if_few
 from chainring.workspace import checkpoint
 
 
@@ -32,12 +33,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (
 
 def _shifts_within(ranges: DataFrame, within: Sequence[str]) -> DataFrame:
     group = f"PARTITION BY {', '.join(within)}"
-    return ranges.selectExpr(
+    shifts = ranges.selectExpr(
         *within,
         "_range",
         f"sum(size) OVER ({group} ORDER BY _range) - size - first_serial AS _shift",
         f"sum(size) OVER ({group}) AS n_places",
     )
+    return broadcast_if_few(shifts)
 
 
 def _overall_shifts(ranges: DataFrame) -> DataFrame:

@@ -1,31 +1,26 @@
 """Window functions over ordered series of any length.
 
-``PARTITION BY key`` hands a whole series to one task. That is the cheapest plan for a normal ride,
-and a stalled job for a device that never stopped recording or a club's shared account. A
-:class:`Series` therefore counts the rows per key first:
-
-* Short series are shuffled once by key. All windows and later aggregates reuse that shuffle.
-* Long series are numbered by a range sort and cut into pieces of equal size. A window that looks
-  back a few rows sees copies of the previous piece's tail. A window without bound is computed per
-  piece and completed from a table with one row per piece.
-
-Both ways give the same values. If no series is long, the second one is not in the plan at all.
+``PARTITION BY key`` hands a whole series to one task, so only light keys are computed that way, all
+windows on one shuffle and one sort. The series of a heavy key is numbered by a range sort and cut
+into pieces of equal size. A window that looks back a few rows sees copies of the previous piece's
+tail. A window without bound is computed per piece and completed from a table with one row per
+piece. Both ways give the same values.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from chainring.operators.frames import aggregate, derive, named
-from chainring.operators.joins import key_set
 from chainring.operators.ranking import number_rows
+from chainring.operators.skew import RowsByKey
 
-PIECE_ROWS_SETTING = "spark.chainring.series.pieceRows"
-DEFAULT_PIECE_ROWS = 250_000
-
+# Pieces are this much smaller than a task could take, so that they hash evenly over the tasks.
+_PIECES_PER_TASK = 8
 # Spark sums a sliding frame anew for every row. Longer frames are taken as a difference of two running sums.
 _MAX_SLIDING_SECONDS = 30
 
@@ -69,53 +64,24 @@ def first_known(value: str) -> Scan:
     return Scan(value, first, "min_by({value}, nvl2({value}, place, NULL))", first, "{carried}")
 
 
-@dataclass(frozen=True)
-class Series:
+@dataclass(frozen=True, kw_only=True)
+class Series(RowsByKey):
     """Rows that form one ordered series per key. Each carries ``place``, its number in the series from 0."""
 
-    key: str
     order: tuple[str, ...]
-    short: DataFrame
-    long: DataFrame | None = None
-    piece_rows: int = DEFAULT_PIECE_ROWS
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str], census: DataFrame | None = None) -> Series:
-        """Arrange ``rows`` as series. Rows equal in key and order are copies and count once.
-
-        Long series are found by counting the key column of ``census``. It defaults to ``rows``; pass
-        the table that ``rows`` were filtered or joined from to spare the count that work.
-        """
-        piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-        long_keys = _keys_above(rows if census is None else census, key, piece_rows)
-        long = None
-        if long_keys is not None:
-            distinct = rows.join(long_keys, key, "left_semi").dropDuplicates([key, *order])
-            long = number_rows(distinct, order, within=[key]).drop("n_places")
-            rows = rows.join(long_keys, key, "left_anti")
-        short = rows.repartition(key).dropDuplicates([key, *order])
-        short = derive(short, place=f"row_number() OVER (PARTITION BY {key} ORDER BY {', '.join(order)}) - 1L")
-        return cls(key, tuple(order), short, long, piece_rows)
-
-    @property
-    def rows(self) -> DataFrame:
-        """All rows as one DataFrame."""
-        return self.each(lambda part: part)
+    def of(cls, rows: RowsByKey, order: Sequence[str]) -> Series:
+        """Arrange rows in ``order``, which must tell the rows of a key apart."""
+        series = cls(**vars(rows), order=tuple(order))
+        return series._apply(
+            lambda light: derive(light, place=f"row_number() OVER ({series._window}) - 1L"),
+            lambda heavy: series._in_pieces(heavy, order),
+        )
 
     def each(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The result of a step that treats every key on its own, such as an aggregate by key.
-
-        Unlike ``step(series.rows)`` it lets the short series keep their partitioning.
-        """
-        return step(self.short) if self.long is None else step(self.short).unionByName(step(self.long))
-
-    def derive(self, **expressions: str) -> Series:
-        """Add or replace columns that depend on their own row only."""
-        return self._apply(lambda rows: derive(rows, **expressions))
-
-    def drop(self, *columns: str) -> Series:
-        """Remove columns."""
-        return self._apply(lambda rows: rows.drop(*columns))
+        """As for any rows by key. How a series was cut into pieces does not show."""
+        return super().each(lambda part: step(part.drop("_piece")))
 
     def with_changes(self, **values: str) -> Series:
         """Add each value's change from the previous row: null on the first row or if either is null."""
@@ -139,14 +105,14 @@ class Series:
         direct = {name: _time_mean(column, seconds, window) for name, (column, seconds) in means.items()}
         timed = self.derive(_micros=f"unix_micros({time})")
         return timed._apply(
-            lambda short: derive(short, **direct),
-            lambda long: long.join(self._swept_means(long, means), [self.key, "_micros"]),
+            lambda light: derive(light, **direct),
+            lambda heavy: heavy.join(self._swept_means(heavy, means), [self.key, "_piece", "_micros"]),
         ).drop("_micros")
 
     def with_scans(self, **scans: Scan) -> Series:
         """Add running sums and nearest known values, however far away those lie."""
         direct = {name: scan.over_rows.format(value=scan.value, window=self._window) for name, scan in scans.items()}
-        return self._apply(lambda short: derive(short, **direct), lambda long: self._scan_pieces(long, scans))
+        return self._apply(lambda light: derive(light, **direct), lambda heavy: self._scan_pieces(heavy, scans))
 
     @property
     def _window(self) -> str:
@@ -156,37 +122,38 @@ class Series:
     def _piece_window(self) -> str:
         return f"PARTITION BY {self.key}, _piece ORDER BY place"
 
-    def _apply(
-        self, on_short: Callable[[DataFrame], DataFrame], on_long: Callable[[DataFrame], DataFrame] | None = None
-    ) -> Series:
-        long = None if self.long is None else (on_long or on_short)(self.long)
-        return replace(self, short=on_short(self.short), long=long)
+    @property
+    def _piece_rows(self) -> int:
+        return math.ceil(self.max_key_rows / _PIECES_PER_TASK)
+
+    def _in_pieces(self, heavy: DataFrame, order: Sequence[str]) -> DataFrame:
+        numbered = number_rows(heavy, order, within=[self.key]).drop("n_places")
+        return derive(numbered, _piece=f"place div {self._piece_rows}")
 
     def _look_back(self, reach: int, expressions: Callable[[str], dict[str, str]]) -> Series:
         """Add window expressions that see at most ``reach`` earlier rows."""
 
-        def in_pieces(long: DataFrame) -> DataFrame:
-            overlapping = derive(long, _piece=pieces_reached(self.piece_rows, reach))
+        def in_pieces(heavy: DataFrame) -> DataFrame:
+            overlapping = derive(heavy, _piece=pieces_reached(self._piece_rows, reach))
             computed = derive(overlapping, **expressions(self._piece_window))
-            return computed.where(f"_piece = place div {self.piece_rows}").drop("_piece")
+            return computed.where(f"_piece = place div {self._piece_rows}")
 
-        return self._apply(lambda short: derive(short, **expressions(self._window)), in_pieces)
+        return self._apply(lambda light: derive(light, **expressions(self._window)), in_pieces)
 
-    def _scan_pieces(self, long: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+    def _scan_pieces(self, heavy: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         across = f"PARTITION BY {self.key} ORDER BY _piece"
         of_pieces, carried, combined = {}, {}, {}
         for name, scan in scans.items():
             carry = f"_carried_{name}"
             of_pieces[carry] = scan.of_piece.format(value=scan.value)
             carried[carry] = scan.over_pieces.format(value=carry, window=across)
-            own = scan.over_rows.format(value=scan.value, window=self._piece_window)
-            combined[name] = scan.combined.format(own=own, carried=carry)
-        cut = derive(long, _piece=f"place div {self.piece_rows}")
-        pieces = derive(aggregate(cut, [self.key, "_piece"], **of_pieces), **carried)
-        return derive(cut.join(pieces, [self.key, "_piece"]), **combined).drop("_piece", *carried)
-
-    def _swept_means(self, long: DataFrame, means: dict[str, tuple[str, int]]) -> DataFrame:
-        """Time means per key and instant: a value enters running sums at its time and leaves them a span later."""
+            combined[name] = scan.combined.format(own=name, carried=carry)
+        own = {name: scan.over_rows.format(value=scan.value, window=self._piece_window) for name, scan in scans.items()}
+        pieces = derive(aggregate(heavy, [self.key, "_piece"], **of_pieces), **carried)
+        return derive(derive(heavy, **own).join(pieces, [self.key, "_piece"]), **combined).drop(*carried)
+
+    def _swept_means(self, heavy: DataFrame, means: dict[str, tuple[str, int]]) -> DataFrame:
+        """Time means per piece and instant: a value enters running sums at its time and leaves them a span later."""
         delays = sorted({0, *(seconds for _, seconds in means.values())})
         changes, results = {}, {}
         for name, (column, seconds) in means.items():
@@ -194,11 +161,12 @@ class Series:
             changes[f"{name}_sum"] = f"sum({sign} * coalesce({column}, 0D))"
             changes[f"{name}_count"] = f"sum({sign} * int({column} IS NOT NULL))"
             results[name] = f"try_divide({name}_sum, {name}_count)"
-        events = derive(long, _delay=f"explode(array({', '.join(map(str, delays))}))")
-        instants = aggregate(events, [self.key, "_micros + _delay * 1000000L AS _micros"], **changes)
-        numbered = number_rows(instants, ["_micros"], within=[self.key])
-        swept = self._scan_pieces(numbered, {name: running_sum(name) for name in changes})
-        return swept.selectExpr(self.key, "_micros", *named(**results))
+        # With a stuck clock one instant spans many pieces, and each of them gets its own copy of the means.
+        spanned = {f"_{end}_piece": f"{end}(IF(_delay = 0, _piece, NULL))" for end in ("min", "max")}
+        events = derive(heavy, _delay=f"explode(array({', '.join(map(str, delays))}))")
+        instants = aggregate(events, [self.key, "_micros + _delay * 1000000L AS _micros"], **changes, **spanned)
+        swept = self._scan_pieces(self._in_pieces(instants, ["_micros"]), {name: running_sum(name) for name in changes})
+        return swept.selectExpr(self.key, "_micros", *named(_piece="explode(sequence(_min_piece, _max_piece))", **results))
 
 
 def pieces_reached(piece_rows: int, reach: int) -> str:
@@ -206,12 +174,6 @@ def pieces_reached(piece_rows: int, reach: int) -> str:
     return f"explode(sequence(place div {piece_rows}, (place + {reach}) div {piece_rows}))"
 
 
-def _keys_above(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
-    """The keys with more than ``limit`` rows, or None if there are none."""
-    keys = rows.groupBy(key).count().where(f"count > {limit}").select(key)
-    return None if keys.isEmpty() else key_set(keys, key)
-
-
 def _time_mean(column: str, seconds: int, window: str) -> str:
     micros = seconds * 1_000_000
     if seconds <= _MAX_SLIDING_SECONDS:

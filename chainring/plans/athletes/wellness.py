@@ -10,7 +10,7 @@ from chainring.functions.numeric import finite, whole
 from chainring.functions.times import strict_date
 from chainring.jobs import job
 from chainring.operators.frames import aggregate, derive, latest, named
-from chainring.plans.periods import DEFAULT_LOAD_BORDERS, Season, cut_into_loads
+from chainring.plans.periods import DEFAULT_LOAD_BORDERS, Season, plan_loads
 from chainring.sources.commits import publish
 from chainring.sources.stored import KeyedTable
 from chainring.sources.tables import SCHEMAS, read_table
@@ -116,9 +116,10 @@ def wellness_upsert(
     """
     out = out or new_folder(spark, "wellness")
     store = wellness_store(spark, f"{out}/wellness")
-    initial, *later = enumerate(cut_into_loads(read_table(spark, data_dir, "wellness_days"), "fetched_at", borders), 1)
-    for number, load in (initial, *reversed(later)):
-        landing = f"{out}/landing/wellness-{number}"
-        publish_json(load, landing)
-        merge_fetch(store, landing, f"load-{number}")
+    feed = read_table(spark, data_dir, "wellness_days")
+    initial, *later = plan_loads("fetched_at", borders)
+    for load in (initial, *reversed(later)):
+        landing = f"{out}/landing/wellness-{load.number}"
+        publish_json(feed.where(load.own), landing)
+        merge_fetch(store, landing, f"load-{load.number}")
     return store.read()

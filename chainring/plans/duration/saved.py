@@ -10,7 +10,8 @@ from chainring.functions.errors import error_measures
 from chainring.jobs import job
 from chainring.models.features import DURATION_LABEL
 from chainring.models.personal import score_with_own_models, unusable_models, usable_models
-from chainring.operators.frames import aggregate, derive, rows_at_max, small_frame
+from chainring.operators.frames import derive, rows_at_max, small_frame
+from chainring.operators.skew import aggregate_joined
 from chainring.plans.duration.rows import model_rows
 from chainring.plans.rides.summary import SUMMARY_KEY, summary_of_tables
 from chainring.sources import files
@@ -74,4 +75,4 @@ def saved_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each athlete's saved models still predict their rides: MSE, MAE, MAPE and R squared."""
     scored = score_rides(summary_of_tables(spark, data_dir), read_table(spark, data_dir, "saved_models"))
     measures = error_measures(DURATION_LABEL, "predicted_seconds")
-    return aggregate(scored, ["athlete_id", "model"], n_rows="count(*)", **measures)
+    return aggregate_joined(scored, ["athlete_id", "model"], n_rows="count(*)", **measures)

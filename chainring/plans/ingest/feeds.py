@@ -8,6 +8,7 @@ from chainring.functions.times import strict_timestamp, utc_date
 from chainring.jobs import job
 from chainring.operators.frames import aggregate, derive, latest
 from chainring.operators.joins import flag_matches
+from chainring.operators.skew import distinct_by_key
 from chainring.plans.periods import DEFAULT_RUN_DAY, DEFAULT_START_DATE, Season
 from chainring.plans.rides.samples import distinct_samples
 from chainring.sources.commits import publish
@@ -105,12 +106,9 @@ def unplanned_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 def look_up_activities(asked: DataFrame, cached: DataFrame, samples: DataFrame) -> DataFrame:
     """One row per distinct ``activity_id`` asked for: whether it is ``cached``, and what samples it has."""
     asked = asked.select("activity_id").distinct()
-    recorded = aggregate(
-        distinct_samples(samples.join(asked, "activity_id", "left_semi")),
-        ["activity_id"],
-        n_samples="count(*)",
-        first_ts="min(ts)",
-        last_ts="max(ts)",
+    found = distinct_by_key(samples, "activity_id", ["seq"]).join(asked, "left_semi")
+    recorded = found.each(
+        lambda rows: aggregate(rows, ["activity_id"], n_samples="count(*)", first_ts="min(ts)", last_ts="max(ts)")
     )
     return flag_matches(asked.join(recorded, "activity_id", "left"), cached, "activity_id", "in_cache").selectExpr(
         "activity_id",

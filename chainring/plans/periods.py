@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from typing import NamedTuple
 
 from chainring.functions.times import between_days, timestamp_literal
 
@@ -35,12 +34,20 @@ class Season:
         return between_days(day, self.start, self.run_day + dt.timedelta(days=days_after))
 
 
-def cut_into_loads(rows: DataFrame, arrived_at: str, borders: Sequence[str]) -> list[DataFrame]:
+class Load(NamedTuple):
+    """A part of a backlog: its number from 1, and conditions for its ``own`` rows and for all rows ``so_far``."""
+
+    number: int
+    own: str
+    so_far: str
+
+
+def plan_loads(arrived_at: str, borders: Sequence[str]) -> list[Load]:
     """Cut a backlog into loads at the given UTC dates or times: before the first, between them, and the rest."""
-    instants = [timestamp_literal(dt.datetime.fromisoformat(border)) for border in borders]
+    instants = [timestamp_literal(border) for border in sorted(map(dt.datetime.fromisoformat, borders))]
     lower = ["true", *(f"{arrived_at} >= {instant}" for instant in instants)]
     upper = [*(f"{arrived_at} < {instant}" for instant in instants), "true"]
-    return [rows.where(f"{since} AND {until}") for since, until in zip(lower, upper)]
+    return [Load(number, f"{since} AND {until}", until) for number, (since, until) in enumerate(zip(lower, upper), 1)]
 
 
 def _parse_day(text: str, pattern: str, what: str) -> dt.date:

@@ -14,8 +14,9 @@ from chainring.jobs import job
 from chainring.models.features import POWER_COLUMNS, POWER_FEATURES
 from chainring.operators.fills import carry_over_gaps, interpolate_gaps
 from chainring.operators.frames import aggregate, derive
-from chainring.operators.joins import flag_matches
+from chainring.operators.joins import key_set
 from chainring.operators.series import Series, first_known, running_sum
+from chainring.operators.skew import RowsByKey, distinct_by_key
 from chainring.plans.athletes.wellness import FITNESS_FEATURES, join_wellness, prepare_wellness
 from chainring.plans.ingest.feeds import paired_activities
 from chainring.plans.rides.samples import SAMPLE_KEY, SAMPLE_ORDER, timed_samples
@@ -31,6 +32,7 @@ Fill = Callable[[Series, Sequence[str]], Series]
 _FILLED = ("distance_meters", "distance_diff", "grade", "power", "temperature", *FITNESS_FEATURES)
 # Despite their names these means run over rows, which are seconds only at one sample per second.
 _GRADE_MEANS = {"grade_5s_avg": ("grade", 5), "grade_30s_avg": ("grade", 30)}
+_FEATURE_ROW = (*SAMPLE_KEY, "athlete_id", "place", "seconds_from_start", *POWER_COLUMNS)
 _IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in POWER_COLUMNS)
 
 
@@ -44,8 +46,8 @@ class Rider:
     temperature: float = 20.0
 
 
-def sample_features(raw: Series, fill: Fill = carry_over_gaps) -> DataFrame:
-    """Features and target for every row of a series of samples with wellness, beside its ``place``.
+def sample_features(raw: Series, fill: Fill = carry_over_gaps) -> Series:
+    """Add features and target to every row of a series of samples with wellness.
 
     Changes are taken before gaps are filled, so a dropout adds no climb. A column that a series
     never has stays null on all its rows.
@@ -58,13 +60,12 @@ def sample_features(raw: Series, fill: Fill = carry_over_gaps) -> DataFrame:
         fill(summed, _FILLED)
         .with_row_means(power_5s_avg=("power", 5), **_GRADE_MEANS)
         .derive(grade_diff="coalesce(grade_diff, 0D)", seconds_from_start=seconds_between("start", "ts"))
-        .rows.select(*SAMPLE_KEY, "athlete_id", "place", "seconds_from_start", *POWER_COLUMNS)
     )
 
 
-def ride_features(raw: DataFrame, fill: Fill = carry_over_gaps, census: DataFrame | None = None) -> DataFrame:
+def ride_features(rides: RowsByKey, fill: Fill = carry_over_gaps) -> DataFrame:
     """``sample_features`` with each activity as its own series, so that nothing leaks from ride to ride."""
-    return sample_features(Series.of(raw, "activity_id", SAMPLE_ORDER, census), fill)
+    return sample_features(Series.of(rides, SAMPLE_ORDER), fill).rows.select(*_FEATURE_ROW)
 
 
 def usable_rows(features: DataFrame) -> DataFrame:
@@ -76,14 +77,14 @@ def usable_rows(features: DataFrame) -> DataFrame:
 
 def drop_planned(rows: DataFrame, paired: DataFrame) -> DataFrame:
     """Drop the rides that followed a workout: their power was set by the plan, not by the terrain."""
-    return rows.join(paired, "activity_id", "left_anti")
+    return rows.join(key_set(paired, "activity_id"), "activity_id", "left_anti")
 
 
 def route_features(route_files: DataFrame, rider: Rider = Rider()) -> DataFrame:
     """The features of every route point for one rider, in the meaning that they have in training."""
     points = derive(trace(route_points(route_files)), place="point_no", grade="slope")
     return (
-        Series("route_id", ("point_no",), short=points)
+        Series("route_id", light=points, order=("point_no",))
         .with_changes(grade_diff="grade")
         .with_scans(ascent_meters=running_sum(positive_part("altitude_diff")))
         .with_row_means(**_GRADE_MEANS)
@@ -93,13 +94,14 @@ def route_features(route_files: DataFrame, rider: Rider = Rider()) -> DataFrame:
     )
 
 
-def store_features(features: DataFrame, paired: DataFrame, out: str) -> DataFrame:
+def store_features(rides: RowsByKey, paired: DataFrame, fill: Fill, out: str) -> DataFrame:
     """Store the feature rows of all rides, report what training will drop and why, and return the rest.
 
     ``out/feature_report`` has one row per outcome (``planned``, ``incomplete``, ``kept``) with its
     activities, its rows, and the nulls left in each column after filling.
     """
-    stored = publish(flag_matches(features, paired, "activity_id", "planned"), f"{out}/features")
+    features = sample_features(Series.of(rides, SAMPLE_ORDER), fill).join(derive(paired, planned="true"), "left")
+    stored = publish(features.rows.selectExpr(*_FEATURE_ROW, "planned IS NOT NULL AS planned"), f"{out}/features")
     report = aggregate(
         stored,
         [f"CASE WHEN planned THEN 'planned' WHEN {_IS_COMPLETE} THEN 'kept' ELSE 'incomplete' END AS outcome"],
@@ -112,23 +114,24 @@ def store_features(features: DataFrame, paired: DataFrame, out: str) -> DataFram
     return usable_rows(stored.where("NOT planned")).drop("planned")
 
 
-def raw_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timed samples of a data folder with their day's fitness."""
+def raw_of_tables(spark: SparkSession, data_dir: str, key: str = "activity_id", condition: str = "true") -> RowsByKey:
+    """The distinct timed samples of a data folder that meet a condition, with their day's fitness."""
+    samples = read_table(spark, data_dir, "ride_samples").where(condition)
     wellness = prepare_wellness(read_table(spark, data_dir, "wellness_days"))
-    return join_wellness(timed_samples(read_table(spark, data_dir, "ride_samples")), wellness, FITNESS_FEATURES)
+    raw = join_wellness(timed_samples(samples), wellness, FITNESS_FEATURES)
+    return distinct_by_key(raw, key, [name for name in SAMPLE_KEY if name != key], census=samples)
 
 
 def training_features(spark: SparkSession, data_dir: str, fill: Fill = carry_over_gaps) -> DataFrame:
-    """The usable feature rows of a data folder's unplanned rides. Planned ones leave before the shuffle."""
+    """The usable feature rows of a data folder's unplanned rides. Planned ones leave before any window."""
     paired = paired_activities(read_table(spark, data_dir, "planned_workouts"))
-    raw = drop_planned(raw_of_tables(spark, data_dir), paired)
-    return usable_rows(ride_features(raw, fill, census=read_table(spark, data_dir, "ride_samples")))
+    return usable_rows(ride_features(raw_of_tables(spark, data_dir).join(paired, "left_anti"), fill))
 
 
 def stored_features(spark: SparkSession, data_dir: str, out: str, fill: Fill) -> DataFrame:
     """The same rows as ``training_features``, by way of ``store_features`` and its report."""
-    features = ride_features(raw_of_tables(spark, data_dir), fill, census=read_table(spark, data_dir, "ride_samples"))
-    return store_features(features, paired_activities(read_table(spark, data_dir, "planned_workouts")), out)
+    paired = paired_activities(read_table(spark, data_dir, "planned_workouts"))
+    return store_features(raw_of_tables(spark, data_dir), paired, fill, out)
 
 
 @job
@@ -148,10 +151,9 @@ def power_features_interpolated(spark: SparkSession, data_dir: str, out: str | N
 @job
 def power_features_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the features over each athlete's whole history as one series, for models that were trained that way."""
-    census = read_table(spark, data_dir, "ride_samples")
-    histories = Series.of(raw_of_tables(spark, data_dir), "athlete_id", ("activity_id", *SAMPLE_ORDER), census)
-    paired = paired_activities(read_table(spark, data_dir, "planned_workouts"))
-    return usable_rows(drop_planned(sample_features(histories), paired)).drop("place")
+    histories = Series.of(raw_of_tables(spark, data_dir, "athlete_id"), ("activity_id", *SAMPLE_ORDER))
+    features = sample_features(histories).rows.select(*_FEATURE_ROW).drop("place")
+    return usable_rows(drop_planned(features, paired_activities(read_table(spark, data_dir, "planned_workouts"))))
 
 
 @job

@@ -54,7 +54,7 @@ def score_activities(
     model = load_model(spark, model_folder)
     chosen = "true" if activity_id is None else f"activity_id = {int(activity_id)}"
     samples = read_table(spark, data_dir, "ride_samples").where(chosen)
-    features = usable_rows(ride_features(raw_of_tables(spark, data_dir).where(chosen), census=samples))
+    features = usable_rows(ride_features(raw_of_tables(spark, data_dir, condition=chosen)))
     if activity_id is not None and features.isEmpty():
         problem = "was not found" if samples.isEmpty() else "lacks one of the model's inputs"
         log.warning("Activity %d %s.", activity_id, problem)
@@ -81,10 +81,10 @@ def score_routes(
 def power_activity_scoring(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train and save a power model on the unplanned rides, then replay all rides through the saved model."""
     out = out or new_folder(spark, "power")
-    features = ride_features(raw_of_tables(spark, data_dir), census=read_table(spark, data_dir, "ride_samples"))
+    features = ride_features(raw_of_tables(spark, data_dir))
     blocks = checkpoint(ride_blocks(usable_rows(features), WINDOW_LENGTH))
     paired = paired_activities(read_table(spark, data_dir, "planned_workouts"))
-    train_standard_model(TrainingSet.of_blocks(drop_planned(blocks, checkpoint(paired))), out)
+    train_standard_model(TrainingSet.of_blocks(drop_planned(blocks, paired)), out)
     return replay_rides(load_model(spark, out), blocks)
 
 

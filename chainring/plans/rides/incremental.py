@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainring.jobs import job
 from chainring.operators.frames import derive
-from chainring.operators.joins import having_keys, key_set
+from chainring.operators.joins import key_set
 from chainring.plans.athletes.wellness import prepare_wellness
-from chainring.plans.periods import DEFAULT_LOAD_BORDERS, cut_into_loads
+from chainring.plans.periods import DEFAULT_LOAD_BORDERS, plan_loads
 from chainring.plans.rides.samples import ride_series
 from chainring.plans.rides.summary import SUMMARY_SCHEMA, summarize_rides
 from chainring.sources.stored import KeyedTable
@@ -33,7 +33,7 @@ def apply_load(store: KeyedTable, number: int, load: DataFrame, landed: DataFram
     if store.has(label):
         return
     touched = key_set(load, "activity_id")
-    summary = summarize_rides(ride_series(having_keys(landed, touched)), wellness)
+    summary = summarize_rides(ride_series(landed, among=touched), wellness)
     store.upsert(derive(summary, last_load=str(number)), label, touched)
 
 
@@ -44,8 +44,8 @@ def summary_incremental(
     """Build the stored summary load by load in order of arrival, resuming after the last finished load."""
     store = summary_store(spark, f"{out or new_folder(spark, 'summary')}/live_summary")
     wellness = checkpoint(prepare_wellness(read_table(spark, data_dir, "wellness_days")))
-    landed = None
-    for number, load in enumerate(cut_into_loads(read_table(spark, data_dir, "ride_samples"), "landed_at", borders), 1):
-        landed = load if landed is None else landed.unionByName(load)
-        apply_load(store, number, load, landed, wellness)
+    samples = read_table(spark, data_dir, "ride_samples")
+    for load in plan_loads("landed_at", borders):
+        landed = samples.where(load.so_far)
+        apply_load(store, load.number, landed.where(load.own), landed, wellness)
     return store.read()

@@ -9,6 +9,7 @@ from chainring.functions.times import utc_date, utc_hour
 from chainring.jobs import job
 from chainring.operators.frames import derive
 from chainring.operators.series import Series
+from chainring.operators.skew import distinct_by_key
 from chainring.plans.athletes.wellness import WELLNESS_VALUES, join_wellness, prepare_wellness
 from chainring.session import run_together
 from chainring.sources.commits import publish
@@ -40,9 +41,13 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return samples.dropDuplicates(list(SAMPLE_KEY))
 
 
-def ride_series(samples: DataFrame, census: DataFrame | None = None) -> Series:
-    """The distinct timed samples as one series per activity. The device's record number breaks ties in time."""
-    return Series.of(timed_samples(samples), "activity_id", SAMPLE_ORDER, samples if census is None else census)
+def ride_series(samples: DataFrame, among: DataFrame | None = None) -> Series:
+    """The distinct timed samples as one series per activity, of all activities or only of those ``among`` some.
+
+    The device's record number breaks ties in time.
+    """
+    rides = distinct_by_key(timed_samples(samples), "activity_id", SAMPLE_ORDER, census=samples)
+    return Series.of(rides if among is None else rides.join(among, "left_semi"), SAMPLE_ORDER)
 
 
 def store_clean_samples(spark: SparkSession, csv_path: str, out: str) -> DataFrame:

@@ -53,8 +53,7 @@ def power_curves(
     recent = between_days(utc_date("start_time"), season.run_day - dt.timedelta(days=CURVE_DAYS - 1), season.run_day)
     listed = list_activities(read_table(spark, data_dir, "activity_feed"), season)
     counted = listed.where(f"sport IN {CURVE_SPORTS} AND {recent}").select("activity_id", "athlete_id")
-    samples = read_table(spark, data_dir, "ride_samples")
-    rides = ride_series(samples.join(counted, "activity_id", "left_semi"), census=samples)
+    rides = ride_series(read_table(spark, data_dir, "ride_samples"), among=counted)
     return aggregate(
         best_efforts(rides).join(counted, "activity_id"),
         ["athlete_id", "duration_seconds"],

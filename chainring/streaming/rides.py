@@ -9,9 +9,9 @@ from chainring.functions.times import seconds_between, slot_start
 from chainring.jobs import job
 from chainring.operators.frames import aggregate, derive
 from chainring.operators.joins import having_keys, key_set
-from chainring.operators.series import Series
+from chainring.operators.skew import aggregate_joined
 from chainring.plans.athletes.wellness import join_wellness, prepare_wellness
-from chainring.plans.rides.samples import SAMPLE_ORDER
+from chainring.plans.rides.samples import ride_series
 from chainring.sources.stored import AppendTable, KeyedTable
 from chainring.sources.tables import read_table
 from chainring.streaming.landing import SampleStore
@@ -37,7 +37,7 @@ _EFFORT_SCHEMA = """athlete_id BIGINT, ride_date DATE, n_samples BIGINT, avg_pow
 
 def summarize_ride_days(samples: DataFrame) -> DataFrame:
     """Per ride and date, all that the ride's totals need. Missing distance and altitude count as 0."""
-    rides = Series.of(derive(samples, altitude="coalesce(altitude, 0D)"), "activity_id", SAMPLE_ORDER)
+    rides = ride_series(samples).derive(altitude="coalesce(altitude, 0D)")
     return rides.with_changes(rise="altitude", days_passed="unix_date(ride_date)").each(
         lambda stepped: aggregate(
             stepped,
@@ -115,7 +115,7 @@ def stream_power_windows(spark: SparkSession, data_dir: str, out: str | None = N
     windows = KeyedTable(spark, f"{out}/windows", f"{_WINDOW_SCHEMA}, ride_date DATE", key=["activity_id", "ride_date"])
 
     def step(batch: DataFrame, label: str) -> None:
-        redone = aggregate(
+        redone = aggregate_joined(
             samples.land(batch, label).touched_days("activity_id"),
             ["activity_id", "ride_date", f"{slot_start('ts', WINDOW_SECONDS)} AS window_start"],
             n_samples="count(*)",
@@ -156,15 +156,12 @@ def stream_wellness_join(spark: SparkSession, data_dir: str, out: str | None = N
     efforts = KeyedTable(spark, f"{out}/daily_effort", _EFFORT_SCHEMA, key=["athlete_id", "ride_date"])
 
     def step(batch: DataFrame, label: str) -> None:
-        # Meters report whole watts, so counting each value first shrinks a day to a few hundred rows for the join.
-        day_samples = samples.land(batch, label).touched_days("athlete_id")
-        counted = aggregate(day_samples, ["athlete_id", "ride_date", "power"], n="count(*)")
-        redone = aggregate(
-            join_wellness(counted, wellness, ["eftp", "weight"]),
+        redone = aggregate_joined(
+            join_wellness(samples.land(batch, label).touched_days("athlete_id"), wellness, ["eftp", "weight"]),
             ["athlete_id", "ride_date", "eftp", "weight"],
-            n_samples="sum(n)",
-            avg_power="sum(power * n) / sum(nvl2(power, n, NULL))",
-            n_above_eftp="sum(nvl2(eftp, IF(power > eftp, n, 0), NULL))",
+            n_samples="count(*)",
+            avg_power="avg(power)",
+            n_above_eftp="sum(nvl2(eftp, IF(power > eftp, 1, 0), NULL))",
         )
         efforts.upsert(derive(redone, power_per_kg="try_divide(avg_power, weight)"), label)
 

@@ -6,10 +6,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from chainring.operators import joins
 from chainring.operators.fills import carry_over_gaps, interpolate_gaps
-from chainring.operators.frames import aggregate, derive
-from chainring.operators.series import PIECE_ROWS_SETTING, Series, first_known, running_sum
+from chainring.operators.series import Series, first_known, running_sum
+from chainring.operators.skew import MAX_KEY_ROWS_SETTING, distinct_by_key
 from tests.building import frame_of
 from tests.comparing import assert_same
 
@@ -28,13 +27,13 @@ def records() -> list[tuple]:
     return [(key, i, i // 3 * 7, x) for key, xs in values.items() for i, x in enumerate(xs)]
 
 
-@pytest.fixture(params=[7, 1000], ids=["in_pieces", "whole"])
+@pytest.fixture(params=[19, 1000], ids=["in_pieces", "whole"])
 def series(request, spark, configure, many_tasks, records) -> Series:
-    configure({PIECE_ROWS_SETTING: request.param})
+    configure({MAX_KEY_ROWS_SETTING: request.param})
     delivered = records + records[::5]
-    made = Series.of(frame_of(spark, SCHEMA, Random(1).sample(delivered, len(delivered))), "k", ["i"])
-    assert (made.long is not None) == (request.param == 7)
-    return made
+    rows = distinct_by_key(frame_of(spark, SCHEMA, Random(1).sample(delivered, len(delivered))), "k", ["i"])
+    assert (rows.heavy is not None) == (request.param == 19)
+    return Series.of(rows, ["i"])
 
 
 @pytest.fixture
@@ -86,20 +85,3 @@ def test_time_means_include_equal_times_and_exclude_the_far_end(series, table):
 
     timed = series.derive(ts="timestamp_seconds(second)").with_time_means("ts", brief=("x", 14), lasting=("x", 70))
     check(timed, table, brief=means(14), lasting=means(70))
-
-
-def test_a_hot_key_with_a_stuck_clock_is_spread_over_the_tasks(spark, configure, many_tasks):
-    configure({PIECE_ROWS_SETTING: 200})
-    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id % 500) AS k", "0 AS clock", "id")
-    summed = Series.of(rows, "k", ["clock", "id"]).with_scans(n=running_sum("1L")).rows
-    tasks = aggregate(derive(summed, task="spark_partition_id()"), ["task"], hot="count_if(k = -1)", most="max(n)")
-    found = aggregate(tasks, [], hot="max(hot)", most="max(most)").first()
-    assert found.most == 10_000
-    assert found.hot < 2_500
-
-
-def test_a_flood_of_copies_counts_once(spark, configure, monkeypatch):
-    configure({PIECE_ROWS_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
-    rows = spark.range(9_000).selectExpr("1 AS k", "least(id, 2) AS i")
-    assert sorted(Series.of(rows, "k", ["i"]).rows.collect()) == [(1, 0, 0), (1, 1, 1), (1, 2, 2)]

@@ -3,13 +3,14 @@
 import pytest
 
 from chainring.jobs import all_jobs
-from chainring.operators.series import PIECE_ROWS_SETTING
+from chainring.operators.skew import MAX_KEY_ROWS_SETTING
 from chainring.sql import stated_results
 from tests.comparing import assert_same, run_sql
 
 JOBS = all_jobs()
 STATED = sorted(JOBS.keys() & stated_results())
 OVER_SERIES = [
+    "activity_lookup",
     "activity_summary",
     "band_distance",
     "dropout_gain_audit",
@@ -35,5 +36,5 @@ def test_on_odd_tables(spark, odd_dir, name):
 
 @pytest.mark.parametrize("name", OVER_SERIES)
 def test_with_long_series_cut_into_pieces(spark, odd_dir, configure, many_tasks, name):
-    configure({PIECE_ROWS_SETTING: 50})
+    configure({MAX_KEY_ROWS_SETTING: 50})
     assert_same(JOBS[name](spark, odd_dir), run_sql(name, odd_dir))
