@@ -49,6 +49,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif kind is bool:
         command.add_argument(option, action="store_true")
     else:
-        several = "+" if typing.get_origin(hint) is Sequence else None
+        several = "*" if typing.get_origin(hint) is Sequence else None
         shown = None if parameter.default is None else "default: %(default)s"
         command.add_argument(option, type=kind, nargs=several, default=parameter.default, help=shown)

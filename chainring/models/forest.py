@@ -33,8 +33,10 @@ TREE_COUNTS = (50, 100, 200)
 DEPTHS = (10, 20, None)
 MIN_SPLIT_ROWS = (2, 5, 10)
 
-# A leaf holds at least one row in this many. However large the data, a forest stays small enough to broadcast.
-MAX_LEAVES = 256
+# Without a depth limit a forest would grow with the data, and Spark ML holds it in the memory of one process.
+# So a leaf of such a forest must hold at least one row in this many.
+MAX_LEAVES_SETTING = "spark.chainring.forest.maxLeaves"
+DEFAULT_MAX_LEAVES = 256
 
 _SPARK_MAX_DEPTH = 30
 # Every partition sends statistics for every open node, so small partitions cost more than they gain.
@@ -122,7 +124,7 @@ class ForestModel:
 
 
 def fit_spark_forest(
-    rows: DataFrame, moments: Moments, n_trees: int, max_depth: int | None, max_leaves: int = MAX_LEAVES
+    rows: DataFrame, moments: Moments, n_trees: int, max_depth: int | None, min_leaf_rows: int = 1
 ) -> RandomForestRegressionModel:
     """Grow a forest on ``rows``, standardised by their ``moments``. Every feature is eligible at every split."""
     scaled = array_of(
@@ -132,11 +134,13 @@ def fit_spark_forest(
     # The bootstrap follows partitions and row order, so both are fixed by the content.
     arranged = rows.repartition(math.ceil(moments.n / _ROWS_PER_PARTITION), "activity_id")
     arranged = arranged.sortWithinPartitions("activity_id", "ride_date", "athlete_id")
+    max_leaves = int(rows.sparkSession.conf.get(MAX_LEAVES_SETTING, str(DEFAULT_MAX_LEAVES)))
     regressor = RandomForestRegressor(
         labelCol=DURATION_LABEL,
         numTrees=n_trees,
         maxDepth=max_depth or _SPARK_MAX_DEPTH,
-        minWeightFractionPerNode=1 / max_leaves,
+        minInstancesPerNode=min_leaf_rows,
+        minWeightFractionPerNode=0.0 if max_depth else 1 / max_leaves,
         featureSubsetStrategy="all",
         cacheNodeIds=True,
         seed=SEED,
@@ -144,10 +148,12 @@ def fit_spark_forest(
     return regressor.fit(arranged.select(array_to_vector(F.expr(scaled)).alias("features"), DURATION_LABEL))
 
 
-def grow_forest(rows: DataFrame, moments: Moments, n_trees: int, max_depth: int | None = None) -> ForestModel:
+def grow_forest(
+    rows: DataFrame, moments: Moments, n_trees: int, max_depth: int | None = None, min_leaf_rows: int = 1
+) -> ForestModel:
     """``fit_spark_forest`` as a model that can be cut back. Spark ML shows its nodes only in saved form."""
     folder = new_folder(rows.sparkSession, "forest")
-    fit_spark_forest(rows, moments, n_trees, max_depth).save(folder)
+    fit_spark_forest(rows, moments, n_trees, max_depth, min_leaf_rows).save(folder)
     return _read_nodes(rows.sparkSession, f"{folder}/data", *standardization(moments))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -53,6 +54,11 @@ def rows_at_max(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     return derive(rows.where(f"{score} IS NOT NULL"), _rank=rank).where("_rank = 1").drop("_rank")
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts under the union of their columns. What a part lacks is null."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> DataFrame:
     """Return ``rows``, or raise ``ValueError`` naming the required columns that are absent."""
     absent = [name for name in columns if name not in rows.columns]

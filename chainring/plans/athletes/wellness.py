@@ -35,8 +35,9 @@ def current_days(feed: DataFrame) -> DataFrame:
 
 
 def undated_rows(feed: DataFrame) -> DataFrame:
-    """The distinct feed rows whose date text is not a real date."""
-    return feed.where(f"{strict_date('date_text')} IS NULL").dropDuplicates(["athlete_id", "date_text", "fetched_at"])
+    """The distinct feed rows whose date text is not a real date, with that as their ``reason``."""
+    undated = feed.where(f"{strict_date('date_text')} IS NULL")
+    return derive(undated.dropDuplicates(["athlete_id", "date_text", "fetched_at"]), reason="'invalid_date'")
 
 
 def prepare_wellness(feed: DataFrame, season: Season | None = None) -> DataFrame:

@@ -71,7 +71,8 @@ def fit_timing_models(rows: DataFrame) -> list[DurationModel]:
     moments = total_moments(rows, FEATURES_AND_LABEL)
     if moments is None:
         return []
-    forest = grow_forest(rows, moments, n_trees=50, max_depth=10)
+    # With five rows in each leaf, a node needs ten to be split.
+    forest = grow_forest(rows, moments, n_trees=50, max_depth=10, min_leaf_rows=5)
     return [forest, fit_linear(moments, lasso(1.0)), fit_linear(moments, ridge(1.0))]
 
 

@@ -29,8 +29,8 @@ def current_entries(feed: DataFrame, key: str) -> DataFrame:
 
 
 def entries_without_start(feed: DataFrame, key: str) -> DataFrame:
-    """The current entries whose start is invalid. An older version never stands in for them."""
-    return current_entries(feed, key).where("start_time IS NULL").drop("start_time")
+    """The current entries whose start is invalid, with that as their ``reason``. No older version stands in."""
+    return derive(current_entries(feed, key).where("start_time IS NULL"), reason="'invalid_start'").drop("start_time")
 
 
 def list_activities(feed: DataFrame, season: Season) -> DataFrame:

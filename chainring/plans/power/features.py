@@ -20,7 +20,7 @@ from chainring.operators.skew import RowsByKey, distinct_by_key
 from chainring.plans.athletes.wellness import FITNESS_FEATURES, join_wellness, prepare_wellness
 from chainring.plans.ingest.feeds import paired_activities
 from chainring.plans.rides.samples import SAMPLE_KEY, SAMPLE_ORDER, timed_samples
-from chainring.plans.routes.geometry import read_routes, route_points, trace
+from chainring.plans.routes.geometry import read_routes, trace_routes
 from chainring.sources.commits import publish
 from chainring.sources.tables import read_table
 from chainring.workspace import new_folder
@@ -82,7 +82,7 @@ def drop_planned(rows: DataFrame, paired: DataFrame) -> DataFrame:
 
 def route_features(route_files: DataFrame, rider: Rider = Rider()) -> DataFrame:
     """The features of every route point for one rider, in the meaning that they have in training."""
-    points = derive(trace(route_points(route_files)), place="point_no", grade="slope")
+    points = derive(trace_routes(route_files), place="point_no", grade="slope")
     return (
         Series("route_id", light=points, order=("point_no",))
         .with_changes(grade_diff="grade")

@@ -41,6 +41,11 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return samples.dropDuplicates(list(SAMPLE_KEY))
 
 
+def untimed_samples(samples: DataFrame) -> DataFrame:
+    """The distinct samples that have no time, with that as their ``reason``."""
+    return derive(distinct_samples(samples.where("ts IS NULL")), reason="'no_time'")
+
+
 def ride_series(samples: DataFrame, among: DataFrame | None = None) -> Series:
     """The distinct timed samples as one series per activity, of all activities or only of those ``among`` some.
 
@@ -56,7 +61,7 @@ def store_clean_samples(spark: SparkSession, csv_path: str, out: str) -> DataFra
     clean = ride_series(records).rows.selectExpr(
         *SAMPLE_KEY, "athlete_id", "place AS sample_no", "ts", "ride_date", "hour_of_day", *READINGS, *POSITIONS
     )
-    untimed = distinct_samples(records.where("ts IS NULL"))
+    untimed = untimed_samples(records)
     stored, _ = run_together(
         spark, lambda: publish(clean, f"{out}/clean_samples"), lambda: publish(untimed, f"{out}/quarantine/samples")
     )

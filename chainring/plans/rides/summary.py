@@ -8,6 +8,7 @@ from chainring.functions.numeric import positive_part
 from chainring.functions.terrain import BANDS, SHARE_COLUMNS, band_shares, band_sums, slope_band, slope_percent
 from chainring.functions.times import seconds_between, utc_date, utc_hour
 from chainring.jobs import job
+from chainring.operators.fills import carry_over_gaps
 from chainring.operators.frames import aggregate, derive, named
 from chainring.operators.series import Series, first_known
 from chainring.plans.athletes.wellness import (
@@ -43,13 +44,13 @@ def with_slopes(rides: Series) -> Series:
     )
 
 
-def summarize_rides(rides: Series, wellness: DataFrame) -> DataFrame:
+def summarize_rides(rides: Series, wellness: DataFrame, share_weight: str = "distance") -> DataFrame:
     """One row per athlete, activity and UTC date that has temperature and fitness values.
 
     Duration counts from the ride's start, and the band shares describe the whole ride, also on its
-    second day. Shares weigh each sample by its cumulative distance reading, as the duration models
-    expect; ``band_meters`` gives the metres really ridden. Wellness joins the daily rows, not the
-    samples, which are shuffled once.
+    second day. Shares weigh each sample by ``share_weight``: by default its cumulative distance
+    reading, as existing duration models expect. Wellness joins the daily rows, not the samples,
+    which are shuffled once.
     """
     days = with_slopes(rides).each(
         lambda samples: aggregate(
@@ -60,7 +61,7 @@ def summarize_rides(rides: Series, wellness: DataFrame) -> DataFrame:
             avg_temperature="avg(temperature)",
             first_ts="min(ts)",
             last_ts="max(ts)",
-            **band_sums("distance"),
+            **band_sums(share_weight),
         )
     )
     of_ride = "OVER (PARTITION BY activity_id)"
@@ -110,6 +111,14 @@ def activity_summary(spark: SparkSession, data_dir: str, out: str | None = None)
     return publish(summarize_rides(ride_series(samples), wellness), path)
 
 
+@job
+def activity_summary_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise rides the way routes are measured: dropouts add no climb, and shares are of the metres ridden."""
+    rides = carry_over_gaps(ride_series(read_table(spark, data_dir, "ride_samples")), ["distance", "altitude"])
+    wellness = prepare_wellness(read_table(spark, data_dir, "wellness_days"))
+    return summarize_rides(rides, wellness, share_weight=positive_part("distance_diff"))
+
+
 @job
 def sample_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sample its step, height change, slope, slope band and seconds since the ride began."""

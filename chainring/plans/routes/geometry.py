@@ -19,6 +19,8 @@ WHOLE_ROUTE = "0-100%"
 
 DIRECTED_ROUTE = ("route_id", "reversed")
 
+_STEP_COLUMNS = ("step_distance", "altitude_diff", "slope", "slope_color", "distance_accumulated", "distance_diff")
+
 
 def read_routes(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """The uploaded routes of a data folder, or the files under ``gpx_folder`` if one is given."""
@@ -34,6 +36,11 @@ def route_points(route_files: DataFrame) -> DataFrame:
     return track_points(parse_routes(route_files.repartition("route_id")))
 
 
+def reverse_points(points: DataFrame) -> DataFrame:
+    """The points in the opposite order, numbered from 0 again."""
+    return derive(points, point_no="max(point_no) OVER (PARTITION BY route_id) - point_no")
+
+
 def trace(points: DataFrame, both_ways: bool = False) -> DataFrame:
     """Add to each point the previous one, the step from there, its slope and band, and the distance so far.
 
@@ -63,6 +70,12 @@ def trace(points: DataFrame, both_ways: bool = False) -> DataFrame:
     return derive(points, slope_color=slope_band("slope"))
 
 
+def trace_routes(route_files: DataFrame, reverse: bool = False) -> DataFrame:
+    """``trace`` the readable routes in one direction."""
+    points = route_points(route_files)
+    return trace(reverse_points(points) if reverse else points)
+
+
 def summarize_routes(traced: DataFrame) -> DataFrame:
     """Per route and direction: length, climb, the share of the length in each band, and the centre for a map."""
     totals = aggregate(
@@ -133,8 +146,14 @@ def gpx_points(spark: SparkSession, data_dir: str, out: str | None = None, gpx_f
 @job
 def route_geometry(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Give every route point its step distance, height change, slope, slope band and distance so far."""
-    steps = ("step_distance", "altitude_diff", "slope", "slope_color", "distance_accumulated", "distance_diff")
-    return trace(route_points(read_routes(spark, data_dir, gpx_folder))).select("route_id", "point_no", *steps)
+    return trace_routes(read_routes(spark, data_dir, gpx_folder)).select("route_id", "point_no", *_STEP_COLUMNS)
+
+
+@job
+def route_reverse(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
+    """Give every route ridden backwards: its points numbered from the other end, with their steps and slopes."""
+    backwards = trace_routes(read_routes(spark, data_dir, gpx_folder), reverse=True)
+    return backwards.select("route_id", "point_no", "latitude", "longitude", "altitude", *_STEP_COLUMNS)
 
 
 @job

@@ -8,7 +8,7 @@ from chainring.functions.display import hours_minutes_text
 from chainring.functions.terrain import map_color
 from chainring.jobs import job
 from chainring.operators.frames import derive, named
-from chainring.plans.routes.geometry import read_routes, route_points, trace
+from chainring.plans.routes.geometry import read_routes, trace_routes
 from chainring.plans.routes.requests import requests_of_tables
 from chainring.plans.routes.timing import best_timing_model, time_requests, timing_models_of_tables
 from chainring.workspace import checkpoint
@@ -31,17 +31,19 @@ def route_markers(spark: SparkSession, data_dir: str, gpx_folder: str | None = N
 
 
 @job
-def route_legs(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
+def route_legs(spark: SparkSession, data_dir: str, gpx_folder: str | None = None, reverse: bool = False) -> DataFrame:
     """List the line pieces that draw each route on a map, coloured by slope."""
-    legs = trace(route_points(read_routes(spark, data_dir, gpx_folder))).where("point_no > 0")
+    legs = trace_routes(read_routes(spark, data_dir, gpx_folder), reverse).where("point_no > 0")
     ends = named(to_lat="latitude", to_lon="longitude", color=map_color("slope_color"))
     return legs.selectExpr("route_id", "point_no", "from_lat", "from_lon", *ends)
 
 
 @job
-def elevation_profile(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
+def elevation_profile(
+    spark: SparkSession, data_dir: str, gpx_folder: str | None = None, reverse: bool = False
+) -> DataFrame:
     """Give each route's height above its first point against the kilometres covered."""
-    return trace(route_points(read_routes(spark, data_dir, gpx_folder))).selectExpr(
+    return trace_routes(read_routes(spark, data_dir, gpx_folder), reverse).selectExpr(
         "route_id",
         "point_no",
         "distance_accumulated / 1000 AS distance_km",

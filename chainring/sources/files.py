@@ -8,8 +8,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,7 +40,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.isDirectory(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined in the JVM, a listing of any length takes one call instead of several per entry.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _hadoop(spark, "util.StringUtils").join("\n", paths).splitlines())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

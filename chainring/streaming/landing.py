@@ -24,39 +24,41 @@ _RECEIPT_SCHEMA = """activity_id BIGINT, status STRING, n_records BIGINT, first_
 
 @dataclass(frozen=True)
 class Landed:
-    """The stored samples after a batch: ``fresh`` are those that it added."""
+    """The samples that a batch added, and those of ``earlier`` batches if there were any."""
 
     fresh: DataFrame
-    stored: DataFrame
+    earlier: DataFrame | None
 
     def touched_days(self, key: str) -> DataFrame:
         """All stored samples of each ``key`` and date that has a fresh one."""
-        days = key_set(self.fresh, key, "ride_date")
-        return having_keys(_on_dates_of(self.stored, days), days)
+        if self.earlier is None:
+            return self.fresh
+        return self.fresh.unionByName(_on_days(self.earlier, key_set(self.fresh, key, "ride_date")))
 
 
 class SampleStore:
     """The distinct timed samples seen so far, laid out by date. ``values`` declares the columns to keep."""
 
     def __init__(self, spark: SparkSession, path: str, values: Sequence[str] = ()):
-        schema = ", ".join(["activity_id BIGINT, seq BIGINT, athlete_id BIGINT, ts TIMESTAMP", *values, "ride_date DATE"])
-        self.table = AppendTable(spark, path, schema, partition_by="ride_date")
+        columns = ["activity_id BIGINT, seq BIGINT, athlete_id BIGINT, ts TIMESTAMP", *values, "ride_date DATE"]
+        self.table = AppendTable(spark, path, ", ".join(columns), partition_by="ride_date")
 
     def add(self, batch: DataFrame, label: str) -> None:
         """Store the samples not seen before. A copy has the same date, so only the batch's dates are searched."""
         timed = timed_samples(batch)
         fresh = distinct_samples(timed)
         if not self.table.is_new() and not self.table.has(label):
-            days = key_set(timed, "activity_id", "ride_date")
-            seen = having_keys(_on_dates_of(self.table.read(), days), days)
+            seen = _on_days(self.table.read(), key_set(timed, "activity_id", "ride_date"))
             fresh = fresh.join(seen.select(*SAMPLE_KEY), list(SAMPLE_KEY), "left_anti")
         self.table.append(fresh, label)
 
     def land(self, batch: DataFrame, label: str) -> Landed:
         """``add`` a batch and tell what it added. A replayed batch gets the same answer."""
+        is_first = self.table.is_new()
         self.add(batch, label)
         stored = self.table.read(with_label=True)
-        return Landed(stored.where(f"label = '{label}'").drop("label"), stored.drop("label"))
+        fresh, earlier = (stored.where(f"label {comparison} '{label}'").drop("label") for comparison in ("=", "<>"))
+        return Landed(fresh, None if is_first else earlier)
 
 
 @job
@@ -110,7 +112,7 @@ def stream_fit_ingest(spark: SparkSession, data_dir: str, out: str | None = None
     return receipts.read()
 
 
-def _on_dates_of(stored: DataFrame, days: DataFrame) -> DataFrame:
-    """The stored samples on the dates in ``days``. Dates are few, and as literals they prune the folders."""
+def _on_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """The stored samples of some keys and dates. Dates are few, and as literals they prune the folders."""
     dates = [f"DATE '{row[0]}'" for row in days.selectExpr("string(ride_date)").distinct().collect()]
-    return stored.where(f"ride_date IN ({', '.join(dates)})" if dates else "false")
+    return having_keys(stored.where(f"ride_date IN ({', '.join(dates)})" if dates else "false"), days)

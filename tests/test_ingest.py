@@ -11,6 +11,7 @@ from chainring.plans.ingest import nightly
 from chainring.plans.ingest.cache import cache_refresh, open_cache, refresh_cache
 from chainring.plans.ingest.feeds import list_activities, listed_activities, planned_export, read_planned
 from chainring.plans.ingest.recordings import activity_combine
+from chainring.plans.ingest.rejects import rejected_input
 from chainring.plans.ingest.run import ride_ingest
 from chainring.plans.periods import Season
 from chainring.plans.rides.samples import finite_readings, read_raw
@@ -116,6 +117,20 @@ def test_a_stopped_refresh_keeps_its_finished_waves(spark, odd_dir, out, monkeyp
     assert all(documents[key] == document for key, document in finished.items())
 
 
+def test_all_rejected_input_is_listed_with_its_reason(spark, odd_dir):
+    rejects = by_key(rejected_input(spark, odd_dir), "source", "id")
+    assert {
+        ("ride_samples", 7, "no_time", 5),
+        ("fit_files", 9, "wrong_length", 1),
+        ("activity_blobs", 24, "no_timestamp", 1),
+        ("activity_feed", 12, "invalid_start", 1),
+        ("planned_workouts", 6, "invalid_start", 1),
+        ("wellness_days", 1, "invalid_date", 7),
+        ("route_files", 7, "bad_coordinates", 1),
+    } < {tuple(row.values()) for row in rejects.values()}
+    assert not rejects.keys() & {("ride_samples", 4), ("fit_files", 26), ("activity_feed", 11), ("route_files", 5)}
+
+
 def test_unpaired_workouts_are_written_as_text(spark, odd_dir, out):
     planned_export(spark, odd_dir, out)
     text = "".join(part.read_text() for part in Path(current(spark, f"{out}/planned")).glob("*.csv"))
