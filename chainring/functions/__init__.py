@@ -1,7 +1,4 @@
-"""Scalar building blocks.
+"""Scalar building blocks. Like Spark's own functions, they take columns or column names and return a column.
 
-Each function takes Spark SQL expressions as text and returns one, ready for ``selectExpr``,
-``where`` or ``pyspark.sql.functions.expr``. Text reaches the JVM in one call per output column,
-where a tree of ``Column`` objects needs several calls per operator. No expression depends on the
-session's time zone or ANSI mode.
+None of them depends on the session's time zone or ANSI mode.
 """

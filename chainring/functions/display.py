@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
-from chainring.functions.numeric import floor_div
-
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def _hours_and_minutes(seconds: str) -> str:
-    return f"{floor_div(seconds, 3600)}, pmod({seconds}, 3600) div 60"
+from chainring.functions.columns import ColumnOrName, as_column
+from chainring.functions.numeric import floor_div
 
 
-def clock_text(seconds: str) -> str:
+def clock_text(seconds: ColumnOrName) -> Column:
     """Whole seconds as ``01:02:05``. Hours are rounded down and may be negative or pass 24."""
-    text = f"format_string('%02d:%02d:%02d', {_hours_and_minutes(seconds)}, pmod({seconds}, 60))"
-    return f"IF({seconds} IS NULL, NULL, {text})"
+    text = F.format_string("%02d:%02d:%02d", *_hours_and_minutes(seconds), F.pmod(seconds, F.lit(60)))
+    return F.when(F.isnotnull(seconds), text)
 
 
-def hours_minutes_text(seconds: str) -> str:
+def hours_minutes_text(seconds: ColumnOrName) -> Column:
     """Whole seconds as ``1h 5m``."""
-    return f"IF({seconds} IS NULL, NULL, format_string('%dh %dm', {_hours_and_minutes(seconds)}))"
+    return F.when(F.isnotnull(seconds), F.format_string("%dh %dm", *_hours_and_minutes(seconds)))
 
 
-def kilometers_text(meters: str) -> str:
+def kilometers_text(meters: ColumnOrName) -> Column:
     """Metres as ``12.34 km``, ``12.5 km`` or ``3.0 km``."""
-    hundredths = f"string(try_cast({meters} / 1000 AS DECIMAL(20, 2)))"
-    return f"concat(regexp_replace({hundredths}, '0$', ''), ' km')"
+    hundredths = (as_column(meters) / 1000).try_cast("decimal(20, 2)").cast("string")
+    return F.concat(F.regexp_replace(hundredths, "0$", ""), F.lit(" km"))
 
 
-def speed_kmh(meters: str, seconds: str) -> str:
+def speed_kmh(meters: ColumnOrName, seconds: ColumnOrName) -> Column:
     """Mean speed in km/h; null at 0 seconds."""
-    return f"(try_divide({meters}, {seconds}) * 3.6D)"
+    return F.try_divide(meters, seconds) * 3.6
+
+
+def _hours_and_minutes(seconds: ColumnOrName) -> tuple[Column, Column]:
+    return floor_div(seconds, 3600), floor_div(F.pmod(seconds, F.lit(3600)), 60)

@@ -2,62 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
 
-_INFINITY = "double('Infinity')"
-_DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from chainring.functions.columns import ColumnOrName, as_column, is_true
 
-def is_finite(value: str) -> str:
+_DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+
+
+def is_finite(value: ColumnOrName) -> Column:
     """True for a real number; false for null, NaN and infinity."""
-    return f"coalesce(abs({value}) < {_INFINITY}, false)"
+    return is_true(F.abs(value) < math.inf)
 
 
-def is_infinite(value: str) -> str:
+def is_infinite(value: ColumnOrName) -> Column:
     """True for infinity of either sign, otherwise false."""
-    return f"(abs({value}) <=> {_INFINITY})"
+    return F.abs(value).eqNullSafe(math.inf)
 
 
-def is_missing(value: str) -> str:
+def is_missing(value: ColumnOrName) -> Column:
     """True for null and NaN, otherwise false."""
-    return f"({value} IS NULL OR isnan({value}))"
+    return F.isnull(value) | F.isnan(value)
+
+
+def finite(value: ColumnOrName) -> Column:
+    """The value, with NaN and infinity as null. Spark sorts NaN above infinity, so one comparison finds both."""
+    value = as_column(value)
+    return F.when(F.abs(value) < math.inf, value)
 
 
-def finite(value: str) -> str:
-    """The value, with NaN and infinity as null."""
-    return f"IF(abs({value}) < {_INFINITY}, {value}, NULL)"
+def nan_as_null(value: ColumnOrName) -> Column:
+    """The value, with NaN as null, so that it cannot win a comparison."""
+    return F.nanvl(value, F.lit(None))
 
 
-def positive_part(value: str) -> str:
+def or_zero(value: ColumnOrName) -> Column:
+    """The value, with null as 0."""
+    return F.coalesce(value, F.lit(0))
+
+
+def positive_part(value: ColumnOrName) -> Column:
     """The value where it is positive; 0 where it is negative or null."""
-    return f"greatest({value}, 0D)"
+    return F.greatest(value, F.lit(0.0))
 
 
-def clip(value: str, low: float, high: float) -> str:
+def clip(value: ColumnOrName, low: float, high: float) -> Column:
     """A non-null value limited to ``low``..``high``."""
-    return f"least(greatest({value}, {double(low)}), {double(high)})"
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def whole(value: str, data_type: str = "INT") -> str:
+def whole(value: ColumnOrName, data_type: str = "int") -> Column:
     """The value cut toward zero; null if it does not fit the type."""
-    return f"try_cast({value} AS {data_type})"
+    return as_column(value).try_cast(data_type)
 
 
-def decimal_number(text: str) -> str:
+def decimal_number(text: ColumnOrName) -> Column:
     """Text that holds just a decimal number, as a double. A bare cast would also take ``NaN`` or ``1d``."""
-    return f"IF({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS DOUBLE), NULL)"
-
-
-def floor_div(value: str, divisor: int) -> str:
-    """Whole-number division rounded down, also below zero."""
-    return f"(({value} - pmod({value}, {divisor})) div {divisor})"
+    text = as_column(text)
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def double(value: float) -> str:
-    """A literal that Spark reads back as exactly this double."""
-    return f"double('{float(value)!r}')"
+def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
+    """Division of whole numbers by a positive one, rounded down also below zero, and exact at any size."""
+    value, divisor = as_column(value), F.lit(divisor)
+    return F.call_function("div", value - F.pmod(value, divisor), divisor)
 
 
-def array_of(values: Iterable[str], element_type: str = "DOUBLE") -> str:
-    """The values as one array of the given element type."""
-    return "array(" + ", ".join(f"CAST({value} AS {element_type})" for value in values) + ")"
+def ceil_div(value: ColumnOrName, divisor: int) -> Column:
+    """Division of whole numbers by a positive one, rounded up."""
+    return floor_div(as_column(value) + (divisor - 1), divisor)

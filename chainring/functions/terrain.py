@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from chainring.functions.numeric import clip, double
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chainring.functions.columns import ColumnOrName, as_column
+from chainring.functions.numeric import clip
 
 EARTH_RADIUS_METERS = 6_371_008.8
-MAX_SLOPE_PERCENT = 100
+MAX_SLOPE_PERCENT = 100.0
 
 # The slope bands from steepest descent to steepest climb, and the greatest slope (percent) of each but the last.
 BANDS = ("dh_extreme", "dh", "green", "yellow", "orange", "red", "black")
@@ -14,36 +20,44 @@ BAND_LIMITS = (-15, -1, 4, 8, 12, 20)
 SHARE_COLUMNS = tuple(f"{band}_pct" for band in BANDS)
 
 
-def great_circle_meters(from_lat: str, from_lon: str, to_lat: str, to_lon: str) -> str:
+def great_circle_meters(
+    from_lat: ColumnOrName, from_lon: ColumnOrName, to_lat: ColumnOrName, to_lon: ColumnOrName
+) -> Column:
     """Haversine distance between two points given in degrees; null if a coordinate is."""
-    north = f"sin((radians({to_lat}) - radians({from_lat})) / 2)"
-    east = f"sin((radians({to_lon}) - radians({from_lon})) / 2)"
-    haversine = f"pow({north}, 2) + cos(radians({from_lat})) * cos(radians({to_lat})) * pow({east}, 2)"
-    meters = f"{double(2 * EARTH_RADIUS_METERS)} * asin(sqrt(least({haversine}, 1D)))"
-    return f"IF({from_lat} + {from_lon} + {to_lat} + {to_lon} IS NULL, NULL, {meters})"
+    from_lat, from_lon, to_lat, to_lon = map(F.radians, (from_lat, from_lon, to_lat, to_lon))
+    north, east = F.sin((to_lat - from_lat) / 2), F.sin((to_lon - from_lon) / 2)
+    haversine = north**2 + F.cos(from_lat) * F.cos(to_lat) * east**2
+    # For opposite points rounding may push the haversine past 1, where the arc sine is NaN.
+    return 2 * EARTH_RADIUS_METERS * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
-def slope_percent(rise: str, run: str) -> str:
+def slope_percent(rise: ColumnOrName, run: ColumnOrName) -> Column:
     """Rise over run in percent, limited to ±100; 0 where there is no run."""
-    return f"IF({run} = 0, 0D, {clip(f'try_divide({rise}, {run}) * 100', -MAX_SLOPE_PERCENT, MAX_SLOPE_PERCENT)})"
+    percent = clip(F.try_divide(rise, run) * 100, -MAX_SLOPE_PERCENT, MAX_SLOPE_PERCENT)
+    return F.when(as_column(run) == 0, 0.0).otherwise(percent)
 
 
-def slope_band(slope: str) -> str:
+def slope_band(slope: ColumnOrName) -> Column:
     """The name of a slope's band. A slope on a limit belongs to the lower band."""
-    cases = " ".join(f"WHEN {slope} <= {limit} THEN '{band}'" for band, limit in zip(BANDS, BAND_LIMITS))
-    return f"CASE {cases} ELSE '{BANDS[-1]}' END"
+    slope = as_column(slope)
+    band = F.when(slope <= BAND_LIMITS[0], BANDS[0])
+    for name, limit in zip(BANDS[1:-1], BAND_LIMITS[1:], strict=True):
+        band = band.when(slope <= limit, name)
+    return band.otherwise(BANDS[-1])
 
 
-def band_sums(measure: str, band: str = "slope_color") -> dict[str, str]:
-    """Seven aggregates, named after the bands, that sum ``measure`` in each. An unused band gives 0."""
-    return {name: f"sum(IF({band} = '{name}', {measure}, 0D))" for name in BANDS}
+def band_sums(measure: ColumnOrName) -> list[Column]:
+    """Seven aggregates, named after the bands, that sum ``measure`` by ``slope_color``. An unused band gives 0."""
+    measure, color = as_column(measure), F.col("slope_color")
+    return [F.sum(F.when(color == band, measure).otherwise(0.0)).alias(band) for band in BANDS]
 
 
-def band_shares(total: str) -> dict[str, str]:
+def band_shares(total: ColumnOrName) -> list[Column]:
     """The ``_pct`` columns: each of the ``band_sums`` over ``total``, null where that is 0."""
-    return {share: f"try_divide({band}, {total})" for share, band in zip(SHARE_COLUMNS, BANDS)}
+    return [F.try_divide(band, total).alias(share) for band, share in zip(BANDS, SHARE_COLUMNS, strict=True)]
 
 
-def map_color(band: str) -> str:
+def map_color(band: ColumnOrName) -> Column:
     """The colour that draws a band on a map: its name, or blue for any descent."""
-    return f"IF({band} IN ('dh_extreme', 'dh'), 'blue', {band})"
+    band = as_column(band)
+    return F.when(band.isin("dh_extreme", "dh"), "blue").otherwise(band)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from chainring.functions.columns import ColumnOrName, as_column
 from chainring.functions.numeric import floor_div
 
 _DAY_SECONDS = 86_400
@@ -12,49 +14,40 @@ _CLOCK = r"\d\d:\d\d:\d\d"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: ColumnOrName) -> Column:
     """The UTC date of a timestamp."""
-    return f"date_from_unix_date(int({floor_div(f'unix_seconds({instant})', _DAY_SECONDS)}))"
+    return F.date_from_unix_date(floor_div(F.unix_seconds(instant), _DAY_SECONDS).cast("int"))
 
 
-def utc_hour(instant: str) -> str:
+def utc_hour(instant: ColumnOrName) -> Column:
     """The UTC hour of a timestamp, 0 to 23."""
-    return f"int(pmod(unix_seconds({instant}), {_DAY_SECONDS}) div 3600)"
+    return F.pmod(floor_div(F.unix_seconds(instant), 3600), F.lit(24)).cast("int")
 
 
-def slot_start(instant: str, seconds: int) -> str:
+def slot_start(instant: ColumnOrName, seconds: int) -> Column:
     """The start of the slot of this length that holds a timestamp. Slots count from 1970."""
-    return f"timestamp_seconds(unix_seconds({instant}) - pmod(unix_seconds({instant}), {seconds}))"
+    return F.timestamp_seconds(floor_div(F.unix_seconds(instant), seconds) * seconds)
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from one timestamp to another, fractions kept."""
-    return f"((unix_micros({end}) - unix_micros({start})) / 1000000D)"
+    return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 
 
-def strict_date(text: str) -> str:
+def strict_date(text: ColumnOrName) -> Column:
     """Text that is exactly a real ``yyyy-MM-dd`` date, else null."""
-    return rf"IF({text} RLIKE r'^{_DATE}\z', try_cast({text} AS DATE), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
 
 
-def strict_timestamp(text: str) -> str:
+def strict_timestamp(text: ColumnOrName) -> Column:
     """Text that is exactly a real ``yyyy-MM-ddTHH:mm:ss`` time, taken as UTC, else null."""
-    return rf"IF({text} RLIKE r'^{_DATE}T{_CLOCK}\z', try_cast(concat({text}, 'Z') AS TIMESTAMP), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(rf"^{_DATE}T{_CLOCK}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
-def iso_timestamp(text: str) -> str:
+def iso_timestamp(text: ColumnOrName) -> Column:
     """An ISO 8601 time with optional fraction and zone; no zone means UTC. Anything else is null."""
-    local = rf"^{_DATE}[T ]{_CLOCK}(\.\d+)?"
-    return rf"""try_cast(CASE WHEN {text} RLIKE r'{local}{_ZONE}\z' THEN {text}
-                              WHEN {text} RLIKE r'{local}\z' THEN concat({text}, 'Z') END AS TIMESTAMP)"""
-
-
-def timestamp_literal(instant: dt.datetime) -> str:
-    """A literal for a point in time. A time without zone is taken as UTC."""
-    aware = instant if instant.tzinfo else instant.replace(tzinfo=dt.UTC)
-    return f"TIMESTAMP '{aware.isoformat()}'"
-
-
-def between_days(day: str, first: dt.date, last: dt.date) -> str:
-    """Whether a date lies from ``first`` to ``last``, both included."""
-    return f"({day} BETWEEN DATE '{first.isoformat()}' AND DATE '{last.isoformat()}')"
+    text, local = as_column(text), rf"^{_DATE}[T ]{_CLOCK}(\.\d+)?"
+    zoned = F.when(text.rlike(rf"{local}{_ZONE}\z"), text).when(text.rlike(rf"{local}\z"), F.concat(text, F.lit("Z")))
+    return zoned.try_cast("timestamp")

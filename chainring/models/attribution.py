@@ -9,7 +9,7 @@ the prediction minus the prediction for the mean window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from chainring.models.features import POWER_FEATURES
 from chainring.models.power import PowerModel
+from chainring.operators.reduction import Batches
 from chainring.operators.splits import SEED
 from chainring.workspace import ship_package
 
@@ -47,7 +48,7 @@ def explain_predictions(model: PowerModel, blocks: DataFrame, means: Sequence[fl
     absent = model.feature_scaler.apply(np.array(means)).astype(np.float32)
     base_power = model.watts(np.full((1, model.length, len(absent)), absent))[0]
 
-    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def explain(batches: Batches) -> Batches:
         for chunk in (chunk for batch in batches for chunk in model.windows(batch).chunks()):
             sequences = chunk.sequences()
             window, feature = np.divmod(np.arange(len(chunk) * len(absent)), len(absent))

@@ -29,6 +29,8 @@ POWER_FEATURES = (
 )
 POWER_TARGET = "power_5s_avg"
 POWER_COLUMNS = (*POWER_FEATURES, POWER_TARGET)
+# The sensor readings that the power model's features and target are made from.
+POWER_READINGS = ("distance", "altitude", "grade", "power", "temperature")
 
 # The usual, least and greatest number of samples in a power model's window.
 WINDOW_LENGTH = 60

@@ -7,7 +7,7 @@ So one forest per fold is grown, and all 27 settings of the grid are read off it
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from itertools import product
 from typing import NamedTuple
@@ -20,11 +20,11 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainring.functions.numeric import array_of, double
+from chainring.functions.numeric import or_zero
 from chainring.models.features import DURATION_LABEL, FOREST
 from chainring.models.linear import standardization
-from chainring.operators.frames import aggregate
-from chainring.operators.moments import Moments, as_matrix
+from chainring.operators.moments import Moments
+from chainring.operators.reduction import Batches, as_matrix
 from chainring.operators.splits import SEED
 from chainring.workspace import new_folder, ship_package
 
@@ -127,10 +127,8 @@ def fit_spark_forest(
     rows: DataFrame, moments: Moments, n_trees: int, max_depth: int | None, min_leaf_rows: int = 1
 ) -> RandomForestRegressionModel:
     """Grow a forest on ``rows``, standardised by their ``moments``. Every feature is eligible at every split."""
-    scaled = array_of(
-        f"(features[{place}] - {double(mean)}) / {double(scale)}"
-        for place, (mean, scale) in enumerate(zip(*standardization(moments)))
-    )
+    means, scales = (values.tolist() for values in standardization(moments))
+    scaled = F.array(*((F.col("features")[place] - means[place]) / scales[place] for place in range(len(means))))
     # The bootstrap follows partitions and row order, so both are fixed by the content.
     arranged = rows.repartition(math.ceil(moments.n / _ROWS_PER_PARTITION), "activity_id")
     arranged = arranged.sortWithinPartitions("activity_id", "ride_date", "athlete_id")
@@ -145,7 +143,7 @@ def fit_spark_forest(
         cacheNodeIds=True,
         seed=SEED,
     )
-    return regressor.fit(arranged.select(array_to_vector(F.expr(scaled)).alias("features"), DURATION_LABEL))
+    return regressor.fit(arranged.select(array_to_vector(scaled).alias("features"), DURATION_LABEL))
 
 
 def grow_forest(
@@ -162,7 +160,7 @@ def held_out_forest_errors(rows: DataFrame, forests: Mapping[int, ForestModel])
     ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(forests)
 
-    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def squared_errors(batches: Batches) -> Batches:
         for batch in batches:
             for fold in pc.unique(batch["fold"]).to_pylist():
                 part = batch.filter(pc.equal(batch["fold"], fold))
@@ -173,7 +171,7 @@ def held_out_forest_errors(rows: DataFrame, forests: Mapping[int, ForestModel])
     partial = rows.select("fold", "features", DURATION_LABEL).mapInArrow(
         squared_errors, "setting BIGINT, fold BIGINT, n BIGINT, error DOUBLE"
     )
-    found = aggregate(partial, ["setting", "fold"], mse="sum(error) / sum(n)").collect()
+    found = partial.groupBy("setting", "fold").agg((F.sum("error") / F.sum("n")).alias("mse")).collect()
     mses = {(row.setting, row.fold): row.mse for row in found}
     return {setting: [mses[i, fold] for fold in forests] for i, setting in enumerate(FOREST_GRID)}
 
@@ -191,11 +189,11 @@ def _squared_errors(forest: ForestModel, features: np.ndarray, labels: np.ndarra
 
 
 def _read_nodes(spark: SparkSession, path: str, means: np.ndarray, scales: np.ndarray) -> ForestModel:
-    nodes = spark.read.parquet(path).selectExpr(
+    nodes = spark.read.parquet(path).select(
         "treeID",
         "nodeData.id",
         "nodeData.split.featureIndex",
-        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D)",
+        or_zero(F.get("nodeData.split.leftCategoriesOrThreshold", 0)),
         *(f"nodeData.{name}" for name in ("leftChild", "rightChild", "prediction", "rawCount")),
     )
     ordered = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])

@@ -1,62 +1,103 @@
-"""The athletes' own duration models. There are as many as athletes, so they are joined and evaluated in SQL."""
+"""The athletes' own duration models. There are as many as athletes, so they are joined to the rows they score."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from chainring.functions.columns import is_true, sum_of
 from chainring.functions.numeric import is_finite
 from chainring.models.features import DURATION_FEATURES, FOREST
-from chainring.operators.frames import derive, derive_once
+from chainring.operators.frames import with_costly_column
 
 _WIDTH = len(DURATION_FEATURES)
 
 
 def check_models(saved_models: DataFrame) -> DataFrame:
     """Add ``problem``, null for a usable model, and ``levels``, the height of a forest's tallest tree."""
-    sound_node = f"""IF(node.feature IS NULL, {is_finite("node.seconds")},
-        node.feature BETWEEN 0 AND {_WIDTH - 1} AND {is_finite("node.threshold")}
-        AND node.low BETWEEN 0 AND size(tree) - 1 AND node.high BETWEEN 0 AND size(tree) - 1)"""
-    sound_trees = f"forall(trees, tree -> size(tree) > 0 AND forall(tree, node -> {sound_node}))"
-    # Descend level by level. A tree that still has open nodes after as many levels as it has nodes holds a loop.
-    children = "IF(get(tree, i).feature IS NULL, array(), array(get(tree, i).low, get(tree, i).high))"
-    height = f"""aggregate(tree, named_struct('open', array(0), 'levels', 0),
-        (walk, node) -> IF(size(walk.open) = 0, walk, named_struct(
-            'open', array_distinct(flatten(transform(walk.open, i -> {children}))), 'levels', walk.levels + 1)),
-        walk -> IF(size(walk.open) = 0, walk.levels, NULL))"""
-    problem = f"""CASE WHEN NOT {_is_vector("means")} THEN 'bad_means'
-        WHEN NOT {_is_vector("scales")} THEN 'bad_scales'
-        WHEN model <> '{FOREST}' THEN CASE WHEN NOT {_is_vector("weights")} THEN 'bad_weights'
-                                           WHEN NOT {is_finite("intercept")} THEN 'bad_intercept' END
-        WHEN (size(trees) > 0) IS NOT TRUE THEN 'no_trees'
-        WHEN {sound_trees} IS NOT TRUE THEN 'broken_tree'
-        WHEN exists(heights, levels -> levels IS NULL) THEN 'tree_with_loop' END"""
-    measured = derive_once(saved_models, "heights", f"transform(trees, tree -> {height})")
-    return derive(measured, problem=problem, levels="array_max(heights)").drop("heights")
+    linear_problem = F.when(~_is_vector("weights"), "bad_weights").when(~is_finite("intercept"), "bad_intercept")
+    problem = (
+        F.when(~_is_vector("means"), "bad_means")
+        .when(~_is_vector("scales"), "bad_scales")
+        .when(F.col("model") != FOREST, linear_problem)
+        .when(~is_true(F.size("trees") > 0), "no_trees")
+        .when(~is_true(F.forall("trees", _is_sound)), "broken_tree")
+        .when(F.exists("heights", lambda height: height.isNull()), "tree_with_loop")
+    )
+    measured = with_costly_column(saved_models, "heights", F.transform("trees", _height))
+    return measured.withColumns({"problem": problem, "levels": F.array_max("heights")}).drop("heights")
 
 
 def usable_models(saved_models: DataFrame) -> DataFrame:
-    """The models that can be evaluated."""
-    return check_models(saved_models).where("problem IS NULL").drop("problem")
+    """The models that can be evaluated. A scale of 0, which a constant feature leaves, becomes 1."""
+    scales = F.transform("scales", lambda scale: F.when(scale == 0, 1.0).otherwise(scale))
+    return check_models(saved_models).where(F.isnull("problem")).drop("problem").withColumn("scales", scales)
 
 
 def unusable_models(saved_models: DataFrame) -> DataFrame:
     """``athlete_id``, ``model`` and ``problem`` of the models that cannot be evaluated."""
-    return check_models(saved_models).where("problem IS NOT NULL").select("athlete_id", "model", "problem")
+    return check_models(saved_models).where(F.isnotnull("problem")).select("athlete_id", "model", "problem")
 
 
 def score_with_own_models(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Each row once per model of its athlete among the ``usable_models``, with ``predicted_seconds``."""
-    linear = " + ".join(["intercept", *(f"weights[{i}] * {_scaled(str(i))}" for i in range(_WIDTH))])
-    leaf = f"""aggregate(sequence(1, levels), tree[0], (node, level) -> IF(node.feature IS NULL, node,
-        tree[IF({_scaled("node.feature")} <= node.threshold, node.low, node.high)]))"""
-    forest = f"aggregate(trees, 0D, (total, tree) -> total + {leaf}.seconds) / size(trees)"
-    scored = derive(rows.join(models, "athlete_id"), predicted_seconds=f"IF(model = '{FOREST}', {forest}, {linear})")
+    weights = F.col("weights")
+    linear = sum_of(["intercept", *(weights[place] * _scaled_feature(place) for place in range(_WIDTH))])
+    forest = F.aggregate("trees", F.lit(0.0), lambda total, tree: total + _leaf(tree)["seconds"]) / F.size("trees")
+    predicted = F.when(F.col("model") == FOREST, forest).otherwise(linear)
+    scored = rows.join(models, "athlete_id").withColumn("predicted_seconds", predicted)
     return scored.drop("means", "scales", "intercept", "weights", "trees", "levels")
 
 
-def _is_vector(values: str) -> str:
-    return f"((size({values}) = {_WIDTH} AND forall({values}, value -> {is_finite('value')})) IS TRUE)"
+def _scaled_feature(place: Column | int) -> Column:
+    return (F.col("features")[place] - F.col("means")[place]) / F.col("scales")[place]
 
 
-def _scaled(place: str) -> str:
-    return f"((features[{place}] - means[{place}]) / IF(scales[{place}] = 0, 1D, scales[{place}]))"
+def _is_vector(values: str) -> Column:
+    return is_true((F.size(values) == _WIDTH) & F.forall(values, is_finite))
+
+
+def _is_leaf(node: Column) -> Column:
+    return node["feature"].isNull()
+
+
+def _is_sound(tree: Column) -> Column:
+    """Whether a tree has nodes, all with finite numbers and with places that exist."""
+    last_place = F.size(tree) - 1
+
+    def is_sound_node(node: Column) -> Column:
+        has_a_test = node["feature"].between(0, _WIDTH - 1) & is_finite(node["threshold"])
+        has_children = node["low"].between(0, last_place) & node["high"].between(0, last_place)
+        return F.when(_is_leaf(node), is_finite(node["seconds"])).otherwise(has_a_test & has_children)
+
+    return (last_place >= 0) & F.forall(tree, is_sound_node)
+
+
+def _height(tree: Column) -> Column:
+    """A tree's number of levels. Null if places are still open after one level per node, which takes a loop."""
+
+    def children(place: Column) -> Column:
+        node = F.get(tree, place)
+        return F.when(_is_leaf(node), F.array()).otherwise(F.array(node["low"], node["high"]))
+
+    def at_level(places: Column, level: Column) -> Column:
+        return F.struct(places.alias("open"), level.alias("level"))
+
+    def descend(walk: Column, _: Column) -> Column:
+        below = F.array_distinct(F.flatten(F.transform(walk["open"], children)))
+        return F.when(F.size(walk["open"]) == 0, walk).otherwise(at_level(below, walk["level"] + 1))
+
+    def height_if_closed(walk: Column) -> Column:
+        return F.when(F.size(walk["open"]) == 0, walk["level"])
+
+    return F.aggregate(tree, at_level(F.lit([0]), F.lit(0)), descend, height_if_closed)
+
+
+def _leaf(tree: Column) -> Column:
+    """The leaf of a tree that the row's ``features`` lead to."""
+
+    def descend(node: Column, _: Column) -> Column:
+        goes_low = _scaled_feature(node["feature"]) <= node["threshold"]
+        return F.when(_is_leaf(node), node).otherwise(tree[F.when(goes_low, node["low"]).otherwise(node["high"])])
+
+    return F.aggregate(F.sequence(F.lit(1), "levels"), tree[0], descend)

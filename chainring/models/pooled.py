@@ -6,7 +6,7 @@ unscaled features.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from chainring.models.features import DURATION_FEATURES, FOREST
 from chainring.models.forest import ForestModel
 from chainring.models.linear import LinearModel
 from chainring.operators.frames import small_frame
-from chainring.operators.moments import as_matrix
+from chainring.operators.reduction import Batches, as_matrix
 from chainring.sources.tables import MODEL_SCHEMA
 from chainring.workspace import ship_package
 
@@ -60,7 +60,7 @@ def score_with_models(rows: DataFrame, models: Sequence[DurationModel]) -> DataF
     ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(list(models))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             features = as_matrix(batch["features"])
             for model in shared.value:

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from chainring.operators.series import Series, earlier_known, first_known, later_known
+from pyspark.sql import functions as F
+
+from chainring.operators.scans import EarlierKnown, FirstKnown, LaterKnown, place_if_known
+from chainring.operators.series import Series
 
 
 def carry_over_gaps(series: Series, columns: Sequence[str]) -> Series:
     """Give each null the nearest earlier value; nulls at the start take the first value."""
-    scans = {f"_before_{name}": earlier_known(name) for name in columns}
-    scans |= {f"_first_{name}": first_known(name) for name in columns}
-    filled = {name: f"coalesce({name}, _before_{name}, _first_{name})" for name in columns}
-    return series.with_scans(**scans).derive(**filled).drop(*scans)
+    scans, filled = {}, {}
+    for name in columns:
+        candidates = {f"_before_{name}": EarlierKnown(name), f"_first_{name}": FirstKnown(name)}
+        scans |= candidates
+        filled[name] = F.coalesce(name, *candidates)
+    return series.with_scans(**scans).with_columns(**filled).drop(*scans)
 
 
 def interpolate_gaps(series: Series, columns: Sequence[str], fill_start: bool = True) -> Series:
@@ -20,16 +25,17 @@ def interpolate_gaps(series: Series, columns: Sequence[str], fill_start: bool =
 
     Nulls at the end take the last value. Nulls at the start take the first one if ``fill_start``.
     """
+    known_places = {f"_place_{name}": place_if_known(name) for name in columns}
     scans, filled = {}, {}
-    for name in columns:
-        before, after, left, right = (f"_{part}_{name}" for part in ("before", "after", "left", "right"))
-        known_place = f"nvl2({name}, place, NULL)"
-        scans |= {
-            before: earlier_known(name),
-            after: later_known(name),
-            left: earlier_known(known_place),
-            right: later_known(known_place),
+    for name, known_place in zip(columns, known_places, strict=True):
+        neighbours = {
+            f"_before_{name}": EarlierKnown(name),
+            f"_after_{name}": LaterKnown(name),
+            f"_left_{name}": EarlierKnown(known_place),
+            f"_right_{name}": LaterKnown(known_place),
         }
-        line = f"{before} + ({after} - {before}) * (place - {left}) / ({right} - {left})"
-        filled[name] = f"coalesce({name}, {line}, {before}, {after if fill_start else 'NULL'})"
-    return series.with_scans(**scans).derive(**filled).drop(*scans)
+        scans |= neighbours
+        before, after, left, right = map(F.col, neighbours)
+        line = before + (after - before) * (F.col("place") - left) / (right - left)
+        filled[name] = F.coalesce(name, line, before, after if fill_start else F.lit(None))
+    return series.with_columns(**known_places).with_scans(**scans).with_columns(**filled).drop(*known_places, *scans)

@@ -1,4 +1,4 @@
-"""Small relational steps that nearly every job uses."""
+"""Small relational steps that many jobs use."""
 
 from __future__ import annotations
 
@@ -7,34 +7,29 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def named(**expressions: str) -> list[str]:
-    """Expressions with their column names, for ``selectExpr``."""
-    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
-
-
-def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns. Every expression sees the columns as they were before the call."""
-    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
-
-
-def derive_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column, such as a parsed document, so that it is computed once per row.
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column, such as a parsed document, so that it is computed once per row.
 
     Catalyst copies an ordinary expression into every filter that mentions it, but cannot move a
     filter below the generator that produces its column.
     """
-    return rows.selectExpr("*", f"explode(array({expression})) AS `{name}`")
+    return rows.withColumn(name, F.explode(F.array(value)))
+
 
+def on_all_cores(files: DataFrame) -> DataFrame:
+    """A scan whose rows are each costly to parse, spread out if it has fewer partitions than there are cores.
 
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group by ``keys`` (columns, or ``expression AS name``) and compute the named measures."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, named(**measures)))
+    Compressed documents take little room, so a few megabytes can be minutes of work. A table of
+    any real size is left where it is.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, files.columns[0]) if files.rdd.getNumPartitions() < cores else files
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -42,7 +37,7 @@ def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
 
     As an aggregate it shrinks a hot key to one row per task before the shuffle.
     """
-    return aggregate(rows, keys, **{name: f"max_by({name}, {version})" for name in rows.columns if name not in keys})
+    return rows.groupBy(*keys).agg(*(F.max_by(name, version).alias(name) for name in rows.columns if name not in keys))
 
 
 def rows_at_max(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
@@ -50,8 +45,8 @@ def rows_at_max(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
 
     Spark applies the rank limit within each task too, so only local winners are shuffled.
     """
-    rank = f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {score} DESC)"
-    return derive(rows.where(f"{score} IS NOT NULL"), _rank=rank).where("_rank = 1").drop("_rank")
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(score)))
+    return rows.where(F.isnotnull(score)).withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainring.operators.frames import derive
 from chainring.workspace import checkpoint
 
 MAX_BROADCAST_KEYS = 1_000_000
@@ -31,7 +32,16 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi")
 
 
-def flag_matches(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_matches(rows: DataFrame, others: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add a ``flag`` that tells whether a row's key is in ``others``, which holds each key at most once."""
-    marked = rows.join(others.selectExpr(key, f"true AS {flag}"), key, "left")
-    return derive(marked, **{flag: f"{flag} IS NOT NULL"})
+    marked = rows.join(others.select(*key, F.lit(True).alias(flag)), list(key), "left")
+    return marked.withColumn(flag, F.isnotnull(flag))
+
+
+def aggregate_joined(joined: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Aggregate a join by columns that include its keys, so that Spark may still split a skewed partition of it.
+
+    Grouped by one struct, the aggregate does not build on the join's partitioning. That costs a
+    shuffle of the partial results only.
+    """
+    return joined.groupBy(F.struct(*keys).alias("_key")).agg(*measures).select("_key.*", "*").drop("_key")

@@ -1,26 +1,28 @@
-"""Sums that tasks compute with NumPy and Spark then merges.
+"""Count, means and scatter matrix of rows of numbers, computed in tasks and merged by Spark.
 
-Count, mean and scatter matrix are all that a linear model, a correlation or a principal component
-needs from the rows. One pass therefore serves every setting and every fold.
+They are all that a linear model, a correlation or a principal component needs from the rows. One
+pass therefore serves every setting and every fold.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql import functions as F
 
+from chainring.functions.columns import ColumnOrName, as_column
+from chainring.operators.reduction import Batches, as_lists, as_matrix, merge_in_tree
 from chainring.workspace import ship_package
 
-# No task, and no collect, receives the partial sums of more tasks than this.
-_FAN_IN = 64
+_PARTIALS_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,17 @@ class Moments:
         """The moments of the rows of all parts together."""
         return reduce(cls._joined_with, parts)
 
+    @classmethod
+    def from_vector(cls, n: int, vector: np.ndarray) -> Moments:
+        """The inverse of ``to_vector``. Moments of w columns make ``w * (w + 3)`` numbers."""
+        width = (math.isqrt(9 + 4 * len(vector)) - 3) // 2
+        mean, low, high, *scatter = vector.reshape(-1, width)
+        return cls(n, mean, np.array(scatter), low, high)
+
+    def to_vector(self) -> np.ndarray:
+        """All but the count as one vector, which fits a Spark column."""
+        return np.vstack([self.mean, self.low, self.high, self.scatter]).ravel()
+
     def _joined_with(self, other: Moments) -> Moments:
         # The pairwise update of Chan, Golub and LeVeque, which stays accurate when means dwarf deviations.
         n = self.n + other.n
@@ -66,74 +79,65 @@ class Moments:
         return self.scatter / self.n * np.outer(inverse, inverse)
 
 
-def as_matrix(lists: pa.Array) -> np.ndarray:
-    """A non-empty Arrow column of equally long lists, as one row each."""
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+type _Keyed = tuple[tuple[int, ...], Moments]
+
 
+def partial_moments(rows: DataFrame, keys: Sequence[str], values: ColumnOrName) -> DataFrame:
+    """Per task and whole-number key, ``n`` and ``moments`` of the array ``values``, computed before any shuffle.
 
-def partial_moments(rows: DataFrame, keys: Sequence[str], values: str) -> DataFrame:
-    """The ``moments`` of the array ``values`` per whole-number key and Arrow batch, computed before any shuffle."""
+    A key may give several rows per task, unless its input rows follow one another.
+    """
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            batch = batch.sort_by([(key, "ascending") for key in keys])
-            labels = np.column_stack([batch[key].to_numpy() for key in keys])
-            borders = np.flatnonzero((labels[1:] != labels[:-1]).any(axis=1)) + 1
-            moments = [pickle.dumps(Moments.of(part)) for part in np.split(as_matrix(batch["numbers"]), borders)]
-            yield batch.select(keys).take([0, *borders]).append_column("moments", pa.array(moments))
+    def summarize(batches: Batches) -> Batches:
+        parts = (part for batch in filter(len, batches) for part in _moments_by_key(batch, keys))
+        yield from _as_batches(_merge_neighbours(parts), keys)
 
     ship_package(rows.sparkSession)
-    chosen = rows.selectExpr(*keys, f"{values} AS numbers")
-    return chosen.mapInArrow(summarize, StructType([*chosen.schema[:-1], StructField("moments", BinaryType())]))
+    schema = ", ".join([*(f"{key} BIGINT" for key in keys), "n BIGINT", "moments ARRAY<DOUBLE>"])
+    return rows.select(*keys, as_column(values).alias("numbers")).mapInArrow(summarize, schema)
 
 
 def merge_by_key(partials: pa.Table, key: str) -> dict[int, Moments]:
     """Merge rows of ``partial_moments`` by one of their keys."""
-    parts: dict[int, list[Moments]] = {}
-    # Sorting fixes the order of the additions, whichever order the shuffle delivered.
-    for label, moments in sorted(zip(partials[key].to_pylist(), partials["moments"].to_pylist())):
-        parts.setdefault(label, []).append(pickle.loads(moments))
-    return {label: Moments.merge(moments) for label, moments in parts.items()}
+    columns = partials[key].to_pylist(), partials["n"].to_pylist(), partials["moments"].to_numpy()
+    parts = [(label, Moments.from_vector(n, vector)) for label, n, vector in zip(*columns, strict=True)]
+    # Sorting also by content fixes the order of the additions, whichever order the shuffle delivered.
+    return dict(_merge_neighbours(sorted(parts, key=lambda part: (part[0], part[1].mean.tolist()))))
 
 
-def moments_by_fold(rows: DataFrame, values: str) -> dict[int, Moments]:
-    """The moments of the array ``values`` for each of the few values of ``fold``."""
+def moments_by_fold(rows: DataFrame, values: ColumnOrName) -> dict[int, Moments]:
+    """The moments of the array ``values`` for each of the few values of ``fold`` in stored ``rows``."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Batches) -> Batches:
         if received := list(batches):
             merged = merge_by_key(pa.Table.from_batches(received), "fold")
-            yield pa.record_batch([list(merged), list(map(pickle.dumps, merged.values()))], schema=received[0].schema)
+            yield from _as_batches((((fold,), moments) for fold, moments in merged.items()), ["fold"])
 
-    partials = partial_moments(rows, ["fold"], values)
-    return merge_by_key(_narrow_down(partials, rows.rdd.getNumPartitions(), merge), "fold")
+    partials = partial_moments(rows.sortWithinPartitions("fold"), ["fold"], values)
+    return merge_by_key(merge_in_tree(partials, rows.rdd.getNumPartitions(), merge), "fold")
 
 
-def total_moments(rows: DataFrame, values: str) -> Moments | None:
-    """The moments of the array ``values`` over all rows, or None if there are none."""
-    return moments_by_fold(rows.selectExpr("0 AS fold", f"{values} AS numbers"), "numbers").get(0)
+def total_moments(rows: DataFrame, values: ColumnOrName) -> Moments | None:
+    """The moments of the array ``values`` over all stored ``rows``, or None if there are none."""
+    return moments_by_fold(rows.withColumn("fold", F.lit(0)), values).get(0)
 
 
-def sum_over_tasks(rows: DataFrame, partial_sum: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
-    """Add up the equally long vectors that ``partial_sum`` computes from each partition of ``rows``."""
+def _moments_by_key(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[_Keyed]:
+    batch = batch.sort_by([(key, "ascending") for key in keys])
+    labels = np.column_stack([batch[key].to_numpy() for key in keys])
+    borders = np.flatnonzero((labels[1:] != labels[:-1]).any(axis=1)) + 1
+    for start, numbers in zip([0, *borders], np.split(as_matrix(batch["numbers"]), borders), strict=True):
+        yield tuple(labels[start]), Moments.of(numbers)
 
-    def as_batch(vector: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"vector": pa.array([vector], pa.list_(pa.float64()))})
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield as_batch(partial_sum(batches))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield as_batch(as_matrix(batch["vector"]).sum(axis=0))
-
-    ship_package(rows.sparkSession)
-    sums = _narrow_down(rows.mapInArrow(compute, "vector ARRAY<DOUBLE>"), rows.rdd.getNumPartitions(), add)
-    return as_matrix(sums["vector"].combine_chunks()).sum(axis=0)
+def _merge_neighbours[Label](parts: Iterable[tuple[Label, Moments]]) -> Iterator[tuple[Label, Moments]]:
+    for label, neighbours in groupby(parts, key=itemgetter(0)):
+        yield label, Moments.merge(moments for _, moments in neighbours)
 
 
-def _narrow_down(partials: DataFrame, tasks: int, merge: Callable[..., Iterator[pa.RecordBatch]]) -> pa.Table:
-    """Merge the results of many tasks in a tree, and collect the last few."""
-    while tasks > _FAN_IN:
-        tasks = math.ceil(tasks / _FAN_IN)
-        partials = partials.repartition(tasks).mapInArrow(merge, partials.schema)
-    return partials.toArrow()
+def _as_batches(parts: Iterable[_Keyed], keys: Sequence[str]) -> Batches:
+    for some in batched(parts, _PARTIALS_PER_BATCH):
+        labels = np.array([label for label, _ in some], np.int64)
+        counts = [moments.n for _, moments in some]
+        vectors = np.array([moments.to_vector() for _, moments in some])
+        yield pa.record_batch([*labels.T, counts, as_lists(vectors)], names=[*keys, "n", "moments"])

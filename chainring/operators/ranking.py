@@ -5,52 +5,29 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainring.functions.numeric import double
-from chainring.operators.frames import aggregate, derive, small_frame
+from chainring.functions.columns import ColumnOrName, any_of
+from chainring.operators.frames import small_frame
 from chainring.operators.joins import broadcast_if_few
 from chainring.workspace import checkpoint
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = ()) -> DataFrame:
     """Add ``place``, a row's number from 0 in ``order``, and ``n_places``, the number of rows.
 
-    Both count per value of the ``within`` columns, which must not be null. ``order`` holds
-    expressions that tell all rows apart. Rows are range-partitioned, so a hot group spreads over
-    many tasks; each task numbers its own rows and is shifted by the sizes of the ranges before it.
-    The checkpoint pins the sampled range borders, so that a retried task finds the same rows.
+    Both count per value of the ``within`` columns, which must not be null, and ``order`` must tell
+    all rows apart. Rows are range-partitioned, so a hot group spreads over many tasks; each task
+    numbers its own rows and is shifted by the sizes of the ranges before it. The checkpoint pins
+    the sampled range borders, so that a retried task finds the same rows.
     """
-    sort_keys = [F.expr(key) for key in (*within, *order)]
-    ranged = rows.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
-    ranged = checkpoint(derive(ranged, _range="spark_partition_id()", _serial="monotonically_increasing_id()"))
-    ranges = aggregate(ranged, [*within, "_range"], size="count(*)", first_serial="min(_serial)")
+    ranged = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    ranged = checkpoint(ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    ranges = ranged.groupBy(*within, "_range").agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
     shifts = _shifts_within(ranges, within) if within else _overall_shifts(ranges)
-    numbered = derive(ranged.join(shifts, [*within, "_range"]), place="_serial + _shift")
-    return numbered.select(*rows.columns, "place", "n_places")
-
-
-def _shifts_within(ranges: DataFrame, within: Sequence[str]) -> DataFrame:
-    group = f"PARTITION BY {', '.join(within)}"
-    shifts = ranges.selectExpr(
-        *within,
-        "_range",
-        f"sum(size) OVER ({group} ORDER BY _range) - size - first_serial AS _shift",
-        f"sum(size) OVER ({group}) AS n_places",
-    )
-    return broadcast_if_few(shifts)
-
-
-def _overall_shifts(ranges: DataFrame) -> DataFrame:
-    """Without groups there is one row per shuffle partition, few enough to collect and broadcast."""
-    found = sorted(ranges.collect())
-    before = [0, *accumulate(row.size for row in found)]
-    shifts = [
-        {"_range": row["_range"], "_shift": start - row.first_serial, "n_places": before[-1]}
-        for row, start in zip(found, before)
-    ]
-    return F.broadcast(small_frame(ranges.sparkSession, shifts, "_range INT, _shift BIGINT, n_places BIGINT"))
+    place = F.col("_id") + F.col("_shift")
+    return ranged.join(shifts, [*within, "_range"]).select(*rows.columns, place.alias("place"), "n_places")
 
 
 def exact_quantiles(
@@ -60,12 +37,31 @@ def exact_quantiles(
 
     ``identity`` tells rows apart, which lets a value that many rows share spread over several tasks.
     """
-    present = rows.where(f"{value} IS NOT NULL").selectExpr(group, value, f"xxhash64({', '.join(identity)}) AS _tie")
+    present = rows.where(F.isnotnull(value)).select(group, value, F.xxhash64(*identity).alias("_tie"))
     numbered = number_rows(present, [value, "_tie"], within=[group])
-    spots = {name: f"(n_places - 1) * {double(fraction)}" for name, fraction in fractions.items()}
-    quantiles = {}
+    place = F.col("place")
+    spots = {name: (F.col("n_places") - 1) * fraction for name, fraction in fractions.items()}
+    quantiles = []
     for name, spot in spots.items():
-        below, above = (f"max(IF(place = {side}({spot}), {value}, NULL))" for side in ("floor", "ceil"))
-        quantiles[name] = f"{below} + ({above} - {below}) * max({spot} - floor({spot}))"
-    beside_a_spot = " OR ".join(f"abs(place - {spot}) < 1" for spot in spots.values())
-    return aggregate(numbered.where(beside_a_spot), [group], **quantiles)
+        below, above = (F.max(F.when(place == rounded(spot), F.col(value))) for rounded in (F.floor, F.ceil))
+        quantiles.append((below + (above - below) * F.max(spot - F.floor(spot))).alias(name))
+    beside_a_spot = any_of(F.abs(place - spot) < 1 for spot in spots.values())
+    return numbered.where(beside_a_spot).groupBy(group).agg(*quantiles)
+
+
+def _shifts_within(ranges: DataFrame, within: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*within)
+    rows_before = F.sum("size").over(group.orderBy("_range")) - F.col("size")
+    shifts = ranges.withColumns({"_shift": rows_before - F.col("first_id"), "n_places": F.sum("size").over(group)})
+    return broadcast_if_few(shifts.drop("size", "first_id"))
+
+
+def _overall_shifts(ranges: DataFrame) -> DataFrame:
+    """Without groups there is one row per shuffle partition, few enough to collect and broadcast."""
+    found = sorted(ranges.collect())
+    *rows_before, total = accumulate((row.size for row in found), initial=0)
+    shifts = [
+        {"_range": row["_range"], "_shift": before - row.first_id, "n_places": total}
+        for row, before in zip(found, rows_before, strict=True)
+    ]
+    return F.broadcast(small_frame(ranges.sparkSession, shifts, "_range INT, _shift BIGINT, n_places BIGINT"))

@@ -1,67 +1,32 @@
 """Window functions over ordered series of any length.
 
-``PARTITION BY key`` hands a whole series to one task, so only light keys are computed that way, all
-windows on one shuffle and one sort. The series of a heavy key is numbered by a range sort and cut
-into pieces of equal size. A window that looks back a few rows sees copies of the previous piece's
-tail. A window without bound is computed per piece and completed from a table with one row per
-piece. Both ways give the same values.
+A window partitioned by key hands a whole series to one task, so only light keys are computed that
+way, all windows on one shuffle and one sort. The series of a heavy key is numbered by a range sort
+and cut into pieces of equal size. A window that looks back a few rows sees copies of the previous
+piece's tail. A window without bound is computed per piece and completed from a table with one row
+per piece. Both ways give the same values.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from chainring.operators.frames import aggregate, derive, named
+from chainring.functions.columns import aliased
+from chainring.functions.numeric import floor_div, or_zero
 from chainring.operators.ranking import number_rows
-from chainring.operators.skew import RowsByKey
+from chainring.operators.scans import RunningSum, Scan
+from chainring.operators.skew import RowsByKey, Step, max_key_rows
 
 # Pieces are this much smaller than a task could take, so that they hash evenly over the tasks.
 _PIECES_PER_TASK = 8
 # Spark sums a sliding frame anew for every row. Longer frames are taken as a difference of two running sums.
 _MAX_SLIDING_SECONDS = 30
-
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-
-@dataclass(frozen=True)
-class Scan:
-    """A window function without bound, in a form that can be computed piece by piece."""
-
-    value: str
-    over_rows: str
-    of_piece: str
-    over_pieces: str
-    combined: str
-
-
-def running_sum(value: str) -> Scan:
-    """The sum of a non-null value up to and including each row."""
-    total = "sum({value}) OVER ({window} "
-    return Scan(value, f"{total}{_SO_FAR})", "sum({value})", f"{total}{_BEFORE})", "coalesce({carried}, 0) + {own}")
-
-
-def earlier_known(value: str) -> Scan:
-    """The nearest non-null value before each row."""
-    nearest = f"last({{value}}, true) OVER ({{window}} {_BEFORE})"
-    return Scan(value, nearest, "max_by({value}, nvl2({value}, place, NULL))", nearest, "coalesce({own}, {carried})")
-
-
-def later_known(value: str) -> Scan:
-    """The nearest non-null value after each row."""
-    nearest = "lead({value}) IGNORE NULLS OVER ({window})"
-    return Scan(value, nearest, "min_by({value}, nvl2({value}, place, NULL))", nearest, "coalesce({own}, {carried})")
-
-
-def first_known(value: str) -> Scan:
-    """The first non-null value of the whole series."""
-    first = f"first({{value}}, true) OVER ({{window}} {_WHOLE})"
-    return Scan(value, first, "min_by({value}, nvl2({value}, place, NULL))", first, "{carried}")
+_SECOND_MICROS = 1_000_000
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -72,115 +37,124 @@ class Series(RowsByKey):
 
     @classmethod
     def of(cls, rows: RowsByKey, order: Sequence[str]) -> Series:
-        """Arrange rows in ``order``, which must tell the rows of a key apart."""
-        series = cls(**vars(rows), order=tuple(order))
-        return series._apply(
-            lambda light: derive(light, place=f"row_number() OVER ({series._window}) - 1L"),
-            lambda heavy: series._in_pieces(heavy, order),
+        """Arrange rows by the non-null ``order`` columns. Rows of a key that are equal in them count once."""
+        series = cls(**vars(rows.distinct(order)), order=tuple(order))
+        place = F.row_number().over(series._in_order).cast("long") - 1
+        return series.transform(
+            lambda light: light.withColumn("place", place), lambda heavy: series._cut_into_pieces(heavy, order)
         )
 
-    def each(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def per_key(self, step: Step) -> DataFrame:
         """As for any rows by key. How a series was cut into pieces does not show."""
-        return super().each(lambda part: step(part.drop("_piece")))
+        return super().per_key(lambda part: step(part.drop("_piece")))
 
-    def with_changes(self, **values: str) -> Series:
-        """Add each value's change from the previous row: null on the first row or if either is null."""
-        return self._look_back(
-            1, lambda window: {name: f"{value} - lag({value}) OVER ({window})" for name, value in values.items()}
-        )
+    def with_changes(self, **columns: str) -> Series:
+        """Add each column's change from the previous row: null on the first row or if either value is null."""
+
+        def changes(in_order: WindowSpec) -> dict[str, Column]:
+            return {name: F.col(column) - F.lag(column).over(in_order) for name, column in columns.items()}
+
+        return self._look_back(changes, reach=1)
 
     def with_row_means(self, **means: tuple[str, int]) -> Series:
         """Add means of ``(column, n)`` over the last n rows, the current one included. Nulls are skipped."""
-        return self._look_back(
-            max(n for _, n in means.values()) - 1,
-            lambda window: {
-                name: f"avg({column}) OVER ({window} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
-                for name, (column, n) in means.items()
-            },
-        )
+
+        def row_means(in_order: WindowSpec) -> dict[str, Column]:
+            return {name: F.avg(column).over(in_order.rowsBetween(1 - n, 0)) for name, (column, n) in means.items()}
+
+        return self._look_back(row_means, reach=max(n for _, n in means.values()) - 1)
 
     def with_time_means(self, time: str, **means: tuple[str, int]) -> Series:
         """Add means of ``(column, seconds)`` over the rows later than that long before a row and not later than it."""
-        window = f"PARTITION BY {self.key} ORDER BY _micros"
-        direct = {name: _time_mean(column, seconds, window) for name, (column, seconds) in means.items()}
-        timed = self.derive(_micros=f"unix_micros({time})")
-        return timed._apply(
-            lambda light: derive(light, **direct),
+        by_time = Window.partitionBy(self.key).orderBy("_micros")
+        direct = {name: _time_mean(column, seconds, by_time) for name, (column, seconds) in means.items()}
+        with_means = self.with_columns(_micros=F.unix_micros(time)).transform(
+            lambda light: light.withColumns(direct),
             lambda heavy: heavy.join(self._swept_means(heavy, means), [self.key, "_piece", "_micros"]),
-        ).drop("_micros")
+        )
+        return with_means.drop("_micros")
 
     def with_scans(self, **scans: Scan) -> Series:
         """Add running sums and nearest known values, however far away those lie."""
-        direct = {name: scan.over_rows.format(value=scan.value, window=self._window) for name, scan in scans.items()}
-        return self._apply(lambda light: derive(light, **direct), lambda heavy: self._scan_pieces(heavy, scans))
+        in_order = self._in_order
+        direct = {name: scan.over(in_order) for name, scan in scans.items()}
+        return self.transform(lambda light: light.withColumns(direct), lambda heavy: self._scan_pieces(heavy, scans))
 
     @property
-    def _window(self) -> str:
-        return f"PARTITION BY {self.key} ORDER BY {', '.join(self.order)}"
+    def _in_order(self) -> WindowSpec:
+        return Window.partitionBy(self.key).orderBy(*self.order)
 
     @property
-    def _piece_window(self) -> str:
-        return f"PARTITION BY {self.key}, _piece ORDER BY place"
+    def _within_piece(self) -> WindowSpec:
+        return Window.partitionBy(self.key, "_piece").orderBy("place")
 
     @property
     def _piece_rows(self) -> int:
-        return math.ceil(self.max_key_rows / _PIECES_PER_TASK)
+        """The rows in a piece. In a huge series they grow until there are no more pieces than rows in each."""
+        usual = math.ceil(max_key_rows(self.light.sparkSession) / _PIECES_PER_TASK)
+        return max(usual, math.isqrt(max(self.heavy_counts.values())))
 
-    def _in_pieces(self, heavy: DataFrame, order: Sequence[str]) -> DataFrame:
+    def _cut_into_pieces(self, heavy: DataFrame, order: Sequence[str]) -> DataFrame:
         numbered = number_rows(heavy, order, within=[self.key]).drop("n_places")
-        return derive(numbered, _piece=f"place div {self._piece_rows}")
+        return numbered.withColumn("_piece", floor_div("place", self._piece_rows))
 
-    def _look_back(self, reach: int, expressions: Callable[[str], dict[str, str]]) -> Series:
-        """Add window expressions that see at most ``reach`` earlier rows."""
+    def _look_back(self, columns: Callable[[WindowSpec], dict[str, Column]], reach: int) -> Series:
+        """Add window columns that see at most ``reach`` earlier rows."""
 
         def in_pieces(heavy: DataFrame) -> DataFrame:
-            overlapping = derive(heavy, _piece=pieces_reached(self._piece_rows, reach))
-            computed = derive(overlapping, **expressions(self._piece_window))
-            return computed.where(f"_piece = place div {self._piece_rows}")
+            overlapping = heavy.withColumn("_piece", F.explode(pieces_reached(self._piece_rows, reach)))
+            is_own_row = F.col("_piece") == floor_div("place", self._piece_rows)
+            return overlapping.withColumns(columns(self._within_piece)).where(is_own_row)
 
-        return self._apply(lambda light: derive(light, **expressions(self._window)), in_pieces)
+        return self.transform(lambda light: light.withColumns(columns(self._in_order)), in_pieces)
 
-    def _scan_pieces(self, heavy: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        across = f"PARTITION BY {self.key} ORDER BY _piece"
-        of_pieces, carried, combined = {}, {}, {}
+    def _scan_pieces(self, heavy: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        within_piece, across_pieces = self._within_piece, Window.partitionBy(self.key).orderBy("_piece")
+        own, summaries, carried, completed = {}, {}, {}, {}
         for name, scan in scans.items():
             carry = f"_carried_{name}"
-            of_pieces[carry] = scan.of_piece.format(value=scan.value)
-            carried[carry] = scan.over_pieces.format(value=carry, window=across)
-            combined[name] = scan.combined.format(own=name, carried=carry)
-        own = {name: scan.over_rows.format(value=scan.value, window=self._piece_window) for name, scan in scans.items()}
-        pieces = derive(aggregate(heavy, [self.key, "_piece"], **of_pieces), **carried)
-        return derive(derive(heavy, **own).join(pieces, [self.key, "_piece"]), **combined).drop(*carried)
-
-    def _swept_means(self, heavy: DataFrame, means: dict[str, tuple[str, int]]) -> DataFrame:
+            own[name] = scan.over(within_piece)
+            summaries[carry] = scan.summary()
+            carried[carry] = scan.carried(carry, across_pieces)
+            completed[name] = scan.completed(F.col(name), F.col(carry))
+        pieces = heavy.groupBy(self.key, "_piece").agg(*aliased(summaries)).withColumns(carried)
+        return heavy.withColumns(own).join(pieces, [self.key, "_piece"], "left").withColumns(completed).drop(*carried)
+
+    def _swept_means(self, heavy: DataFrame, means: Mapping[str, tuple[str, int]]) -> DataFrame:
         """Time means per piece and instant: a value enters running sums at its time and leaves them a span later."""
         delays = sorted({0, *(seconds for _, seconds in means.values())})
+        events = heavy.withColumn("_delay", F.explode(F.lit(delays)))
+        delay = F.col("_delay").cast("long")
         changes, results = {}, {}
         for name, (column, seconds) in means.items():
-            sign = f"CASE _delay WHEN 0 THEN 1 WHEN {seconds} THEN -1 ELSE 0 END"
-            changes[f"{name}_sum"] = f"sum({sign} * coalesce({column}, 0D))"
-            changes[f"{name}_count"] = f"sum({sign} * int({column} IS NOT NULL))"
-            results[name] = f"try_divide({name}_sum, {name}_count)"
+            sign = F.when(delay == 0, 1).when(delay == seconds, -1).otherwise(0)
+            changes[f"{name}_sum"] = F.sum(sign * or_zero(column))
+            changes[f"{name}_count"] = F.sum(sign * F.isnotnull(column).cast("int"))
+            results[name] = F.try_divide(f"{name}_sum", f"{name}_count")
         # With a stuck clock one instant spans many pieces, and each of them gets its own copy of the means.
-        spanned = {f"_{end}_piece": f"{end}(IF(_delay = 0, _piece, NULL))" for end in ("min", "max")}
-        events = derive(heavy, _delay=f"explode(array({', '.join(map(str, delays))}))")
-        instants = aggregate(events, [self.key, "_micros + _delay * 1000000L AS _micros"], **changes, **spanned)
-        swept = self._scan_pieces(self._in_pieces(instants, ["_micros"]), {name: running_sum(name) for name in changes})
-        return swept.selectExpr(self.key, "_micros", *named(_piece="explode(sequence(_min_piece, _max_piece))", **results))
+        piece = F.when(delay == 0, F.col("_piece"))
+        instants = events.groupBy(self.key, (F.col("_micros") + delay * _SECOND_MICROS).alias("_micros")).agg(
+            *aliased(changes), F.min(piece).alias("_first_piece"), F.max(piece).alias("_last_piece")
+        )
+        sums = {name: RunningSum(name) for name in changes}
+        swept = self._scan_pieces(self._cut_into_pieces(instants, ["_micros"]), sums)
+        spanned = F.explode(F.sequence("_first_piece", "_last_piece"))
+        return swept.select(self.key, spanned.alias("_piece"), "_micros", *aliased(results))
 
 
-def pieces_reached(piece_rows: int, reach: int) -> str:
-    """A generator of the pieces that need a row: its own, and those that start within ``reach`` rows after it."""
-    return f"explode(sequence(place div {piece_rows}, (place + {reach}) div {piece_rows}))"
+def pieces_reached(piece_rows: int, reach: int) -> Column:
+    """The pieces that need the row at ``place``: its own, and those that start within ``reach`` rows after it."""
+    place = F.col("place")
+    return F.sequence(floor_div(place, piece_rows), floor_div(place + reach, piece_rows))
 
 
-def _time_mean(column: str, seconds: int, window: str) -> str:
-    micros = seconds * 1_000_000
+def _time_mean(column: str, seconds: int, by_time: WindowSpec) -> Column:
+    micros = seconds * _SECOND_MICROS
     if seconds <= _MAX_SLIDING_SECONDS:
-        return f"avg({column}) OVER ({window} RANGE BETWEEN {micros - 1} PRECEDING AND CURRENT ROW)"
+        return F.avg(column).over(by_time.rangeBetween(1 - micros, 0))
+    until_now, until_then = (by_time.rangeBetween(Window.unboundedPreceding, end) for end in (0, -micros))
 
-    def within_span(function: str) -> str:
-        until = f"{function}({column}) OVER ({window} RANGE BETWEEN UNBOUNDED PRECEDING AND"
-        return f"{until} CURRENT ROW) - coalesce({until} {micros} PRECEDING), 0)"
+    def within_span(total: Column) -> Column:
+        return total.over(until_now) - or_zero(total.over(until_then))
 
-    return f"try_divide({within_span('sum')}, {within_span('count')})"
+    return F.try_divide(within_span(F.sum(column)), within_span(F.count(column)))

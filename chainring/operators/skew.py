@@ -2,30 +2,34 @@
 
 Shuffling by key once, and then deduplicating, joining and aggregating in place, is the cheapest
 plan for a normal ride. For a device that never stopped recording, or a club's shared account, it is
-a stalled job. Spark's adaptive execution does not help there: it splits a skewed join only if no
-later step builds on the join's partitioning. So rows are counted by key first, and heavy keys take
-their own way. If there are none, that way is not in the plan at all.
+a stalled job. Spark's adaptive execution does not help there: it never splits a window, and it
+splits a join only if no later step builds on its partitioning. So rows are counted by key first,
+and heavy keys take their own way. If there are none, that way is not in the plan at all.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainring.operators.frames import aggregate, derive
-from chainring.operators.joins import MAX_BROADCAST_KEYS
-from chainring.workspace import checkpoint
+from chainring.functions.columns import all_of
 
-# A key with more rows than this is heavy.
+# A key with more rows than this is heavy. The default is a little over a day at one sample per second.
 MAX_KEY_ROWS_SETTING = "spark.chainring.maxRowsPerKey"
-DEFAULT_MAX_KEY_ROWS = 250_000
+DEFAULT_MAX_KEY_ROWS = 100_000
+# Only so many of the heaviest keys are set apart. Any further one holds less than one row in as many, and stays light.
+MAX_HEAVY_KEYS = 10_000
 
-Step = Callable[[DataFrame], DataFrame]
+type Step = Callable[[DataFrame], DataFrame]
+
+
+def max_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a task is given."""
+    return int(spark.conf.get(MAX_KEY_ROWS_SETTING, str(DEFAULT_MAX_KEY_ROWS)))
 
 
 @dataclass(frozen=True)
@@ -35,74 +39,69 @@ class RowsByKey:
     key: str
     light: DataFrame
     heavy: DataFrame | None = None
-    heavy_keys: DataFrame | None = None
-    max_key_rows: int = DEFAULT_MAX_KEY_ROWS
+    heavy_counts: Mapping[int, int] = field(default_factory=dict)
 
     @property
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
-        return self.each(lambda part: part)
+        return self.per_key(lambda part: part)
 
-    def each(self, step: Step) -> DataFrame:
+    def per_key(self, step: Step) -> DataFrame:
         """The result of a step that treats every key on its own, such as an aggregate by key.
 
         Unlike ``step(self.rows)`` it lets the light keys keep their partitioning.
         """
         return step(self.light) if self.heavy is None else step(self.light).unionByName(step(self.heavy))
 
-    def derive(self, **expressions: str) -> Self:
+    def transform(self, on_light: Step, on_heavy: Step | None = None) -> Self:
+        """Apply a step to both parts. ``on_heavy`` is another way to the same result that spreads a key over tasks."""
+        heavy = None if self.heavy is None else (on_heavy or on_light)(self.heavy)
+        return replace(self, light=on_light(self.light), heavy=heavy)
+
+    def with_columns(self, **columns: Column) -> Self:
         """Add or replace columns that depend on their own row only."""
-        return self._apply(lambda rows: derive(rows, **expressions))
+        return self.transform(lambda rows: rows.withColumns(columns))
 
     def drop(self, *columns: str) -> Self:
         """Remove columns."""
-        return self._apply(lambda rows: rows.drop(*columns))
+        return self.transform(lambda rows: rows.drop(*columns))
 
     def join(self, others: DataFrame, how: str = "inner") -> Self:
-        """Join on the key with ``others``, which has one narrow row per key at most. The rows stay where they are."""
+        """Join on the key with ``others``, which has one narrow row per key at most.
 
-        def in_place(heavy: DataFrame) -> DataFrame:
-            return heavy.join(F.broadcast(others.join(self.heavy_keys, self.key, "left_semi")), self.key, how)
-
-        return self._apply(lambda light: light.join(others, self.key, how), in_place)
-
-    def _apply(self, on_light: Step, on_heavy: Step | None = None) -> Self:
-        heavy = None if self.heavy is None else (on_heavy or on_light)(self.heavy)
-        return replace(self, light=on_light(self.light), heavy=heavy)
-
-
-def distinct_by_key(rows: DataFrame, key: str, identity: Sequence[str], census: DataFrame | None = None) -> RowsByKey:
-    """The rows once per key and ``identity``, with the light keys partitioned by key.
+        Heavy rows stay where they are: they receive the at most ``MAX_HEAVY_KEYS`` rows that can match.
+        """
 
-    Heavy keys are found by counting the key column of ``census``. It defaults to ``rows``; pass the
-    table that ``rows`` were filtered or joined from to spare the count that work.
-    """
-    heavy_keys, max_key_rows = _heavy_keys(rows if census is None else census, key)
-    heavy = None
-    if heavy_keys is not None:
-        heavy = rows.join(heavy_keys, key, "left_semi").dropDuplicates([key, *identity])
-        rows = rows.join(heavy_keys, key, "left_anti")
-    return RowsByKey(key, rows.repartition(key).dropDuplicates([key, *identity]), heavy, heavy_keys, max_key_rows)
+        def in_place(heavy: DataFrame) -> DataFrame:
+            return heavy.join(F.broadcast(others.where(F.col(self.key).isin(*self.heavy_counts))), self.key, how)
 
+        return self.transform(lambda light: light.join(others, self.key, how), in_place)
 
-def aggregate_joined(joined: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """Aggregate a join by columns that include its keys, so that Spark may still split a skewed partition of it.
+    def distinct(self, identity: Sequence[str]) -> Self:
+        """Keep one of the rows that are equal in the key and the non-null ``identity`` columns.
 
-    Grouped by one struct, the aggregate does not build on the join's partitioning. That costs a
-    shuffle of the partial results only.
-    """
-    return aggregate(joined, [f"struct({', '.join(keys)}) AS _key"], **measures).select("_key.*", *measures)
+        Light keys are sorted and lose each row that repeats the one before. That takes half the
+        time of a hash aggregate, and later windows in this order reuse the sort. Heavy keys are
+        aggregated, which shrinks a flood of copies before the shuffle.
+        """
+        in_order = Window.partitionBy(self.key).orderBy(*identity)
+        is_copy = all_of(F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in identity)
+        return self.transform(
+            lambda light: light.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy"),
+            lambda heavy: heavy.dropDuplicates([self.key, *identity]),
+        )
 
 
-def _heavy_keys(rows: DataFrame, key: str) -> tuple[DataFrame | None, int]:
-    """The heavy keys, marked for broadcast, or None; and the number of rows above which a key is heavy.
+def split_by_key(rows: DataFrame, key: str, census: DataFrame | None = None) -> RowsByKey:
+    """Set the rows of heavy keys apart. The key must not be null.
 
-    That number is raised where needed: fewer than n keys can each hold more than one row in n.
+    Heavy keys are found by counting the key column of ``census``. It defaults to ``rows``; pass the
+    table that ``rows`` were filtered from, and the count reads that one column only.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_KEY_ROWS_SETTING, str(DEFAULT_MAX_KEY_ROWS)))
-    counts = aggregate(rows, [key], n="count(*)").where(f"n > {limit}")
-    if counts.isEmpty():
-        return None, limit
-    counts = checkpoint(counts)
-    limit = max(limit, math.ceil(aggregate(counts, [], n="sum(n)").first().n / MAX_BROADCAST_KEYS))
-    return F.broadcast(counts.where(f"n > {limit}").select(key)), limit
+    counts = (rows if census is None else census).groupBy(key).count()
+    heaviest = counts.where(F.col("count") > max_key_rows(rows.sparkSession)).orderBy(F.desc("count"), key)
+    heavy_counts = dict(heaviest.take(MAX_HEAVY_KEYS))
+    if not heavy_counts:
+        return RowsByKey(key, rows)
+    is_heavy = F.col(key).isin(*heavy_counts)
+    return RowsByKey(key, rows.where(~is_heavy), rows.where(is_heavy), heavy_counts)

@@ -9,58 +9,65 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chainring.operators.frames import aggregate, derive
+from chainring.functions.numeric import ceil_div, floor_div
 from chainring.operators.ranking import number_rows
 
 SEED = 42
 FOLDS = 5
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
-# A fifth is for testing, and an eighth of the rest (a tenth of all) for validation. Both are rounded up.
-_N_TEST = "((n_places + 4) div 5)"
-_N_VALIDATION = f"((n_places - {_N_TEST} + 7) div 8)"
+# One in five is for testing, and one in eight of the rest (a tenth of all) for validation. Both are rounded up.
+_TEST_ONE_IN = 5
+_VALIDATE_ONE_IN = 8
 
 
 def split_rows(rows: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
     """Add ``split``, train or test at 80/20, and a shuffled ``fold`` over all rows."""
-    shuffled = number_rows(rows, [f"xxhash64({seed}, {', '.join(key)})", *key])
-    dealt = derive(shuffled, split=f"IF(place < {_N_TEST}, '{TEST}', '{TRAIN}')", fold=f"int(place % {FOLDS})")
-    return dealt.drop("place", "n_places")
+    place = F.col("place")
+    return number_rows(rows, [F.xxhash64(F.lit(seed), *key), *key]).select(
+        *rows.columns,
+        F.when(place < ceil_div("n_places", _TEST_ONE_IN), TEST).otherwise(TRAIN).alias("split"),
+        (place % FOLDS).cast("int").alias("fold"),
+    )
 
 
 def consecutive_folds(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``fold``: blocks of neighbouring rows in ``order``, the first ones a row longer where needed."""
-    size, longer = f"(n_places div {FOLDS})", f"(n_places % {FOLDS})"
-    fold = f"IF(place < {longer} * ({size} + 1), place div ({size} + 1), (place - {longer}) div {size})"
-    return derive(number_rows(rows, order, within), fold=f"int({fold})").drop("place", "n_places")
+    place, size, n_longer = F.col("place"), floor_div("n_places", FOLDS), F.col("n_places") % FOLDS
+    in_longer_fold = place < n_longer * (size + 1)
+    fold = F.when(in_longer_fold, floor_div(place, size + 1)).otherwise(floor_div(place - n_longer, size))
+    return number_rows(rows, order, within).select(*rows.columns, fold.cast("int").alias("fold"))
 
 
 @dataclass(frozen=True)
 class GroupSplit:
-    """A 70/10/20 split of whole groups. It is a rule on the key's hash, so applying it needs no join."""
+    """A 70/10/20 split of whole groups. It is a ``rule`` on the key's hash, so applying it needs no join."""
 
-    rule: str
+    rule: Column
     sizes: dict[str, int]
 
     @classmethod
     def of(cls, groups: DataFrame, key: str, seed: int = SEED) -> GroupSplit:
         """Split ``groups``, which holds each BIGINT ``key`` once. No two such keys share a hash."""
-        draw = f"xxhash64({seed}, {key})"
-        cut = aggregate(
-            number_rows(groups.selectExpr(f"{draw} AS draw"), ["draw"]),
-            [],
-            n="count(*)",
-            n_test=f"count_if(place < {_N_TEST})",
-            n_held_out=f"count_if(place < {_N_TEST} + {_N_VALIDATION})",
-            last_test=f"coalesce(max(IF(place < {_N_TEST}, draw, NULL)), 0)",
-            last_held_out=f"coalesce(max(IF(place < {_N_TEST} + {_N_VALIDATION}, draw, NULL)), 0)",
-        ).first()
-        rule = f"""CASE WHEN {draw} <= {cut.last_test}L THEN '{TEST}'
-                        WHEN {draw} <= {cut.last_held_out}L THEN '{VALIDATION}' ELSE '{TRAIN}' END"""
-        return cls(rule, {TRAIN: cut.n - cut.n_held_out, VALIDATION: cut.n_held_out - cut.n_test, TEST: cut.n_test})
+        draw, place = F.xxhash64(F.lit(seed), key), F.col("place")
+        n_test = ceil_div("n_places", _TEST_ONE_IN)
+        n_held_out = n_test + ceil_div(F.col("n_places") - n_test, _VALIDATE_ONE_IN)
+        split = F.when(place < n_test, TEST).when(place < n_held_out, VALIDATION).otherwise(TRAIN)
+        dealt = number_rows(groups.select(draw.alias("draw")), ["draw"]).groupBy(split.alias("split"))
+        sizes, last_draws = dict.fromkeys(SPLITS, 0), dict.fromkeys(SPLITS)
+        for name, size, last_draw in dealt.agg(F.count("*"), F.max("draw")).collect():
+            sizes[name], last_draws[name] = size, last_draw
+        rule = F.when(draw <= last_draws[TEST], TEST).when(draw <= last_draws[VALIDATION], VALIDATION).otherwise(TRAIN)
+        return cls(rule, sizes)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``split`` of each row's group."""
-        return derive(rows, split=self.rule)
+        return rows.withColumn("split", self.rule)
+
+
+def in_split(rows: DataFrame, *splits: str) -> DataFrame:
+    """The rows that were dealt to one of these splits."""
+    return rows.where(F.col("split").isin(*splits))

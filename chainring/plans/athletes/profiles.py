@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainring.jobs import job
-from chainring.operators.frames import derive
 from chainring.sources.tables import read_table
 
 # The sports that a profile is resolved for.
@@ -14,14 +14,15 @@ SPORTS = ("Ride", "Run", "Swim", "Other")
 
 def settings_by_sport(profiles: DataFrame) -> DataFrame:
     """One row per athlete and sport, from the last setting that names the sport exactly; nulls if none does."""
-    by_sport = derive(profiles, sport=f"explode(array{SPORTS})")
-    naming = "transform(sport_settings, (setting, place) -> IF(array_contains(setting.types, sport), place, NULL))"
-    return derive(by_sport, setting_no=f"array_max({naming})").selectExpr(
-        "athlete_id",
-        "sport",
-        "setting_no",
-        "get(sport_settings, setting_no).ftp AS ftp",
-        "get(sport_settings, setting_no).lthr AS lthr",
+
+    def place_if_it_names_the_sport(setting: Column, place: Column) -> Column:
+        return F.when(F.array_contains(setting["types"], F.col("sport")), place)
+
+    winner = F.get("sport_settings", "setting_no")
+    return (
+        profiles.withColumn("sport", F.explode(F.lit(list(SPORTS))))
+        .withColumn("setting_no", F.array_max(F.transform("sport_settings", place_if_it_names_the_sport)))
+        .select("athlete_id", "sport", "setting_no", winner["ftp"].alias("ftp"), winner["lthr"].alias("lthr"))
     )
 
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from chainring.functions.numeric import finite, whole
 from chainring.functions.times import strict_date
 from chainring.jobs import job
-from chainring.operators.frames import aggregate, derive, latest, named
+from chainring.operators.frames import latest
+from chainring.operators.scans import EarlierKnown, FirstKnown
+from chainring.operators.skew import RowsByKey
 from chainring.plans.periods import DEFAULT_LOAD_BORDERS, Season, plan_loads
 from chainring.sources.commits import publish
 from chainring.sources.stored import KeyedTable
@@ -20,24 +23,26 @@ from chainring.workspace import new_folder
 WELLNESS_VALUES = ("ctl", "atl", "ctl_start", "atl_start", "weight", "eftp", "watt_kg")
 FITNESS_FEATURES = ("atl_start", "ctl_start", "watt_kg")
 REQUIRED_WELLNESS_COLUMNS = ("athlete_id", "date_text", "ctl", "atl", "weight", "sport_info", "fetched_at")
+VERSION_KEY = ("athlete_id", "date_text", "fetched_at")
 DAY_KEY = ("athlete_id", "wellness_date")
 
 
 def current_days(feed: DataFrame) -> DataFrame:
     """The latest version of each athlete's validly dated days. Threshold power is that of the first sport."""
-    dated = feed.selectExpr(
+    dated = feed.select(
         "athlete_id",
-        f"{strict_date('date_text')} AS wellness_date",
-        *named(ctl=finite("ctl"), atl=finite("atl"), weight=finite("weight"), eftp=finite("get(sport_info, 0).eftp")),
+        strict_date("date_text").alias("wellness_date"),
+        *(finite(name).alias(name) for name in ("ctl", "atl", "weight")),
+        finite(F.get("sport_info.eftp", 0)).alias("eftp"),
         "fetched_at",
     )
-    return latest(dated.where("wellness_date IS NOT NULL"), DAY_KEY, "fetched_at")
+    return latest(dated.where(F.isnotnull("wellness_date")), DAY_KEY, "fetched_at")
 
 
 def undated_rows(feed: DataFrame) -> DataFrame:
     """The distinct feed rows whose date text is not a real date, with that as their ``reason``."""
-    undated = feed.where(f"{strict_date('date_text')} IS NULL")
-    return derive(undated.dropDuplicates(["athlete_id", "date_text", "fetched_at"]), reason="'invalid_date'")
+    undated = feed.where(strict_date("date_text").isNull()).dropDuplicates(list(VERSION_KEY))
+    return undated.withColumn("reason", F.lit("invalid_date"))
 
 
 def prepare_wellness(feed: DataFrame, season: Season | None = None) -> DataFrame:
@@ -49,15 +54,20 @@ def prepare_wellness(feed: DataFrame, season: Season | None = None) -> DataFrame
     """
     days = current_days(feed)
     if season:
-        days = days.where(season.includes("wellness_date"))
-    by_date = "PARTITION BY athlete_id ORDER BY wellness_date"
+        days = days.where(season.includes(F.col("wellness_date")))
+    by_date = Window.partitionBy("athlete_id").orderBy("wellness_date")
+    start_loads = {f"{name}_start": F.lag(name).over(by_date) for name in ("ctl", "atl")}
     carried = {
-        name: f"""coalesce(last({name}, true) OVER ({by_date} ROWS UNBOUNDED PRECEDING),
-            first({name}, true) OVER ({by_date} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))"""
+        name: F.coalesce(name, EarlierKnown(name).over(by_date), FirstKnown(name).over(by_date))
         for name in ("weight", "eftp")
     }
-    filled = derive(days, ctl_start=f"lag(ctl) OVER ({by_date})", atl_start=f"lag(atl) OVER ({by_date})", **carried)
-    return derive(filled, watt_kg="try_divide(eftp, weight)").select(*DAY_KEY, *WELLNESS_VALUES)
+    filled = days.withColumns(start_loads | carried)
+    return filled.withColumn("watt_kg", F.try_divide("eftp", "weight")).select(*DAY_KEY, *WELLNESS_VALUES)
+
+
+def wellness_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared wellness of a data folder."""
+    return prepare_wellness(read_table(spark, data_dir, "wellness_days"))
 
 
 def join_wellness(rows: DataFrame, wellness: DataFrame, values: Sequence[str] = WELLNESS_VALUES) -> DataFrame:
@@ -65,19 +75,41 @@ def join_wellness(rows: DataFrame, wellness: DataFrame, values: Sequence[str] =
 
     Wellness grows with the athletes, so it carries no broadcast hint: Spark decides by its size.
     """
-    days = wellness.selectExpr("athlete_id", "wellness_date AS ride_date", *values)
+    days = wellness.select("athlete_id", F.col("wellness_date").alias("ride_date"), *values)
     return rows.join(days, ["athlete_id", "ride_date"], "left")
 
 
+def with_wellness(samples: RowsByKey, wellness: DataFrame, values: Sequence[str] = WELLNESS_VALUES) -> RowsByKey:
+    """``join_wellness`` for samples that are about to be shuffled by their key, without a second shuffle by day.
+
+    Wellness joins the days on which a key has samples, which are hundreds of times fewer than the
+    samples, and reaches the samples as one small map per key.
+    """
+    day = F.struct("athlete_id", "ride_date")
+    wellness_by_day = F.map_from_entries(F.collect_list(F.struct(day, F.struct(*values))))
+
+    def by_way_of_key(light: DataFrame) -> DataFrame:
+        days = light.select(*sorted({samples.key, "athlete_id", "ride_date"})).distinct()
+        by_key = join_wellness(days, wellness, values).groupBy(samples.key).agg(wellness_by_day.alias("_wellness"))
+        looked_up = light.join(by_key, samples.key, "left").withColumn("_wellness", F.col("_wellness")[day])
+        return looked_up.select(*light.columns, "_wellness.*")
+
+    return samples.transform(by_way_of_key, lambda heavy: join_wellness(heavy, wellness, values))
+
+
 def latest_fitness(days: DataFrame) -> DataFrame:
     """Per athlete of ``current_days``: the last day's loads and the last known threshold power and weight."""
-    last_day = {name: f"max_by({name}, wellness_date)" for name in ("atl", "ctl")}
-    last_known = {
-        name: f"max_by({value}, nvl2({value}, wellness_date, NULL))"
-        for name, value in (("ftp", "eftp"), ("weight_kg", "weight"))
-    }
-    numbers = {name: whole(value) for name, value in (last_day | last_known).items()}
-    return aggregate(days, ["athlete_id"], wellness_date="max(wellness_date)", **numbers)
+
+    def last_known(name: str) -> Column:
+        return F.max_by(name, F.when(F.isnotnull(name), F.col("wellness_date")))
+
+    return days.groupBy("athlete_id").agg(
+        F.max("wellness_date").alias("wellness_date"),
+        whole(F.max_by("atl", "wellness_date")).alias("atl"),
+        whole(F.max_by("ctl", "wellness_date")).alias("ctl"),
+        whole(last_known("eftp")).alias("ftp"),
+        whole(last_known("weight")).alias("weight_kg"),
+    )
 
 
 def wellness_store(spark: SparkSession, path: str) -> KeyedTable:

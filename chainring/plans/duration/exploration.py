@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.functions.display import speed_kmh
+from chainring.functions.numeric import or_zero
 from chainring.jobs import job
 from chainring.models.features import DURATION_FEATURES, DURATION_LABEL
-from chainring.operators.frames import aggregate, derive, small_frame
+from chainring.operators.frames import small_frame
 from chainring.operators.moments import total_moments
 from chainring.operators.ranking import exact_quantiles
-from chainring.plans.duration.rows import FEATURES_AND_LABEL, model_rows_of_tables
+from chainring.plans.duration.rows import features_and_label, model_rows_of_tables
 from chainring.plans.rides.summary import SUMMARY_KEY, summary_of_tables
 from chainring.workspace import checkpoint
 
@@ -30,22 +31,21 @@ def describe_columns(rows: DataFrame) -> DataFrame:
 
     What is broadcast has one row per column.
     """
-    cells = rows.selectExpr(*SUMMARY_KEY, f"posexplode({FEATURES_AND_LABEL}) AS (column_no, value)")
+    cells = rows.select(*SUMMARY_KEY, F.posexplode(features_and_label()).alias("column_no", "value"))
     medians = exact_quantiles(cells, "column_no", "value", SUMMARY_KEY, {"median_value": 0.5})
-    ranges = aggregate(cells, ["column_no"], min_value="min(value)", max_value="max(value)")
-    position = f"coalesce(try_divide(value - min_value, max_value - min_value), 0D) * {HISTOGRAM_BINS}"
-    binned = derive(cells.join(F.broadcast(ranges), "column_no"), bin=f"least(floor({position}), {HISTOGRAM_BINS - 1})")
-    figures = aggregate(
-        binned,
-        ["column_no", "min_value", "max_value"],
-        n_rows="count(*)",
-        mean_value="avg(value)",
-        std_value="stddev_pop(value)",
-        histogram="array(" + ", ".join(f"count_if(bin = {number})" for number in range(HISTOGRAM_BINS)) + ")",
+    ranges = cells.groupBy("column_no").agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    value, low, high = map(F.col, ("value", "min_value", "max_value"))
+    bin_no = F.floor(or_zero(F.try_divide(value - low, high - low)) * HISTOGRAM_BINS)
+    binned = cells.join(F.broadcast(ranges), "column_no").withColumn("bin", F.least(bin_no, F.lit(HISTOGRAM_BINS - 1)))
+    figures = binned.groupBy("column_no", "min_value", "max_value").agg(
+        F.count("*").alias("n_rows"),
+        F.avg(value).alias("mean_value"),
+        F.stddev_pop(value).alias("std_value"),
+        F.array(*(F.count_if(F.col("bin") == number) for number in range(HISTOGRAM_BINS))).alias("histogram"),
     )
-    return figures.join(F.broadcast(medians), "column_no").selectExpr(
-        f"array{_COLUMNS}[column_no] AS column_name",
-        *("n_rows", "mean_value", "std_value", "min_value", "median_value", "max_value", "histogram"),
+    column_name = F.get(F.lit(list(_COLUMNS)), "column_no").alias("column_name")
+    return figures.join(F.broadcast(medians), "column_no").select(
+        column_name, "n_rows", "mean_value", "std_value", "min_value", "median_value", "max_value", "histogram"
     )
 
 
@@ -55,16 +55,18 @@ def outside_fences(rows: DataFrame, key: Sequence[str], measures: Sequence[str])
     The fences that are broadcast have one row per measure.
     """
     cells = rows.unpivot(list(key), list(measures), "measure", "observed")
-    fences = exact_quantiles(cells, "measure", "observed", key, {"lower": 0.25, "upper": 0.75}).selectExpr(
-        "measure", "lower - 1.5D * (upper - lower) AS low_fence", "upper + 1.5D * (upper - lower) AS high_fence"
-    )
-    outside = cells.join(F.broadcast(fences), "measure").where("observed < low_fence OR observed > high_fence")
+    quartiles = exact_quantiles(cells, "measure", "observed", key, {"lower": 0.25, "upper": 0.75})
+    lower, upper = F.col("lower"), F.col("upper")
+    margin = 1.5 * (upper - lower)
+    fences = quartiles.select("measure", (lower - margin).alias("low_fence"), (upper + margin).alias("high_fence"))
+    is_inside = F.col("observed").between(F.col("low_fence"), F.col("high_fence"))
+    outside = cells.join(F.broadcast(fences), "measure").where(~is_inside)
     return outside.select(*key, "measure", "observed", "low_fence", "high_fence")
 
 
 def correlate_columns(rows: DataFrame) -> DataFrame:
     """Pearson's coefficient for each pair of features and label; null where either is constant."""
-    moments = total_moments(rows, FEATURES_AND_LABEL)
+    moments = total_moments(rows, features_and_label())
     records = []
     for (a, name_a), (b, name_b) in combinations(enumerate(_COLUMNS), 2):
         record = {"column_a": name_a, "column_b": name_b, "n_rows": moments.n if moments else 0}
@@ -118,5 +120,6 @@ def feature_components(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def ride_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag summary rows whose distance, climb, duration or speed lies outside the box-plot fences."""
-    summary = derive(summary_of_tables(spark, data_dir), speed_kmh=speed_kmh("distance_meters", "duration_seconds"))
+    speed = speed_kmh("distance_meters", "duration_seconds")
+    summary = summary_of_tables(spark, data_dir).withColumn("speed_kmh", speed)
     return outside_fences(checkpoint(summary.select(*SUMMARY_KEY, *OUTLIER_MEASURES)), SUMMARY_KEY, OUTLIER_MEASURES)

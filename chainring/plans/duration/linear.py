@@ -27,7 +27,7 @@ from chainring.models.pooled import model_record
 from chainring.operators.frames import small_frame
 from chainring.operators.moments import Moments, merge_by_key, moments_by_fold, partial_moments, total_moments
 from chainring.operators.splits import FOLDS, consecutive_folds
-from chainring.plans.duration.rows import FEATURES_AND_LABEL, model_rows_of_tables
+from chainring.plans.duration.rows import features_and_label, model_rows_of_tables
 from chainring.sources.stored import KeyedTable
 from chainring.sources.tables import SCHEMAS
 from chainring.workspace import checkpoint, new_folder
@@ -50,7 +50,7 @@ def fit_personal_models(rows: DataFrame) -> DataFrame:
         return pa.Table.from_pylist([record], arrow_schema)
 
     folded = consecutive_folds(rows, ["ride_date", "activity_id"], within=["athlete_id"])
-    partials = partial_moments(folded, ["athlete_id", "fold"], FEATURES_AND_LABEL)
+    partials = partial_moments(folded, ["athlete_id", "fold"], features_and_label())
     return partials.groupBy("athlete_id").applyInArrow(fit, schema)
 
 
@@ -62,7 +62,7 @@ def personal_model_store(spark: SparkSession, path: str) -> KeyedTable:
 @job
 def duration_linear_fits(spark: SparkSession, data_dir: str, alpha: float = 1.0, l1_ratio: float = 0.5) -> DataFrame:
     """Fit ridge, lasso and elastic net on all rides to convergence and show their weights per standardised unit."""
-    moments = total_moments(model_rows_of_tables(spark, data_dir), FEATURES_AND_LABEL)
+    moments = total_moments(model_rows_of_tables(spark, data_dir), features_and_label())
     records = []
     for penalty in (ridge(alpha), lasso(alpha), elastic_net(alpha, l1_ratio)) if moments else ():
         model = fit_linear(moments, penalty)
@@ -75,7 +75,7 @@ def duration_linear_fits(spark: SparkSession, data_dir: str, alpha: float = 1.0,
 def linear_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate every linear setting on five blocks of time and mark the best of each model."""
     rows = consecutive_folds(model_rows_of_tables(spark, data_dir), ["ride_date", "activity_id", "athlete_id"])
-    folds = moments_by_fold(rows, FEATURES_AND_LABEL)
+    folds = moments_by_fold(rows, features_and_label())
     records = []
     for grid in LINEAR_GRIDS if len(folds) == FOLDS else ():
         scored = [asdict(penalty) | fold_scores(folds, mses) for penalty, mses in held_out_errors(folds, grid).items()]

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainring.functions.numeric import array_of
+from chainring.functions.columns import all_of, array_of
 from chainring.jobs import job
 from chainring.models.features import DURATION_FEATURES, DURATION_LABEL
-from chainring.operators.frames import aggregate
 from chainring.operators.splits import split_rows
 from chainring.plans.rides.summary import SUMMARY_KEY, read_summary, summary_of_tables
 from chainring.sources.text import publish_csv
@@ -17,22 +17,23 @@ from chainring.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
-FEATURES_AND_LABEL = f"concat(features, array({DURATION_LABEL}))"
-
-_IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in (*SUMMARY_KEY, *DURATION_FEATURES, DURATION_LABEL))
-
 
 def model_rows(summary: DataFrame) -> DataFrame:
     """The complete rows of a summary as key, unscaled ``features`` and label."""
-    features = f"{array_of(DURATION_FEATURES)} AS features"
-    return summary.where(_IS_COMPLETE).selectExpr(*SUMMARY_KEY, features, DURATION_LABEL)
+    features = array_of(DURATION_FEATURES).alias("features")
+    return summary.where(_is_complete()).select(*SUMMARY_KEY, features, DURATION_LABEL)
+
+
+def features_and_label() -> Column:
+    """The numbers of a model row as one array, with the label last."""
+    return F.array_append("features", F.col(DURATION_LABEL))
 
 
 def read_model_rows(spark: SparkSession, summary_path: str) -> DataFrame:
     """The ``model_rows`` of a summary stored as CSV. Logs how many rows were read and dropped."""
     summary = read_summary(spark, summary_path)
-    counts = aggregate(summary, [], read="count(*)", dropped=f"count_if(NOT ({_IS_COMPLETE}))").first()
-    log.info("Read %d summary rows and dropped %d incomplete ones.", counts.read, counts.dropped)
+    n_read, n_dropped = summary.agg(F.count("*"), F.count_if(~_is_complete())).first()
+    log.info("Read %d summary rows and dropped %d incomplete ones.", n_read, n_dropped)
     return model_rows(summary)
 
 
@@ -58,3 +59,7 @@ def duration_rows(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def duration_row_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the duration rows into a repeatable 80/20 split and five cross-validation folds."""
     return split_rows(model_rows_of_tables(spark, data_dir).select(*SUMMARY_KEY), SUMMARY_KEY)
+
+
+def _is_complete() -> Column:
+    return all_of(map(F.isnotnull, (*SUMMARY_KEY, *DURATION_FEATURES, DURATION_LABEL)))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from chainring.functions.errors import error_measures
+from chainring.functions.numeric import nan_as_null
 from chainring.jobs import job
 from chainring.models.features import DURATION_LABEL
 from chainring.models.personal import score_with_own_models, unusable_models, usable_models
-from chainring.operators.frames import derive, rows_at_max, small_frame
-from chainring.operators.skew import aggregate_joined
+from chainring.operators.frames import rows_at_max, small_frame
+from chainring.operators.joins import aggregate_joined
 from chainring.plans.duration.rows import model_rows
 from chainring.plans.rides.summary import SUMMARY_KEY, summary_of_tables
 from chainring.sources import files
@@ -30,16 +32,16 @@ def read_metrics_log(spark: SparkSession, path: str) -> DataFrame:
     if metrics.isEmpty():
         log.warning("There are no model metrics at %s. Train the duration models first.", path)
     # CSV reads empty text as null, and every run names its model.
-    return derive(metrics, model="coalesce(model, '')")
+    return metrics.fillna({"model": ""})
 
 
 def best_runs(metrics: DataFrame) -> DataFrame:
     """Each athlete's runs with their greatest R squared. ``is_shown`` marks the latest, then the first by name."""
-    runs = metrics.dropDuplicates(["athlete_id", "model", "trained_at"]).selectExpr(
-        "athlete_id", "model", "trained_at", "nanvl(r2_score_mean, NULL) AS r2_score", "mse_mean", "mae_mean"
+    runs = metrics.dropDuplicates(["athlete_id", "model", "trained_at"]).select(
+        "athlete_id", "model", "trained_at", nan_as_null("r2_score_mean").alias("r2_score"), "mse_mean", "mae_mean"
     )
-    shown = "row_number() OVER (PARTITION BY athlete_id ORDER BY trained_at DESC, model) = 1"
-    return derive(rows_at_max(runs, ["athlete_id"], "r2_score"), is_shown=shown)
+    latest_first = Window.partitionBy("athlete_id").orderBy(F.desc("trained_at"), "model")
+    return rows_at_max(runs, ["athlete_id"], "r2_score").withColumn("is_shown", F.row_number().over(latest_first) == 1)
 
 
 def score_rides(summary: DataFrame, saved_models: DataFrame) -> DataFrame:
@@ -75,4 +77,4 @@ def saved_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each athlete's saved models still predict their rides: MSE, MAE, MAPE and R squared."""
     scored = score_rides(summary_of_tables(spark, data_dir), read_table(spark, data_dir, "saved_models"))
     measures = error_measures(DURATION_LABEL, "predicted_seconds")
-    return aggregate_joined(scored, ["athlete_id", "model"], n_rows="count(*)", **measures)
+    return aggregate_joined(scored, ["athlete_id", "model"], F.count("*").alias("n_rows"), *measures)

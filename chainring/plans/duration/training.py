@@ -20,7 +20,7 @@ from chainring.models.pooled import DurationModel, save_models
 from chainring.operators.frames import small_frame
 from chainring.operators.moments import Moments, moments_by_fold, total_moments
 from chainring.operators.splits import FOLDS, split_rows
-from chainring.plans.duration.rows import FEATURES_AND_LABEL, model_rows_of_tables, read_model_rows, store_summary
+from chainring.plans.duration.rows import features_and_label, model_rows_of_tables, read_model_rows, store_summary
 from chainring.plans.rides.summary import SUMMARY_KEY
 from chainring.session import run_together
 from chainring.sources.commits import Commits
@@ -49,7 +49,7 @@ def tune_models(rows: DataFrame) -> list[TunedModel]:
     one on all rows, grow side by side.
     """
     rows = split_rows(rows, SUMMARY_KEY)
-    folds = moments_by_fold(rows, FEATURES_AND_LABEL)
+    folds = moments_by_fold(rows, features_and_label())
     if len(folds) < FOLDS:
         return []
     moments = Moments.merge(folds.values())
@@ -68,7 +68,7 @@ def tune_models(rows: DataFrame) -> list[TunedModel]:
 
 def fit_timing_models(rows: DataFrame) -> list[DurationModel]:
     """A forest, a lasso and a ridge model with one fixed setting each; nothing without rows."""
-    moments = total_moments(rows, FEATURES_AND_LABEL)
+    moments = total_moments(rows, features_and_label())
     if moments is None:
         return []
     # With five rows in each leaf, a node needs ten to be split.
@@ -119,7 +119,7 @@ def duration_training(spark: SparkSession, data_dir: str, out: str | None = None
 def duration_feature_importance(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rank the features by their share of the error that a forest's splits remove; save both forest and ranking."""
     rows = model_rows_of_tables(spark, data_dir)
-    moments = total_moments(rows, FEATURES_AND_LABEL)
+    moments = total_moments(rows, features_and_label())
     forest = moments and fit_spark_forest(rows, moments, n_trees=100, max_depth=10)
     shares = forest.featureImportances.toArray().tolist() if forest else [0.0] * len(DURATION_FEATURES)
     records = [

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chainring.functions.numeric import or_zero
 from chainring.functions.times import strict_timestamp, utc_date
 from chainring.jobs import job
-from chainring.operators.frames import aggregate, derive, latest
+from chainring.operators.frames import latest
 from chainring.operators.joins import flag_matches
-from chainring.operators.skew import distinct_by_key
+from chainring.operators.skew import RowsByKey, split_by_key
 from chainring.plans.periods import DEFAULT_RUN_DAY, DEFAULT_START_DATE, Season
-from chainring.plans.rides.samples import distinct_samples
+from chainring.plans.rides.samples import read_samples
 from chainring.sources.commits import publish
 from chainring.sources.tables import SCHEMAS, column_names, read_table
 from chainring.sources.text import publish_csv, publish_json, read_csv, read_json
@@ -25,12 +29,13 @@ UNPAIRED_TEXT = "N/A"
 
 def current_entries(feed: DataFrame, key: str) -> DataFrame:
     """The latest version of each entry, with ``start_time``: null if its start text is not a real time."""
-    return latest(derive(feed, start_time=strict_timestamp("start_date_local")), [key], "fetched_at")
+    return latest(feed.withColumn("start_time", strict_timestamp("start_date_local")), [key], "fetched_at")
 
 
 def entries_without_start(feed: DataFrame, key: str) -> DataFrame:
     """The current entries whose start is invalid, with that as their ``reason``. No older version stands in."""
-    return derive(current_entries(feed, key).where("start_time IS NULL"), reason="'invalid_start'").drop("start_time")
+    invalid = current_entries(feed, key).where(F.isnull("start_time"))
+    return invalid.drop("start_time").withColumn("reason", F.lit("invalid_start"))
 
 
 def list_activities(feed: DataFrame, season: Season) -> DataFrame:
@@ -41,8 +46,8 @@ def list_activities(feed: DataFrame, season: Season) -> DataFrame:
 
 def paired_activities(workouts: DataFrame) -> DataFrame:
     """Each ``activity_id`` that the current version of some workout is paired with."""
-    paired = latest(workouts, ["workout_id"], "fetched_at").selectExpr("paired_activity_id AS activity_id")
-    return paired.where("activity_id IS NOT NULL").distinct()
+    paired = latest(workouts, ["workout_id"], "fetched_at").where(F.isnotnull("paired_activity_id"))
+    return paired.select(F.col("paired_activity_id").alias("activity_id")).distinct()
 
 
 def export_planned(workouts: DataFrame, season: Season, out: str) -> None:
@@ -57,6 +62,38 @@ def read_planned(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, PLANNED_SCHEMA, UNPAIRED_TEXT)
 
 
+def describe_recordings(samples: RowsByKey, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``, which include ``activity_id``: the number of distinct samples and their first and last time."""
+    figures = F.count("*").alias("n_samples"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    return samples.distinct(["seq"]).per_key(lambda rows: rows.groupBy(*keys).agg(*figures))
+
+
+def list_unplanned(samples: DataFrame, paired: DataFrame) -> DataFrame:
+    """The rides that are not ``paired`` with a workout, beside their athlete's counts of all and of such rides."""
+    rides = describe_recordings(split_by_key(samples, "activity_id"), ["athlete_id", "activity_id"])
+    rides = checkpoint(flag_matches(rides.drop("first_ts", "last_ts"), paired, ["activity_id"], "planned"))
+    is_unplanned = ~F.col("planned")
+    # Joining the totals back, unlike a window, lets Spark split an account with very many rides.
+    athletes = rides.groupBy("athlete_id").agg(
+        F.count("*").alias("athlete_activities"), F.count_if(is_unplanned).alias("athlete_unplanned")
+    )
+    return rides.where(is_unplanned).drop("planned").join(checkpoint(athletes), "athlete_id")
+
+
+def look_up_activities(asked: DataFrame, cached: DataFrame, samples: DataFrame) -> DataFrame:
+    """One row per distinct ``activity_id`` asked for: whether it is ``cached``, and what samples it has."""
+    asked = asked.select("activity_id").distinct()
+    recorded = describe_recordings(split_by_key(samples, "activity_id").join(asked, "left_semi"), ["activity_id"])
+    return flag_matches(asked.join(recorded, "activity_id", "left"), cached, ["activity_id"], "in_cache").select(
+        "activity_id",
+        (F.col("in_cache") | F.isnotnull("n_samples")).alias("is_found"),
+        "in_cache",
+        or_zero("n_samples").alias("n_samples"),
+        "first_ts",
+        "last_ts",
+    )
+
+
 @job
 def listed_activities(
     spark: SparkSession,
@@ -71,7 +108,7 @@ def listed_activities(
     publish_json(read_table(spark, data_dir, "activity_feed"), f"{out}/landing/activities")
     feed = read_json(spark, f"{out}/landing/activities", SCHEMAS["activity_feed"])
     publish(entries_without_start(feed, "activity_id"), f"{out}/quarantine/activities")
-    return flag_matches(list_activities(feed, season), _cached_bodies(spark, data_dir), "activity_id", "cached")
+    return flag_matches(list_activities(feed, season), _cached_bodies(spark, data_dir), ["activity_id"], "cached")
 
 
 @job
@@ -92,40 +129,16 @@ def planned_export(
 @job
 def unplanned_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rides that no workout is paired with, beside their athlete's counts of all and of such rides."""
-    samples = distinct_samples(read_table(spark, data_dir, "ride_samples"))
-    rides = aggregate(samples, ["athlete_id", "activity_id"], n_samples="count(*)")
     paired = paired_activities(read_table(spark, data_dir, "planned_workouts"))
-    rides = checkpoint(flag_matches(rides, paired, "activity_id", "planned"))
-    # Joining the totals back, unlike a window, lets Spark split an account with very many rides.
-    athletes = aggregate(
-        rides, ["athlete_id"], athlete_activities="count(*)", athlete_unplanned="count_if(NOT planned)"
-    )
-    return rides.where("NOT planned").drop("planned").join(checkpoint(athletes), "athlete_id")
-
-
-def look_up_activities(asked: DataFrame, cached: DataFrame, samples: DataFrame) -> DataFrame:
-    """One row per distinct ``activity_id`` asked for: whether it is ``cached``, and what samples it has."""
-    asked = asked.select("activity_id").distinct()
-    found = distinct_by_key(samples, "activity_id", ["seq"]).join(asked, "left_semi")
-    recorded = found.each(
-        lambda rows: aggregate(rows, ["activity_id"], n_samples="count(*)", first_ts="min(ts)", last_ts="max(ts)")
-    )
-    return flag_matches(asked.join(recorded, "activity_id", "left"), cached, "activity_id", "in_cache").selectExpr(
-        "activity_id",
-        "in_cache OR n_samples IS NOT NULL AS is_found",
-        "in_cache",
-        "coalesce(n_samples, 0) AS n_samples",
-        "first_ts",
-        "last_ts",
-    )
+    return list_unplanned(read_samples(spark, data_dir, readings=[]), paired)
 
 
 @job
 def activity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the rides that workouts are paired with in the cache and the sample table, found or not."""
     asked = paired_activities(read_table(spark, data_dir, "planned_workouts"))
-    return look_up_activities(asked, _cached_bodies(spark, data_dir), read_table(spark, data_dir, "ride_samples"))
+    return look_up_activities(asked, _cached_bodies(spark, data_dir), read_samples(spark, data_dir, readings=[]))
 
 
 def _cached_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "activity_blobs").where("body <> ''")
+    return read_table(spark, data_dir, "activity_blobs").where(F.col("body") != "")

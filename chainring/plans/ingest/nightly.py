@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainring.jobs import job
 from chainring.operators.frames import small_frame
@@ -51,6 +52,5 @@ def nightly_refresh(
 
     release = releases.latest(night)
     metrics = read_metrics(spark, f"{release}/metrics") if release else small_frame(spark, [], METRICS_SCHEMA)
-    return metrics.selectExpr(
-        "model", f"{summary.count()}L AS n_summaries", "n_rows", "r2_score_mean", "mse_mean", "trained_at"
-    )
+    n_summaries = F.lit(summary.count()).cast("bigint").alias("n_summaries")
+    return metrics.select("model", n_summaries, "n_rows", "r2_score_mean", "mse_mean", "trained_at")

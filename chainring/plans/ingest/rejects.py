@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainring.jobs import job
-from chainring.operators.frames import aggregate, union_all
+from chainring.operators.frames import union_all
 from chainring.plans.athletes.wellness import undated_rows
 from chainring.plans.ingest.feeds import entries_without_start
 from chainring.plans.rides.samples import untimed_samples
@@ -30,7 +31,7 @@ _CHECKS = {
 def rejected_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each input table loses to quarantine: per id and reason, the number of distinct rows."""
     rejects = union_all(
-        find(read_table(spark, data_dir, table)).selectExpr(f"'{table}' AS source", f"{key} AS id", "reason")
+        find(read_table(spark, data_dir, table)).select(F.lit(table).alias("source"), F.col(key).alias("id"), "reason")
         for table, (key, find) in _CHECKS.items()
     )
-    return aggregate(rejects, ["source", "id", "reason"], n_rows="count(*)")
+    return rejects.groupBy("source", "id", "reason").agg(F.count("*").alias("n_rows"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
-from chainring.functions.times import between_days, timestamp_literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 DEFAULT_START_DATE = "01/01/2025"
 DEFAULT_RUN_DAY = "2025-06-30"
@@ -29,25 +31,29 @@ class Season:
             raise ValueError(f"The start date {start_date} lies after the run day {run_day}.")
         return season
 
-    def includes(self, day: str, days_after: int = 0) -> str:
-        """A condition that a date lies in the season, or up to ``days_after`` past its end."""
-        return between_days(day, self.start, self.run_day + dt.timedelta(days=days_after))
+    def includes(self, day: Column, days_after: int = 0) -> Column:
+        """Whether a date lies in the season, or up to ``days_after`` past its end."""
+        return day.between(self.start, self.run_day + dt.timedelta(days=days_after))
 
 
 class Load(NamedTuple):
     """A part of a backlog: its number from 1, and conditions for its ``own`` rows and for all rows ``so_far``."""
 
     number: int
-    own: str
-    so_far: str
+    own: Column
+    so_far: Column
 
 
 def plan_loads(arrived_at: str, borders: Sequence[str]) -> list[Load]:
     """Cut a backlog into loads at the given UTC dates or times: before the first, between them, and the rest."""
-    instants = [timestamp_literal(border) for border in sorted(map(dt.datetime.fromisoformat, borders))]
-    lower = ["true", *(f"{arrived_at} >= {instant}" for instant in instants)]
-    upper = [*(f"{arrived_at} < {instant}" for instant in instants), "true"]
-    return [Load(number, f"{since} AND {until}", until) for number, (since, until) in enumerate(zip(lower, upper), 1)]
+    before = [F.col(arrived_at) < border for border in sorted(map(_parse_instant, borders))]
+    limits = pairwise([F.lit(False), *before, F.lit(True)])
+    return [Load(number, so_far & ~earlier, so_far) for number, (earlier, so_far) in enumerate(limits, start=1)]
+
+
+def _parse_instant(text: str) -> dt.datetime:
+    instant = dt.datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=dt.UTC)
 
 
 def _parse_day(text: str, pattern: str, what: str) -> dt.date:

@@ -6,20 +6,22 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainring.functions.numeric import double, is_finite, positive_part
+from chainring.functions.columns import all_of
+from chainring.functions.numeric import is_finite, or_zero, positive_part
 from chainring.functions.times import seconds_between
 from chainring.jobs import job
-from chainring.models.features import POWER_COLUMNS, POWER_FEATURES
+from chainring.models.features import POWER_COLUMNS, POWER_FEATURES, POWER_READINGS
 from chainring.operators.fills import carry_over_gaps, interpolate_gaps
-from chainring.operators.frames import aggregate, derive
 from chainring.operators.joins import key_set
-from chainring.operators.series import Series, first_known, running_sum
-from chainring.operators.skew import RowsByKey, distinct_by_key
-from chainring.plans.athletes.wellness import FITNESS_FEATURES, join_wellness, prepare_wellness
+from chainring.operators.scans import FirstKnown, RunningSum
+from chainring.operators.series import Series
+from chainring.operators.skew import RowsByKey, split_by_key
+from chainring.plans.athletes.wellness import FITNESS_FEATURES, wellness_of_tables, with_wellness
 from chainring.plans.ingest.feeds import paired_activities
-from chainring.plans.rides.samples import SAMPLE_KEY, SAMPLE_ORDER, timed_samples
+from chainring.plans.rides.samples import SAMPLE_KEY, SAMPLE_ORDER, read_samples, timed_samples
 from chainring.plans.routes.geometry import read_routes, trace_routes
 from chainring.sources.commits import publish
 from chainring.sources.tables import read_table
@@ -27,13 +29,12 @@ from chainring.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-Fill = Callable[[Series, Sequence[str]], Series]
+type Fill = Callable[[Series, Sequence[str]], Series]
 
 _FILLED = ("distance_meters", "distance_diff", "grade", "power", "temperature", *FITNESS_FEATURES)
 # Despite their names these means run over rows, which are seconds only at one sample per second.
 _GRADE_MEANS = {"grade_5s_avg": ("grade", 5), "grade_30s_avg": ("grade", 30)}
 _FEATURE_ROW = (*SAMPLE_KEY, "athlete_id", "place", "seconds_from_start", *POWER_COLUMNS)
-_IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in POWER_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -52,14 +53,15 @@ def sample_features(raw: Series, fill: Fill = carry_over_gaps) -> Series:
     Changes are taken before gaps are filled, so a dropout adds no climb. A column that a series
     never has stays null on all its rows.
     """
-    changed = raw.derive(distance_meters="distance").with_changes(
-        distance_diff="distance", altitude_diff="altitude", grade_diff="grade"
+    unfilled = (
+        raw.with_changes(distance_diff="distance", altitude_diff="altitude", grade_diff="grade")
+        .with_columns(distance_meters=F.col("distance"), climb=positive_part("altitude_diff"))
+        .with_scans(ascent_meters=RunningSum("climb"), start=FirstKnown("ts"))
     )
-    summed = changed.with_scans(ascent_meters=running_sum(positive_part("altitude_diff")), start=first_known("ts"))
     return (
-        fill(summed, _FILLED)
+        fill(unfilled, _FILLED)
         .with_row_means(power_5s_avg=("power", 5), **_GRADE_MEANS)
-        .derive(grade_diff="coalesce(grade_diff, 0D)", seconds_from_start=seconds_between("start", "ts"))
+        .with_columns(grade_diff=or_zero("grade_diff"), seconds_from_start=seconds_between("start", "ts"))
     )
 
 
@@ -70,9 +72,7 @@ def ride_features(rides: RowsByKey, fill: Fill = carry_over_gaps) -> DataFrame:
 
 def usable_rows(features: DataFrame) -> DataFrame:
     """Drop the rides that lack a column. A value that is NaN or infinite fails the job when its row is read."""
-    all_finite = " AND ".join(map(is_finite, POWER_COLUMNS))
-    failure = "raise_error(concat('Power features must be finite, but are not in activity ', activity_id))"
-    return features.where(f"CASE WHEN {all_finite} THEN true WHEN {_IS_COMPLETE} THEN {failure} ELSE false END")
+    return features.where(_is_usable())
 
 
 def drop_planned(rows: DataFrame, paired: DataFrame) -> DataFrame:
@@ -82,16 +82,22 @@ def drop_planned(rows: DataFrame, paired: DataFrame) -> DataFrame:
 
 def route_features(route_files: DataFrame, rider: Rider = Rider()) -> DataFrame:
     """The features of every route point for one rider, in the meaning that they have in training."""
-    points = derive(trace_routes(route_files), place="point_no", grade="slope")
-    return (
-        Series("route_id", light=points, order=("point_no",))
+    points = trace_routes(route_files).select(
+        "route_id",
+        F.col("point_no").alias("place"),
+        F.col("slope").alias("grade"),
+        F.col("distance_accumulated").alias("distance_meters"),
+        F.col("step_distance").alias("distance_diff"),
+        positive_part("altitude_diff").alias("climb"),
+    )
+    routes = (
+        Series("route_id", light=points, order=("place",))
         .with_changes(grade_diff="grade")
-        .with_scans(ascent_meters=running_sum(positive_part("altitude_diff")))
+        .with_scans(ascent_meters=RunningSum("climb"))
         .with_row_means(**_GRADE_MEANS)
-        .derive(grade_diff="coalesce(grade_diff, 0D)", distance_meters="distance_accumulated")
-        .derive(distance_diff="step_distance", **{name: double(value) for name, value in asdict(rider).items()})
-        .rows.select("route_id", "place", *POWER_FEATURES)
+        .with_columns(grade_diff=or_zero("grade_diff"), **{name: F.lit(float(x)) for name, x in asdict(rider).items()})
     )
+    return routes.rows.select("route_id", "place", *POWER_FEATURES)
 
 
 def store_features(rides: RowsByKey, paired: DataFrame, fill: Fill, out: str) -> DataFrame:
@@ -100,26 +106,27 @@ def store_features(rides: RowsByKey, paired: DataFrame, fill: Fill, out: str) ->
     ``out/feature_report`` has one row per outcome (``planned``, ``incomplete``, ``kept``) with its
     activities, its rows, and the nulls left in each column after filling.
     """
-    features = sample_features(Series.of(rides, SAMPLE_ORDER), fill).join(derive(paired, planned="true"), "left")
-    stored = publish(features.rows.selectExpr(*_FEATURE_ROW, "planned IS NOT NULL AS planned"), f"{out}/features")
-    report = aggregate(
-        stored,
-        [f"CASE WHEN planned THEN 'planned' WHEN {_IS_COMPLETE} THEN 'kept' ELSE 'incomplete' END AS outcome"],
-        n_activities="count_if(place = 0)",
-        n_rows="count(*)",
-        **{f"{name}_nulls": f"count_if({name} IS NULL)" for name in POWER_COLUMNS},
+    marked = rides.join(paired.withColumn("is_planned", F.lit(True)), "left")
+    outcome = F.when(F.col("is_planned"), "planned").when(_is_usable(), "kept").otherwise("incomplete")
+    features = sample_features(Series.of(marked, SAMPLE_ORDER), fill).rows
+    stored = publish(features.select(*_FEATURE_ROW, outcome.alias("outcome")), f"{out}/features")
+    report = stored.groupBy("outcome").agg(
+        F.count_if(F.col("place") == 0).alias("n_activities"),
+        F.count("*").alias("n_rows"),
+        *(F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in POWER_COLUMNS),
     )
-    for outcome in publish(report, f"{out}/feature_report").collect():
-        log.info("Power features: %s", {name: value for name, value in outcome.asDict().items() if value})
-    return usable_rows(stored.where("NOT planned")).drop("planned")
+    for line in publish(report, f"{out}/feature_report").collect():
+        log.info("Power features: %s", {name: value for name, value in line.asDict().items() if value})
+    return stored.where(F.col("outcome") == "kept").drop("outcome")
 
 
-def raw_of_tables(spark: SparkSession, data_dir: str, key: str = "activity_id", condition: str = "true") -> RowsByKey:
-    """The distinct timed samples of a data folder that meet a condition, with their day's fitness."""
-    samples = read_table(spark, data_dir, "ride_samples").where(condition)
-    wellness = prepare_wellness(read_table(spark, data_dir, "wellness_days"))
-    raw = join_wellness(timed_samples(samples), wellness, FITNESS_FEATURES)
-    return distinct_by_key(raw, key, [name for name in SAMPLE_KEY if name != key], census=samples)
+def raw_of_tables(spark: SparkSession, data_dir: str, key: str = "activity_id", only: int | None = None) -> RowsByKey:
+    """The timed samples of a data folder with their day's fitness, by key: of all keys, or of ``only`` one."""
+    samples = read_samples(spark, data_dir, POWER_READINGS)
+    if only is not None:
+        samples = samples.where(F.col(key) == only)
+    by_key = split_by_key(timed_samples(samples), key, census=samples)
+    return with_wellness(by_key, wellness_of_tables(spark, data_dir), FITNESS_FEATURES).drop("ride_date", "hour_of_day")
 
 
 def training_features(spark: SparkSession, data_dir: str, fill: Fill = carry_over_gaps) -> DataFrame:
@@ -160,3 +167,10 @@ def power_features_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_power_features(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Build the power model's features for every point of every route."""
     return route_features(read_routes(spark, data_dir, gpx_folder)).withColumnRenamed("place", "point_no")
+
+
+def _is_usable() -> Column:
+    """Whether a row has all features and the target. Raises an error if it has them and one is not finite."""
+    failure = F.raise_error(F.format_string("Power features must be finite, but are not in activity %d", "activity_id"))
+    all_finite, all_present = (all_of(map(test, POWER_COLUMNS)) for test in (is_finite, F.isnotnull))
+    return F.when(all_finite, True).when(all_present, failure).otherwise(False)

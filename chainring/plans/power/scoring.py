@@ -5,15 +5,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainring.jobs import job
 from chainring.models.attribution import explain_predictions
 from chainring.models.features import POWER_FEATURES, POWER_TARGET, WINDOW_LENGTH
 from chainring.models.power import PowerModel, TrainingSet, ride_blocks
-from chainring.operators.frames import aggregate
 from chainring.operators.scaling import STANDARD
 from chainring.operators.sequences import cut_blocks
-from chainring.operators.splits import TEST
+from chainring.operators.splits import TEST, in_split
 from chainring.plans.ingest.feeds import paired_activities
 from chainring.plans.power.features import (
     Rider,
@@ -35,15 +35,15 @@ log = logging.getLogger(__name__)
 def replay_rides(model: PowerModel, blocks: DataFrame) -> DataFrame:
     """Predicted beside actual watts for each sample of ride blocks that has a whole window before it."""
     scored = model.score(blocks, "activity_id", ["seq", POWER_TARGET])
-    return scored.selectExpr("activity_id", "seq", f"{POWER_TARGET} AS actual_power", "predicted_power")
+    return scored.select("activity_id", "seq", F.col(POWER_TARGET).alias("actual_power"), "predicted_power")
 
 
 def predict_along_routes(model: PowerModel, route_files: DataFrame, rider: Rider = Rider()) -> DataFrame:
     """The predicted watts for each window of each route, beside distance and grade at the window's last point."""
     blocks = cut_blocks(route_features(route_files, rider), "route_id", POWER_FEATURES, model.length)
-    return model.score(blocks, "route_id", ["place", "distance_meters", "grade_5s_avg"], with_target=False).selectExpr(
-        "route_id", f"place - {model.length - 1} AS start_no", "distance_meters", "grade_5s_avg", "predicted_power"
-    )
+    scored = model.score(blocks, "route_id", ["place", "distance_meters", "grade_5s_avg"], with_target=False)
+    start_no = F.col("place") - (model.length - 1)
+    return scored.select("route_id", start_no.alias("start_no"), "distance_meters", "grade_5s_avg", "predicted_power")
 
 
 @job
@@ -52,10 +52,9 @@ def score_activities(
 ) -> DataFrame:
     """Replay one ride, or all, through a saved power model. An id without usable samples gives a warning."""
     model = load_model(spark, model_folder)
-    chosen = "true" if activity_id is None else f"activity_id = {int(activity_id)}"
-    samples = read_table(spark, data_dir, "ride_samples").where(chosen)
-    features = usable_rows(ride_features(raw_of_tables(spark, data_dir, condition=chosen)))
+    features = usable_rows(ride_features(raw_of_tables(spark, data_dir, only=activity_id)))
     if activity_id is not None and features.isEmpty():
+        samples = read_table(spark, data_dir, "ride_samples").where(F.col("activity_id") == activity_id)
         problem = "was not found" if samples.isEmpty() else "lacks one of the model's inputs"
         log.warning("Activity %d %s.", activity_id, problem)
     return replay_rides(model, ride_blocks(features, model.length))
@@ -103,17 +102,16 @@ def power_feature_attribution(spark: SparkSession, data_dir: str, out: str | Non
     data = TrainingSet.of(training_features(spark, data_dir), WINDOW_LENGTH)
     train_standard_model(data, out)
     means = data.scalers[STANDARD].of_columns(POWER_FEATURES).offsets
-    return explain_predictions(load_model(spark, out), data.blocks.where(f"split = '{TEST}'"), means)
+    return explain_predictions(load_model(spark, out), in_split(data.blocks, TEST), means)
 
 
 @job
 def power_feature_influence(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sum up the Shapley contributions per feature: how many watts each moves a test prediction."""
-    return aggregate(
-        power_feature_attribution(spark, data_dir, out),
-        ["feature"],
-        n_predictions="count(*)",
-        mean_size="avg(abs(contribution))",
-        least="min(contribution)",
-        greatest="max(contribution)",
+    contributions = power_feature_attribution(spark, data_dir, out)
+    return contributions.groupBy("feature").agg(
+        F.count("*").alias("n_predictions"),
+        F.avg(F.abs("contribution")).alias("mean_size"),
+        F.min("contribution").alias("least"),
+        F.max("contribution").alias("greatest"),
     )

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainring.jobs import job
-from chainring.operators.frames import derive
 from chainring.operators.joins import key_set
-from chainring.plans.athletes.wellness import prepare_wellness
+from chainring.plans.athletes.wellness import wellness_of_tables
 from chainring.plans.periods import DEFAULT_LOAD_BORDERS, plan_loads
-from chainring.plans.rides.samples import ride_series
-from chainring.plans.rides.summary import SUMMARY_SCHEMA, summarize_rides
+from chainring.plans.rides.samples import only_readings, ride_series
+from chainring.plans.rides.summary import SUMMARY_READINGS, SUMMARY_SCHEMA, summarize_rides
 from chainring.sources.stored import KeyedTable
 from chainring.sources.tables import read_table
 from chainring.workspace import checkpoint, new_folder
@@ -33,8 +33,8 @@ def apply_load(store: KeyedTable, number: int, load: DataFrame, landed: DataFram
     if store.has(label):
         return
     touched = key_set(load, "activity_id")
-    summary = summarize_rides(ride_series(landed, among=touched), wellness)
-    store.upsert(derive(summary, last_load=str(number)), label, touched)
+    summary = summarize_rides(ride_series(only_readings(landed, SUMMARY_READINGS), among=touched), wellness)
+    store.upsert(summary.withColumn("last_load", F.lit(number)), label, touched)
 
 
 @job
@@ -43,7 +43,7 @@ def summary_incremental(
 ) -> DataFrame:
     """Build the stored summary load by load in order of arrival, resuming after the last finished load."""
     store = summary_store(spark, f"{out or new_folder(spark, 'summary')}/live_summary")
-    wellness = checkpoint(prepare_wellness(read_table(spark, data_dir, "wellness_days")))
+    wellness = checkpoint(wellness_of_tables(spark, data_dir))
     samples = read_table(spark, data_dir, "ride_samples")
     for load in plan_loads("landed_at", borders):
         landed = samples.where(load.so_far)

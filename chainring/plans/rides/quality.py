@@ -2,41 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainring.functions.numeric import is_finite, is_infinite, is_missing, positive_part
+from chainring.functions.columns import aliased, count_true, sum_of
+from chainring.functions.numeric import is_finite, is_infinite, is_missing, or_zero, positive_part
 from chainring.functions.times import utc_date
 from chainring.jobs import job
-from chainring.operators.frames import aggregate, derive
-from chainring.operators.series import Series, earlier_known
-from chainring.plans.athletes.wellness import FITNESS_FEATURES, join_wellness, prepare_wellness
-from chainring.plans.rides.samples import distinct_samples, ride_series
-from chainring.sources.tables import RECORD_COLUMNS, read_table
-
-_GATED_READINGS = ("distance", "altitude", "grade", "power", "temperature")
+from chainring.models.features import POWER_READINGS
+from chainring.operators.scans import EarlierKnown, place_if_known
+from chainring.operators.series import Series
+from chainring.plans.athletes.wellness import FITNESS_FEATURES, join_wellness, wellness_of_tables
+from chainring.plans.rides.samples import distinct_samples, read_samples, ride_series
+from chainring.sources.tables import RECORD_COLUMNS
 
 
 def count_gaps(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: its null, NaN and infinite cells, and the activities that have nothing else in it."""
+    """Per column of the distinct samples: its null, NaN and infinite cells, and the activities that have no other."""
     types = dict(samples.dtypes)
-    counts = {"n_rows": "count(*)"}
+    per_ride, lines = {"n_rows": F.count("*")}, []
     for name in columns:
-        is_double = types[name] == "double"
-        counts[f"{name}_null"] = f"count_if({name} IS NULL)"
-        counts[f"{name}_nan"] = f"count_if(isnan({name}))" if is_double else "0L"
-        counts[f"{name}_infinite"] = f"count_if({is_infinite(name)})" if is_double else "0L"
-    totals = aggregate(
-        aggregate(samples, ["activity_id"], **counts),
-        [],
-        **{count: f"coalesce(sum({count}), 0)" for count in counts},
-        **{f"{name}_without": f"count_if({name}_null + {name}_nan + {name}_infinite = n_rows)" for name in columns},
-    )
-    lines = ", ".join(f"'{name}', n_rows, {name}_null, {name}_nan, {name}_infinite, {name}_without" for name in columns)
-    return totals.selectExpr(
-        f"stack({len(columns)}, {lines}) AS (column_name, n_rows, n_null, n_nan, n_infinite, n_activities_without)"
-    )
+        number = F.col(name) if types[name] == "double" else F.lit(0.0)
+        gaps = {"n_null": F.isnull(name), "n_nan": F.isnan(number), "n_infinite": is_infinite(number)}
+        per_ride |= {f"{name}_{kind}": F.count_if(is_gap) for kind, is_gap in gaps.items()}
+        has_only_gaps = sum_of(f"{name}_{kind}" for kind in gaps) == F.col("n_rows")
+        lines.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                or_zero(F.sum("n_rows")).alias("n_rows"),
+                *(or_zero(F.sum(f"{name}_{kind}")).alias(kind) for kind in gaps),
+                F.count_if(has_only_gaps).alias("n_activities_without"),
+            )
+        )
+    rides = distinct_samples(samples).per_key(lambda rows: rows.groupBy("activity_id").agg(*aliased(per_ride)))
+    return rides.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def judge_power_inputs(samples: DataFrame, wellness: DataFrame) -> DataFrame:
@@ -44,47 +45,54 @@ def judge_power_inputs(samples: DataFrame, wellness: DataFrame) -> DataFrame:
 
     Wellness is the same for a whole day, so samples are counted per day first and joined afterwards.
     """
-    days = aggregate(
-        distinct_samples(samples.where("ts IS NOT NULL")),
-        ["activity_id", "athlete_id", f"{utc_date('ts')} AS ride_date"],
-        n="count(*)",
-        missing=f"sum({_how_many(is_missing, _GATED_READINGS)})",
-        infinite=f"sum({_how_many(is_infinite, _GATED_READINGS)})",
-        incomplete=f"count_if({_how_many(is_missing, _GATED_READINGS)} > 0)",
-        **{f"has_{name}": f"any({is_finite(name)})" for name in _GATED_READINGS},
+    missing_readings = count_true(map(is_missing, POWER_READINGS))
+    days = distinct_samples(samples.where(F.isnotnull("ts"))).per_key(
+        lambda rows: rows.groupBy("activity_id", "athlete_id", utc_date("ts").alias("ride_date")).agg(
+            F.count("*").alias("n"),
+            F.sum(missing_readings).alias("missing"),
+            F.sum(count_true(map(is_infinite, POWER_READINGS))).alias("infinite"),
+            F.count_if(missing_readings > 0).alias("incomplete"),
+            *(F.bool_or(is_finite(name)).alias(f"has_{name}") for name in POWER_READINGS),
+        )
     )
     days = join_wellness(days, wellness, FITNESS_FEATURES)
-    days = derive(days, **{f"has_{name}": is_finite(name) for name in FITNESS_FEATURES})
-    empty = ", ".join(f"IF(any(has_{name}), NULL, '{name}')" for name in sorted((*_GATED_READINGS, *FITNESS_FEATURES)))
-    rides = aggregate(
-        days,
-        ["activity_id"],
-        n_samples="sum(n)",
-        missing_cells=f"sum(missing + n * {_how_many(is_missing, FITNESS_FEATURES)})",
-        infinite_cells=f"sum(infinite + n * {_how_many(is_infinite, FITNESS_FEATURES)})",
-        incomplete_rows=f"sum(IF({_how_many(is_missing, FITNESS_FEATURES)} > 0, n, incomplete))",
-        empty_columns=f"array_compact(array({empty}))",
+    days = days.withColumns({f"has_{name}": is_finite(name) for name in FITNESS_FEATURES})
+
+    n = F.col("n")
+    missing_fitness = count_true(map(is_missing, FITNESS_FEATURES))
+    infinite_fitness = count_true(map(is_infinite, FITNESS_FEATURES))
+    names_if_empty = [F.when(~F.bool_or(f"has_{name}"), name) for name in sorted((*POWER_READINGS, *FITNESS_FEATURES))]
+    rides = days.groupBy("activity_id").agg(
+        F.sum(n).alias("n_samples"),
+        F.sum(F.col("missing") + n * missing_fitness).alias("missing_cells"),
+        F.sum(F.col("infinite") + n * infinite_fitness).alias("infinite_cells"),
+        F.sum(F.when(missing_fitness > 0, n).otherwise(F.col("incomplete"))).alias("incomplete_rows"),
+        F.array_compact(F.array(*names_if_empty)).alias("empty_columns"),
+    )
+    verdict = (
+        F.when(F.col("infinite_cells") > 0, "infinite")
+        .when(F.size("empty_columns") > 0, "unfillable")
+        .when(F.col("missing_cells") > 0, "fillable")
+        .otherwise("complete")
     )
-    verdict = """CASE WHEN infinite_cells > 0 THEN 'infinite' WHEN size(empty_columns) > 0 THEN 'unfillable'
-                      WHEN missing_cells > 0 THEN 'fillable' ELSE 'complete' END"""
-    return derive(rides, verdict=verdict)
+    return rides.withColumn("verdict", verdict)
 
 
 def audit_altitude_gaps(rides: Series) -> DataFrame:
     """Per ride: its altitude dropouts, and its climb with them read as 0 and with them skipped."""
-    traced = rides.with_scans(
-        last_altitude=earlier_known("altitude"), last_place=earlier_known("nvl2(altitude, place, NULL)")
+    traced = rides.with_columns(known_place=place_if_known("altitude")).with_scans(
+        last_altitude=EarlierKnown("altitude"), last_place=EarlierKnown("known_place")
     )
-    previous_or_zero = "CASE WHEN last_place = place - 1 THEN last_altitude WHEN place > 0 THEN 0D END"
-    return traced.each(
-        lambda samples: aggregate(
-            samples,
-            ["activity_id"],
-            n_samples="count(*)",
-            n_missing="count_if(altitude IS NULL)",
-            longest_gap="max(IF(altitude IS NULL, place - coalesce(last_place, -1), 0))",
-            gain_zero_filled=f"sum({positive_part(f'coalesce(altitude, 0D) - {previous_or_zero}')})",
-            gain_carried=f"sum({positive_part('altitude - last_altitude')})",
+    altitude, place, last_altitude, last_place = map(F.col, ("altitude", "place", "last_altitude", "last_place"))
+    previous_or_zero = F.when(last_place == place - 1, last_altitude).when(place > 0, 0.0)
+    gap_so_far = F.when(altitude.isNull(), place - F.coalesce(last_place, F.lit(-1))).otherwise(0)
+    return traced.per_key(
+        lambda samples: samples.groupBy("activity_id").agg(
+            F.count("*").alias("n_samples"),
+            F.count_if(altitude.isNull()).alias("n_missing"),
+            F.max(gap_so_far).alias("longest_gap"),
+            F.sum(positive_part(or_zero(altitude) - previous_or_zero)).alias("gain_zero_filled"),
+            F.sum(positive_part(altitude - last_altitude)).alias("gain_carried"),
         )
     )
 
@@ -92,21 +100,16 @@ def audit_altitude_gaps(rides: Series) -> DataFrame:
 @job
 def sample_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing and non-finite values in every sensor column."""
-    return count_gaps(distinct_samples(read_table(spark, data_dir, "ride_samples")), RECORD_COLUMNS)
+    return count_gaps(read_samples(spark, data_dir), RECORD_COLUMNS)
 
 
 @job
 def power_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge whether each ride is fit for power training: complete, fillable, unfillable or infinite."""
-    wellness = prepare_wellness(read_table(spark, data_dir, "wellness_days"))
-    return judge_power_inputs(read_table(spark, data_dir, "ride_samples"), wellness)
+    return judge_power_inputs(read_samples(spark, data_dir, POWER_READINGS), wellness_of_tables(spark, data_dir))
 
 
 @job
 def dropout_gain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each ride's reported climb comes from altitude dropouts being read as zero."""
-    return audit_altitude_gaps(ride_series(read_table(spark, data_dir, "ride_samples")))
-
-
-def _how_many(condition: Callable[[str], str], columns: Sequence[str]) -> str:
-    return "(" + " + ".join(f"int({condition(name)})" for name in columns) + ")"
+    return audit_altitude_gaps(ride_series(read_samples(spark, data_dir, ["altitude"])))

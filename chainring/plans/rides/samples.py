@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainring.functions.numeric import finite
 from chainring.functions.times import utc_date, utc_hour
 from chainring.jobs import job
-from chainring.operators.frames import derive
 from chainring.operators.series import Series
-from chainring.operators.skew import distinct_by_key
-from chainring.plans.athletes.wellness import WELLNESS_VALUES, join_wellness, prepare_wellness
+from chainring.operators.skew import RowsByKey, split_by_key
+from chainring.plans.athletes.wellness import WELLNESS_VALUES, wellness_of_tables, with_wellness
 from chainring.session import run_together
 from chainring.sources.commits import publish
 from chainring.sources.tables import POSITIONS, READINGS, SCHEMAS, SENSOR_SCHEMA, column_names, read_table
 from chainring.sources.text import publish_csv, read_csv, read_csv_by_name
-from chainring.workspace import new_folder
+from chainring.workspace import checkpoint, new_folder
 
 SAMPLE_KEY = ("activity_id", "seq")
+# The device's record number breaks ties in time.
 SAMPLE_ORDER = ("ts", "seq")
 REQUIRED_SAMPLE_COLUMNS = ("activity_id", "athlete_id", "seq", "ts", "distance", "altitude")
 
@@ -25,53 +28,70 @@ RAW_SCHEMA = f"""activity_id BIGINT, seq BIGINT, athlete_id BIGINT, ts TIMESTAMP
     {SENSOR_SCHEMA}, {", ".join(f"{name} DOUBLE" for name in WELLNESS_VALUES)}"""
 
 
+def only_readings(samples: DataFrame, readings: Sequence[str]) -> DataFrame:
+    """The samples' ids and time with just these readings.
+
+    Catalyst cannot drop unused columns ahead of a checkpoint, which very long rides pass through.
+    """
+    return samples.select(*SAMPLE_KEY, "athlete_id", "ts", *readings)
+
+
+def read_samples(spark: SparkSession, data_dir: str, readings: Sequence[str] = (*READINGS, *POSITIONS)) -> DataFrame:
+    """The samples of a data folder as delivered, with the given readings."""
+    return only_readings(read_table(spark, data_dir, "ride_samples"), readings)
+
+
 def finite_readings(samples: DataFrame) -> DataFrame:
     """The samples with NaN and infinite readings as null."""
-    return derive(samples, **{name: finite(name) for name in READINGS if name in samples.columns})
+    return samples.withColumns({name: finite(name) for name in READINGS if name in samples.columns})
 
 
 def timed_samples(samples: DataFrame) -> DataFrame:
     """The samples that have a time, with finite readings, ``ride_date`` and ``hour_of_day``. Copies stay."""
-    timed = finite_readings(samples.where("ts IS NOT NULL"))
-    return derive(timed, ride_date=utc_date("ts"), hour_of_day=utc_hour("ts"))
-
-
-def distinct_samples(samples: DataFrame) -> DataFrame:
-    """Each sample once, however often it was delivered."""
-    return samples.dropDuplicates(list(SAMPLE_KEY))
+    timed = finite_readings(samples.where(F.isnotnull("ts")))
+    return timed.withColumns({"ride_date": utc_date("ts"), "hour_of_day": utc_hour("ts")})
 
 
 def untimed_samples(samples: DataFrame) -> DataFrame:
     """The distinct samples that have no time, with that as their ``reason``."""
-    return derive(distinct_samples(samples.where("ts IS NULL")), reason="'no_time'")
+    return samples.where(F.isnull("ts")).dropDuplicates(list(SAMPLE_KEY)).withColumn("reason", F.lit("no_time"))
 
 
-def ride_series(samples: DataFrame, among: DataFrame | None = None) -> Series:
-    """The distinct timed samples as one series per activity, of all activities or only of those ``among`` some.
+def distinct_samples(samples: DataFrame) -> RowsByKey:
+    """Each sample once, however often it was delivered, by activity."""
+    return split_by_key(samples, "activity_id").distinct(["seq"])
 
-    The device's record number breaks ties in time.
-    """
-    rides = distinct_by_key(timed_samples(samples), "activity_id", SAMPLE_ORDER, census=samples)
+
+def timed_rides(samples: DataFrame) -> RowsByKey:
+    """The ``timed_samples`` by activity."""
+    return split_by_key(timed_samples(samples), "activity_id", census=samples)
+
+
+def ride_series(samples: DataFrame, among: DataFrame | None = None) -> Series:
+    """The distinct timed samples as one series per activity, of all activities or only of those ``among`` some."""
+    rides = timed_rides(samples)
     return Series.of(rides if among is None else rides.join(among, "left_semi"), SAMPLE_ORDER)
 
 
 def store_clean_samples(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
     """Validate the sensor records in CSV files and store them as the clean table, with untimed ones in quarantine."""
-    records = read_csv_by_name(spark, csv_path, SCHEMAS["ride_samples"], REQUIRED_SAMPLE_COLUMNS)
-    clean = ride_series(records).rows.selectExpr(
-        *SAMPLE_KEY, "athlete_id", "place AS sample_no", "ts", "ride_date", "hour_of_day", *READINGS, *POSITIONS
+    # Parsing text costs more than all that follows, so it is done once.
+    records = checkpoint(read_csv_by_name(spark, csv_path, SCHEMAS["ride_samples"], REQUIRED_SAMPLE_COLUMNS))
+    numbered = ride_series(records).rows.withColumnRenamed("place", "sample_no")
+    clean = numbered.select(
+        *SAMPLE_KEY, "athlete_id", "sample_no", "ts", "ride_date", "hour_of_day", *READINGS, *POSITIONS
     )
-    untimed = untimed_samples(records)
     stored, _ = run_together(
-        spark, lambda: publish(clean, f"{out}/clean_samples"), lambda: publish(untimed, f"{out}/quarantine/samples")
+        spark,
+        lambda: publish(clean, f"{out}/clean_samples"),
+        lambda: publish(untimed_samples(records), f"{out}/quarantine/samples"),
     )
     return stored
 
 
-def export_raw(samples: DataFrame, wellness: DataFrame, path: str) -> None:
-    """Publish distinct ``samples`` that have a time, with their day's wellness, as CSV sorted across all files."""
-    raw = join_wellness(timed_samples(samples), wellness).select(*column_names(RAW_SCHEMA))
-    publish_csv(raw.orderBy("activity_id", *SAMPLE_ORDER), path)
+def export_raw(raw: DataFrame, path: str) -> None:
+    """Publish distinct ``timed_samples`` that carry their day's wellness, as CSV sorted across all files."""
+    publish_csv(raw.select(*column_names(RAW_SCHEMA)).orderBy("activity_id", *SAMPLE_ORDER), path)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -91,6 +111,6 @@ def clean_samples(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def raw_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export every sample with its day's wellness, in place of the previous export, and read it back."""
     path = f"{out or new_folder(spark, 'export')}/raw"
-    wellness = prepare_wellness(read_table(spark, data_dir, "wellness_days"))
-    export_raw(distinct_samples(read_table(spark, data_dir, "ride_samples")), wellness, path)
+    raw = with_wellness(timed_rides(read_samples(spark, data_dir)), wellness_of_tables(spark, data_dir))
+    export_raw(raw.distinct(SAMPLE_ORDER).rows, path)
     return read_raw(spark, path)

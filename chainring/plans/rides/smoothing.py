@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chainring.functions.columns import count_true
 from chainring.jobs import job
 from chainring.operators.fills import carry_over_gaps, interpolate_gaps
-from chainring.plans.rides.samples import SAMPLE_KEY, ride_series
-from chainring.sources.tables import READINGS, read_table
+from chainring.plans.rides.samples import SAMPLE_KEY, read_samples, ride_series
+from chainring.sources.tables import READINGS
 
 # What is smoothed, and over how many rows or seconds.
 _SPANS = (("power", 5), ("grade", 5), ("grade", 30))
@@ -16,16 +18,16 @@ _SPANS = (("power", 5), ("grade", 5), ("grade", 30))
 @job
 def sample_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close dropouts by carrying the last reading forward and the first one backward; count the filled cells."""
-    present = " + ".join(f"int({name} IS NOT NULL)" for name in READINGS)
-    rides = ride_series(read_table(spark, data_dir, "ride_samples")).derive(n_measured=present)
-    filled = carry_over_gaps(rides, READINGS)
-    return filled.rows.selectExpr(*SAMPLE_KEY, *READINGS, f"{present} - n_measured AS n_filled")
+    n_present = count_true(map(F.isnotnull, READINGS))
+    rides = ride_series(read_samples(spark, data_dir, READINGS)).with_columns(n_measured=n_present)
+    n_filled = n_present - F.col("n_measured")
+    return carry_over_gaps(rides, READINGS).rows.select(*SAMPLE_KEY, *READINGS, n_filled.alias("n_filled"))
 
 
 @job
 def sample_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close dropouts with straight lines between the neighbouring readings. A gap at the start stays open."""
-    rides = ride_series(read_table(spark, data_dir, "ride_samples"))
+    rides = ride_series(read_samples(spark, data_dir, READINGS))
     return interpolate_gaps(rides, READINGS, fill_start=False).rows.select(*SAMPLE_KEY, *READINGS)
 
 
@@ -34,6 +36,6 @@ def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth power and grade over rows, and over true seconds for devices that do not record every second."""
     by_rows = {f"{name}_{span}_rows": (name, span) for name, span in _SPANS}
     by_time = {f"{name}_{span}_seconds": (name, span) for name, span in _SPANS}
-    rides = ride_series(read_table(spark, data_dir, "ride_samples"))
+    rides = ride_series(read_samples(spark, data_dir, ["power", "grade"]))
     smoothed = rides.with_row_means(**by_rows).with_time_means("ts", **by_time)
     return smoothed.rows.select(*SAMPLE_KEY, *by_rows, *by_time)

@@ -5,15 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainring.functions.times import between_days, seconds_between, utc_date
+from chainring.functions.times import seconds_between, utc_date
 from chainring.jobs import job
-from chainring.operators.frames import aggregate
-from chainring.operators.series import Series, first_known
+from chainring.operators.scans import FirstKnown
+from chainring.operators.series import Series
 from chainring.plans.ingest.feeds import list_activities
 from chainring.plans.periods import DEFAULT_RUN_DAY, DEFAULT_START_DATE, Season
-from chainring.plans.rides.samples import ride_series
-from chainring.plans.rides.summary import with_slopes
+from chainring.plans.rides.samples import read_samples, ride_series, timed_samples
+from chainring.plans.rides.summary import SLOPE_READINGS, with_slopes
 from chainring.sources.tables import read_table
 
 # A power curve covers these sports over this many days, for efforts of these lengths.
@@ -30,18 +31,53 @@ _SKETCH_BITS = 14
 
 def best_efforts(rides: Series) -> DataFrame:
     """Per ride and effort length, the greatest mean power held that long. Rides that are too short have no row."""
-    means = {f"effort_{seconds}": ("power", seconds) for seconds in EFFORT_SECONDS}
-    efforts = rides.with_scans(start=first_known("ts")).with_time_means("ts", **means)
-    best = {
-        name: f"max(IF({seconds_between('start', 'ts')} >= {seconds}, {name}, NULL))"
-        for name, (_, seconds) in means.items()
-    }
-    lengths = ", ".join(f"{seconds}, {name}" for name, (_, seconds) in means.items())
+    means = {f"mean_{seconds}": ("power", seconds) for seconds in EFFORT_SECONDS}
+    efforts = rides.with_scans(start=FirstKnown("ts")).with_time_means("ts", **means)
+    elapsed = seconds_between("start", "ts")
+    bests = [
+        F.struct(
+            F.lit(seconds).alias("duration_seconds"),
+            F.max(F.when(elapsed >= seconds, F.col(f"mean_{seconds}"))).alias("power"),
+        )
+        for seconds in EFFORT_SECONDS
+    ]
+    by_ride = efforts.per_key(lambda samples: samples.groupBy("activity_id").agg(F.array(*bests).alias("bests")))
+    return by_ride.select("activity_id", F.inline("bests")).where(F.isnotnull("power"))
+
+
+def band_quantiles(rides: Series) -> DataFrame:
+    """Per slope band, measure and percent: the number of values and an estimate of that quantile."""
+    fractions = [percent / 100 for percent in SPREAD_PERCENTS]
+    measures = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("n_values"),
+            F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).alias("estimates"),
+        )
+        for name in SPREAD_MEASURES
+    ]
+    by_percent = F.map_from_arrays(F.lit(list(SPREAD_PERCENTS)), "estimates")
+    bands = with_slopes(rides).rows.groupBy("slope_color").agg(F.array(*measures).alias("measures"))
     return (
-        efforts.each(lambda samples: aggregate(samples, ["activity_id"], **best))
-        .selectExpr("activity_id", f"stack({len(means)}, {lengths}) AS (duration_seconds, power)")
-        .where("power IS NOT NULL")
+        bands.select("slope_color", F.inline("measures"))
+        .select("*", F.explode(by_percent).alias("percent", "estimate"))
+        .select("slope_color", "measure", "percent", "n_values", "estimate")
+    )
+
+
+def count_riders(samples: DataFrame) -> DataFrame:
+    """Per day, per month and overall: the samples delivered, and estimates of the distinct athletes and rides."""
+    ride_days = timed_samples(samples).groupBy("ride_date", "athlete_id", "activity_id").count()
+    days = ride_days.groupBy(F.col("ride_date").cast("string").alias("day")).agg(
+        F.sum("count").alias("n_delivered"),
+        F.hll_sketch_agg("athlete_id", _SKETCH_BITS).alias("athletes"),
+        F.hll_sketch_agg("activity_id", _SKETCH_BITS).alias("activities"),
     )
+    month = F.regexp_replace("day", r"-\d\d$", "")
+    periods = F.map_from_arrays(F.lit(["day", "month", "all"]), F.array("day", month, F.lit("all")))
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("athletes", "activities")]
+    in_periods = days.select("*", F.explode(periods).alias("grain", "period"))
+    return in_periods.groupBy("period", "grain").agg(F.sum("n_delivered").alias("n_delivered"), *estimates)
 
 
 @job
@@ -50,53 +86,25 @@ def power_curves(
 ) -> DataFrame:
     """Compute each athlete's best mean power for set durations over the last 90 days, and the ride that holds it."""
     season = Season.parse(start_date, run_day)
-    recent = between_days(utc_date("start_time"), season.run_day - dt.timedelta(days=CURVE_DAYS - 1), season.run_day)
+    is_recent = utc_date("start_time").between(season.run_day - dt.timedelta(days=CURVE_DAYS - 1), season.run_day)
     listed = list_activities(read_table(spark, data_dir, "activity_feed"), season)
-    counted = listed.where(f"sport IN {CURVE_SPORTS} AND {recent}").select("activity_id", "athlete_id")
-    rides = ride_series(read_table(spark, data_dir, "ride_samples"), among=counted)
-    return aggregate(
-        best_efforts(rides).join(counted, "activity_id"),
-        ["athlete_id", "duration_seconds"],
-        best_power="max(power)",
-        activity_id="min_by(activity_id, struct(-power, activity_id))",
+    counted = listed.where(F.col("sport").isin(*CURVE_SPORTS) & is_recent).select("activity_id", "athlete_id")
+    efforts = best_efforts(ride_series(read_samples(spark, data_dir, ["power"]), among=counted))
+    strongest_first = F.struct(-F.col("power"), "activity_id")
+    return (
+        efforts.join(counted, "activity_id")
+        .groupBy("athlete_id", "duration_seconds")
+        .agg(F.max("power").alias("best_power"), F.min_by("activity_id", strongest_first).alias("activity_id"))
     )
 
 
 @job
 def sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of power, heart rate and cadence in each slope band, from mergeable sketches."""
-    fractions = f"array{tuple(percent / 100 for percent in SPREAD_PERCENTS)}"
-    bands = aggregate(
-        with_slopes(ride_series(read_table(spark, data_dir, "ride_samples"))).rows,
-        ["slope_color"],
-        **{f"n_{name}": f"count({name})" for name in SPREAD_MEASURES},
-        **{name: f"approx_percentile({name}, {fractions}, {_QUANTILE_ACCURACY})" for name in SPREAD_MEASURES},
-    )
-    measures = ", ".join(f"'{name}', n_{name}, {name}" for name in SPREAD_MEASURES)
-    return (
-        bands.selectExpr("slope_color", f"stack({len(SPREAD_MEASURES)}, {measures}) AS (measure, n_values, estimates)")
-        .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
-        .selectExpr("slope_color", "measure", f"array{SPREAD_PERCENTS}[place] AS percent", "n_values", "estimate")
-    )
+    return band_quantiles(ride_series(read_samples(spark, data_dir, [*SLOPE_READINGS, *SPREAD_MEASURES])))
 
 
 @job
 def active_riders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct athletes and rides per day, per month and overall, by merging daily sketches."""
-    timed = read_table(spark, data_dir, "ride_samples").where("ts IS NOT NULL")
-    ride_days = aggregate(timed, [f"{utc_date('ts')} AS ride_date", "athlete_id", "activity_id"], n="count(*)")
-    days = aggregate(
-        ride_days,
-        ["string(ride_date) AS day"],
-        n="sum(n)",
-        athletes=f"hll_sketch_agg(athlete_id, {_SKETCH_BITS})",
-        activities=f"hll_sketch_agg(activity_id, {_SKETCH_BITS})",
-    )
-    periods = "stack(3, day, 'day', left(day, length(day) - 3), 'month', 'all', 'all') AS (period, grain)"
-    return aggregate(
-        days.selectExpr("*", periods),
-        ["period", "grain"],
-        n_delivered="sum(n)",
-        athletes="hll_sketch_estimate(hll_union_agg(athletes))",
-        activities="hll_sketch_estimate(hll_union_agg(activities))",
-    )
+    return count_riders(read_samples(spark, data_dir, readings=[]))

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from chainring.functions.numeric import positive_part
+from chainring.functions.columns import ColumnOrName, sum_of
+from chainring.functions.numeric import or_zero, positive_part
 from chainring.functions.terrain import BANDS, SHARE_COLUMNS, band_shares, band_sums, slope_band, slope_percent
-from chainring.functions.times import seconds_between, utc_date, utc_hour
+from chainring.functions.times import seconds_between, utc_hour
 from chainring.jobs import job
 from chainring.operators.fills import carry_over_gaps
-from chainring.operators.frames import aggregate, derive, named
-from chainring.operators.series import Series, first_known
+from chainring.operators.scans import FirstKnown
+from chainring.operators.series import Series
 from chainring.plans.athletes.wellness import (
     FITNESS_FEATURES,
     REQUIRED_WELLNESS_COLUMNS,
     join_wellness,
     prepare_wellness,
+    wellness_of_tables,
 )
-from chainring.plans.rides.samples import REQUIRED_SAMPLE_COLUMNS, SAMPLE_KEY, ride_series
+from chainring.plans.rides.samples import REQUIRED_SAMPLE_COLUMNS, SAMPLE_KEY, only_readings, read_samples, ride_series
 from chainring.sources.commits import publish
 from chainring.sources.tables import column_names, read_table
 from chainring.sources.text import read_csv
 from chainring.workspace import new_folder
 
+SLOPE_READINGS = ("distance", "altitude")
+SUMMARY_READINGS = (*SLOPE_READINGS, "temperature")
+
 SUMMARY_KEY = ("athlete_id", "activity_id", "ride_date")
 SUMMARY_SCHEMA = f"""athlete_id BIGINT, activity_id BIGINT, ride_date DATE, distance_meters DOUBLE,
     elevation_gain DOUBLE, duration_seconds DOUBLE, hour_of_day INT, atl_start DOUBLE, ctl_start DOUBLE,
@@ -36,15 +42,15 @@ def with_slopes(rides: Series) -> Series:
     were trained that way. Close the gaps first (``carry_over_gaps``) for slopes without jumps.
     """
     return (
-        rides.derive(distance="coalesce(distance, 0D)", altitude="coalesce(altitude, 0D)")
+        rides.with_columns(distance=or_zero("distance"), altitude=or_zero("altitude"))
         .with_changes(distance_diff="distance", altitude_diff="altitude")
-        .derive(distance_diff="coalesce(distance_diff, 0D)", altitude_diff="coalesce(altitude_diff, 0D)")
-        .derive(slope=slope_percent("altitude_diff", "distance_diff"))
-        .derive(slope_color=slope_band("slope"))
+        .with_columns(distance_diff=or_zero("distance_diff"), altitude_diff=or_zero("altitude_diff"))
+        .with_columns(slope=slope_percent("altitude_diff", "distance_diff"))
+        .with_columns(slope_color=slope_band("slope"))
     )
 
 
-def summarize_rides(rides: Series, wellness: DataFrame, share_weight: str = "distance") -> DataFrame:
+def summarize_rides(rides: Series, wellness: DataFrame, share_weight: ColumnOrName = "distance") -> DataFrame:
     """One row per athlete, activity and UTC date that has temperature and fitness values.
 
     Duration counts from the ride's start, and the band shares describe the whole ride, also on its
@@ -52,43 +58,45 @@ def summarize_rides(rides: Series, wellness: DataFrame, share_weight: str = "dis
     reading, as existing duration models expect. Wellness joins the daily rows, not the samples,
     which are shuffled once.
     """
-    days = with_slopes(rides).each(
-        lambda samples: aggregate(
-            samples,
-            ["activity_id", "athlete_id", f"{utc_date('ts')} AS ride_date"],
-            distance_meters="max(distance)",
-            elevation_gain=f"sum({positive_part('altitude_diff')})",
-            avg_temperature="avg(temperature)",
-            first_ts="min(ts)",
-            last_ts="max(ts)",
-            **band_sums(share_weight),
+    days = with_slopes(rides).per_key(
+        lambda samples: samples.groupBy("activity_id", "athlete_id", "ride_date").agg(
+            F.max("distance").alias("distance_meters"),
+            F.sum(positive_part("altitude_diff")).alias("elevation_gain"),
+            F.avg("temperature").alias("avg_temperature"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            *band_sums(share_weight),
         )
     )
-    of_ride = "OVER (PARTITION BY activity_id)"
-    days = derive(
-        days,
-        duration_seconds=seconds_between(f"min(first_ts) {of_ride}", "last_ts"),
-        hour_of_day=utc_hour("first_ts"),
-        **{band: f"sum({band}) {of_ride}" for band in BANDS},
+    whole_ride = Window.partitionBy("activity_id")
+    days = days.withColumns(
+        {
+            "duration_seconds": seconds_between(F.min("first_ts").over(whole_ride), "last_ts"),
+            "hour_of_day": utc_hour("first_ts"),
+            **{band: F.sum(band).over(whole_ride) for band in BANDS},
+        }
     )
-    days = join_wellness(derive(days, **band_shares(" + ".join(BANDS))), wellness, FITNESS_FEATURES)
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in ("avg_temperature", *FITNESS_FEATURES))
-    return days.where(complete).select(*column_names(SUMMARY_SCHEMA))
+    days = join_wellness(days.select("*", *band_shares(sum_of(BANDS))), wellness, FITNESS_FEATURES)
+    return days.dropna(subset=["avg_temperature", *FITNESS_FEATURES]).select(*column_names(SUMMARY_SCHEMA))
 
 
 def band_meters(rides: Series) -> DataFrame:
     """Seven rows per ride: the samples and forward metres in each band. Steps beside a dropout do not count."""
-    sloped = with_slopes(rides.with_changes(measured_step="distance"))
-    counts = {f"n_{band}": f"count_if(slope_color = '{band}')" for band in BANDS}
+    counts = [F.count_if(F.col("slope_color") == band).alias(f"n_{band}") for band in BANDS]
     meters = band_sums(positive_part("measured_step"))
-    totals = sloped.each(lambda samples: aggregate(samples, ["activity_id"], **counts, **meters))
-    bands = ", ".join(f"'{band}', {band_no}, n_{band}, {band}" for band_no, band in enumerate(BANDS))
-    stacked = totals.selectExpr(
-        "activity_id",
-        f"stack({len(BANDS)}, {bands}) AS (slope_color, band_no, n_samples, meters)",
-        f"{' + '.join(BANDS)} AS total",
-    )
-    return derive(stacked, share="try_divide(meters, total)").drop("total")
+    sloped = with_slopes(rides.with_changes(measured_step="distance"))
+    totals = sloped.per_key(lambda samples: samples.groupBy("activity_id").agg(*counts, *meters))
+    lines = [
+        F.struct(
+            F.lit(band).alias("slope_color"),
+            F.lit(band_no).alias("band_no"),
+            F.col(f"n_{band}").alias("n_samples"),
+            F.col(band).alias("meters"),
+            F.try_divide(band, "total").alias("share"),
+        )
+        for band_no, band in enumerate(BANDS)
+    ]
+    return totals.withColumn("total", sum_of(BANDS)).select("activity_id", F.inline(F.array(*lines)))
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -98,8 +106,8 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def summary_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of all rides in a data folder, without storing it."""
-    wellness = prepare_wellness(read_table(spark, data_dir, "wellness_days"))
-    return summarize_rides(ride_series(read_table(spark, data_dir, "ride_samples")), wellness)
+    rides = ride_series(read_samples(spark, data_dir, SUMMARY_READINGS))
+    return summarize_rides(rides, wellness_of_tables(spark, data_dir))
 
 
 @job
@@ -107,27 +115,26 @@ def activity_summary(spark: SparkSession, data_dir: str, out: str | None = None)
     """Reduce every ride to one stored row per day: distance, climb, duration, fitness, temperature, band shares."""
     samples = read_table(spark, data_dir, "ride_samples", REQUIRED_SAMPLE_COLUMNS)
     wellness = prepare_wellness(read_table(spark, data_dir, "wellness_days", REQUIRED_WELLNESS_COLUMNS))
-    path = f"{out or new_folder(spark, 'summary')}/activity_summary"
-    return publish(summarize_rides(ride_series(samples), wellness), path)
+    summary = summarize_rides(ride_series(only_readings(samples, SUMMARY_READINGS)), wellness)
+    return publish(summary, f"{out or new_folder(spark, 'summary')}/activity_summary")
 
 
 @job
 def activity_summary_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise rides the way routes are measured: dropouts add no climb, and shares are of the metres ridden."""
-    rides = carry_over_gaps(ride_series(read_table(spark, data_dir, "ride_samples")), ["distance", "altitude"])
-    wellness = prepare_wellness(read_table(spark, data_dir, "wellness_days"))
-    return summarize_rides(rides, wellness, share_weight=positive_part("distance_diff"))
+    rides = carry_over_gaps(ride_series(read_samples(spark, data_dir, SUMMARY_READINGS)), SLOPE_READINGS)
+    return summarize_rides(rides, wellness_of_tables(spark, data_dir), share_weight=positive_part("distance_diff"))
 
 
 @job
 def sample_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sample its step, height change, slope, slope band and seconds since the ride began."""
-    rides = with_slopes(ride_series(read_table(spark, data_dir, "ride_samples")).with_scans(start=first_known("ts")))
-    elapsed = named(elapsed_time=seconds_between("start", "ts"))
-    return rides.rows.selectExpr(*SAMPLE_KEY, "distance_diff", "altitude_diff", "slope", "slope_color", *elapsed)
+    rides = with_slopes(ride_series(read_samples(spark, data_dir, SLOPE_READINGS)).with_scans(start=FirstKnown("ts")))
+    elapsed = seconds_between("start", "ts").alias("elapsed_time")
+    return rides.rows.select(*SAMPLE_KEY, "distance_diff", "altitude_diff", "slope", "slope_color", elapsed)
 
 
 @job
 def band_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the metres ridden in each slope band of every ride."""
-    return band_meters(ride_series(read_table(spark, data_dir, "ride_samples")))
+    return band_meters(ride_series(read_samples(spark, data_dir, SLOPE_READINGS)))

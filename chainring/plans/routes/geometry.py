@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from chainring.functions.numeric import positive_part
+from chainring.functions.numeric import or_zero, positive_part
 from chainring.functions.terrain import BANDS, band_shares, band_sums, great_circle_meters, slope_band, slope_percent
 from chainring.jobs import job
-from chainring.operators.frames import aggregate, derive, named
+from chainring.operators.frames import on_all_cores
 from chainring.sources.commits import publish
 from chainring.sources.gpx import parse_routes, read_gpx_folder, track_points, unreadable_routes
 from chainring.sources.tables import read_table
@@ -15,7 +16,6 @@ from chainring.workspace import checkpoint, new_folder
 
 # A route is timed to these percentages of its length.
 PREFIX_PERCENTS = (25, 50, 75, 100)
-WHOLE_ROUTE = "0-100%"
 
 DIRECTED_ROUTE = ("route_id", "reversed")
 
@@ -38,7 +38,7 @@ def route_points(route_files: DataFrame) -> DataFrame:
 
 def reverse_points(points: DataFrame) -> DataFrame:
     """The points in the opposite order, numbered from 0 again."""
-    return derive(points, point_no="max(point_no) OVER (PARTITION BY route_id) - point_no")
+    return points.withColumn("point_no", F.max("point_no").over(Window.partitionBy("route_id")) - F.col("point_no"))
 
 
 def trace(points: DataFrame, both_ways: bool = False) -> DataFrame:
@@ -47,27 +47,30 @@ def trace(points: DataFrame, both_ways: bool = False) -> DataFrame:
     With ``both_ways`` every point appears twice, the second time with ``reversed`` true. ``step_no``
     rises in riding order.
     """
+    point_no = F.col("point_no")
     if both_ways:
-        points = derive(points, reversed="explode(array(false, true))")
-        points = derive(points, step_no="IF(reversed, -point_no, point_no)")
-        along = "OVER (PARTITION BY route_id, reversed ORDER BY step_no)"
+        points = points.withColumn("reversed", F.explode(F.lit([False, True])))
+        points = points.withColumn("step_no", F.when(F.col("reversed"), -point_no).otherwise(point_no))
+        along = Window.partitionBy(*DIRECTED_ROUTE).orderBy("step_no")
     else:
-        points = derive(points, reversed="false", step_no="point_no")
-        along = "OVER (PARTITION BY route_id ORDER BY point_no)"
-    points = derive(
-        points,
-        from_lat=f"lag(latitude) {along}",
-        from_lon=f"lag(longitude) {along}",
-        altitude_diff=f"coalesce(altitude - lag(altitude) {along}, 0D)",
+        points = points.withColumns({"reversed": F.lit(False), "step_no": point_no})
+        along = Window.partitionBy("route_id").orderBy("point_no")
+    from_previous = {
+        "from_lat": F.lag("latitude").over(along),
+        "from_lon": F.lag("longitude").over(along),
+        "altitude_diff": or_zero(F.col("altitude") - F.lag("altitude").over(along)),
+    }
+    from_steps = {
+        "distance_accumulated": F.sum("step_distance").over(along),
+        "distance_diff": or_zero(F.col("step_distance") - F.lag("step_distance").over(along)),
+        "slope": slope_percent("altitude_diff", "step_distance"),
+    }
+    return (
+        points.withColumns(from_previous)
+        .withColumn("step_distance", or_zero(great_circle_meters("from_lat", "from_lon", "latitude", "longitude")))
+        .withColumns(from_steps)
+        .withColumn("slope_color", slope_band("slope"))
     )
-    step = great_circle_meters("from_lat", "from_lon", "latitude", "longitude")
-    points = derive(
-        derive(points, step_distance=f"coalesce({step}, 0D)"),
-        distance_accumulated=f"sum(step_distance) {along}",
-        distance_diff=f"coalesce(step_distance - lag(step_distance) {along}, 0D)",
-        slope=slope_percent("altitude_diff", "step_distance"),
-    )
-    return derive(points, slope_color=slope_band("slope"))
 
 
 def trace_routes(route_files: DataFrame, reverse: bool = False) -> DataFrame:
@@ -78,18 +81,16 @@ def trace_routes(route_files: DataFrame, reverse: bool = False) -> DataFrame:
 
 def summarize_routes(traced: DataFrame) -> DataFrame:
     """Per route and direction: length, climb, the share of the length in each band, and the centre for a map."""
-    totals = aggregate(
-        traced,
-        DIRECTED_ROUTE,
-        n_points="int(count(*))",
-        distance_meters="sum(step_distance)",
-        elevation_gain=f"sum({positive_part('altitude_diff')})",
-        center_lat="avg(latitude)",
-        center_lon="avg(longitude)",
-        **band_sums("step_distance"),
+    totals = traced.groupBy(*DIRECTED_ROUTE).agg(
+        F.count("*").cast("int").alias("n_points"),
+        F.sum("step_distance").alias("distance_meters"),
+        F.sum(positive_part("altitude_diff")).alias("elevation_gain"),
+        F.avg("latitude").alias("center_lat"),
+        F.avg("longitude").alias("center_lon"),
+        *band_sums("step_distance"),
     )
-    shares = named(**band_shares("distance_meters"))
-    return totals.selectExpr(
+    shares = band_shares("distance_meters")
+    return totals.select(
         *DIRECTED_ROUTE, "n_points", "distance_meters", "elevation_gain", *shares, "center_lat", "center_lon"
     )
 
@@ -102,43 +103,43 @@ def describe_prefixes(traced: DataFrame) -> DataFrame:
     that is compared with it, so rounding cannot cost the whole route its last point. Each point is
     summed once, into the first prefix that holds it; longer prefixes add up those stretches.
     """
-    whole_way = "ORDER BY step_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    measured = derive(traced, length=f"max(distance_accumulated) OVER (PARTITION BY route_id, reversed {whole_way})")
-    cases = " ".join(f"WHEN distance_accumulated <= length * ({p} / 100) THEN {p}" for p in PREFIX_PERCENTS)
-    stretches = aggregate(
-        measured,
-        [*DIRECTED_ROUTE, f"CASE {cases} END AS first_percent"],
-        length="max(length)",
-        n_points="count(*)",
-        distance_meters="max(distance_accumulated)",
-        elevation_gain=f"sum({positive_part('altitude_diff')})",
-        lat="max_by(latitude, step_no)",
-        lon="max_by(longitude, step_no)",
-        start_lat="min_by(latitude, step_no)",
-        start_lon="min_by(longitude, step_no)",
-        **band_sums("step_distance"),
-    )
-    prefixes = aggregate(
-        derive(stretches, percent=f"explode(array{PREFIX_PERCENTS})").where("percent >= first_percent"),
-        [*DIRECTED_ROUTE, "percent"],
-        **{name: f"max({name})" for name in ("length", "distance_meters")},
-        **{name: f"sum({name})" for name in ("n_points", "elevation_gain", *BANDS)},
-        **{name: f"max_by({name}, first_percent)" for name in ("lat", "lon")},
-        **{name: f"min_by({name}, first_percent)" for name in ("start_lat", "start_lon")},
+    percent = F.col("percent")
+    prefixes = (
+        _stretches(traced)
+        .withColumn("percent", F.explode(F.lit(list(PREFIX_PERCENTS))))
+        .where(percent >= F.col("first_percent"))
+        .groupBy(*DIRECTED_ROUTE, "percent")
+        .agg(
+            *(F.max(name).alias(name) for name in ("length", "distance_meters")),
+            *(F.sum(name).alias(name) for name in ("n_points", "elevation_gain", *BANDS)),
+            *(F.max_by(name, "first_percent").alias(name) for name in ("lat", "lon")),
+            *(F.min_by(name, "first_percent").alias(name) for name in ("start_lat", "start_lon")),
+        )
     )
-    return prefixes.selectExpr(
+    return prefixes.select(
         *DIRECTED_ROUTE,
-        *named(quart="concat('0-', percent, '%')", distance="length * (percent / 100)", n_points="int(n_points)"),
-        *("lat", "lon", "distance_meters", "elevation_gain"),
-        *named(**band_shares("distance_meters")),
-        *("start_lat", "start_lon"),
+        F.format_string("0-%d%%", percent).alias("quart"),
+        (F.col("length") * (percent / 100)).alias("distance"),
+        F.col("n_points").cast("int"),
+        "lat",
+        "lon",
+        "distance_meters",
+        "elevation_gain",
+        *band_shares("distance_meters"),
+        "start_lat",
+        "start_lon",
     )
 
 
+def whole_routes(prefixes: DataFrame) -> DataFrame:
+    """The prefixes that cover all of their route."""
+    return prefixes.where(F.col("quart") == "0-100%")
+
+
 @job
 def gpx_points(spark: SparkSession, data_dir: str, out: str | None = None, gpx_folder: str | None = None) -> DataFrame:
     """Read the routes into one ordered table of track points; unreadable files go to quarantine with a reason."""
-    parsed = checkpoint(parse_routes(read_routes(spark, data_dir, gpx_folder)))
+    parsed = checkpoint(parse_routes(on_all_cores(read_routes(spark, data_dir, gpx_folder))))
     publish(unreadable_routes(parsed), f"{out or new_folder(spark, 'routes')}/quarantine/routes")
     return track_points(parsed)
 
@@ -167,3 +168,23 @@ def route_prefixes(spark: SparkSession, data_dir: str, gpx_folder: str | None =
     """Describe the first 25, 50, 75 and 100 percent of every route, in both directions."""
     traced = trace(route_points(read_routes(spark, data_dir, gpx_folder)), both_ways=True)
     return describe_prefixes(traced).drop("start_lat", "start_lon")
+
+
+def _stretches(traced: DataFrame) -> DataFrame:
+    """Per route and direction, the totals of the points that the prefix of ``first_percent`` is the first to hold."""
+    along = Window.partitionBy(*DIRECTED_ROUTE).orderBy("step_no")
+    whole_way = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far, length = F.col("distance_accumulated"), F.col("length")
+    first_percent = F.coalesce(*(F.when(so_far <= length * (percent / 100), percent) for percent in PREFIX_PERCENTS))
+    measured = traced.withColumn("length", F.max(so_far).over(whole_way))
+    return measured.groupBy(*DIRECTED_ROUTE, first_percent.alias("first_percent")).agg(
+        F.max(length).alias("length"),
+        F.count("*").alias("n_points"),
+        F.max(so_far).alias("distance_meters"),
+        F.sum(positive_part("altitude_diff")).alias("elevation_gain"),
+        F.max_by("latitude", "step_no").alias("lat"),
+        F.max_by("longitude", "step_no").alias("lon"),
+        F.min_by("latitude", "step_no").alias("start_lat"),
+        F.min_by("longitude", "step_no").alias("start_lon"),
+        *band_sums("step_distance"),
+    )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from chainring.functions.display import hours_minutes_text
 from chainring.functions.terrain import map_color
 from chainring.jobs import job
-from chainring.operators.frames import derive, named
 from chainring.plans.routes.geometry import read_routes, trace_routes
 from chainring.plans.routes.requests import requests_of_tables
 from chainring.plans.routes.timing import best_timing_model, time_requests, timing_models_of_tables
@@ -16,11 +16,12 @@ from chainring.workspace import checkpoint
 
 def place_markers(timed: DataFrame) -> DataFrame:
     """Markers for requests timed by one model each: the start as number 0, then the prefixes by predicted time."""
-    number = "row_number() OVER (PARTITION BY request_id ORDER BY prediction_seconds, distance)"
-    arrival = f"arrival_no, model, lat, lon, 'red', 'Prediction: ' || {hours_minutes_text('prediction_seconds')}"
-    start = "IF(arrival_no = 1, 0, NULL), model, start_lat, start_lon, 'blue', 'Start'"
-    markers = f"stack(2, {start}, {arrival}) AS (marker_no, model, lat, lon, color, label)"
-    return derive(timed, arrival_no=number).selectExpr("request_id", markers).where("marker_no IS NOT NULL")
+    by_time = Window.partitionBy("request_id").orderBy("prediction_seconds", "distance")
+    label = F.concat(F.lit("Prediction: "), hours_minutes_text("prediction_seconds"))
+    arrival = _marker(F.col("arrival_no"), "lat", "lon", "red", label)
+    start = _marker(F.lit(0), "start_lat", "start_lon", "blue", F.lit("Start"))
+    markers = F.when(F.col("arrival_no") == 1, F.array(start, arrival)).otherwise(F.array(arrival))
+    return timed.withColumn("arrival_no", F.row_number().over(by_time)).select("request_id", F.inline(markers))
 
 
 @job
@@ -33,9 +34,16 @@ def route_markers(spark: SparkSession, data_dir: str, gpx_folder: str | None = N
 @job
 def route_legs(spark: SparkSession, data_dir: str, gpx_folder: str | None = None, reverse: bool = False) -> DataFrame:
     """List the line pieces that draw each route on a map, coloured by slope."""
-    legs = trace_routes(read_routes(spark, data_dir, gpx_folder), reverse).where("point_no > 0")
-    ends = named(to_lat="latitude", to_lon="longitude", color=map_color("slope_color"))
-    return legs.selectExpr("route_id", "point_no", "from_lat", "from_lon", *ends)
+    legs = trace_routes(read_routes(spark, data_dir, gpx_folder), reverse).where(F.col("point_no") > 0)
+    return legs.select(
+        "route_id",
+        "point_no",
+        "from_lat",
+        "from_lon",
+        F.col("latitude").alias("to_lat"),
+        F.col("longitude").alias("to_lon"),
+        map_color("slope_color").alias("color"),
+    )
 
 
 @job
@@ -43,9 +51,21 @@ def elevation_profile(
     spark: SparkSession, data_dir: str, gpx_folder: str | None = None, reverse: bool = False
 ) -> DataFrame:
     """Give each route's height above its first point against the kilometres covered."""
-    return trace_routes(read_routes(spark, data_dir, gpx_folder), reverse).selectExpr(
+    start_altitude = F.first("altitude").over(Window.partitionBy("route_id").orderBy("point_no"))
+    return trace_routes(read_routes(spark, data_dir, gpx_folder), reverse).select(
         "route_id",
         "point_no",
-        "distance_accumulated / 1000 AS distance_km",
-        "altitude - first(altitude) OVER (PARTITION BY route_id ORDER BY point_no) AS elevation",
+        (F.col("distance_accumulated") / 1000).alias("distance_km"),
+        (F.col("altitude") - start_altitude).alias("elevation"),
+    )
+
+
+def _marker(number: Column, lat: str, lon: str, color: str, label: Column) -> Column:
+    return F.struct(
+        number.alias("marker_no"),
+        "model",
+        F.col(lat).alias("lat"),
+        F.col(lon).alias("lon"),
+        F.lit(color).alias("color"),
+        label.alias("label"),
     )

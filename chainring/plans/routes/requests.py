@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainring.functions.numeric import array_of
+from chainring.functions.columns import all_of, array_of, is_true
 from chainring.jobs import job
 from chainring.models.features import DURATION_FEATURES
-from chainring.operators.frames import derive, named
 from chainring.plans.athletes.wellness import current_fitness
 from chainring.plans.routes.geometry import DIRECTED_ROUTE, describe_prefixes, read_routes, route_points, trace
 from chainring.session import run_together
@@ -17,38 +17,42 @@ from chainring.workspace import checkpoint
 DEFAULT_HOUR = 10
 DEFAULT_TEMPERATURE = 20
 
-# For each number of a request: its default, and the least and greatest valid value.
-_NUMBERS = {
-    "hour_of_day": (DEFAULT_HOUR, 0, 23),
-    "avg_temperature": (DEFAULT_TEMPERATURE, -20, 50),
-    "watts": ("fitness.ftp", 0, 1000),
-    "kilos": ("fitness.weight_kg", 1, 200),
-    "atl": ("fitness.atl", 0, 200),
-    "ctl": ("fitness.ctl", 0, 200),
+# The least and greatest valid value of each number in a request.
+LIMITS = {
+    "hour_of_day": (0, 23),
+    "avg_temperature": (-20, 50),
+    "watts": (0, 1000),
+    "kilos": (1, 200),
+    "atl": (0, 200),
+    "ctl": (0, 200),
 }
 
 
 def complete_requests(requests: DataFrame, fitness: DataFrame) -> DataFrame:
     """One scenario per request: nulls replaced by defaults, watts per kilo, and whether all numbers are valid."""
-    asked = requests.dropDuplicates(["request_id"]).alias("asked")
-    scenarios = asked.join(fitness.alias("fitness"), "athlete_id", "left").selectExpr(
-        "request_id",
-        "route_id",
-        "athlete_id",
-        "coalesce(reversed, false) AS reversed",
-        *named(**{name: f"coalesce(asked.{name}, {default})" for name, (default, _, _) in _NUMBERS.items()}),
-    )
-    within_limits = " AND ".join(f"{name} BETWEEN {low} AND {high}" for name, (_, low, high) in _NUMBERS.items())
-    return derive(scenarios, watt_kg="try_divide(watts, kilos)", is_valid=f"({within_limits}) IS TRUE")
-
-
-def checked_numbers(**numbers: int) -> dict[str, str]:
-    """The numbers of a single request as literals. Raises ``ValueError`` for one outside its limits."""
-    for name, number in numbers.items():
-        _, low, high = _NUMBERS[name]
-        if not low <= number <= high:
-            raise ValueError(f"{name} must lie from {low} to {high}, not at {number}.")
-    return {name: str(int(number)) for name, number in numbers.items()}
+    defaults = {
+        "reversed": F.lit(False),
+        "hour_of_day": F.lit(DEFAULT_HOUR),
+        "avg_temperature": F.lit(DEFAULT_TEMPERATURE),
+        "watts": fitness["ftp"],
+        "kilos": fitness["weight_kg"],
+        "atl": fitness["atl"],
+        "ctl": fitness["ctl"],
+    }
+    asked = requests.dropDuplicates(["request_id"])
+    completed = [F.coalesce(asked[name], default).alias(name) for name, default in defaults.items()]
+    scenarios = asked.join(fitness, "athlete_id", "left").select("request_id", "route_id", "athlete_id", *completed)
+    within_limits = all_of(F.col(name).between(low, high) for name, (low, high) in LIMITS.items())
+    return scenarios.withColumns({"watt_kg": F.try_divide("watts", "kilos"), "is_valid": is_true(within_limits)})
+
+
+def with_scenario(prefixes: DataFrame, **numbers: int) -> DataFrame:
+    """Add one rider's numbers to all rows. Raises ``ValueError`` for a number outside its ``LIMITS``."""
+    for name, (low, high) in LIMITS.items():
+        if not low <= numbers[name] <= high:
+            raise ValueError(f"{name} must lie from {low} to {high}, not at {numbers[name]}.")
+    with_numbers = prefixes.withColumns({name: F.lit(numbers[name]) for name in LIMITS})
+    return with_numbers.withColumn("watt_kg", F.try_divide("watts", "kilos"))
 
 
 def rideable_prefixes(route_files: DataFrame) -> DataFrame:
@@ -71,7 +75,8 @@ def prepare_requests(requests: DataFrame, route_files: DataFrame, fitness: DataF
 
 def with_features(rows: DataFrame) -> DataFrame:
     """Add the duration model's ``features`` to rows that hold a prefix and a scenario."""
-    return derive(derive(rows, atl_start="atl", ctl_start="ctl"), features=array_of(DURATION_FEATURES))
+    with_loads = rows.withColumns({"atl_start": F.col("atl"), "ctl_start": F.col("ctl")})
+    return with_loads.withColumn("features", array_of(DURATION_FEATURES))
 
 
 def with_route_features(scenarios: DataFrame, prefixes: DataFrame) -> DataFrame:

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.display import clock_text, kilometers_text, speed_kmh
-from chainring.functions.numeric import double, whole
+from chainring.functions.numeric import nan_as_null, whole
 from chainring.jobs import job
 from chainring.models.features import FOREST
 from chainring.models.personal import score_with_own_models, usable_models
 from chainring.models.pooled import load_models, save_models, score_with_models
-from chainring.operators.frames import derive, latest, named, rows_at_max
+from chainring.operators.frames import latest, rows_at_max
+from chainring.operators.joins import flag_matches
 from chainring.plans.duration.rows import model_rows_of_tables
 from chainring.plans.duration.training import fit_timing_models, read_metrics
-from chainring.plans.routes.geometry import DIRECTED_ROUTE, WHOLE_ROUTE
+from chainring.plans.routes.geometry import DIRECTED_ROUTE, whole_routes
 from chainring.plans.routes.requests import (
     DEFAULT_HOUR,
     DEFAULT_TEMPERATURE,
-    checked_numbers,
     requests_of_tables,
     rideable_prefixes,
     with_features,
     with_route_features,
+    with_scenario,
 )
 from chainring.session import run_together
 from chainring.sources.commits import Commits, current, publish
@@ -33,6 +34,7 @@ from chainring.workspace import checkpoint, new_folder
 # The models that time routes.
 TIMING_MODELS = (FOREST, "Lasso", "Ridge")
 WATTS_CHANGES = (-20, 0, 20)
+ANSWERED = "answered"
 
 _TIME_COLUMNS = (
     "quart",
@@ -54,26 +56,28 @@ def timing_models(saved_models: DataFrame, metrics: DataFrame) -> DataFrame:
 
     The choice depends on the athlete alone, so it is made before any request is joined.
     """
-    runs = metrics.where(f"model IN {TIMING_MODELS}")
-    runs = runs.selectExpr("athlete_id", "model", "nanvl(r2_score_mean, NULL) AS r2_score", "trained_at")
-    models = usable_models(saved_models.where(f"model IN {TIMING_MODELS}"))
+    times_routes = F.col("model").isin(*TIMING_MODELS)
+    r2_score = nan_as_null("r2_score_mean").alias("r2_score")
+    runs = metrics.where(times_routes).select("athlete_id", "model", r2_score, "trained_at")
+    models = usable_models(saved_models.where(times_routes))
     scored = models.join(latest(runs, ["athlete_id", "model"], "trained_at"), ["athlete_id", "model"])
     return rows_at_max(scored, ["athlete_id"], "trained_at")
 
 
 def best_timing_model(models: DataFrame) -> DataFrame:
     """One of each athlete's ``timing_models``: the best score, null last, ties to the first name."""
-    rank = "row_number() OVER (PARTITION BY athlete_id ORDER BY r2_score DESC NULLS LAST, model)"
-    return derive(models, _rank=rank).where("_rank = 1").drop("_rank")
+    rank = F.row_number().over(Window.partitionBy("athlete_id").orderBy(F.desc_nulls_last("r2_score"), "model"))
+    return models.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def with_times(scored: DataFrame) -> DataFrame:
     """Turn ``predicted_seconds`` into whole seconds, a clock time and the mean speed over ``distance``."""
-    return derive(
-        derive(scored, prediction_seconds=whole("predicted_seconds", "BIGINT")),
-        prediction_parsed=clock_text("prediction_seconds"),
-        avg_speed_kmh=speed_kmh("distance", "prediction_seconds"),
-        altitude_gain="elevation_gain",
+    return scored.withColumn("prediction_seconds", whole("predicted_seconds", "bigint")).withColumns(
+        {
+            "prediction_parsed": clock_text("prediction_seconds"),
+            "avg_speed_kmh": speed_kmh("distance", "prediction_seconds"),
+            "altitude_gain": F.col("elevation_gain"),
+        }
     )
 
 
@@ -84,12 +88,31 @@ def time_requests(scenarios: DataFrame, prefixes: DataFrame, models: DataFrame)
 
 def with_status(scenarios: DataFrame, prefixes: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``status``: the first of ``invalid``, ``no_route`` and ``no_model`` that holds, else ``answered``."""
-    routes = prefixes.where(f"quart = '{WHOLE_ROUTE}'").selectExpr(*DIRECTED_ROUTE, "true AS has_route")
-    riders = checkpoint(models.selectExpr("athlete_id", "true AS has_model").distinct())
-    status = """CASE WHEN NOT is_valid THEN 'invalid' WHEN has_route IS NULL THEN 'no_route'
-                     WHEN has_model IS NULL THEN 'no_model' ELSE 'answered' END"""
-    matched = scenarios.join(routes, list(DIRECTED_ROUTE), "left").join(riders, "athlete_id", "left")
-    return matched.selectExpr(*scenarios.columns, f"{status} AS status")
+    riders = checkpoint(models.select("athlete_id").distinct())
+    matched = flag_matches(scenarios, whole_routes(prefixes), DIRECTED_ROUTE, "has_route")
+    matched = flag_matches(matched, riders, ["athlete_id"], "has_model")
+    status = (
+        F.when(~F.col("is_valid"), "invalid")
+        .when(~F.col("has_route"), "no_route")
+        .when(~F.col("has_model"), "no_model")
+        .otherwise(ANSWERED)
+    )
+    return matched.select(*scenarios.columns, status.alias("status"))
+
+
+def vary_scenarios(scenarios: DataFrame) -> DataFrame:
+    """Each scenario in both directions and with each of the ``WATTS_CHANGES``. One of them is ``as_requested``."""
+    change, is_turned = F.col("watts_change"), F.col("is_turned")
+    varied = {
+        "as_requested": ~is_turned & (change == 0),
+        "reversed": F.col("reversed") != is_turned,
+        "watt_kg": F.try_divide(F.col("watts").cast("bigint") + change, "kilos"),
+    }
+    return (
+        scenarios.withColumn("watts_change", F.explode(F.lit(list(WATTS_CHANGES))))
+        .withColumn("is_turned", F.explode(F.lit([False, True])))
+        .withColumns(varied)
+    )
 
 
 def predict_route_times(
@@ -97,8 +120,9 @@ def predict_route_times(
 ) -> DataFrame:
     """Time prepared requests with the athletes' saved models; ``out/unanswered`` lists the others with a reason."""
     models = checkpoint(timing_models(saved_models, metrics))
-    unanswered = with_status(scenarios, prefixes, models).where("status <> 'answered'")
-    publish(unanswered.selectExpr("request_id", "route_id", "athlete_id", "status AS reason"), f"{out}/unanswered")
+    unanswered = with_status(scenarios, prefixes, models).where(F.col("status") != ANSWERED)
+    reasons = unanswered.select("request_id", "route_id", "athlete_id", F.col("status").alias("reason"))
+    publish(reasons, f"{out}/unanswered")
     return time_requests(scenarios, prefixes, models).select("request_id", *_TIME_COLUMNS)
 
 
@@ -130,10 +154,9 @@ def route_time_prediction(
 def route_report(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Give the rider's result table: time, speed, distance and climb by the best-scoring model. Ties all stay."""
     best = checkpoint(rows_at_max(timing_models_of_tables(spark, data_dir), ["athlete_id"], "r2_score"))
-    return time_requests(*requests_of_tables(spark, data_dir, gpx_folder), best).selectExpr(
-        *("request_id", "model", "quart", "r2_score", "prediction_parsed", "avg_speed_kmh"),
-        *named(distance_label=kilometers_text("distance")),
-        "altitude_gain",
+    label = kilometers_text("distance").alias("distance_label")
+    return time_requests(*requests_of_tables(spark, data_dir, gpx_folder), best).select(
+        "request_id", "model", "quart", "r2_score", "prediction_parsed", "avg_speed_kmh", label, "altitude_gain"
     )
 
 
@@ -141,15 +164,8 @@ def route_report(spark: SparkSession, data_dir: str, gpx_folder: str | None = No
 def route_what_if(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Compare each request's finish time in both directions and with 20 watts more or less, by the ridge model."""
     scenarios, prefixes = requests_of_tables(spark, data_dir, gpx_folder)
-    variants = derive(scenarios, watts_change=f"explode(array{WATTS_CHANGES})")
-    variants = derive(
-        derive(variants, turned="explode(array(false, true))"),
-        as_requested="NOT turned AND watts_change = 0",
-        reversed="reversed <> turned",
-        watt_kg="try_divide(bigint(watts) + watts_change, kilos)",
-    )
-    rows = with_route_features(variants, prefixes.where(f"quart = '{WHOLE_ROUTE}'"))
-    ridge = usable_models(read_table(spark, data_dir, "saved_models").where("model = 'Ridge'"))
+    rows = with_route_features(vary_scenarios(scenarios), whole_routes(prefixes))
+    ridge = usable_models(read_table(spark, data_dir, "saved_models").where(F.col("model") == "Ridge"))
     scored = score_with_own_models(rows, ridge)
     return scored.select("request_id", "reversed", "watts_change", "watt_kg", "predicted_seconds", "as_requested")
 
@@ -185,13 +201,13 @@ def time_gpx_files(
     reverse: bool = False,
 ) -> DataFrame:
     """Time the quarters of GPX files for one rider with the last published duration models, beside their scores."""
-    numbers = checked_numbers(
-        hour_of_day=hour_of_day, avg_temperature=avg_temperature, watts=watts, kilos=kilos, atl=atl, ctl=ctl
+    route_files, release = read_gpx_folder(spark, gpx_folder), current(spark, models_path)
+    prefixes = rideable_prefixes(route_files).where(F.col("reversed") == reverse)
+    rows = with_scenario(
+        prefixes, hour_of_day=hour_of_day, avg_temperature=avg_temperature, watts=watts, kilos=kilos, atl=atl, ctl=ctl
     )
-    prefixes = rideable_prefixes(read_gpx_folder(spark, gpx_folder)).where(f"reversed = {bool(reverse)}")
-    release = current(spark, models_path)
-    timed = time_with_pooled_models(with_features(derive(prefixes, **numbers, watt_kg=double(watts / kilos))), release)
-    scores = read_metrics(spark, f"{release}/metrics").selectExpr("model", "r2_score_mean AS r2_score", "trained_at")
-    names = read_gpx_folder(spark, gpx_folder).select("route_id", "file_name")
+    timed = time_with_pooled_models(with_features(rows), release)
     # A training run has one row of scores per model.
-    return timed.join(F.broadcast(scores), "model").join(names, "route_id").select("file_name", *_TIME_COLUMNS)
+    scores = F.broadcast(read_metrics(spark, f"{release}/metrics").withColumnRenamed("r2_score_mean", "r2_score"))
+    names = route_files.select("route_id", "file_name")
+    return timed.join(scores, "model").join(names, "route_id").select("file_name", *_TIME_COLUMNS)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chainring.functions.columns import is_true
 from chainring.functions.numeric import decimal_number, finite
 from chainring.functions.times import iso_timestamp
-from chainring.operators.frames import derive_once
+from chainring.operators.frames import with_costly_column
 
 _POINT = "STRUCT<_lat STRING, _lon STRING, ele STRING, time STRING>"
 _FILE = f"gpx ARRAY<STRUCT<trk ARRAY<STRUCT<trkseg ARRAY<STRUCT<trkpt ARRAY<{_POINT}>>>>>>>, _corrupt_record STRING"
@@ -23,57 +27,77 @@ def read_gpx_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file named by a number, like ``17.gpx``, has that ``route_id``; any other gets a hash of its path.
     """
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.[gG][pP][xX]", recursiveFileLookup=True)
-    number = r"try_cast(regexp_extract(_metadata.file_name, r'^(\d+)\.\w+$') AS BIGINT)"
-    return texts.selectExpr(
-        f"coalesce({number}, xxhash64(_metadata.file_path)) AS route_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "value AS gpx",
+    number = F.regexp_extract("_metadata.file_name", r"^(\d+)\.\w+$", 1).try_cast("bigint")
+    return texts.select(
+        F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("route_id"),
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("value").alias("gpx"),
     )
 
 
 def parse_routes(route_files: DataFrame) -> DataFrame:
     """One row per file: ``route_id``, its track ``points`` in order, and the ``reason`` if it is unreadable."""
     # The parser stops at the end of the root element. Inside an outer element it has to read the whole text.
-    enclosed = f"concat(regexp_replace(gpx, r'{_PROLOG}', '$0<file>'), '</file>')"
-    parsed = derive_once(route_files, "file", f"from_xml({enclosed}, '{_FILE}')")
-    tracks = "get(file.gpx, 0).trk"
-    points = f"""
-        flatten(transform(coalesce({tracks}, array()), (track, track_no) ->
-            flatten(transform(coalesce(track.trkseg, array()), (segment, segment_no) ->
-                transform(coalesce(segment.trkpt, array()), point -> named_struct(
-                    'track_no', track_no, 'segment_no', segment_no,
-                    'latitude', {decimal_number("point._lat")}, 'longitude', {decimal_number("point._lon")},
-                    'ele', point.ele, 'time', point.time))))))"""
-    well_formed = f"""file._corrupt_record IS NULL AND size(file.gpx) = 1
-                      AND ({tracks} IS NULL OR gpx RLIKE r'{_ENDING}')"""
-    on_globe = "forall(points, point -> (abs(point.latitude) <= 90 AND abs(point.longitude) <= 180) IS TRUE)"
-    return derive_once(parsed, "points", points).selectExpr(
-        "route_id",
-        "points",
-        f"""CASE WHEN coalesce(gpx, '') = '' THEN 'no_text'
-                 WHEN ({well_formed}) IS NOT TRUE THEN 'malformed_xml'
-                 WHEN NOT {on_globe} THEN 'bad_coordinates' END AS reason""",
+    enclosed = F.concat(F.regexp_replace("gpx", _PROLOG, "$0<file>"), F.lit("</file>"))
+    parsed = with_costly_column(route_files, "file", F.from_xml(enclosed, _FILE))
+    tracks = F.get("file.gpx", 0)["trk"]
+    has_one_root = F.isnull("file._corrupt_record") & (F.size("file.gpx") == 1)
+    is_well_formed = has_one_root & (tracks.isNull() | F.col("gpx").rlike(_ENDING))
+    reason = (
+        F.when(~is_true(F.col("gpx") != ""), "no_text")
+        .when(~is_true(is_well_formed), "malformed_xml")
+        .when(~F.forall("points", _is_on_globe), "bad_coordinates")
     )
+    return with_costly_column(parsed, "points", _points_of(tracks)).select("route_id", "points", reason.alias("reason"))
 
 
 def track_points(parsed: DataFrame) -> DataFrame:
     """One row per point of the readable files. ``point_no`` counts from 0 through all tracks and segments."""
-    return (
-        parsed.where("reason IS NULL")
-        .selectExpr("route_id", "posexplode(points) AS (point_no, point)")
-        .selectExpr(
-            "route_id",
-            "point_no",
-            "point.track_no",
-            "point.segment_no",
-            "point.latitude",
-            "point.longitude",
-            f"{finite(decimal_number('point.ele'))} AS altitude",
-            f"{iso_timestamp('point.time')} AS point_time",
-        )
+    points = parsed.where(F.isnull("reason")).select("route_id", F.posexplode("points").alias("point_no", "point"))
+    return points.select(
+        "route_id",
+        "point_no",
+        "point.track_no",
+        "point.segment_no",
+        "point.latitude",
+        "point.longitude",
+        finite(decimal_number("point.ele")).alias("altitude"),
+        iso_timestamp("point.time").alias("point_time"),
     )
 
 
 def unreadable_routes(parsed: DataFrame) -> DataFrame:
     """``route_id`` and ``reason`` of the files that give no points because they are broken."""
-    return parsed.where("reason IS NOT NULL").select("route_id", "reason")
+    return parsed.where(F.isnotnull("reason")).select("route_id", "reason")
+
+
+def _points_of(tracks: Column) -> Column:
+    """The points of all segments of all tracks as one list."""
+
+    def of_track(track: Column, track_no: Column) -> Column:
+        def of_segment(segment: Column, segment_no: Column) -> Column:
+            return _for_each(segment["trkpt"], lambda point: _point(point, track_no, segment_no))
+
+        return F.flatten(_for_each(track["trkseg"], of_segment))
+
+    return F.flatten(_for_each(tracks, of_track))
+
+
+def _for_each(elements: Column, function: Callable[..., Column]) -> Column:
+    """``transform`` for a list of XML elements, which is null when there are none."""
+    return F.transform(F.coalesce(elements, F.array()), function)
+
+
+def _point(point: Column, track_no: Column, segment_no: Column) -> Column:
+    return F.struct(
+        track_no.alias("track_no"),
+        segment_no.alias("segment_no"),
+        decimal_number(point["_lat"]).alias("latitude"),
+        decimal_number(point["_lon"]).alias("longitude"),
+        point["ele"].alias("ele"),
+        point["time"].alias("time"),
+    )
+
+
+def _is_on_globe(point: Column) -> Column:
+    return is_true((F.abs(point["latitude"]) <= 90) & (F.abs(point["longitude"]) <= 180))

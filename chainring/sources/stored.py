@@ -1,4 +1,4 @@
-"""Parquet tables that jobs keep up to date. A change costs its own size, never the table's.
+"""Parquet tables that jobs keep up to date. A change writes its own size, never the table's.
 
 Each change is one commit under a label, such as a load or batch number. A label is applied once,
 which makes it safe to replay a load after a stop.
@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainring.operators.frames import derive, rows_at_max, small_frame
+from chainring.operators.frames import rows_at_max, small_frame
+from chainring.operators.joins import having_keys, key_set
 from chainring.sources.commits import COMMIT_NAME, Commit, Commits
 from chainring.sources.tables import column_names
 
@@ -61,12 +63,16 @@ class AppendTable(_StoredTable):
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """One of ``rows`` for each key that the table does not hold yet."""
-        return rows.dropDuplicates(list(key)).join(self.read().select(*key), list(key), "left_anti")
+        distinct = rows.dropDuplicates(list(key))
+        if self.is_new():
+            return distinct
+        seen = having_keys(self.read().select(*key), key_set(rows, *key))
+        return distinct.join(seen, list(key), "left_anti")
 
     def read(self, with_label: bool = False) -> DataFrame:
         """All rows, if wanted with the ``label`` they were added under. A filter on it skips the other files."""
-        label = [f"regexp_extract(commit, r'{COMMIT_NAME}', 2) AS label"] if with_label else []
-        return self._scan(self.commits.finished(), self.schema).selectExpr(*self.columns, *label)
+        label = [F.regexp_extract("commit", COMMIT_NAME, 2).alias("label")] if with_label else []
+        return self._scan(self.commits.finished(), self.schema).select(*self.columns, *label)
 
 
 class KeyedTable(_StoredTable):
@@ -88,32 +94,46 @@ class KeyedTable(_StoredTable):
         """
         if self.has(label):
             return
-        change = rows.selectExpr(*self.columns, "true AS _present")
+        change = self._marked_present(rows)
         if touched is not None:
             change = change.unionByName(touched.select(*self.key), allowMissingColumns=True)
         with self.commits.write(label) as folder:
             change.write.parquet(folder)
         if len(self._live_commits()) > self.compact_after:
-            merged = derive(self.read(), _present="true")
+            merged = self._marked_present(self.read())
             with self.commits.write(_COMPACTED) as folder:
                 merged.write.parquet(folder)
 
     def upsert_newer(self, rows: DataFrame, version: str, label: str) -> None:
         """Store those of ``rows``, one per key, whose key is new or whose ``version`` exceeds the stored one."""
-        stored = self.read().selectExpr(*self.key, f"{version} AS _stored")
-        self.upsert(rows.join(stored, self.key, "left").where(f"_stored IS NULL OR {version} > _stored"), label)
+        if self.has(label):
+            return
+        if not self.is_new():
+            stored = self.read(key_set(rows, *self.key)).select(*self.key, F.col(version).alias("_stored"))
+            rows = rows.join(stored, self.key, "left").where(F.isnull("_stored") | (F.col(version) > F.col("_stored")))
+        self.upsert(rows, label)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those that match a ``key_set`` of some or all key columns.
+
+        The keys are picked out as the files are scanned, so the rest of the table is never shuffled.
+        """
+
+        def scan(commits: Sequence[Commit]) -> DataFrame:
+            stored = self._scan(commits, f"{self.schema}, _present BOOLEAN")
+            return stored if keys is None else having_keys(stored, keys)
 
-    def read(self) -> DataFrame:
-        """The current rows. The starting point is only filtered by the keys of later changes."""
-        schema = f"{self.schema}, _present BOOLEAN"
         commits = self._live_commits()
-        rows = self._scan(commits[:1], schema)
+        rows = scan(commits[:1])
         if len(commits) > 1:
-            changes = self._scan(commits[1:], schema)
+            changes = scan(commits[1:])
             newest = rows_at_max(changes, self.key, "commit") if len(commits) > 2 else changes
             rows = rows.join(changes.select(*self.key), self.key, "left_anti").unionByName(newest)
         return rows.where("_present").select(*self.columns)
 
+    def _marked_present(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns, F.lit(True).alias("_present"))
+
     def _live_commits(self) -> list[Commit]:
         commits = self.commits.finished()
         return commits[max((i for i, commit in enumerate(commits) if commit.label == _COMPACTED), default=0) :]

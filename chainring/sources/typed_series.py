@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from chainring.operators.frames import named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Output column: the series type that feeds it, and which of that series' two lists.
 _COLUMNS = {
@@ -28,12 +27,13 @@ def unpack_series(sensor_streams: DataFrame) -> DataFrame:
 
     The lists are zipped within their row, so nothing is shuffled.
     """
-    lists = {
-        column: f"coalesce(try_element_at(filter(streams, series -> series.type = '{kind}'), -1).{part}, array())"
-        for column, (kind, part) in _COLUMNS.items()
-    }
+    lists = [F.coalesce(_last_series(kind)[part], F.array()).alias(column) for column, (kind, part) in _COLUMNS.items()]
     return (
-        sensor_streams.selectExpr("activity_id", *named(**lists))
-        .selectExpr("activity_id", f"posexplode(arrays_zip({', '.join(lists)})) AS (seq, sample)")
-        .selectExpr("activity_id", "bigint(seq) AS seq", "sample.*")
+        sensor_streams.select("activity_id", *lists)
+        .select("activity_id", F.posexplode(F.arrays_zip(*_COLUMNS)).alias("seq", "sample"))
+        .select("activity_id", F.col("seq").cast("bigint"), "sample.*")
     )
+
+
+def _last_series(kind: str) -> Column:
+    return F.try_element_at(F.filter("streams", lambda series: series["type"] == kind), F.lit(-1))

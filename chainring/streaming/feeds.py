@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainring.jobs import job
-from chainring.operators.frames import derive, latest
+from chainring.operators.frames import latest
 from chainring.operators.joins import having_keys, key_set
-from chainring.plans.athletes.wellness import DAY_KEY, current_days, latest_fitness, undated_rows
+from chainring.plans.athletes.wellness import DAY_KEY, VERSION_KEY, current_days, latest_fitness, undated_rows
 from chainring.session import run_together
 from chainring.sources.stored import AppendTable, KeyedTable
 from chainring.sources.tables import SCHEMAS
 from chainring.streaming.runner import arrivals, run_stream
-from chainring.workspace import new_folder
+from chainring.workspace import checkpoint, new_folder
 
 _DAY_SCHEMA = """athlete_id BIGINT, wellness_date DATE, ctl DOUBLE, atl DOUBLE, weight DOUBLE, eftp DOUBLE,
     fetched_at TIMESTAMP"""
@@ -24,12 +25,12 @@ _STATUS_SCHEMA = "workout_id BIGINT, athlete_id BIGINT, paired_activity_id BIGIN
 
 def pairing_status(workouts: DataFrame, activities: DataFrame) -> DataFrame:
     """Add to current workouts their ``status`` (unpaired, done or missing) and the ``sport`` of the activity done."""
-    listed = activities.selectExpr("activity_id AS paired_activity_id", "sport", "true AS is_listed")
-    status = "CASE WHEN paired_activity_id IS NULL THEN 'unpaired' WHEN is_listed THEN 'done' ELSE 'missing' END"
-    # Most workouts are unpaired. Their null keys would all meet in one task, so they go around the join.
-    paired = workouts.where("paired_activity_id IS NOT NULL").join(listed, "paired_activity_id", "left")
-    unpaired = workouts.where("paired_activity_id IS NULL")
-    return derive(paired.unionByName(unpaired, allowMissingColumns=True), status=status)
+    pairing = "paired_activity_id"
+    listed = activities.select(F.col("activity_id").alias(pairing), "sport", F.lit("done").alias("status"))
+    # Many workouts are unpaired. Their null keys would all meet in one task, so they go around the join.
+    paired = workouts.where(F.isnotnull(pairing)).join(listed, pairing, "left").fillna({"status": "missing"})
+    unpaired = workouts.where(F.isnull(pairing)).withColumn("status", F.lit("unpaired"))
+    return paired.unionByName(unpaired, allowMissingColumns=True)
 
 
 @job
@@ -44,14 +45,13 @@ def stream_current_fitness(spark: SparkSession, data_dir: str, out: str | None =
     quarantine = AppendTable(spark, f"{out}/quarantine/wellness", SCHEMAS["wellness_days"])
 
     def step(batch: DataFrame, label: str) -> None:
-        undated = quarantine.unseen(undated_rows(batch), ["athlete_id", "date_text", "fetched_at"])
         athletes, *_ = run_together(
             spark,
             lambda: key_set(batch, "athlete_id"),
             lambda: days.upsert_newer(current_days(batch), "fetched_at", label),
-            lambda: quarantine.append(undated, label),
+            lambda: quarantine.append(quarantine.unseen(undated_rows(batch), VERSION_KEY), label),
         )
-        fitness.upsert(latest_fitness(having_keys(days.read(), athletes)), label)
+        fitness.upsert(latest_fitness(days.read(athletes)), label)
 
     run_stream(arrivals(spark, data_dir, "wellness_days"), out, step)
     return fitness.read()
@@ -66,7 +66,7 @@ def stream_workout_pairing(spark: SparkSession, data_dir: str, out: str | None =
     statuses = KeyedTable(spark, f"{out}/statuses", _STATUS_SCHEMA, key=["workout_id"])
 
     def merge(table: KeyedTable, batch: DataFrame, label: str) -> DataFrame:
-        versions = batch.where(f"{table.key[0]} IS NOT NULL").select(*table.columns)
+        versions = batch.dropna(subset=table.key).select(*table.columns)
         table.upsert_newer(latest(versions, table.key, "fetched_at"), "fetched_at", label)
         return key_set(versions, *table.key)
 
@@ -76,8 +76,9 @@ def stream_workout_pairing(spark: SparkSession, data_dir: str, out: str | None =
         )
         stored = workouts.read()
         by_activity = having_keys(stored, activity_ids.toDF("paired_activity_id"))
-        affected = having_keys(stored, workout_ids).unionByName(by_activity).distinct()
-        statuses.upsert(pairing_status(affected, activities.read()), label)
+        affected = checkpoint(having_keys(stored, workout_ids).unionByName(by_activity).distinct())
+        paired = key_set(affected.withColumnRenamed("paired_activity_id", "activity_id"), "activity_id")
+        statuses.upsert(pairing_status(affected, activities.read(paired)), label)
 
     calendar, feed = arrivals(spark, data_dir, "planned_workouts"), arrivals(spark, data_dir, "activity_feed")
     run_stream(calendar.unionByName(feed, allowMissingColumns=True), out, step)

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chainring.functions.numeric import or_zero
 from chainring.jobs import job
-from chainring.operators.frames import aggregate, named
 from chainring.operators.joins import having_keys, key_set
-from chainring.plans.rides.samples import SAMPLE_KEY, distinct_samples, timed_samples
+from chainring.plans.rides.samples import SAMPLE_KEY, timed_rides, timed_samples
 from chainring.session import run_together
 from chainring.sources.fit import decode_files, file_records, rejected_files
 from chainring.sources.stored import AppendTable
@@ -45,10 +46,11 @@ class SampleStore:
 
     def add(self, batch: DataFrame, label: str) -> None:
         """Store the samples not seen before. A copy has the same date, so only the batch's dates are searched."""
-        timed = timed_samples(batch)
-        fresh = distinct_samples(timed)
-        if not self.table.is_new() and not self.table.has(label):
-            seen = _on_days(self.table.read(), key_set(timed, "activity_id", "ride_date"))
+        if self.table.has(label):
+            return
+        fresh = timed_rides(batch).distinct(["seq"]).rows
+        if not self.table.is_new():
+            seen = _on_days(self.table.read(), key_set(timed_samples(batch), "activity_id", "ride_date"))
             fresh = fresh.join(seen.select(*SAMPLE_KEY), list(SAMPLE_KEY), "left_anti")
         self.table.append(fresh, label)
 
@@ -56,11 +58,41 @@ class SampleStore:
         """``add`` a batch and tell what it added. A replayed batch gets the same answer."""
         is_first = self.table.is_new()
         self.add(batch, label)
-        stored = self.table.read(with_label=True)
-        fresh, earlier = (stored.where(f"label {comparison} '{label}'").drop("label") for comparison in ("=", "<>"))
+        stored, is_fresh = self.table.read(with_label=True), F.col("label") == label
+        fresh, earlier = stored.where(is_fresh).drop("label"), stored.where(~is_fresh).drop("label")
         return Landed(fresh, None if is_first else earlier)
 
 
+def count_landed(stored: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per ride: its stored and its quarantined samples, and the dates and times that the stored ones cover."""
+    both = stored.unionByName(quarantined, allowMissingColumns=True)
+    days = both.groupBy("activity_id", "ride_date").agg(
+        F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    is_stored = F.isnotnull("ride_date")
+    return days.groupBy("activity_id").agg(
+        or_zero(F.sum(F.when(is_stored, F.col("n")))).alias("n_stored"),
+        or_zero(F.sum(F.when(~is_stored, F.col("n")))).alias("n_quarantined"),
+        F.count_if(is_stored).alias("n_dates"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+
+
+def file_receipts(decoded: DataFrame) -> DataFrame:
+    """Per decoded file: whether it was rejected, empty or stored, and the count and extent of its records."""
+    n_records = F.size("records").cast("bigint")
+    status = F.when(F.isnotnull("reason"), "rejected").when(n_records == 0, "empty").otherwise("stored")
+    return decoded.select(
+        "activity_id",
+        status.alias("status"),
+        n_records.alias("n_records"),
+        F.array_min("records.ts").alias("first_ts"),
+        F.array_max("records.ts").alias("last_ts"),
+        F.array_max("records.distance").alias("max_distance"),
+    )
+
+
 @job
 def stream_sample_landing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land arriving samples once each in a table by day, or in quarantine without a time; report both per ride."""
@@ -69,21 +101,11 @@ def stream_sample_landing(spark: SparkSession, data_dir: str, out: str | None =
     quarantine = AppendTable(spark, f"{out}/quarantine/samples", SCHEMAS["ride_samples"])
 
     def step(batch: DataFrame, label: str) -> None:
-        untimed = quarantine.unseen(batch.where("ts IS NULL"), SAMPLE_KEY)
+        untimed = quarantine.unseen(batch.where(F.isnull("ts")), SAMPLE_KEY)
         run_together(spark, lambda: samples.add(batch, label), lambda: quarantine.append(untimed, label))
 
     run_stream(arrivals(spark, data_dir, "ride_samples"), out, step)
-    both = samples.table.read().unionByName(quarantine.read(), allowMissingColumns=True)
-    days = aggregate(both, ["activity_id", "ride_date"], n="count(*)", first_ts="min(ts)", last_ts="max(ts)")
-    return aggregate(
-        days,
-        ["activity_id"],
-        n_stored="sum(nvl2(ride_date, n, 0))",
-        n_quarantined="sum(nvl2(ride_date, 0, n))",
-        n_dates="count(ride_date)",
-        first_ts="min(first_ts)",
-        last_ts="max(last_ts)",
-    )
+    return count_landed(samples.table.read(), quarantine.read())
 
 
 @job
@@ -93,20 +115,13 @@ def stream_fit_ingest(spark: SparkSession, data_dir: str, out: str | None = None
     records = AppendTable(spark, f"{out}/records", f"activity_id BIGINT, seq BIGINT, {RECORD_SCHEMA}")
     quarantine = AppendTable(spark, f"{out}/quarantine/downloads", "activity_id BIGINT, reason STRING")
     receipts = AppendTable(spark, f"{out}/receipts", _RECEIPT_SCHEMA)
-    receipt = named(
-        status="CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN size(records) = 0 THEN 'empty' ELSE 'stored' END",
-        n_records="bigint(size(records))",
-        first_ts="array_min(records.ts)",
-        last_ts="array_max(records.ts)",
-        max_distance="array_max(records.distance)",
-    )
 
     def step(batch: DataFrame, label: str) -> None:
         decoded = checkpoint(decode_files(receipts.unseen(batch, ["activity_id"])))
         records.append(file_records(decoded), label)
         quarantine.append(rejected_files(decoded), label)
         # Receipts come last: a file counts as seen only when all else about it is stored.
-        receipts.append(decoded.selectExpr("activity_id", *receipt), label)
+        receipts.append(file_receipts(decoded), label)
 
     run_stream(arrivals(spark, data_dir, "fit_files"), out, step)
     return receipts.read()
@@ -114,5 +129,5 @@ def stream_fit_ingest(spark: SparkSession, data_dir: str, out: str | None = None
 
 def _on_days(stored: DataFrame, days: DataFrame) -> DataFrame:
     """The stored samples of some keys and dates. Dates are few, and as literals they prune the folders."""
-    dates = [f"DATE '{row[0]}'" for row in days.selectExpr("string(ride_date)").distinct().collect()]
-    return having_keys(stored.where(f"ride_date IN ({', '.join(dates)})" if dates else "false"), days)
+    dates = [row[0] for row in days.select(F.unix_date("ride_date")).distinct().collect()]
+    return having_keys(stored.where(F.unix_date("ride_date").isin(dates)), days)

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from chainring.functions.numeric import positive_part
+from chainring.functions.columns import is_true
+from chainring.functions.numeric import or_zero, positive_part
 from chainring.functions.times import seconds_between, slot_start
 from chainring.jobs import job
-from chainring.operators.frames import aggregate, derive
-from chainring.operators.joins import having_keys, key_set
-from chainring.operators.skew import aggregate_joined
-from chainring.plans.athletes.wellness import join_wellness, prepare_wellness
+from chainring.operators.joins import aggregate_joined, having_keys, key_set
+from chainring.plans.athletes.wellness import join_wellness, wellness_of_tables
 from chainring.plans.rides.samples import ride_series
 from chainring.sources.stored import AppendTable, KeyedTable
-from chainring.sources.tables import read_table
 from chainring.streaming.landing import SampleStore
 from chainring.streaming.runner import arrivals, run_stream
 from chainring.workspace import checkpoint, new_folder
@@ -37,59 +36,86 @@ _EFFORT_SCHEMA = """athlete_id BIGINT, ride_date DATE, n_samples BIGINT, avg_pow
 
 def summarize_ride_days(samples: DataFrame) -> DataFrame:
     """Per ride and date, all that the ride's totals need. Missing distance and altitude count as 0."""
-    rides = ride_series(samples).derive(altitude="coalesce(altitude, 0D)")
-    return rides.with_changes(rise="altitude", days_passed="unix_date(ride_date)").each(
-        lambda stepped: aggregate(
-            stepped,
-            ["activity_id", "ride_date"],
-            n_samples="count(*)",
-            distance_meters="max(coalesce(distance, 0D))",
-            gain=f"sum(IF(days_passed = 0, {positive_part('rise')}, 0D))",
-            first_altitude="min_by(altitude, place)",
-            last_altitude="max_by(altitude, place)",
-            first_ts="min(ts)",
-            last_ts="max(ts)",
-            power_sum="sum(power)",
-            n_power="count(power)",
+    rides = ride_series(samples).with_columns(altitude=or_zero("altitude"), day_no=F.unix_date("ride_date"))
+    rise_within_day = F.when(F.col("days_passed") == 0, F.col("rise"))
+    return rides.with_changes(rise="altitude", days_passed="day_no").per_key(
+        lambda stepped: stepped.groupBy("activity_id", "ride_date").agg(
+            F.count("*").alias("n_samples"),
+            F.max(or_zero("distance")).alias("distance_meters"),
+            F.sum(positive_part(rise_within_day)).alias("gain"),
+            F.min_by("altitude", "place").alias("first_altitude"),
+            F.max_by("altitude", "place").alias("last_altitude"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.sum("power").alias("power_sum"),
+            F.count("power").alias("n_power"),
         )
     )
 
 
 def total_ride_days(days: DataFrame) -> DataFrame:
     """Each ride's totals from its days, with the climb from one day's last sample to the next day's first."""
-    overnight = "first_altitude - lag(last_altitude) OVER (PARTITION BY activity_id ORDER BY ride_date)"
-    return aggregate(
-        derive(days, overnight=overnight),
-        ["activity_id"],
-        n_samples="sum(n_samples)",
-        distance_meters="max(distance_meters)",
-        elevation_gain=f"sum(gain + {positive_part('overnight')})",
-        duration_seconds=seconds_between("min(first_ts)", "max(last_ts)"),
-        avg_power="try_divide(sum(power_sum), sum(n_power))",
+    by_date = Window.partitionBy("activity_id").orderBy("ride_date")
+    days = days.withColumn("overnight", F.col("first_altitude") - F.lag("last_altitude").over(by_date))
+    return days.groupBy("activity_id").agg(
+        F.sum("n_samples").alias("n_samples"),
+        F.max("distance_meters").alias("distance_meters"),
+        F.sum(F.col("gain") + positive_part("overnight")).alias("elevation_gain"),
+        seconds_between(F.min("first_ts"), F.max("last_ts")).alias("duration_seconds"),
+        F.try_divide(F.sum("power_sum"), F.sum("n_power")).alias("avg_power"),
+    )
+
+
+def power_windows(samples: DataFrame) -> DataFrame:
+    """Each ride's power and grade per window of device time."""
+    return aggregate_joined(
+        samples.withColumn("window_start", slot_start("ts", WINDOW_SECONDS)),
+        ["activity_id", "ride_date", "window_start"],
+        F.count("*").alias("n_samples"),
+        F.avg("power").alias("avg_power"),
+        F.max("power").alias("max_power"),
+        F.avg("grade").alias("avg_grade"),
     )
 
 
 def activity_spans(samples: DataFrame) -> DataFrame:
     """Each ride's samples per slot of time. A slot is as long as the session gap, so no session ends inside one."""
-    slot = f"{slot_start('ts', SESSION_GAP_SECONDS)} AS slot"
-    return aggregate(samples, ["athlete_id", "activity_id", slot], first_ts="min(ts)", last_ts="max(ts)", n="count(*)")
+    return samples.groupBy("athlete_id", "activity_id", slot_start("ts", SESSION_GAP_SECONDS).alias("slot")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n")
+    )
 
 
 def join_into_sessions(spans: DataFrame) -> DataFrame:
     """Each athlete's sessions. The window runs over slots, 48 a day at most, however many rides overlap in them."""
-    slots = aggregate(spans, ["athlete_id", "slot"], opens="min(first_ts)", closes="max(last_ts)")
-    in_order = "OVER (PARTITION BY athlete_id ORDER BY slot)"
-    goes_on = f"{seconds_between(f'lag(closes) {in_order}', 'opens')} <= {SESSION_GAP_SECONDS}"
-    starts = derive(derive(slots, goes_on=goes_on), session_start=f"max(IF(goes_on, NULL, opens)) {in_order}")
-    return aggregate(
-        spans.join(starts, ["athlete_id", "slot"]),
-        ["athlete_id", "session_start"],
-        session_end="max(last_ts)",
-        n_samples="sum(n)",
-        n_activities="count(DISTINCT activity_id)",
+    in_order = Window.partitionBy("athlete_id").orderBy("slot")
+    goes_on = is_true(seconds_between(F.lag("closes").over(in_order), "opens") <= SESSION_GAP_SECONDS)
+    slots = (
+        spans.groupBy("athlete_id", "slot")
+        .agg(F.min("first_ts").alias("opens"), F.max("last_ts").alias("closes"))
+        .withColumn("new_start", F.when(~goes_on, F.col("opens")))
+        .withColumn("session_start", F.max("new_start").over(in_order))
+    )
+    in_sessions = spans.join(slots, ["athlete_id", "slot"])
+    return in_sessions.groupBy("athlete_id", "session_start").agg(
+        F.max("last_ts").alias("session_end"),
+        F.sum("n").alias("n_samples"),
+        F.count_distinct("activity_id").alias("n_activities"),
     )
 
 
+def daily_effort(samples: DataFrame, wellness: DataFrame) -> DataFrame:
+    """Per athlete and date: the mean power, also per kilo, and how many samples exceed that day's threshold."""
+    is_above = F.when(F.isnotnull("eftp"), is_true(F.col("power") > F.col("eftp")))
+    days = aggregate_joined(
+        join_wellness(samples, wellness, ["eftp", "weight"]),
+        ["athlete_id", "ride_date", "eftp", "weight"],
+        F.count("*").alias("n_samples"),
+        F.avg("power").alias("avg_power"),
+        F.sum(is_above.cast("int")).alias("n_above_eftp"),
+    )
+    return days.withColumn("power_per_kg", F.try_divide("avg_power", "weight")).drop("weight")
+
+
 @job
 def stream_activity_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep each ride's distance, climb, duration and mean power current. A batch redoes only the days it touches."""
@@ -101,7 +127,7 @@ def stream_activity_totals(spark: SparkSession, data_dir: str, out: str | None =
     def step(batch: DataFrame, label: str) -> None:
         landed = samples.land(batch, label)
         days.upsert(summarize_ride_days(landed.touched_days("activity_id")), label)
-        totals.upsert(total_ride_days(having_keys(days.read(), key_set(landed.fresh, "activity_id"))), label)
+        totals.upsert(total_ride_days(days.read(key_set(landed.fresh, "activity_id"))), label)
 
     run_stream(arrivals(spark, data_dir, "ride_samples"), out, step)
     return totals.read()
@@ -115,15 +141,7 @@ def stream_power_windows(spark: SparkSession, data_dir: str, out: str | None = N
     windows = KeyedTable(spark, f"{out}/windows", f"{_WINDOW_SCHEMA}, ride_date DATE", key=["activity_id", "ride_date"])
 
     def step(batch: DataFrame, label: str) -> None:
-        redone = aggregate_joined(
-            samples.land(batch, label).touched_days("activity_id"),
-            ["activity_id", "ride_date", f"{slot_start('ts', WINDOW_SECONDS)} AS window_start"],
-            n_samples="count(*)",
-            avg_power="avg(power)",
-            max_power="max(power)",
-            avg_grade="avg(grade)",
-        )
-        windows.upsert(redone, label)
+        windows.upsert(power_windows(samples.land(batch, label).touched_days("activity_id")), label)
 
     run_stream(arrivals(spark, data_dir, "ride_samples"), out, step)
     return windows.read().drop("ride_date")
@@ -151,19 +169,12 @@ def stream_ride_sessions(spark: SparkSession, data_dir: str, out: str | None = N
 def stream_wellness_join(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep each athlete's daily effort beside their threshold power and weight of that day."""
     out = out or new_folder(spark, "effort")
-    wellness = checkpoint(prepare_wellness(read_table(spark, data_dir, "wellness_days")))
+    wellness = checkpoint(wellness_of_tables(spark, data_dir))
     samples = SampleStore(spark, f"{out}/samples", ["power DOUBLE"])
     efforts = KeyedTable(spark, f"{out}/daily_effort", _EFFORT_SCHEMA, key=["athlete_id", "ride_date"])
 
     def step(batch: DataFrame, label: str) -> None:
-        redone = aggregate_joined(
-            join_wellness(samples.land(batch, label).touched_days("athlete_id"), wellness, ["eftp", "weight"]),
-            ["athlete_id", "ride_date", "eftp", "weight"],
-            n_samples="count(*)",
-            avg_power="avg(power)",
-            n_above_eftp="sum(nvl2(eftp, IF(power > eftp, 1, 0), NULL))",
-        )
-        efforts.upsert(derive(redone, power_per_kg="try_divide(avg_power, weight)"), label)
+        efforts.upsert(daily_effort(samples.land(batch, label).touched_days("athlete_id"), wellness), label)
 
     run_stream(arrivals(spark, data_dir, "ride_samples"), out, step)
     return efforts.read()

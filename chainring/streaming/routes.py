@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainring.jobs import job
 from chainring.plans.athletes.wellness import current_fitness
-from chainring.plans.routes.geometry import WHOLE_ROUTE, read_routes
+from chainring.plans.routes.geometry import read_routes, whole_routes
 from chainring.plans.routes.requests import complete_requests, rideable_prefixes
-from chainring.plans.routes.timing import best_timing_model, time_requests, timing_models_of_tables, with_status
+from chainring.plans.routes.timing import (
+    ANSWERED,
+    best_timing_model,
+    time_requests,
+    timing_models_of_tables,
+    with_status,
+)
 from chainring.session import run_together
 from chainring.sources.stored import AppendTable
 from chainring.streaming.runner import arrivals, run_stream
@@ -27,7 +34,7 @@ def stream_route_times(spark: SparkSession, data_dir: str, out: str | None = Non
     fitness, routes, models = run_together(
         spark,
         lambda: checkpoint(current_fitness(spark, data_dir)),
-        lambda: checkpoint(rideable_prefixes(read_routes(spark, data_dir)).where(f"quart = '{WHOLE_ROUTE}'")),
+        lambda: checkpoint(whole_routes(rideable_prefixes(read_routes(spark, data_dir)))),
         lambda: checkpoint(best_timing_model(timing_models_of_tables(spark, data_dir))),
     )
     answers = AppendTable(spark, f"{out}/answers", _ANSWER_SCHEMA)
@@ -35,8 +42,9 @@ def stream_route_times(spark: SparkSession, data_dir: str, out: str | None = Non
     def step(batch: DataFrame, label: str) -> None:
         scenarios = complete_requests(answers.unseen(batch, ["request_id"]), fitness)
         judged = checkpoint(with_status(scenarios, routes, models))
-        timed = time_requests(judged.where("status = 'answered'"), routes, models)
-        answers.append(timed.unionByName(judged.where("status <> 'answered'"), allowMissingColumns=True), label)
+        is_answered = F.col("status") == ANSWERED
+        timed = time_requests(judged.where(is_answered), routes, models)
+        answers.append(timed.unionByName(judged.where(~is_answered), allowMissingColumns=True), label)
 
     run_stream(arrivals(spark, data_dir, "route_requests"), out, step)
     return answers.read()

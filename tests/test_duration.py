@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from chainring.models.features import DURATION_FEATURES
 from chainring.models.forest import (
@@ -19,7 +20,6 @@ from chainring.models.forest import (
 from chainring.models.linear import LINEAR_GRIDS, fit_linear
 from chainring.models.personal import score_with_own_models, unusable_models, usable_models
 from chainring.models.pooled import load_models, save_models, score_with_models
-from chainring.operators.frames import derive
 from chainring.operators.moments import Moments
 from chainring.plans.duration.exploration import feature_components
 from chainring.plans.duration.linear import (
@@ -161,7 +161,7 @@ def test_cutting_a_forest_stops_splits_of_small_nodes(forest):
 
 
 def test_every_forest_setting_is_scored_on_every_fold(rows, forest, table):
-    errors = held_out_forest_errors(derive(rows, fold="int(activity_id % 2)"), {0: forest, 1: forest})
+    errors = held_out_forest_errors(rows.withColumn("fold", F.col("activity_id") % 2), {0: forest, 1: forest})
     assert list(errors) == FOREST_GRID and len(errors) == 27
     for setting, found in errors.items():
         folds = [as_arrays(table[table.activity_id % 2 == fold]) for fold in (0, 1)]
@@ -175,8 +175,8 @@ def test_reloaded_models_predict_as_before_in_python_and_in_sql(spark, rows, mom
     expected = np.concatenate([model.predict(as_arrays(table)[0]) for model in models])
     order = ("model", "ride_date", "activity_id")
     assert column(score_with_models(rows, load_models(spark, out)), "predicted_seconds", *order) == expected.tolist()
-    as_personal = usable_models(derive(spark.read.parquet(f"{out}/models"), athlete_id="1L"))
-    in_sql = score_with_own_models(derive(rows, athlete_id="1L"), as_personal)
+    as_personal = usable_models(spark.read.parquet(f"{out}/models").withColumn("athlete_id", F.lit(1)))
+    in_sql = score_with_own_models(rows.withColumn("athlete_id", F.lit(1)), as_personal)
     assert column(in_sql, "predicted_seconds", *order) == pytest.approx(expected)
 
 

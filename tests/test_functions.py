@@ -4,10 +4,11 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from chainring.functions import display, numeric, terrain, times
 from chainring.functions.errors import error_measures
-from chainring.operators.frames import aggregate
 from tests.building import INF, NAN, at, frame_of
 from tests.comparing import column
 
@@ -17,9 +18,9 @@ def evaluate(request, spark, configure):
     """Applies an expression of ``x`` to some values."""
     configure({"spark.sql.ansi.enabled": request.param})
 
-    def run(expression: str, data_type: str, values: list) -> list:
+    def run(expression: Column, data_type: str, values: list) -> list:
         rows = frame_of(spark, f"i INT, x {data_type}", list(enumerate(values)))
-        return column(rows.selectExpr("i", f"{expression} AS result"), "result", "i")
+        return column(rows.select("i", expression.alias("result")), "result", "i")
 
     return run
 
@@ -32,12 +33,13 @@ def test_a_slope_on_a_limit_belongs_to_the_lower_band(evaluate):
 
 
 def test_slope_is_limited_and_zero_without_a_run(evaluate):
-    assert evaluate(terrain.slope_percent("5D", "x"), "DOUBLE", [0.0, 50.0, 1.0, -1.0]) == [0, 10, 100, -100]
+    assert evaluate(terrain.slope_percent(F.lit(5.0), "x"), "DOUBLE", [0.0, 50.0, 1.0, -1.0]) == [0, 10, 100, -100]
 
 
 def test_great_circle_takes_the_short_way(evaluate):
     degree = math.pi * terrain.EARTH_RADIUS_METERS / 180
-    distances = evaluate(terrain.great_circle_meters("0D", "179.5D", "0D", "x"), "DOUBLE", [179.5, -179.5, -0.5, None])
+    along_equator = terrain.great_circle_meters(F.lit(0.0), F.lit(179.5), F.lit(0.0), "x")
+    distances = evaluate(along_equator, "DOUBLE", [179.5, -179.5, -0.5, None])
     assert distances == [0, pytest.approx(degree), pytest.approx(180 * degree), None]
 
 
@@ -82,7 +84,8 @@ def test_durations_as_text(evaluate):
     seconds = [3725, -5, 0, 360_000, None]
     clocks = ["01:02:05", "-1:59:55", "00:00:00", "100:00:00", None]
     assert evaluate(display.clock_text("x"), "BIGINT", seconds) == clocks
-    assert evaluate(display.hours_minutes_text("x"), "BIGINT", seconds) == ["1h 2m", "-1h 59m", "0h 0m", "100h 0m", None]
+    labels = ["1h 2m", "-1h 59m", "0h 0m", "100h 0m", None]
+    assert evaluate(display.hours_minutes_text("x"), "BIGINT", seconds) == labels
 
 
 def test_distances_as_text(evaluate):
@@ -91,10 +94,10 @@ def test_distances_as_text(evaluate):
 
 
 def test_speed_is_null_at_zero_seconds(evaluate):
-    assert evaluate(display.speed_kmh("1000D", "x"), "BIGINT", [100, 0]) == [36, None]
+    assert evaluate(display.speed_kmh(F.lit(1000.0), "x"), "BIGINT", [100, 0]) == [36, None]
 
 
 def test_error_measures_skip_what_they_cannot_divide_by(spark):
     rows = frame_of(spark, "k INT, y DOUBLE, p DOUBLE", [(1, 0.0, 2.0), (1, 10.0, 6.0), (2, 0.0, 1.0)])
-    measured = aggregate(rows, ["k"], **error_measures("y", "p"))
+    measured = rows.groupBy("k").agg(*error_measures("y", "p"))
     assert sorted(measured.collect()) == [(1, 10, 3, 40, 0.6), (2, 1, 1, None, None)]

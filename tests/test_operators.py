@@ -4,11 +4,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from chainring.operators import moments as moments_module
+from chainring.operators import reduction
 from chainring.operators.frames import latest, require_columns, rows_at_max
-from chainring.operators.moments import moments_by_fold, sum_over_tasks, total_moments
+from chainring.operators.moments import moments_by_fold, total_moments
 from chainring.operators.ranking import exact_quantiles, number_rows
+from chainring.operators.reduction import sum_over_tasks
 from chainring.operators.scaling import fit_scalers
 from chainring.operators.sequences import BLOCK_ROWS, Windows, cut_blocks, sliding_windows
 from chainring.operators.splits import GroupSplit, consecutive_folds, split_rows
@@ -35,7 +37,7 @@ def test_absent_columns_are_named(spark):
 
 def test_rows_are_numbered_overall_and_within_groups(spark):
     rows = spark.range(1000).selectExpr("id", "least(id % 7, 2) AS k")
-    assert column(number_rows(rows, ["-id"]), "place", "id") == list(range(999, -1, -1))
+    assert column(number_rows(rows, [F.desc("id")]), "place", "id") == list(range(999, -1, -1))
     numbered = number_rows(rows, ["id"], within=["k"]).toPandas().sort_values("id")
     assert (numbered.place == numbered.groupby("k").cumcount()).all()
     assert (numbered.n_places == numbered.groupby("k").id.transform("size")).all()
@@ -83,7 +85,7 @@ def test_scalers_divide_a_constant_column_by_one(spark):
 
 
 def test_moments_stay_accurate_far_from_zero_and_through_a_merge_tree(spark, monkeypatch):
-    monkeypatch.setattr(moments_module, "_FAN_IN", 2)
+    monkeypatch.setattr(reduction, "FAN_IN", 2)
     matrix = np.random.default_rng(0).normal(size=(300, 3)) * [1, 2, 0] + [1e9, 0, 0.1]
     rows = frame_of(spark, "fold INT, x ARRAY<DOUBLE>", [(i % 2, row) for i, row in enumerate(matrix)]).repartition(5)
     odd = moments_by_fold(rows, "x")[1]
@@ -94,7 +96,7 @@ def test_moments_stay_accurate_far_from_zero_and_through_a_merge_tree(spark, mon
 
 
 def test_vectors_of_many_tasks_are_added_in_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(moments_module, "_FAN_IN", 2)
+    monkeypatch.setattr(reduction, "FAN_IN", 2)
 
     def count_and_sum(batches):
         ids = [value for batch in batches for value in batch["id"].to_pylist()]
@@ -109,7 +111,7 @@ def test_windows_run_across_block_borders(spark, with_target):
     rows = frame_of(spark, "k BIGINT, place BIGINT, x DOUBLE", [(n, i, float(i)) for n in sizes for i in range(n)])
     blocks = cut_blocks(rows.repartition(3), "k", ["x"], reach=25)
     span = length if with_target else length - 1
-    expected = [(n, start, list(range(start, start + length)), start + span) for n in sizes for start in range(n - span)]
+    expected = [(n, start, [*range(start, start + length)], start + span) for n in sizes for start in range(n - span)]
 
     cut = sliding_windows(blocks, "k", ["x"], length, with_target)
     assert sorted(cut.selectExpr("k", "start_no", "flatten(sequence)", "anchor.x").collect()) == expected

@@ -5,10 +5,13 @@ from random import Random
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from chainring.functions.numeric import or_zero
 from chainring.operators.fills import carry_over_gaps, interpolate_gaps
-from chainring.operators.series import Series, first_known, running_sum
-from chainring.operators.skew import MAX_KEY_ROWS_SETTING, distinct_by_key
+from chainring.operators.scans import FirstKnown, RunningSum
+from chainring.operators.series import Series
+from chainring.operators.skew import MAX_KEY_ROWS_SETTING, split_by_key
 from tests.building import frame_of
 from tests.comparing import assert_same
 
@@ -31,7 +34,7 @@ def records() -> list[tuple]:
 def series(request, spark, configure, many_tasks, records) -> Series:
     configure({MAX_KEY_ROWS_SETTING: request.param})
     delivered = records + records[::5]
-    rows = distinct_by_key(frame_of(spark, SCHEMA, Random(1).sample(delivered, len(delivered))), "k", ["i"])
+    rows = split_by_key(frame_of(spark, SCHEMA, Random(1).sample(delivered, len(delivered))), "k")
     assert (rows.heavy is not None) == (request.param == 19)
     return Series.of(rows, ["i"])
 
@@ -59,7 +62,7 @@ def test_places_changes_and_row_means(series, table):
 
 def test_scans_cross_any_number_of_pieces(series, table):
     check(
-        series.with_scans(total=running_sum("coalesce(x, 0D)"), opening=first_known("x")),
+        series.with_columns(y=or_zero("x")).with_scans(total=RunningSum("y"), opening=FirstKnown("x")),
         table,
         total=table.x.fillna(0).groupby(table.k).cumsum(),
         opening=table.groupby("k").x.transform("first"),
@@ -83,5 +86,5 @@ def test_time_means_include_equal_times_and_exclude_the_far_end(series, table):
             for row in table.itertuples()
         ]
 
-    timed = series.derive(ts="timestamp_seconds(second)").with_time_means("ts", brief=("x", 14), lasting=("x", 70))
-    check(timed, table, brief=means(14), lasting=means(70))
+    timed = series.with_columns(ts=F.timestamp_seconds("second"))
+    check(timed.with_time_means("ts", brief=("x", 14), lasting=("x", 70)), table, brief=means(14), lasting=means(70))
