@@ -11,6 +11,7 @@ from chainring.functions.numeric import finite, whole
 from chainring.functions.times import strict_date
 from chainring.jobs import job
 from chainring.operators.frames import latest
+from chainring.operators.joins import broadcast_if_few
 from chainring.operators.scans import EarlierKnown, FirstKnown
 from chainring.operators.skew import RowsByKey
 from chainring.plans.periods import DEFAULT_LOAD_BORDERS, Season, plan_loads
@@ -26,6 +27,8 @@ REQUIRED_WELLNESS_COLUMNS = ("athlete_id", "date_text", "ctl", "atl", "weight",
 VERSION_KEY = ("athlete_id", "date_text", "fetched_at")
 DAY_KEY = ("athlete_id", "wellness_date")
 
+_RIDE_DAY = ("athlete_id", "ride_date")
+
 
 def current_days(feed: DataFrame) -> DataFrame:
     """The latest version of each athlete's validly dated days. Threshold power is that of the first sport."""
@@ -73,10 +76,17 @@ def wellness_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_wellness(rows: DataFrame, wellness: DataFrame, values: Sequence[str] = WELLNESS_VALUES) -> DataFrame:
     """Add the prepared wellness of each row's ``athlete_id`` and ``ride_date``; null where there is none.
 
-    Wellness grows with the athletes, so it carries no broadcast hint: Spark decides by its size.
+    Wellness grows with the athletes, and Spark underrates its size, which it judges by well
+    compressed files. So the join is a sort-merge join, which can spill and split a skewed day.
     """
     days = wellness.select("athlete_id", F.col("wellness_date").alias("ride_date"), *values)
-    return rows.join(days, ["athlete_id", "ride_date"], "left")
+    return rows.join(days.hint("merge"), list(_RIDE_DAY), "left")
+
+
+def look_up_wellness(samples: DataFrame, wellness: DataFrame, values: Sequence[str] = WELLNESS_VALUES) -> DataFrame:
+    """``join_wellness`` for many samples per day. They stay where they are, if the days they fall on are few."""
+    days = join_wellness(samples.select(*_RIDE_DAY).distinct(), wellness, values)
+    return samples.join(broadcast_if_few(days), list(_RIDE_DAY), "left")
 
 
 def with_wellness(samples: RowsByKey, wellness: DataFrame, values: Sequence[str] = WELLNESS_VALUES) -> RowsByKey:
@@ -85,16 +95,16 @@ def with_wellness(samples: RowsByKey, wellness: DataFrame, values: Sequence[str]
     Wellness joins the days on which a key has samples, which are hundreds of times fewer than the
     samples, and reaches the samples as one small map per key.
     """
-    day = F.struct("athlete_id", "ride_date")
+    day = F.struct(*_RIDE_DAY)
     wellness_by_day = F.map_from_entries(F.collect_list(F.struct(day, F.struct(*values))))
 
     def by_way_of_key(light: DataFrame) -> DataFrame:
-        days = light.select(*sorted({samples.key, "athlete_id", "ride_date"})).distinct()
+        days = light.select(*sorted({samples.key, *_RIDE_DAY})).distinct()
         by_key = join_wellness(days, wellness, values).groupBy(samples.key).agg(wellness_by_day.alias("_wellness"))
         looked_up = light.join(by_key, samples.key, "left").withColumn("_wellness", F.col("_wellness")[day])
         return looked_up.select(*light.columns, "_wellness.*")
 
-    return samples.transform(by_way_of_key, lambda heavy: join_wellness(heavy, wellness, values))
+    return samples.transform(by_way_of_key, lambda heavy: look_up_wellness(heavy, wellness, values))
 
 
 def latest_fitness(days: DataFrame) -> DataFrame:

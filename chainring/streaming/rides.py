@@ -10,7 +10,7 @@ from chainring.functions.numeric import or_zero, positive_part
 from chainring.functions.times import seconds_between, slot_start
 from chainring.jobs import job
 from chainring.operators.joins import aggregate_joined, having_keys, key_set
-from chainring.plans.athletes.wellness import join_wellness, wellness_of_tables
+from chainring.plans.athletes.wellness import look_up_wellness, wellness_of_tables
 from chainring.plans.rides.samples import ride_series
 from chainring.sources.stored import AppendTable, KeyedTable
 from chainring.streaming.landing import SampleStore
@@ -107,7 +107,7 @@ def daily_effort(samples: DataFrame, wellness: DataFrame) -> DataFrame:
     """Per athlete and date: the mean power, also per kilo, and how many samples exceed that day's threshold."""
     is_above = F.when(F.isnotnull("eftp"), is_true(F.col("power") > F.col("eftp")))
     days = aggregate_joined(
-        join_wellness(samples, wellness, ["eftp", "weight"]),
+        look_up_wellness(samples, wellness, ["eftp", "weight"]),
         ["athlete_id", "ride_date", "eftp", "weight"],
         F.count("*").alias("n_samples"),
         F.avg("power").alias("avg_power"),
