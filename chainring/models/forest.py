@@ -40,7 +40,8 @@ DEFAULT_MAX_LEAVES = 256
 
 _SPARK_MAX_DEPTH = 30
 # Every partition sends statistics for every open node, so small partitions cost more than they gain.
-_ROWS_PER_PARTITION = 20_000
+_ROWS_PER_PARTITION = 200_000
+_MIN_PARTITIONS = 4
 _CHUNK_ROWS = 2048
 _LEAF = -1
 
@@ -124,13 +125,18 @@ class ForestModel:
 
 
 def fit_spark_forest(
-    rows: DataFrame, moments: Moments, n_trees: int, max_depth: int | None, min_leaf_rows: int = 1
+    rows: DataFrame,
+    moments: Moments,
+    n_trees: int,
+    max_depth: int | None = None,
+    min_leaf_rows: int = 1,
+    min_partitions: int = _MIN_PARTITIONS,
 ) -> RandomForestRegressionModel:
     """Grow a forest on ``rows``, standardised by their ``moments``. Every feature is eligible at every split."""
     means, scales = (values.tolist() for values in standardization(moments))
     scaled = F.array(*((F.col("features")[place] - means[place]) / scales[place] for place in range(len(means))))
     # The bootstrap follows partitions and row order, so both are fixed by the content.
-    arranged = rows.repartition(math.ceil(moments.n / _ROWS_PER_PARTITION), "activity_id")
+    arranged = rows.repartition(max(min_partitions, math.ceil(moments.n / _ROWS_PER_PARTITION)), "activity_id")
     arranged = arranged.sortWithinPartitions("activity_id", "ride_date", "athlete_id")
     max_leaves = int(rows.sparkSession.conf.get(MAX_LEAVES_SETTING, str(DEFAULT_MAX_LEAVES)))
     regressor = RandomForestRegressor(
@@ -146,12 +152,10 @@ def fit_spark_forest(
     return regressor.fit(arranged.select(array_to_vector(scaled).alias("features"), DURATION_LABEL))
 
 
-def grow_forest(
-    rows: DataFrame, moments: Moments, n_trees: int, max_depth: int | None = None, min_leaf_rows: int = 1
-) -> ForestModel:
+def grow_forest(rows: DataFrame, moments: Moments, n_trees: int, **options: int) -> ForestModel:
     """``fit_spark_forest`` as a model that can be cut back. Spark ML shows its nodes only in saved form."""
     folder = new_folder(rows.sparkSession, "forest")
-    fit_spark_forest(rows, moments, n_trees, max_depth, min_leaf_rows).save(folder)
+    fit_spark_forest(rows, moments, n_trees, **options).save(folder)
     return _read_nodes(rows.sparkSession, f"{folder}/data", *standardization(moments))
 
 

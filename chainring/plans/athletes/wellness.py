@@ -159,10 +159,10 @@ def wellness_upsert(
     """
     out = out or new_folder(spark, "wellness")
     store = wellness_store(spark, f"{out}/wellness")
-    feed = read_table(spark, data_dir, "wellness_days")
-    initial, *later = plan_loads("fetched_at", borders)
+    initial, *later = plan_loads(read_table(spark, data_dir, "wellness_days"), "fetched_at", borders)
     for load in (initial, *reversed(later)):
-        landing = f"{out}/landing/wellness-{load.number}"
-        publish_json(feed.where(load.own), landing)
-        merge_fetch(store, landing, f"load-{load.number}")
+        if not store.has(load.label):
+            landing = f"{out}/landing/wellness-{load.number}"
+            publish_json(load.own, landing)
+            merge_fetch(store, landing, load.label)
     return store.read()

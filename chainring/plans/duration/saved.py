@@ -18,7 +18,7 @@ from chainring.plans.duration.rows import model_rows
 from chainring.plans.rides.summary import SUMMARY_KEY, summary_of_tables
 from chainring.sources import files
 from chainring.sources.commits import publish
-from chainring.sources.tables import SCHEMAS, read_table, table_path
+from chainring.sources.tables import SCHEMAS, read_table, read_table_if_any
 from chainring.sources.text import publish_csv, read_csv
 from chainring.workspace import new_folder
 
@@ -54,8 +54,7 @@ def score_rides(summary: DataFrame, saved_models: DataFrame) -> DataFrame:
 def best_model_runs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the training metrics as CSV and show each athlete's best duration model."""
     landing = f"{out or new_folder(spark, 'metrics')}/landing/metrics"
-    if files.exists(spark, table_path(data_dir, "model_metrics")):
-        publish_csv(read_table(spark, data_dir, "model_metrics"), landing)
+    publish_csv(read_table_if_any(spark, data_dir, "model_metrics"), landing)
     return best_runs(read_metrics_log(spark, landing))
 
 

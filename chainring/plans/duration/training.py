@@ -11,15 +11,17 @@ from statistics import fmean
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chainring.functions.errors import error_measures
 from chainring.jobs import job
-from chainring.models.features import DURATION_FEATURES
+from chainring.models.features import DURATION_FEATURES, DURATION_LABEL
 from chainring.models.forest import TREE_COUNTS, fit_spark_forest, grow_forest, held_out_forest_errors
 from chainring.models.linear import LINEAR_GRIDS, fit_linear, fold_scores, held_out_errors, lasso, other_folds, ridge
-from chainring.models.pooled import DurationModel, save_models
+from chainring.models.pooled import DurationModel, save_models, score_with_models
 from chainring.operators.frames import small_frame
 from chainring.operators.moments import Moments, moments_by_fold, total_moments
-from chainring.operators.splits import FOLDS, split_rows
+from chainring.operators.splits import FOLDS, TEST, TRAIN, in_split, split_rows
 from chainring.plans.duration.rows import features_and_label, model_rows_of_tables, read_model_rows, store_summary
 from chainring.plans.rides.summary import SUMMARY_KEY
 from chainring.session import run_together
@@ -54,7 +56,7 @@ def tune_models(rows: DataFrame) -> list[TunedModel]:
         return []
     moments = Moments.merge(folds.values())
 
-    grow = partial(grow_forest, n_trees=max(TREE_COUNTS))
+    grow = partial(grow_forest, n_trees=max(TREE_COUNTS), min_partitions=2)
     per_fold = [partial(grow, rows.where(f"fold <> {fold}"), others) for fold, others in other_folds(folds).items()]
     forest, *fold_forests = run_together(rows.sparkSession, partial(grow, rows, moments), *per_fold)
     setting, mses = _lowest_mean(held_out_forest_errors(rows, dict(zip(folds, fold_forests))))
@@ -115,6 +117,15 @@ def duration_training(spark: SparkSession, data_dir: str, out: str | None = None
     return train_from_summary(spark, summary_path, f"{out}/duration_metrics", f"{out}/duration_models")
 
 
+@job
+def duration_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the timing models on four fifths of the rides and measure MSE, MAE, MAPE and R squared on the others."""
+    rows = split_rows(model_rows_of_tables(spark, data_dir), SUMMARY_KEY)
+    scored = score_with_models(in_split(rows, TEST), fit_timing_models(in_split(rows, TRAIN)))
+    measures = error_measures(DURATION_LABEL, "predicted_seconds")
+    return scored.groupBy("model").agg(F.count("*").alias("n_rows"), *measures)
+
+
 @job
 def duration_feature_importance(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rank the features by their share of the error that a forest's splits remove; save both forest and ranking."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_START_DATE = "01/01/2025"
@@ -37,18 +37,27 @@ class Season:
 
 
 class Load(NamedTuple):
-    """A part of a backlog: its number from 1, and conditions for its ``own`` rows and for all rows ``so_far``."""
+    """A part of a backlog: its number from 1, its ``own`` rows, and all rows that had arrived by its end.
+
+    The ``label`` under which it is recorded holds its row count. So a load is applied again once it
+    has grown, as the last one does whenever more arrives.
+    """
 
     number: int
-    own: Column
-    so_far: Column
+    label: str
+    own: DataFrame
+    so_far: DataFrame
 
 
-def plan_loads(arrived_at: str, borders: Sequence[str]) -> list[Load]:
+def plan_loads(backlog: DataFrame, arrived_at: str, borders: Sequence[str]) -> list[Load]:
     """Cut a backlog into loads at the given UTC dates or times: before the first, between them, and the rest."""
-    before = [F.col(arrived_at) < border for border in sorted(map(_parse_instant, borders))]
-    limits = pairwise([F.lit(False), *before, F.lit(True)])
-    return [Load(number, so_far & ~earlier, so_far) for number, (earlier, so_far) in enumerate(limits, start=1)]
+    ends = [*(F.col(arrived_at) < border for border in sorted(map(_parse_instant, borders))), F.lit(True)]
+    spans = [by_end & ~by_start for by_start, by_end in pairwise([F.lit(False), *ends])]
+    sizes = backlog.agg(*map(F.count_if, spans)).first()
+    return [
+        Load(number, f"load-{number}-rows-{size}", backlog.where(span), backlog.where(by_end))
+        for number, (span, by_end, size) in enumerate(zip(spans, ends, sizes, strict=True), start=1)
+    ]
 
 
 def _parse_instant(text: str) -> dt.datetime:

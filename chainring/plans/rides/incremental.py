@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainring.jobs import job
 from chainring.operators.joins import key_set
 from chainring.plans.athletes.wellness import wellness_of_tables
-from chainring.plans.periods import DEFAULT_LOAD_BORDERS, plan_loads
+from chainring.plans.periods import DEFAULT_LOAD_BORDERS, Load, plan_loads
 from chainring.plans.rides.samples import only_readings, ride_series
 from chainring.plans.rides.summary import SUMMARY_READINGS, SUMMARY_SCHEMA, summarize_rides
 from chainring.sources.stored import KeyedTable
@@ -23,18 +23,17 @@ def summary_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, f"{SUMMARY_SCHEMA}, last_load INT", key=["activity_id"])
 
 
-def apply_load(store: KeyedTable, number: int, load: DataFrame, landed: DataFrame, wellness: DataFrame) -> None:
-    """Summarise anew the rides that have a row in ``load``, from all their samples ``landed`` so far.
+def apply_load(store: KeyedTable, load: Load, wellness: DataFrame) -> None:
+    """Summarise anew the rides that have a row in ``load``, from all their samples landed so far.
 
     A late sample can change any figure of its ride, so the ride's stored rows are replaced as a
     whole. A load that is already recorded is skipped.
     """
-    label = f"load-{number}"
-    if store.has(label):
+    if store.has(load.label):
         return
-    touched = key_set(load, "activity_id")
-    summary = summarize_rides(ride_series(only_readings(landed, SUMMARY_READINGS), among=touched), wellness)
-    store.upsert(summary.withColumn("last_load", F.lit(number)), label, touched)
+    touched = key_set(load.own, "activity_id")
+    summary = summarize_rides(ride_series(only_readings(load.so_far, SUMMARY_READINGS), among=touched), wellness)
+    store.upsert(summary.withColumn("last_load", F.lit(load.number)), load.label, touched)
 
 
 @job
@@ -44,8 +43,6 @@ def summary_incremental(
     """Build the stored summary load by load in order of arrival, resuming after the last finished load."""
     store = summary_store(spark, f"{out or new_folder(spark, 'summary')}/live_summary")
     wellness = checkpoint(wellness_of_tables(spark, data_dir))
-    samples = read_table(spark, data_dir, "ride_samples")
-    for load in plan_loads("landed_at", borders):
-        landed = samples.where(load.so_far)
-        apply_load(store, load.number, landed.where(load.own), landed, wellness)
+    for load in plan_loads(read_table(spark, data_dir, "ride_samples"), "landed_at", borders):
+        apply_load(store, load, wellness)
     return store.read()

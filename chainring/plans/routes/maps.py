@@ -9,9 +9,7 @@ from chainring.functions.display import hours_minutes_text
 from chainring.functions.terrain import map_color
 from chainring.jobs import job
 from chainring.plans.routes.geometry import read_routes, trace_routes
-from chainring.plans.routes.requests import requests_of_tables
-from chainring.plans.routes.timing import best_timing_model, time_requests, timing_models_of_tables
-from chainring.workspace import checkpoint
+from chainring.plans.routes.timing import best_timing_model, time_with_chosen_models
 
 
 def place_markers(timed: DataFrame) -> DataFrame:
@@ -27,8 +25,7 @@ def place_markers(timed: DataFrame) -> DataFrame:
 @job
 def route_markers(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Place a start marker and the best model's numbered arrival times on each requested route."""
-    best = checkpoint(best_timing_model(timing_models_of_tables(spark, data_dir)))
-    return place_markers(time_requests(*requests_of_tables(spark, data_dir, gpx_folder), best))
+    return place_markers(time_with_chosen_models(spark, data_dir, gpx_folder, best_timing_model))
 
 
 @job

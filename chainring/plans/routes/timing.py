@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +15,14 @@ from chainring.models.personal import score_with_own_models, usable_models
 from chainring.models.pooled import load_models, save_models, score_with_models
 from chainring.operators.frames import latest, rows_at_max
 from chainring.operators.joins import flag_matches
+from chainring.plans.athletes.wellness import current_fitness
 from chainring.plans.duration.rows import model_rows_of_tables
 from chainring.plans.duration.training import fit_timing_models, read_metrics
-from chainring.plans.routes.geometry import DIRECTED_ROUTE, whole_routes
+from chainring.plans.routes.geometry import DIRECTED_ROUTE, read_routes, whole_routes
 from chainring.plans.routes.requests import (
     DEFAULT_HOUR,
     DEFAULT_TEMPERATURE,
+    prepare_requests,
     requests_of_tables,
     rideable_prefixes,
     with_features,
@@ -64,6 +68,11 @@ def timing_models(saved_models: DataFrame, metrics: DataFrame) -> DataFrame:
     return rows_at_max(scored, ["athlete_id"], "trained_at")
 
 
+def top_scoring_models(models: DataFrame) -> DataFrame:
+    """Those of each athlete's ``timing_models`` that have the best score. Ties all stay and null never wins."""
+    return rows_at_max(models, ["athlete_id"], "r2_score")
+
+
 def best_timing_model(models: DataFrame) -> DataFrame:
     """One of each athlete's ``timing_models``: the best score, null last, ties to the first name."""
     rank = F.row_number().over(Window.partitionBy("athlete_id").orderBy(F.desc_nulls_last("r2_score"), "model"))
@@ -116,10 +125,19 @@ def vary_scenarios(scenarios: DataFrame) -> DataFrame:
 
 
 def predict_route_times(
-    scenarios: DataFrame, prefixes: DataFrame, saved_models: DataFrame, metrics: DataFrame, out: str
+    route_files: DataFrame,
+    requests: DataFrame,
+    fitness: DataFrame,
+    saved_models: DataFrame,
+    metrics: DataFrame,
+    out: str,
 ) -> DataFrame:
-    """Time prepared requests with the athletes' saved models; ``out/unanswered`` lists the others with a reason."""
-    models = checkpoint(timing_models(saved_models, metrics))
+    """Time requests with the athletes' saved models; ``out/unanswered`` lists the others with a reason."""
+    (scenarios, prefixes), models = run_together(
+        requests.sparkSession,
+        lambda: prepare_requests(requests, route_files, fitness),
+        lambda: checkpoint(timing_models(saved_models, metrics)),
+    )
     unanswered = with_status(scenarios, prefixes, models).where(F.col("status") != ANSWERED)
     reasons = unanswered.select("request_id", "route_id", "athlete_id", F.col("status").alias("reason"))
     publish(reasons, f"{out}/unanswered")
@@ -137,13 +155,27 @@ def timing_models_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing_models(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_metrics"))
 
 
+def time_with_chosen_models(
+    spark: SparkSession, data_dir: str, gpx_folder: str | None, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Time the requests of a data folder with those of the athletes' ``timing_models`` that ``choose`` keeps."""
+    (scenarios, prefixes), models = run_together(
+        spark,
+        lambda: requests_of_tables(spark, data_dir, gpx_folder),
+        lambda: checkpoint(choose(timing_models_of_tables(spark, data_dir))),
+    )
+    return time_requests(scenarios, prefixes, models)
+
+
 @job
 def route_time_prediction(
     spark: SparkSession, data_dir: str, out: str | None = None, gpx_folder: str | None = None
 ) -> DataFrame:
     """Predict the time to each quarter of every requested route with the rider's models, beside their scores."""
     return predict_route_times(
-        *requests_of_tables(spark, data_dir, gpx_folder),
+        read_routes(spark, data_dir, gpx_folder),
+        read_table(spark, data_dir, "route_requests"),
+        current_fitness(spark, data_dir),
         read_table(spark, data_dir, "saved_models"),
         read_table(spark, data_dir, "model_metrics"),
         out or new_folder(spark, "timing"),
@@ -153,9 +185,8 @@ def route_time_prediction(
 @job
 def route_report(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Give the rider's result table: time, speed, distance and climb by the best-scoring model. Ties all stay."""
-    best = checkpoint(rows_at_max(timing_models_of_tables(spark, data_dir), ["athlete_id"], "r2_score"))
     label = kilometers_text("distance").alias("distance_label")
-    return time_requests(*requests_of_tables(spark, data_dir, gpx_folder), best).select(
+    return time_with_chosen_models(spark, data_dir, gpx_folder, top_scoring_models).select(
         "request_id", "model", "quart", "r2_score", "prediction_parsed", "avg_speed_kmh", label, "altitude_gain"
     )
 

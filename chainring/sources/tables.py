@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chainring.operators.frames import require_columns
+from chainring.operators.frames import require_columns, small_frame
+from chainring.sources import files
+
+log = logging.getLogger(__name__)
 
 READINGS = ("distance", "altitude", "grade", "power", "temperature", "heart_rate", "cadence")
 POSITIONS = ("position_lat", "position_long")
@@ -57,3 +61,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence
     if required:
         require_columns(spark.read.parquet(path), required, name)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def read_table_if_any(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
+    """As ``read_table``, but a table that the data folder does not have counts as empty, with a warning."""
+    if files.exists(spark, table_path(data_dir, name)):
+        return read_table(spark, data_dir, name, required)
+    log.warning("There is no table %s in %s.", name, data_dir)
+    return small_frame(spark, [], SCHEMAS[name])

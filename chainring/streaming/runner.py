@@ -15,13 +15,19 @@ FILES_PER_BATCH_SETTING = "spark.chainring.stream.filesPerBatch"
 INTERVAL_SETTING = "spark.chainring.stream.interval"
 
 
+def file_stream(spark: SparkSession, file_format: str, schema: str, path: str) -> DataFrame:
+    """The files in a folder, or those that match a pattern, as a stream with a declared schema."""
+    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, "10000")
+    # By default Spark skips a file that is a week older than the newest, as those of a backfill can be.
+    return spark.readStream.load(path, file_format, schema, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder as a stream of its Parquet files, with the declared schema."""
+    """A table of a data folder as a stream of its Parquet files."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    reader = reader.option("maxFilesPerTrigger", spark.conf.get(FILES_PER_BATCH_SETTING, "10000"))
     # The file source takes folders and patterns only, so a single file is named by a pattern.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path)
+    source = f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
+    return file_stream(spark, "parquet", SCHEMAS[name], source)
 
 
 def run_stream(stream: DataFrame, out: str, step: Callable[[DataFrame, str], None]) -> None:

@@ -15,6 +15,11 @@ from chainring.sql import statement
 
 
 def run_sql(result: str, data_dir: str) -> pa.Table:
+    """What the library's SQL statement for a result gives on the tables in a data folder."""
+    return run_statement(statement(result), data_dir)
+
+
+def run_statement(text: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of a statement over the tables in a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
@@ -22,7 +27,7 @@ def run_sql(result: str, data_dir: str) -> pa.Table:
             path = Path(table_path(data_dir, name))
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return pa.table(database.sql(statement(result)))
+        return pa.table(database.sql(text))
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -30,7 +30,7 @@ from chainring.plans.duration.linear import (
 )
 from chainring.plans.duration.rows import duration_row_split, duration_rows, model_rows_of_tables
 from chainring.plans.duration.saved import best_model_runs, saved_model_scores
-from chainring.plans.duration.training import duration_feature_importance, duration_training
+from chainring.plans.duration.training import duration_feature_importance, duration_holdout_errors, duration_training
 from chainring.plans.routes.timing import time_gpx_files
 from chainring.sources.commits import current, read_published
 from tests.brute_force import block_fold_errors, fit_penalized
@@ -205,6 +205,17 @@ def test_training_publishes_models_that_time_a_gpx_file(spark, data_dir, tmp_pat
         time_gpx_files(spark, str(tmp_path), f"{out}/duration_models", **rider | {"kilos": 0})
 
 
+def test_holdout_errors_are_those_of_models_that_never_saw_the_test_rows(spark, data_dir, table):
+    dealt = table.merge(duration_row_split(spark, data_dir).toPandas())
+    training, (features, labels) = (as_arrays(dealt[dealt.split == name]) for name in ("train", "test"))
+    report = by_key(duration_holdout_errors(spark, data_dir), "model")
+    for model, l1_ratio in (("Ridge", 0), ("Lasso", 1)):
+        errors = fit_penalized(*training, model, 1.0, l1_ratio)[0](features) - labels
+        expected = [len(labels), np.mean(errors**2), np.mean(np.abs(errors))]
+        assert [report[model][name] for name in ("n_rows", "mse", "mae")] == pytest.approx(expected)
+    assert 0.6 < report["RandomForest"]["r2_score"] < 0.99
+
+
 def test_the_feature_most_tied_to_duration_is_the_most_important(spark, data_dir, table, out):
     ranked = duration_feature_importance(spark, data_dir, out).toPandas().sort_values("importance_rank")
     strongest = np.abs(np.corrcoef(np.column_stack(as_arrays(table)).T)[-1, :-1]).argmax()

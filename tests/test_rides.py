@@ -12,7 +12,7 @@ from chainring.plans.rides.samples import clean_samples, raw_export, store_clean
 from chainring.plans.rides.statistics import active_riders_approx, sensor_quantiles
 from chainring.plans.rides.summary import activity_summary
 from chainring.sources.commits import current, read_published
-from tests.building import at, write_table
+from tests.building import at, read_records, write_table
 from tests.comparing import assert_same, by_key, column, run_sql
 
 
@@ -93,6 +93,20 @@ def test_the_incremental_summary_resumes_after_its_last_load(spark, odd_dir, out
     assert calls[-1] == {2, 5, 8, 11}
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "arrived_at"),
+    [(incremental.summary_incremental, "ride_samples", "landed_at"), (wellness_upsert, "wellness_days", "fetched_at")],
+)
+def test_a_later_run_takes_in_what_arrived_since(spark, tiny_dir, tmp_path, out, job, name, arrived_at):
+    earlier = {table: read_records(tiny_dir, table) for table in ("ride_samples", "wellness_days")}
+    earlier[name] = [row for row in earlier[name] if row[arrived_at] < at("2025-05-20")]
+    for table, records in earlier.items():
+        write_table(tmp_path, table, records)
+    expected = run_sql(job.__name__, tiny_dir)
+    assert job(spark, str(tmp_path), out).count() < expected.num_rows
+    assert_same(job(spark, tiny_dir, out), expected)
+
+
 def test_quantile_estimates_are_within_half_a_percent_in_rank(spark, data_dir, many_tasks):
     samples = run_sql("clean_samples", data_dir).to_pandas().merge(run_sql("sample_slopes", data_dir).to_pandas())
     estimates = by_key(sensor_quantiles(spark, data_dir), "slope_color", "measure", "percent")

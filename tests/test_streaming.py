@@ -1,5 +1,6 @@
 """Streams end with the batch result, however their rows are ordered, repeated and interrupted."""
 
+import os
 import shutil
 from itertools import count
 from pathlib import Path
@@ -109,6 +110,15 @@ def test_a_late_sample_merges_two_sessions(spark, tmp_path, out):
     assert arrive("2025-01-02T00:10:00") == [(3, 2)]
 
 
+def test_a_file_counts_however_old_it_is(spark, odd_dir, tmp_path, out):
+    arriving = deliver_in_parts(odd_dir, tmp_path / "tables", ["ride_samples"])
+    backfill = Path(table_path(arriving, "ride_samples")) / "1.parquet"
+    held_back = backfill.rename(tmp_path / "held_back.parquet")
+    stream_ride_sessions(spark, arriving, out)
+    os.utime(held_back.rename(backfill), (at("2020-01-01").timestamp(),) * 2)
+    assert_same(stream_ride_sessions(spark, arriving, out), run_sql("ride_sessions", odd_dir))
+
+
 def test_landed_samples_are_laid_out_by_date(spark, odd_dir, out):
     stream_sample_landing(spark, odd_dir, out)
     dates = {f"ride_date={day}" for day in run_sql("clean_samples", odd_dir)["ride_date"].to_pylist()}
