@@ -57,7 +57,7 @@ def tune_models(rows: DataFrame) -> list[TunedModel]:
     moments = Moments.merge(folds.values())
 
     grow = partial(grow_forest, n_trees=max(TREE_COUNTS), min_partitions=2)
-    per_fold = [partial(grow, rows.where(f"fold <> {fold}"), others) for fold, others in other_folds(folds).items()]
+    per_fold = [partial(grow, rows.where(F.col("fold") != fold), others) for fold, others in other_folds(folds).items()]
     forest, *fold_forests = run_together(rows.sparkSession, partial(grow, rows, moments), *per_fold)
     setting, mses = _lowest_mean(held_out_forest_errors(rows, dict(zip(folds, fold_forests))))
     tuned = [TunedModel(forest.cut_to(setting), moments.n, setting._asdict(), fold_scores(folds, mses))]

@@ -57,7 +57,7 @@ def with_scenario(prefixes: DataFrame, **numbers: int) -> DataFrame:
 
 def rideable_prefixes(route_files: DataFrame) -> DataFrame:
     """The prefixes, in both directions, that have a length to time."""
-    return describe_prefixes(trace(route_points(route_files), both_ways=True)).where("distance_meters > 0")
+    return describe_prefixes(trace(route_points(route_files), both_ways=True)).where(F.col("distance_meters") > 0)
 
 
 def prepare_requests(requests: DataFrame, route_files: DataFrame, fitness: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,11 +1,14 @@
 """Parquet tables that jobs keep up to date. A change writes its own size, never the table's.
 
 Each change is one commit under a label, such as a load or batch number. A label is applied once,
-which makes it safe to replay a load after a stop.
+which makes it safe to replay a load after a stop. To keep the files few, every ``MERGE_AFTER``
+changes are merged into one commit, and as many of those again, so a row is rewritten only a few
+times however long a stream runs.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +19,19 @@ from chainring.operators.joins import having_keys, key_set
 from chainring.sources.commits import COMMIT_NAME, Commit, Commits
 from chainring.sources.tables import column_names
 
-_COMPACTED = "compacted"
+MERGE_AFTER = 32
+
+# A merged commit's label tells how often its rows were merged, and how many commits before it it replaces.
+_MERGED = re.compile(r"merged-(?P<level>\d+)-replaces-(?P<count>\d+)")
 
 
 class _StoredTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self.spark = spark
-        self.schema = schema
         self.columns = column_names(schema)
         self.commits = Commits(spark, path)
+        self._stored_schema = schema
+        self._partition_by = partition_by
 
     def has(self, label: str) -> bool:
         """Whether the change with this label is stored."""
@@ -34,8 +41,37 @@ class _StoredTable:
         """Whether nothing has been stored yet."""
         return self.commits.latest() is None
 
-    def _scan(self, commits: Sequence[Commit], schema: str) -> DataFrame:
-        schema = f"{schema}, commit STRING"
+    def _store(self, change: DataFrame, label: str) -> None:
+        """Commit a change. Earlier ones are merged first, so the newest can always be read on its own."""
+        while True:
+            newest = self._live_commits()[-MERGE_AFTER:]
+            if len(newest) < MERGE_AFTER or _level(newest[0]) != _level(newest[-1]):
+                break
+            merged = self._without_replaced(self._scan(newest)).drop("commit")
+            self._write(merged, f"merged-{_level(newest[0]) + 1}-replaces-{len(newest)}")
+        self._write(change, label)
+
+    def _without_replaced(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        with self.commits.write(label) as folder:
+            if self._partition_by:
+                # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+                rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by).parquet(folder)
+            else:
+                rows.write.parquet(folder)
+
+    def _live_commits(self) -> list[Commit]:
+        live = []
+        for commit in self.commits.finished():
+            if merged := _MERGED.fullmatch(commit.label):
+                del live[-int(merged["count"]) :]
+            live.append(commit)
+        return live
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        schema = f"{self._stored_schema}, commit STRING"
         if not commits:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.commits.path)
@@ -45,21 +81,10 @@ class _StoredTable:
 class AppendTable(_StoredTable):
     """A table that only grows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
-        super().__init__(spark, path, schema)
-        self.partition_by = partition_by
-
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless this label has been stored before."""
-        if self.has(label):
-            return
-        rows = rows.select(*self.columns)
-        with self.commits.write(label) as folder:
-            if self.partition_by:
-                # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-                rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder)
-            else:
-                rows.write.parquet(folder)
+        if not self.has(label):
+            self._store(rows.select(*self.columns), label)
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """One of ``rows`` for each key that the table does not hold yet."""
@@ -70,39 +95,30 @@ class AppendTable(_StoredTable):
         return distinct.join(seen, list(key), "left_anti")
 
     def read(self, with_label: bool = False) -> DataFrame:
-        """All rows, if wanted with the ``label`` they were added under. A filter on it skips the other files."""
+        """All rows, if wanted with the ``label`` of their commit. A filter on it skips the other files."""
         label = [F.regexp_extract("commit", COMMIT_NAME, 2).alias("label")] if with_label else []
-        return self._scan(self.commits.finished(), self.schema).select(*self.columns, *label)
+        return self._scan(self._live_commits()).select(*self.columns, *label)
 
 
 class KeyedTable(_StoredTable):
-    """A table in which a change replaces all rows of the keys that it names.
-
-    Readers merge the changes. After ``compact_after`` of them the merged table is stored as a new
-    starting point, so reading stays cheap.
-    """
+    """A table in which a change replaces all rows of the keys that it names."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self.compact_after = compact_after
+        self._stored_schema = f"{schema}, _present BOOLEAN"
 
     def upsert(self, rows: DataFrame, label: str, touched: DataFrame | None = None) -> None:
         """Replace the stored rows of the keys in ``rows``, unless this label has been stored before.
 
-        ``touched`` lists all replaced keys. Give it where a key may be left without rows.
+        The stored rows of the ``touched`` keys go too, even where ``rows`` has none in their place.
         """
         if self.has(label):
             return
-        change = self._marked_present(rows)
+        change = rows.select(*self.columns, F.lit(True).alias("_present"))
         if touched is not None:
             change = change.unionByName(touched.select(*self.key), allowMissingColumns=True)
-        with self.commits.write(label) as folder:
-            change.write.parquet(folder)
-        if len(self._live_commits()) > self.compact_after:
-            merged = self._marked_present(self.read())
-            with self.commits.write(_COMPACTED) as folder:
-                merged.write.parquet(folder)
+        self._store(change, label)
 
     def upsert_newer(self, rows: DataFrame, version: str, label: str) -> None:
         """Store those of ``rows``, one per key, whose key is new or whose ``version`` exceeds the stored one."""
@@ -117,23 +133,28 @@ class KeyedTable(_StoredTable):
         """The current rows: all, or those that match a ``key_set`` of some or all key columns.
 
         The keys are picked out as the files are scanned, so the rest of the table is never shuffled.
+        The oldest commit, which is mostly the largest, is only filtered by the keys of the later ones.
         """
 
         def scan(commits: Sequence[Commit]) -> DataFrame:
-            stored = self._scan(commits, f"{self.schema}, _present BOOLEAN")
-            return stored if keys is None else having_keys(stored, keys)
+            return self._scan(commits) if keys is None else having_keys(self._scan(commits), keys)
 
         commits = self._live_commits()
         rows = scan(commits[:1])
         if len(commits) > 1:
             changes = scan(commits[1:])
-            newest = rows_at_max(changes, self.key, "commit") if len(commits) > 2 else changes
+            newest = self._without_replaced(changes) if len(commits) > 2 else changes
             rows = rows.join(changes.select(*self.key), self.key, "left_anti").unionByName(newest)
         return rows.where("_present").select(*self.columns)
 
-    def _marked_present(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns, F.lit(True).alias("_present"))
+    def versions(self) -> DataFrame:
+        """The current rows and some that were replaced, as a plain scan: enough to find keys worth a ``read``."""
+        return self._scan(self._live_commits()).where("_present").select(*self.columns)
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits.finished()
-        return commits[max((i for i, commit in enumerate(commits) if commit.label == _COMPACTED), default=0) :]
+    def _without_replaced(self, stored: DataFrame) -> DataFrame:
+        return rows_at_max(stored, self.key, "commit")
+
+
+def _level(commit: Commit) -> int:
+    merged = _MERGED.fullmatch(commit.label)
+    return int(merged["level"]) if merged else 0

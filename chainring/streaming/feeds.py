@@ -65,20 +65,18 @@ def stream_workout_pairing(spark: SparkSession, data_dir: str, out: str | None =
     activities = KeyedTable(spark, f"{out}/activities", _ACTIVITY_SCHEMA, key=["activity_id"])
     statuses = KeyedTable(spark, f"{out}/statuses", _STATUS_SCHEMA, key=["workout_id"])
 
-    def merge(table: KeyedTable, batch: DataFrame, label: str) -> DataFrame:
-        versions = batch.dropna(subset=table.key).select(*table.columns)
-        table.upsert_newer(latest(versions, table.key, "fetched_at"), "fetched_at", label)
-        return key_set(versions, *table.key)
-
     def step(batch: DataFrame, label: str) -> None:
-        workout_ids, activity_ids = run_together(
-            spark, lambda: merge(workouts, batch, label), lambda: merge(activities, batch, label)
+        planned, listed = (batch.dropna(subset=table.key).select(*table.columns) for table in (workouts, activities))
+        changed_rides, *_ = run_together(
+            spark,
+            lambda: key_set(listed, "activity_id").toDF("paired_activity_id"),
+            lambda: workouts.upsert_newer(latest(planned, workouts.key, "fetched_at"), "fetched_at", label),
+            lambda: activities.upsert_newer(latest(listed, activities.key, "fetched_at"), "fetched_at", label),
         )
-        stored = workouts.read()
-        by_activity = having_keys(stored, activity_ids.toDF("paired_activity_id"))
-        affected = checkpoint(having_keys(stored, workout_ids).unionByName(by_activity).distinct())
-        paired = key_set(affected.withColumnRenamed("paired_activity_id", "activity_id"), "activity_id")
-        statuses.upsert(pairing_status(affected, activities.read(paired)), label)
+        changed = planned.unionByName(having_keys(workouts.versions(), changed_rides))
+        affected = checkpoint(workouts.read(key_set(changed, "workout_id")))
+        their_rides = key_set(affected, "paired_activity_id").toDF("activity_id")
+        statuses.upsert(pairing_status(affected, activities.read(their_rides)), label)
 
     calendar, feed = arrivals(spark, data_dir, "planned_workouts"), arrivals(spark, data_dir, "activity_feed")
     run_stream(calendar.unionByName(feed, allowMissingColumns=True), out, step)

@@ -9,7 +9,7 @@ from chainring.functions.columns import is_true
 from chainring.functions.numeric import or_zero, positive_part
 from chainring.functions.times import seconds_between, slot_start
 from chainring.jobs import job
-from chainring.operators.joins import aggregate_joined, having_keys, key_set
+from chainring.operators.joins import aggregate_joined, broadcast_if_few, key_set
 from chainring.plans.athletes.wellness import look_up_wellness, wellness_of_tables
 from chainring.plans.rides.samples import ride_series
 from chainring.sources.stored import AppendTable, KeyedTable
@@ -103,6 +103,16 @@ def join_into_sessions(spans: DataFrame) -> DataFrame:
     )
 
 
+def near_in_time(periods: DataFrame, others: DataFrame, seconds: int = 0) -> DataFrame:
+    """The ``periods`` that come within ``seconds`` of the time from their athlete's first to last of ``others``.
+
+    Both run from ``first_ts`` to ``last_ts``.
+    """
+    extents = others.groupBy("athlete_id").agg(F.min("first_ts").alias("since"), F.max("last_ts").alias("until"))
+    is_near = (seconds_between("last_ts", "since") <= seconds) & (seconds_between("until", "first_ts") <= seconds)
+    return periods.join(broadcast_if_few(extents), "athlete_id").where(is_near).drop("since", "until")
+
+
 def daily_effort(samples: DataFrame, wellness: DataFrame) -> DataFrame:
     """Per athlete and date: the mean power, also per kilo, and how many samples exceed that day's threshold."""
     is_above = F.when(F.isnotnull("eftp"), is_true(F.col("power") > F.col("eftp")))
@@ -149,17 +159,27 @@ def stream_power_windows(spark: SparkSession, data_dir: str, out: str | None = N
 
 @job
 def stream_ride_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep each athlete's outings: samples with no break of over half an hour. A late sample may merge two."""
+    """Keep each athlete's outings: samples with no break of over half an hour. A late sample may merge two.
+
+    A batch redoes only the sessions that lie within reach of its samples.
+    """
     out = out or new_folder(spark, "sessions")
     samples = SampleStore(spark, f"{out}/samples")
     spans = AppendTable(spark, f"{out}/spans", _SPAN_SCHEMA)
-    sessions = KeyedTable(spark, f"{out}/sessions", _SESSION_SCHEMA, key=["athlete_id"])
+    sessions = KeyedTable(spark, f"{out}/sessions", _SESSION_SCHEMA, key=["athlete_id", "session_start"])
 
     def step(batch: DataFrame, label: str) -> None:
         spans.append(activity_spans(samples.land(batch, label).fresh), label)
         stored = spans.read(with_label=True)
-        athletes = key_set(stored.where(f"label = '{label}'"), "athlete_id")
-        sessions.upsert(join_into_sessions(having_keys(stored, athletes)), label)
+        fresh = stored.where(F.col("label") == label)
+        if sessions.is_new():
+            sessions.upsert(join_into_sessions(fresh), label)
+            return
+        known = sessions.read(key_set(fresh, "athlete_id"))
+        known = known.withColumns({"first_ts": F.col("session_start"), "last_ts": F.col("session_end")})
+        replaced = checkpoint(near_in_time(known, fresh, SESSION_GAP_SECONDS))
+        affected = near_in_time(stored, replaced.unionByName(fresh, allowMissingColumns=True))
+        sessions.upsert(join_into_sessions(affected), label, touched=replaced)
 
     run_stream(arrivals(spark, data_dir, "ride_samples"), out, step)
     return sessions.read()

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from chainring.operators.joins import key_set
+from chainring.sources import stored
 from chainring.sources.commits import Commits, current, publish, read_published
 from chainring.sources.stored import AppendTable, KeyedTable
 from chainring.sources.tables import read_table
@@ -55,9 +57,19 @@ def test_an_append_is_applied_once_per_label(spark, out):
     assert table.unseen(frame_of(spark, PAIR, [(1, 0), (3, 0), (3, 0)]), ["k"]).collect() == [(3, 0)]
 
 
-@pytest.mark.parametrize("compact_after", [2, 32])
-def test_an_upsert_replaces_all_rows_of_its_keys(spark, out, compact_after):
-    table = KeyedTable(spark, out, PAIR, ["k"], compact_after)
+def test_appends_are_merged_level_by_level_and_the_newest_stays_apart(spark, out, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_AFTER", 2)
+    table = AppendTable(spark, out, PAIR, partition_by="k")
+    for x in (*range(7), 0):
+        table.append(frame_of(spark, PAIR, [(x % 2, x)]), f"batch-{x}")
+    labels = [*["merged-2-replaces-2"] * 4, *["merged-1-replaces-2"] * 2, "batch-6"]
+    assert column(table.read(with_label=True), "label", "x") == labels
+
+
+@pytest.mark.parametrize("merge_after", [2, 3, 32])
+def test_an_upsert_replaces_all_rows_of_its_keys(spark, out, monkeypatch, merge_after):
+    monkeypatch.setattr(stored, "MERGE_AFTER", merge_after)
+    table = KeyedTable(spark, out, PAIR, ["k"])
     table.upsert(frame_of(spark, PAIR, [(1, 1), (1, 2), (2, 1), (3, 1)]), "first")
     table.upsert(frame_of(spark, PAIR, [(1, 3), (4, 1), (5, 1)]), "second")
     table.upsert(frame_of(spark, PAIR, [(4, 2), (4, 3)]), "third", touched=frame_of(spark, "k INT", [(2,), (4,), (5,)]))
@@ -65,6 +77,10 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, out, compact_after):
     with pytest.raises(Exception, match="stopped midway"):
         table.upsert(failing(frame_of(spark, PAIR, [(3, 9)])), "fourth")
     assert sorted(table.read().collect()) == [(1, 3), (3, 1), (4, 2), (4, 3)]
+    for label in ("fifth", "sixth"):
+        table.upsert(frame_of(spark, PAIR, [(6, 1)]), label)
+    asked = key_set(frame_of(spark, "k INT", [(2,), (3,), (5,), (6,)]), "k")
+    assert sorted(table.read(asked).collect()) == [(3, 1), (6, 1)]
 
 
 def test_only_a_later_version_replaces_a_stored_row(spark, out):

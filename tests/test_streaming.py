@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from chainring.jobs import all_jobs
 from chainring.plans.ingest.recordings import fit_decode
-from chainring.sources import files
+from chainring.sources import files, stored
 from chainring.sources.commits import Commits
 from chainring.sources.tables import table_path
 from chainring.streaming.landing import stream_fit_ingest, stream_sample_landing
@@ -85,12 +85,12 @@ def test_each_download_is_stored_once_with_a_receipt(spark, odd_dir, tmp_path, o
         stream_fit_ingest(spark, arriving, out)
     receipts = by_key(stream_fit_ingest(spark, arriving, out), "activity_id")
 
-    def stored(table: str):
+    def committed(table: str):
         folders = [commit.folder for commit in Commits(spark, f"{out}/{table}").finished()]
         return spark.read.parquet(*folders)
 
-    assert_same(stored("records"), fit_decode(spark, odd_dir))
-    assert column(stored("quarantine/downloads"), "activity_id") == [9, 22, 29]
+    assert_same(committed("records"), fit_decode(spark, odd_dir))
+    assert column(committed("quarantine/downloads"), "activity_id") == [9, 22, 29]
     assert len(receipts) == 12
     assert [list(receipts[key].values())[1:] for key in (3, 9, 26, 27)] == [
         ["stored", 6, at("2025-04-14T09:00:00"), at("2025-04-14T09:00:50"), 166.65],
@@ -108,6 +108,20 @@ def test_a_late_sample_merges_two_sessions(spark, tmp_path, out):
 
     assert arrive("2025-01-01T23:40:00", "2025-01-02T00:40:00") == [(1, 1), (1, 1)]
     assert arrive("2025-01-02T00:10:00") == [(3, 2)]
+    assert sorted(arrive("2025-01-02T01:10:01")) == [(1, 1), (3, 2)]
+    assert spark.read.parquet(Commits(spark, f"{out}/sessions").latest()).count() == 1
+
+
+@pytest.mark.parametrize("name", ["stream_ride_sessions", "stream_activity_totals"])
+def test_in_order_of_arrival_with_merged_commits(spark, tiny_dir, tmp_path, out, monkeypatch, name):
+    monkeypatch.setattr(stored, "MERGE_AFTER", 2)
+    samples = pq.read_table(table_path(tiny_dir, "ride_samples")).sort_by("landed_at")
+    folder = Path(table_path(str(tmp_path), "ride_samples"))
+    folder.mkdir()
+    for start in range(0, len(samples), size := len(samples) // 4):
+        pq.write_table(samples.slice(start, size), folder / f"{start}.parquet")
+        result = all_jobs()[name](spark, str(tmp_path), out)
+    assert_same(result, run_sql(STREAMS[name][0], tiny_dir))
 
 
 def test_a_file_counts_however_old_it_is(spark, odd_dir, tmp_path, out):
