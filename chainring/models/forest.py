@@ -124,6 +124,11 @@ class ForestModel:
         return cls(means, scales, roots, feature, threshold, root_of_node + low, root_of_node + high, seconds)
 
 
+def max_leaves(spark: SparkSession) -> int:
+    """The most leaves that a tree without a depth limit can get."""
+    return int(spark.conf.get(MAX_LEAVES_SETTING, str(DEFAULT_MAX_LEAVES)))
+
+
 def fit_spark_forest(
     rows: DataFrame,
     moments: Moments,
@@ -138,13 +143,12 @@ def fit_spark_forest(
     # The bootstrap follows partitions and row order, so both are fixed by the content.
     arranged = rows.repartition(max(min_partitions, math.ceil(moments.n / _ROWS_PER_PARTITION)), "activity_id")
     arranged = arranged.sortWithinPartitions("activity_id", "ride_date", "athlete_id")
-    max_leaves = int(rows.sparkSession.conf.get(MAX_LEAVES_SETTING, str(DEFAULT_MAX_LEAVES)))
     regressor = RandomForestRegressor(
         labelCol=DURATION_LABEL,
         numTrees=n_trees,
         maxDepth=max_depth or _SPARK_MAX_DEPTH,
         minInstancesPerNode=min_leaf_rows,
-        minWeightFractionPerNode=0.0 if max_depth else 1 / max_leaves,
+        minWeightFractionPerNode=0.0 if max_depth else 1 / max_leaves(rows.sparkSession),
         featureSubsetStrategy="all",
         cacheNodeIds=True,
         seed=SEED,

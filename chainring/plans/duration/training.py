@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chainring.functions.errors import error_measures
 from chainring.jobs import job
 from chainring.models.features import DURATION_FEATURES, DURATION_LABEL
-from chainring.models.forest import TREE_COUNTS, fit_spark_forest, grow_forest, held_out_forest_errors
+from chainring.models.forest import TREE_COUNTS, fit_spark_forest, grow_forest, held_out_forest_errors, max_leaves
 from chainring.models.linear import LINEAR_GRIDS, fit_linear, fold_scores, held_out_errors, lasso, other_folds, ridge
 from chainring.models.pooled import DurationModel, save_models, score_with_models
 from chainring.operators.frames import small_frame
@@ -60,7 +60,8 @@ def tune_models(rows: DataFrame) -> list[TunedModel]:
     per_fold = [partial(grow, rows.where(F.col("fold") != fold), others) for fold, others in other_folds(folds).items()]
     forest, *fold_forests = run_together(rows.sparkSession, partial(grow, rows, moments), *per_fold)
     setting, mses = _lowest_mean(held_out_forest_errors(rows, dict(zip(folds, fold_forests))))
-    tuned = [TunedModel(forest.cut_to(setting), moments.n, setting._asdict(), fold_scores(folds, mses))]
+    params = setting._asdict() | {"max_leaves": max_leaves(rows.sparkSession)}
+    tuned = [TunedModel(forest.cut_to(setting), moments.n, params, fold_scores(folds, mses))]
 
     for grid in LINEAR_GRIDS:
         penalty, mses = _lowest_mean(held_out_errors(folds, grid))

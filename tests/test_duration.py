@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chainring.models.features import DURATION_FEATURES
 from chainring.models.forest import (
+    DEFAULT_MAX_LEAVES,
     FOREST_GRID,
     ForestSetting,
     fit_spark_forest,
@@ -184,7 +185,8 @@ def test_training_publishes_models_that_time_a_gpx_file(spark, data_dir, tmp_pat
     metrics = by_key(duration_training(spark, data_dir, out), "model")
     assert metrics.keys() == {"RandomForest", "Lasso", "Ridge", "ElasticNet"}
     assert len({row["trained_at"] for row in metrics.values()}) == 1
-    assert ForestSetting(**json.loads(metrics["RandomForest"]["best_params"])) in FOREST_GRID
+    choices = [setting._asdict() | {"max_leaves": DEFAULT_MAX_LEAVES} for setting in FOREST_GRID]
+    assert json.loads(metrics["RandomForest"]["best_params"]) in choices
     for row in metrics.values():
         assert row["n_rows"] == len(table)
         assert 0.6 < row["r2_score_mean"] < 0.99
