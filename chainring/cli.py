@@ -6,10 +6,10 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from chainring.jobs import all_jobs
-from chainring.session import build_session
+from chainring.session import build_session, size_shuffles
 from chainring.sources.commits import publish
 
 
@@ -22,7 +22,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function)
         hints = typing.get_type_hints(function)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        for parameter in _arguments_of(function):
             _add_argument(command, parameter, hints[parameter.name])
         command.add_argument("--save", metavar="PATH", help="store the result as Parquet instead of showing its start")
     return parser
@@ -34,13 +34,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, save = options.pop("function"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chainring").setLevel(logging.INFO)
-    result = function(build_session(), **options)
+    spark = build_session()
+    # Every job names its main input first.
+    size_shuffles(spark, options[_arguments_of(function)[0].name])
+    result = function(spark, **options)
     if save:
         publish(result, save)
     else:
         result.show(truncate=40)
 
 
+def _arguments_of(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters after the session."""
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: typing.Any) -> None:
     kind = (typing.get_args(hint) or [hint])[0]
     option = f"--{parameter.name.replace('_', '-')}"

@@ -22,14 +22,14 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def on_all_cores(files: DataFrame) -> DataFrame:
-    """A scan whose rows are each costly to parse, spread out if it has fewer partitions than there are cores.
+def on_all_cores(files: DataFrame, key: str) -> DataFrame:
+    """A scan whose rows are each costly to parse, spread by its unique key if it has fewer partitions than cores.
 
     Compressed documents take little room, so a few megabytes can be minutes of work. A table of
     any real size is left where it is.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, files.columns[0]) if files.rdd.getNumPartitions() < cores else files
+    return files.repartition(cores, key) if files.rdd.getNumPartitions() < cores else files
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -14,8 +14,10 @@ from chainring.operators.joins import broadcast_if_few
 from chainring.workspace import checkpoint
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = ()) -> DataFrame:
-    """Add ``place``, a row's number from 0 in ``order``, and ``n_places``, the number of rows.
+def number_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = (), name: str = "place"
+) -> DataFrame:
+    """Add each row's number from 0 in ``order`` under ``name``, and ``n_places``, the number of rows.
 
     Both count per value of the ``within`` columns, which must not be null, and ``order`` must tell
     all rows apart. Rows are range-partitioned, so a hot group spreads over many tasks; each task
@@ -27,7 +29,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence
     ranges = ranged.groupBy(*within, "_range").agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
     shifts = _shifts_within(ranges, within) if within else _overall_shifts(ranges)
     place = F.col("_id") + F.col("_shift")
-    return ranged.join(shifts, [*within, "_range"]).select(*rows.columns, place.alias("place"), "n_places")
+    return ranged.join(shifts, [*within, "_range"]).select(*rows.columns, place.alias(name), "n_places")
 
 
 def exact_quantiles(

@@ -26,8 +26,8 @@ _VALIDATE_ONE_IN = 8
 
 def split_rows(rows: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
     """Add ``split``, train or test at 80/20, and a shuffled ``fold`` over all rows."""
-    place = F.col("place")
-    return number_rows(rows, [F.xxhash64(F.lit(seed), *key), *key]).select(
+    place = F.col("_place")
+    return number_rows(rows, [F.xxhash64(F.lit(seed), *key), *key], name="_place").select(
         *rows.columns,
         F.when(place < ceil_div("n_places", _TEST_ONE_IN), TEST).otherwise(TRAIN).alias("split"),
         (place % FOLDS).cast("int").alias("fold"),
@@ -36,10 +36,10 @@ def split_rows(rows: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFra
 
 def consecutive_folds(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``fold``: blocks of neighbouring rows in ``order``, the first ones a row longer where needed."""
-    place, size, n_longer = F.col("place"), floor_div("n_places", FOLDS), F.col("n_places") % FOLDS
+    place, size, n_longer = F.col("_place"), floor_div("n_places", FOLDS), F.col("n_places") % FOLDS
     in_longer_fold = place < n_longer * (size + 1)
     fold = F.when(in_longer_fold, floor_div(place, size + 1)).otherwise(floor_div(place - n_longer, size))
-    return number_rows(rows, order, within).select(*rows.columns, fold.cast("int").alias("fold"))
+    return number_rows(rows, order, within, name="_place").select(*rows.columns, fold.cast("int").alias("fold"))
 
 
 @dataclass(frozen=True)

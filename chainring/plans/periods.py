@@ -25,7 +25,8 @@ class Season:
 
     @classmethod
     def parse(cls, start_date: str = DEFAULT_START_DATE, run_day: str = DEFAULT_RUN_DAY) -> Season:
-        """Read a day/month/year start date and a year-month-day run day, or raise ``ValueError``."""
+        """Read a day/month/year start date and a year-month-day run day or ``today``. Raises ``ValueError``."""
+        run_day = dt.datetime.now(dt.UTC).date().isoformat() if run_day == "today" else run_day
         season = cls(_parse_day(start_date, "%d/%m/%Y", "start date"), _parse_day(run_day, "%Y-%m-%d", "run day"))
         if season.start > season.run_day:
             raise ValueError(f"The start date {start_date} lies after the run day {run_day}.")
@@ -39,8 +40,8 @@ class Season:
 class Load(NamedTuple):
     """A part of a backlog: its number from 1, its ``own`` rows, and all rows that had arrived by its end.
 
-    The ``label`` under which it is recorded holds its row count. So a load is applied again once it
-    has grown, as the last one does whenever more arrives.
+    The ``label`` under which it is recorded holds the number of those rows. So a load is applied
+    again once it or an earlier one has grown, as the last one does whenever more arrives.
     """
 
     number: int
@@ -53,7 +54,7 @@ def plan_loads(backlog: DataFrame, arrived_at: str, borders: Sequence[str]) -> l
     """Cut a backlog into loads at the given UTC dates or times: before the first, between them, and the rest."""
     ends = [*(F.col(arrived_at) < border for border in sorted(map(_parse_instant, borders))), F.lit(True)]
     spans = [by_end & ~by_start for by_start, by_end in pairwise([F.lit(False), *ends])]
-    sizes = backlog.agg(*map(F.count_if, spans)).first()
+    sizes = backlog.agg(*map(F.count_if, ends)).first()
     return [
         Load(number, f"load-{number}-rows-{size}", backlog.where(span), backlog.where(by_end))
         for number, (span, by_end, size) in enumerate(zip(spans, ends, sizes, strict=True), start=1)

@@ -90,12 +90,14 @@ def route_features(route_files: DataFrame, rider: Rider = Rider()) -> DataFrame:
         F.col("step_distance").alias("distance_diff"),
         positive_part("altitude_diff").alias("climb"),
     )
+    form = {name: F.lit(float(value)) for name, value in asdict(rider).items()}
+    # A route is a single text value, so none is too long for a task.
     routes = (
         Series("route_id", light=points, order=("place",))
         .with_changes(grade_diff="grade")
         .with_scans(ascent_meters=RunningSum("climb"))
         .with_row_means(**_GRADE_MEANS)
-        .with_columns(grade_diff=or_zero("grade_diff"), **{name: F.lit(float(x)) for name, x in asdict(rider).items()})
+        .with_columns(grade_diff=or_zero("grade_diff"), **form)
     )
     return routes.rows.select("route_id", "place", *POWER_FEATURES)
 
@@ -135,7 +137,7 @@ def training_features(spark: SparkSession, data_dir: str, fill: Fill = carry_ove
     return usable_rows(ride_features(raw_of_tables(spark, data_dir).join(paired, "left_anti"), fill))
 
 
-def stored_features(spark: SparkSession, data_dir: str, out: str, fill: Fill) -> DataFrame:
+def reported_features(spark: SparkSession, data_dir: str, out: str, fill: Fill) -> DataFrame:
     """The same rows as ``training_features``, by way of ``store_features`` and its report."""
     paired = paired_activities(read_table(spark, data_dir, "planned_workouts"))
     return store_features(raw_of_tables(spark, data_dir), paired, fill, out)
@@ -144,14 +146,14 @@ def stored_features(spark: SparkSession, data_dir: str, out: str, fill: Fill) ->
 @job
 def power_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Prepare features and target for every sample of unplanned rides, with readings carried over gaps."""
-    features = stored_features(spark, data_dir, out or new_folder(spark, "power"), carry_over_gaps)
+    features = reported_features(spark, data_dir, out or new_folder(spark, "power"), carry_over_gaps)
     return features.drop("athlete_id", "place")
 
 
 @job
 def power_features_interpolated(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Prepare features and target for every sample of unplanned rides, with gaps bridged by straight lines."""
-    features = stored_features(spark, data_dir, out or new_folder(spark, "power"), interpolate_gaps)
+    features = reported_features(spark, data_dir, out or new_folder(spark, "power"), interpolate_gaps)
     return features.drop("athlete_id", "place")
 
 

@@ -24,7 +24,8 @@ from chainring.plans.power.features import (
     training_features,
     usable_rows,
 )
-from chainring.plans.power.training import load_model, train_standard_model
+from chainring.plans.power.model_folder import load_model
+from chainring.plans.power.training import train_standard_model
 from chainring.plans.routes.geometry import read_routes
 from chainring.sources.tables import read_table
 from chainring.workspace import checkpoint, new_folder

@@ -139,7 +139,7 @@ def whole_routes(prefixes: DataFrame) -> DataFrame:
 @job
 def gpx_points(spark: SparkSession, data_dir: str, out: str | None = None, gpx_folder: str | None = None) -> DataFrame:
     """Read the routes into one ordered table of track points; unreadable files go to quarantine with a reason."""
-    parsed = checkpoint(parse_routes(on_all_cores(read_routes(spark, data_dir, gpx_folder))))
+    parsed = checkpoint(parse_routes(on_all_cores(read_routes(spark, data_dir, gpx_folder), "route_id")))
     publish(unreadable_routes(parsed), f"{out or new_folder(spark, 'routes')}/quarantine/routes")
     return track_points(parsed)
 

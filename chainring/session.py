@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from chainring.sources import files
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +22,11 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Compressed samples grow about eightfold in memory. Beyond the greatest number of partitions, sorts spill instead.
+_INPUT_BYTES_PER_PARTITION = 32 * 2**20
+_MAX_PARTITIONS = 200_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results are the same in any other session, whatever its time zone."""
@@ -27,6 +34,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_path: str) -> None:
+    """Start shuffles with enough partitions for this input, unless the session names a number itself.
+
+    Adaptive execution merges them again wherever a step needs fewer.
+    """
+    if spark.conf.get(_INITIAL_PARTITIONS, None) is None:
+        needed = min(files.size_of(spark, input_path) // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+        if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            spark.conf.set(_INITIAL_PARTITIONS, needed)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks overlap with another's first."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -41,6 +41,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder; 0 if there is none."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     system, location = _locate(spark, folder)

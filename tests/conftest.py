@@ -14,13 +14,13 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session far from UTC, so that any dependence on the time zone shows. A failed task is tried once more."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -51,6 +51,12 @@ def test_whole_numbers_are_cut_toward_zero(evaluate):
     assert evaluate(numeric.whole("x"), "DOUBLE", [1.9, -1.9, 3e9, NAN]) == [1, -1, None, None]
 
 
+def test_whole_division_rounds_down_or_up_at_any_size(evaluate):
+    numbers = [7, -7, 6, 2**62 + 1, None]
+    assert evaluate(numeric.floor_div("x", 3), "BIGINT", numbers) == [2, -3, 2, (2**62 + 1) // 3, None]
+    assert evaluate(numeric.ceil_div("x", 3), "BIGINT", numbers) == [3, -2, 2, (2**62 + 3) // 3, None]
+
+
 def test_only_plain_decimal_text_is_a_number(evaluate):
     texts = ["12", "-0.5", ".5", "1e3", "NaN", "Infinity", "1d", "0x10", " 1", "1\n", "n/a", ""]
     assert evaluate(numeric.decimal_number("x"), "STRING", texts) == [12, -0.5, 0.5, 1000, *[None] * 8]

@@ -1,5 +1,6 @@
 """Combining sources, the cache, and the ingest and nightly runs."""
 
+import datetime as dt
 import shutil
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from chainring.plans.rides.samples import finite_readings, read_raw
 from chainring.sources.commits import Commits, current, read_published
 from chainring.sources.tables import read_table
 from tests.brute_force import decode_fit, unpack_document
-from tests.building import read_records, write_table
+from tests.building import read_records, table_of, write_table
 from tests.comparing import assert_same, by_key, column, run_sql
 
 
@@ -96,6 +97,15 @@ def test_the_cache_gains_only_what_it_lacks(spark, odd_dir, out):
     assert by_key(cache.read(), "activity_id") == documents
 
 
+def test_documents_that_turn_up_later_enter_the_cache_but_replace_none(spark, out):
+    def open_with(bodies: dict[int, str]) -> dict[int, str]:
+        documents = [{"activity_id": key, "body": body} for key, body in bodies.items()]
+        return dict(open_cache(out, table_of(spark, "activity_blobs", documents)).read().drop("saved_at").collect())
+
+    assert open_with({1: "first"}) == {1: "first"}
+    assert open_with({1: "second", 2: "new"}) == {1: "first", 2: "new"}
+
+
 def test_a_stopped_refresh_keeps_its_finished_waves(spark, odd_dir, out, monkeypatch):
     cache = open_cache(out, read_table(spark, odd_dir, "activity_blobs").limit(0))
     listed = list_activities(read_table(spark, odd_dir, "activity_feed"), Season.parse())
@@ -145,6 +155,11 @@ def test_a_bad_start_date_is_rejected_before_anything_is_written(spark, odd_dir,
     assert not Path(out).exists()
 
 
+def test_the_run_day_can_be_today():
+    before = dt.datetime.now(dt.UTC).date()
+    assert before <= Season.parse("01/01/2020", "today").run_day <= dt.datetime.now(dt.UTC).date()
+
+
 def test_a_night_resumes_at_training_and_is_published_once(spark, data_dir, out, monkeypatch):
     def stop(*_):
         raise InterruptedError

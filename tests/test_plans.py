@@ -5,6 +5,7 @@ import re
 import pytest
 
 from chainring.jobs import all_jobs
+from chainring.plans.power.features import training_features
 from chainring.plans.rides.summary import summary_of_tables
 
 
@@ -41,6 +42,12 @@ def test_all_windows_of_a_ride_share_one_shuffle_and_one_sort(plan_of, name):
     assert plan.count("- Sort [") == 1
 
 
+def test_wellness_reaches_the_power_features_without_a_second_shuffle_of_the_samples(plan_of):
+    above_the_readings = plan_of(training_features).partition("FileScan parquet [activity_id")[0]
+    assert "power#" in above_the_readings.splitlines()[-3]
+    assert shuffles(above_the_readings) == ["hashpartitioning(activity_id, 8)"]
+
+
 @pytest.mark.parametrize("name", ["route_geometry", "route_summary", "route_prefixes", "route_sequences"])
 def test_a_route_is_shuffled_and_parsed_once(plan_of, name):
     plan = plan_of(name)
