@@ -1,6 +1,7 @@
 """Running jobs from the command line."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,11 @@ def test_every_job_says_what_it_does_in_its_first_line():
     assert "ride_ingest" in cli.build_parser().format_help()
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(cli.__file__).parents[1] / "README.md").read_text()
+    assert not [name for name in all_jobs() if f"`{name}`" not in readme]
+
+
 def test_options_reach_the_job_and_the_result_is_saved(spark, odd_dir, out):
     cli.main(["planned_export", odd_dir, "--start-date", "01/04/2025", "--out", out, "--save", f"{out}/result"])
     assert column(read_published(spark, f"{out}/result"), "workout_id") == [1, 2]
