@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainring.functions.columns import ColumnOrName
 from chainring.workspace import checkpoint
 
 MAX_BROADCAST_KEYS = 1_000_000
@@ -19,17 +21,35 @@ def broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
     shuffles both sides as usual.
     """
     stored = checkpoint(narrow_rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+    return _hinted(stored, stored.count())
 
 
-def key_set(rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct values of some key columns, for picking rows out of a larger table."""
-    return broadcast_if_few(rows.select(*columns).distinct())
+@dataclass(frozen=True)
+class KeySet:
+    """Distinct keys for picking rows out of a larger table. They are broadcast if they are few.
 
+    ``in_range`` tells whether a row's id lies between the least and the greatest. Ids mostly rise
+    with time, so Parquet's statistics let this condition skip the older files of a table.
+    """
+
+    keys: DataFrame
+    in_range: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, id_column: ColumnOrName, *other_columns: str) -> KeySet:
+        """The keys of some rows: a whole-number id and any further columns."""
+        keys = checkpoint(rows.select(id_column, *other_columns).distinct())
+        id_name = keys.columns[0]
+        size, least, greatest = keys.agg(F.count("*"), F.min(id_name), F.max(id_name)).first()
+        return cls(_hinted(keys, size), F.col(id_name).between(least, greatest))
 
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys`` in all its columns."""
-    return rows.join(keys, keys.columns, "left_semi")
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return rows.where(self.in_range).join(self.keys, self.keys.columns, "left_semi")
+
+    def omit(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return rows.join(self.keys, self.keys.columns, "left_anti")
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
@@ -45,3 +65,7 @@ def aggregate_joined(joined: DataFrame, keys: Sequence[str], *measures: Column)
     shuffle of the partial results only.
     """
     return joined.groupBy(F.struct(*keys).alias("_key")).agg(*measures).select("_key.*", "*").drop("_key")
+
+
+def _hinted(rows: DataFrame, n_rows: int) -> DataFrame:
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_KEYS else rows

@@ -15,7 +15,7 @@ from chainring.functions.times import seconds_between
 from chainring.jobs import job
 from chainring.models.features import POWER_COLUMNS, POWER_FEATURES, POWER_READINGS
 from chainring.operators.fills import carry_over_gaps, interpolate_gaps
-from chainring.operators.joins import key_set
+from chainring.operators.joins import KeySet
 from chainring.operators.scans import FirstKnown, RunningSum
 from chainring.operators.series import Series
 from chainring.operators.skew import RowsByKey, split_by_key
@@ -77,7 +77,7 @@ def usable_rows(features: DataFrame) -> DataFrame:
 
 def drop_planned(rows: DataFrame, paired: DataFrame) -> DataFrame:
     """Drop the rides that followed a workout: their power was set by the plan, not by the terrain."""
-    return rows.join(key_set(paired, "activity_id"), "activity_id", "left_anti")
+    return KeySet.of(paired, "activity_id").omit(rows)
 
 
 def route_features(route_files: DataFrame, rider: Rider = Rider()) -> DataFrame:

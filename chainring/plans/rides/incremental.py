@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.jobs import job
-from chainring.operators.joins import key_set
+from chainring.operators.joins import KeySet
 from chainring.plans.athletes.wellness import wellness_of_tables
 from chainring.plans.periods import DEFAULT_LOAD_BORDERS, Load, plan_loads
 from chainring.plans.rides.samples import only_readings, ride_series
@@ -31,9 +31,10 @@ def apply_load(store: KeyedTable, load: Load, wellness: DataFrame) -> None:
     """
     if store.has(load.label):
         return
-    touched = key_set(load.own, "activity_id")
-    summary = summarize_rides(ride_series(only_readings(load.so_far, SUMMARY_READINGS), among=touched), wellness)
-    store.upsert(summary.withColumn("last_load", F.lit(load.number)), load.label, touched)
+    touched = KeySet.of(load.own, "activity_id")
+    samples = only_readings(load.so_far.where(touched.in_range), SUMMARY_READINGS)
+    summary = summarize_rides(ride_series(samples, among=touched.keys), wellness)
+    store.upsert(summary.withColumn("last_load", F.lit(load.number)), load.label, touched.keys)
 
 
 @job

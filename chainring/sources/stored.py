@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.operators.frames import rows_at_max, small_frame
-from chainring.operators.joins import having_keys, key_set
+from chainring.operators.joins import KeySet
 from chainring.sources.commits import COMMIT_NAME, Commit, Commits
 from chainring.sources.tables import column_names
 
@@ -91,7 +91,7 @@ class AppendTable(_StoredTable):
         distinct = rows.dropDuplicates(list(key))
         if self.is_new():
             return distinct
-        seen = having_keys(self.read().select(*key), key_set(rows, *key))
+        seen = KeySet.of(rows, *key).pick(self.read().select(*key))
         return distinct.join(seen, list(key), "left_anti")
 
     def read(self, with_label: bool = False) -> DataFrame:
@@ -125,26 +125,27 @@ class KeyedTable(_StoredTable):
         if self.has(label):
             return
         if not self.is_new():
-            stored = self.read(key_set(rows, *self.key)).select(*self.key, F.col(version).alias("_stored"))
+            stored = self.read(KeySet.of(rows, *self.key)).select(*self.key, F.col(version).alias("_stored"))
             rows = rows.join(stored, self.key, "left").where(F.isnull("_stored") | (F.col(version) > F.col("_stored")))
         self.upsert(rows, label)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that match a ``key_set`` of some or all key columns.
+    def read(self, among: KeySet | None = None) -> DataFrame:
+        """The current rows: all, or those ``among`` a set of some or all key columns.
 
-        The keys are picked out as the files are scanned, so the rest of the table is never shuffled.
+        The set is applied as the files are scanned, so the rest of the table is not shuffled.
         The oldest commit, which is mostly the largest, is only filtered by the keys of the later ones.
         """
 
         def scan(commits: Sequence[Commit]) -> DataFrame:
-            return self._scan(commits) if keys is None else having_keys(self._scan(commits), keys)
+            return among.pick(self._scan(commits)) if among else self._scan(commits)
 
         commits = self._live_commits()
         rows = scan(commits[:1])
         if len(commits) > 1:
             changes = scan(commits[1:])
             newest = self._without_replaced(changes) if len(commits) > 2 else changes
-            rows = rows.join(changes.select(*self.key), self.key, "left_anti").unionByName(newest)
+            replaced = changes.select(*self.key) if among else KeySet.of(changes, *self.key).keys
+            rows = rows.join(replaced, self.key, "left_anti").unionByName(newest)
         return rows.where("_present").select(*self.columns)
 
     def versions(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainring.jobs import job
 from chainring.operators.frames import latest
-from chainring.operators.joins import having_keys, key_set
+from chainring.operators.joins import KeySet
 from chainring.plans.athletes.wellness import DAY_KEY, VERSION_KEY, current_days, latest_fitness, undated_rows
 from chainring.session import run_together
 from chainring.sources.stored import AppendTable, KeyedTable
@@ -47,7 +47,7 @@ def stream_current_fitness(spark: SparkSession, data_dir: str, out: str | None =
     def step(batch: DataFrame, label: str) -> None:
         athletes, *_ = run_together(
             spark,
-            lambda: key_set(batch, "athlete_id"),
+            lambda: KeySet.of(batch, "athlete_id"),
             lambda: days.upsert_newer(current_days(batch), "fetched_at", label),
             lambda: quarantine.append(quarantine.unseen(undated_rows(batch), VERSION_KEY), label),
         )
@@ -69,13 +69,13 @@ def stream_workout_pairing(spark: SparkSession, data_dir: str, out: str | None =
         planned, listed = (batch.dropna(subset=table.key).select(*table.columns) for table in (workouts, activities))
         changed_rides, *_ = run_together(
             spark,
-            lambda: key_set(listed, "activity_id").toDF("paired_activity_id"),
+            lambda: KeySet.of(listed, F.col("activity_id").alias("paired_activity_id")),
             lambda: workouts.upsert_newer(latest(planned, workouts.key, "fetched_at"), "fetched_at", label),
             lambda: activities.upsert_newer(latest(listed, activities.key, "fetched_at"), "fetched_at", label),
         )
-        changed = planned.unionByName(having_keys(workouts.versions(), changed_rides))
-        affected = checkpoint(workouts.read(key_set(changed, "workout_id")))
-        their_rides = key_set(affected, "paired_activity_id").toDF("activity_id")
+        changed = planned.unionByName(changed_rides.pick(workouts.versions()))
+        affected = checkpoint(workouts.read(KeySet.of(changed, "workout_id")))
+        their_rides = KeySet.of(affected, F.col("paired_activity_id").alias("activity_id"))
         statuses.upsert(pairing_status(affected, activities.read(their_rides)), label)
 
     calendar, feed = arrivals(spark, data_dir, "planned_workouts"), arrivals(spark, data_dir, "activity_feed")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chainring.functions.numeric import or_zero
 from chainring.jobs import job
-from chainring.operators.joins import having_keys, key_set
+from chainring.operators.joins import KeySet
 from chainring.plans.rides.samples import SAMPLE_KEY, timed_rides, timed_samples
 from chainring.session import run_together
 from chainring.sources.fit import decode_files, file_records, rejected_files
@@ -34,7 +34,7 @@ class Landed:
         """All stored samples of each ``key`` and date that has a fresh one."""
         if self.earlier is None:
             return self.fresh
-        return self.fresh.unionByName(_on_days(self.earlier, key_set(self.fresh, key, "ride_date")))
+        return self.fresh.unionByName(_on_days(self.earlier, KeySet.of(self.fresh, key, "ride_date")))
 
 
 class SampleStore:
@@ -50,7 +50,7 @@ class SampleStore:
             return
         fresh = timed_rides(batch).distinct(["seq"]).rows
         if not self.table.is_new():
-            seen = _on_days(self.table.read(), key_set(timed_samples(batch), "activity_id", "ride_date"))
+            seen = _on_days(self.table.read(), KeySet.of(timed_samples(batch), "activity_id", "ride_date"))
             fresh = fresh.join(seen.select(*SAMPLE_KEY), list(SAMPLE_KEY), "left_anti")
         self.table.append(fresh, label)
 
@@ -127,7 +127,7 @@ def stream_fit_ingest(spark: SparkSession, data_dir: str, out: str | None = None
     return receipts.read()
 
 
-def _on_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+def _on_days(stored: DataFrame, days: KeySet) -> DataFrame:
     """The stored samples of some keys and dates. Dates are few, and as literals they prune the folders."""
-    dates = [row[0] for row in days.select(F.unix_date("ride_date")).distinct().collect()]
-    return having_keys(stored.where(F.unix_date("ride_date").isin(dates)), days)
+    dates = [row[0] for row in days.keys.select(F.unix_date("ride_date")).distinct().collect()]
+    return days.pick(stored.where(F.unix_date("ride_date").isin(dates)))

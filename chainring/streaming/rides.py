@@ -9,7 +9,7 @@ from chainring.functions.columns import is_true
 from chainring.functions.numeric import or_zero, positive_part
 from chainring.functions.times import seconds_between, slot_start
 from chainring.jobs import job
-from chainring.operators.joins import aggregate_joined, broadcast_if_few, key_set
+from chainring.operators.joins import KeySet, aggregate_joined, broadcast_if_few
 from chainring.plans.athletes.wellness import look_up_wellness, wellness_of_tables
 from chainring.plans.rides.samples import ride_series
 from chainring.sources.stored import AppendTable, KeyedTable
@@ -137,7 +137,7 @@ def stream_activity_totals(spark: SparkSession, data_dir: str, out: str | None =
     def step(batch: DataFrame, label: str) -> None:
         landed = samples.land(batch, label)
         days.upsert(summarize_ride_days(landed.touched_days("activity_id")), label)
-        totals.upsert(total_ride_days(days.read(key_set(landed.fresh, "activity_id"))), label)
+        totals.upsert(total_ride_days(days.read(KeySet.of(landed.fresh, "activity_id"))), label)
 
     run_stream(arrivals(spark, data_dir, "ride_samples"), out, step)
     return totals.read()
@@ -175,7 +175,7 @@ def stream_ride_sessions(spark: SparkSession, data_dir: str, out: str | None = N
         if sessions.is_new():
             sessions.upsert(join_into_sessions(fresh), label)
             return
-        known = sessions.read(key_set(fresh, "athlete_id"))
+        known = sessions.read(KeySet.of(fresh, "athlete_id"))
         known = known.withColumns({"first_ts": F.col("session_start"), "last_ts": F.col("session_end")})
         replaced = checkpoint(near_in_time(known, fresh, SESSION_GAP_SECONDS))
         affected = near_in_time(stored, replaced.unionByName(fresh, allowMissingColumns=True))

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from chainring.operators.joins import key_set
+from chainring.operators.joins import KeySet
 from chainring.sources import stored
 from chainring.sources.commits import Commits, current, publish, read_published
 from chainring.sources.stored import AppendTable, KeyedTable
@@ -79,10 +79,20 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, out, monkeypatch, merge_
     assert sorted(table.read().collect()) == [(1, 3), (3, 1), (4, 2), (4, 3)]
     for label in ("fifth", "sixth"):
         table.upsert(frame_of(spark, PAIR, [(6, 1)]), label)
-    asked = key_set(frame_of(spark, "k INT", [(2,), (3,), (5,), (6,)]), "k")
+    asked = KeySet.of(frame_of(spark, "k INT", [(2,), (3,), (5,), (6,)]), "k")
     assert sorted(table.read(asked).collect()) == [(3, 1), (6, 1)]
 
 
+def test_a_key_set_picks_its_rows_and_gives_the_scan_their_range(spark, out, capsys):
+    table = publish(spark.range(100), out)
+    keys = KeySet.of(frame_of(spark, "id BIGINT", [(90,), (93,), (93,), (None,)]), "id")
+    assert column(keys.pick(table), "id") == [90, 93]
+    assert keys.omit(table).count() == 98
+    assert KeySet.of(table.limit(0), "id").pick(table).isEmpty()
+    keys.pick(table).explain()
+    assert "GreaterThanOrEqual(id,90), LessThanOrEqual(id,93)" in capsys.readouterr().out
+
+
 def test_only_a_later_version_replaces_a_stored_row(spark, out):
     table = KeyedTable(spark, out, PAIR, ["k"])
     table.upsert_newer(frame_of(spark, PAIR, [(1, 5), (2, 5)]), "x", "first")
