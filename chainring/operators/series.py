@@ -90,21 +90,26 @@ class Series(RowsByKey):
 
     @property
     def _piece_rows(self) -> int:
-        """The rows in a piece. In a huge series they grow until there are no more pieces than rows in each."""
+        """The rows in a piece. With very many heavy rows they grow until there are no more pieces than rows in each."""
         usual = math.ceil(max_key_rows(self.light.sparkSession) / _PIECES_PER_TASK)
-        return max(usual, math.isqrt(max(self.heavy_counts.values())))
+        return max(usual, math.isqrt(sum(self.heavy_counts.values())))
 
     def _cut_into_pieces(self, heavy: DataFrame, order: Sequence[str]) -> DataFrame:
         numbered = number_rows(heavy, order, within=[self.key]).drop("n_places")
         return numbered.withColumn("_piece", floor_div("place", self._piece_rows))
 
+    def _by_piece(self, heavy: DataFrame) -> DataFrame:
+        """Shuffle by piece into a stated number of tasks, which keeps adaptive execution from merging them again."""
+        n_tasks = math.ceil(sum(self.heavy_counts.values()) / self._piece_rows / _PIECES_PER_TASK)
+        return heavy.repartition(max(n_tasks, heavy.sparkSession.sparkContext.defaultParallelism), self.key, "_piece")
+
     def _look_back(self, columns: Callable[[WindowSpec], dict[str, Column]], reach: int) -> Series:
         """Add window columns that see at most ``reach`` earlier rows."""
 
         def in_pieces(heavy: DataFrame) -> DataFrame:
             overlapping = heavy.withColumn("_piece", F.explode(pieces_reached(self._piece_rows, reach)))
             is_own_row = F.col("_piece") == floor_div("place", self._piece_rows)
-            return overlapping.withColumns(columns(self._within_piece)).where(is_own_row)
+            return self._by_piece(overlapping).withColumns(columns(self._within_piece)).where(is_own_row)
 
         return self.transform(lambda light: light.withColumns(columns(self._in_order)), in_pieces)
 
@@ -118,7 +123,8 @@ class Series(RowsByKey):
             carried[carry] = scan.carried(carry, across_pieces)
             completed[name] = scan.completed(F.col(name), F.col(carry))
         pieces = heavy.groupBy(self.key, "_piece").agg(*aliased(summaries)).withColumns(carried)
-        return heavy.withColumns(own).join(pieces, [self.key, "_piece"], "left").withColumns(completed).drop(*carried)
+        scanned = self._by_piece(heavy).withColumns(own)
+        return scanned.join(pieces, [self.key, "_piece"], "left").withColumns(completed).drop(*carried)
 
     def _swept_means(self, heavy: DataFrame, means: Mapping[str, tuple[str, int]]) -> DataFrame:
         """Time means per piece and instant: a value enters running sums at its time and leaves them a span later."""

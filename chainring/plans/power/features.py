@@ -19,7 +19,7 @@ from chainring.operators.joins import KeySet
 from chainring.operators.scans import FirstKnown, RunningSum
 from chainring.operators.series import Series
 from chainring.operators.skew import RowsByKey, split_by_key
-from chainring.plans.athletes.wellness import FITNESS_FEATURES, wellness_of_tables, with_wellness
+from chainring.plans.athletes.wellness import FITNESS_FEATURES, prepare_wellness, with_wellness
 from chainring.plans.ingest.feeds import paired_activities
 from chainring.plans.rides.samples import SAMPLE_KEY, SAMPLE_ORDER, read_samples, timed_samples
 from chainring.plans.routes.geometry import read_routes, trace_routes
@@ -124,11 +124,12 @@ def store_features(rides: RowsByKey, paired: DataFrame, fill: Fill, out: str) ->
 
 def raw_of_tables(spark: SparkSession, data_dir: str, key: str = "activity_id", only: int | None = None) -> RowsByKey:
     """The timed samples of a data folder with their day's fitness, by key: of all keys, or of ``only`` one."""
-    samples = read_samples(spark, data_dir, POWER_READINGS)
+    samples, feed = read_samples(spark, data_dir, POWER_READINGS), read_table(spark, data_dir, "wellness_days")
     if only is not None:
         samples = samples.where(F.col(key) == only)
+        feed = KeySet.of(samples, "athlete_id").pick(feed)
     by_key = split_by_key(timed_samples(samples), key, census=samples)
-    return with_wellness(by_key, wellness_of_tables(spark, data_dir), FITNESS_FEATURES).drop("ride_date", "hour_of_day")
+    return with_wellness(by_key, prepare_wellness(feed), FITNESS_FEATURES).drop("ride_date", "hour_of_day")
 
 
 def training_features(spark: SparkSession, data_dir: str, fill: Fill = carry_over_gaps) -> DataFrame:
