@@ -9,7 +9,7 @@ the prediction minus the prediction for the mean window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +43,9 @@ def shapley_values(
     return contributions / (2 * pairs)
 
 
-def explain_predictions(model: PowerModel, blocks: DataFrame, means: Sequence[float], pairs: int = 1) -> DataFrame:
+def explain_predictions(model: PowerModel, blocks: DataFrame, pairs: int = 1) -> DataFrame:
     """One row per predicted sample of the rides in ``blocks`` and feature, with its ``contribution`` in watts."""
-    absent = model.feature_scaler.apply(np.array(means)).astype(np.float32)
+    absent = model.feature_scaler.apply(np.array(model.feature_scaler.means)).astype(np.float32)
     base_power = model.watts(np.full((1, model.length, len(absent)), absent))[0]
 
     def explain(batches: Batches) -> Batches:

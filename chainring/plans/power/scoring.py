@@ -11,7 +11,6 @@ from chainring.jobs import job
 from chainring.models.attribution import explain_predictions
 from chainring.models.features import POWER_FEATURES, POWER_TARGET, WINDOW_LENGTH
 from chainring.models.power import PowerModel, TrainingSet, ride_blocks
-from chainring.operators.scaling import STANDARD
 from chainring.operators.sequences import cut_blocks
 from chainring.operators.splits import TEST, in_split
 from chainring.plans.ingest.feeds import paired_activities
@@ -47,18 +46,35 @@ def predict_along_routes(model: PowerModel, route_files: DataFrame, rider: Rider
     return scored.select("route_id", start_no.alias("start_no"), "distance_meters", "grade_5s_avg", "predicted_power")
 
 
+def blocks_to_score(spark: SparkSession, data_dir: str, length: int, activity_id: int | None = None) -> DataFrame:
+    """The blocks of one ride or of all, planned or not. An id without usable samples gives a warning."""
+    features = usable_rows(ride_features(raw_of_tables(spark, data_dir, only=activity_id)))
+    if activity_id is not None and features.isEmpty():
+        samples = read_table(spark, data_dir, "ride_samples").where(F.col("activity_id") == activity_id)
+        problem = "was not found" if samples.isEmpty() else "lacks one of the model's inputs"
+        log.warning("Activity %d %s.", activity_id, problem)
+    return ride_blocks(features, length)
+
+
 @job
 def score_activities(
     spark: SparkSession, data_dir: str, model_folder: str, activity_id: int | None = None
 ) -> DataFrame:
     """Replay one ride, or all, through a saved power model. An id without usable samples gives a warning."""
     model = load_model(spark, model_folder)
-    features = usable_rows(ride_features(raw_of_tables(spark, data_dir, only=activity_id)))
-    if activity_id is not None and features.isEmpty():
-        samples = read_table(spark, data_dir, "ride_samples").where(F.col("activity_id") == activity_id)
-        problem = "was not found" if samples.isEmpty() else "lacks one of the model's inputs"
-        log.warning("Activity %d %s.", activity_id, problem)
-    return replay_rides(model, ride_blocks(features, model.length))
+    return replay_rides(model, blocks_to_score(spark, data_dir, model.length, activity_id))
+
+
+@job
+def explain_activities(
+    spark: SparkSession, data_dir: str, model_folder: str, activity_id: int | None = None, pairs: int = 1
+) -> DataFrame:
+    """Explain a saved power model's predictions on one ride, or all, by the features' Shapley contributions.
+
+    One pair of feature orders is exact for a ridge model. More ``pairs`` refine the estimate for a network.
+    """
+    model = load_model(spark, model_folder)
+    return explain_predictions(model, blocks_to_score(spark, data_dir, model.length, activity_id), pairs)
 
 
 @job
@@ -81,8 +97,7 @@ def score_routes(
 def power_activity_scoring(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train and save a power model on the unplanned rides, then replay all rides through the saved model."""
     out = out or new_folder(spark, "power")
-    features = ride_features(raw_of_tables(spark, data_dir))
-    blocks = checkpoint(ride_blocks(usable_rows(features), WINDOW_LENGTH))
+    blocks = checkpoint(blocks_to_score(spark, data_dir, WINDOW_LENGTH))
     paired = paired_activities(read_table(spark, data_dir, "planned_workouts"))
     train_standard_model(TrainingSet.of_blocks(drop_planned(blocks, paired)), out)
     return replay_rides(load_model(spark, out), blocks)
@@ -102,8 +117,7 @@ def power_feature_attribution(spark: SparkSession, data_dir: str, out: str | Non
     out = out or new_folder(spark, "power")
     data = TrainingSet.of(training_features(spark, data_dir), WINDOW_LENGTH)
     train_standard_model(data, out)
-    means = data.scalers[STANDARD].of_columns(POWER_FEATURES).offsets
-    return explain_predictions(load_model(spark, out), in_split(data.blocks, TEST), means)
+    return explain_predictions(load_model(spark, out), in_split(data.blocks, TEST))
 
 
 @job
