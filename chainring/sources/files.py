@@ -55,6 +55,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that goes when this application ends. A path that exists already is refused."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a new file. An existing one is never overwritten."""
     system, location = _locate(spark, path)

@@ -36,6 +36,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/chainring/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder for intermediate tables. It is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    files.make_temporary_folder(spark, folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there."""
     shared_folder(rows.sparkSession)
