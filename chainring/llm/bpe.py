@@ -191,7 +191,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
         ids = b"".join(_codec(definition.value).encode(text))
         return ids, len(ids) // ID_BYTES
 
-    return with_computed(docs, whole_text(), encode, "token_ids BINARY, n_tokens BIGINT")
+    return with_computed(docs, [whole_text()], encode, "token_ids BINARY, n_tokens BIGINT")
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str | None = None, readable: bool = False) -> DataFrame:
@@ -206,7 +206,7 @@ def decode_ids(rows: DataFrame, tokenizer_path: str | None = None, readable: boo
         blocks = (whole[start : start + _BLOCK_BYTES] for start in range(0, len(whole), _BLOCK_BYTES))
         return ("".join(_codec(definition.value).decode(blocks, readable)),)
 
-    return with_computed(rows, F.col("token_ids"), decode, "decoded STRING")
+    return with_computed(rows, [F.col("token_ids")], decode, "decoded STRING")
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -218,7 +218,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
         blocks = list(codec.encode(text))
         return b"".join(blocks), sum(map(len, blocks)) // ID_BYTES, "".join(codec.decode(blocks))
 
-    return with_computed(docs, whole_text(), there_and_back, "token_ids BINARY, n_tokens BIGINT, decoded STRING")
+    return with_computed(docs, [whole_text()], there_and_back, "token_ids BINARY, n_tokens BIGINT, decoded STRING")
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainring.llm.corpus import document_key, whole_text, with_results, words_of
+from chainring.llm.corpus import document_key, read_documents, whole_text, with_results, words_of
 from chainring.llm.scratch import salt_of, salted_join, stored
 from chainring.llm.spans import let, record
 
@@ -90,6 +90,11 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return with_results(docs, staying.groupBy("document").agg(F.collect_list("number").alias("numbers")), _rebuilt)
 
 
+def deduplicated_texts(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Give every document's text without the lines that nearly repeat an earlier line of the corpus."""
+    return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"), threshold)
+
+
 def _rarity_levels(texts: DataFrame) -> bytes:
     """The level of every word bucket, from counts over all texts."""
     words = texts.select(F.explode(words_of(F.col("text"))).alias("word"))

@@ -8,6 +8,7 @@ hashing for the edit distance", 2019).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -74,15 +75,21 @@ class OrderMinHash:
 
 
 def fingerprint_documents(
-    docs: DataFrame, method: OrderMinHash = OrderMinHash(), text: str = "text", name: str = "fingerprint"
+    docs: DataFrame, names: Mapping[str, str] | None = None, method: OrderMinHash = OrderMinHash()
 ) -> DataFrame:
-    """Add the fingerprint of the column ``text`` under ``name``, without a shuffle.
+    """Add the ``fingerprint`` of ``text``, or that of each column in ``names`` under its new name, without a shuffle.
 
     Equal texts get equal fingerprints, and a null text that of the empty one. Of k-mers that tie in an
     order the first is selected. A task's memory grows with its longest text only. Null ids, repeated
     rows, empty tables and other columns follow the package's rules.
     """
-    return with_computed(docs, whole_text(text), lambda raw: (method.fingerprint(raw.decode()),), f"`{name}` STRING")
+    names = names or {"text": "fingerprint"}
+
+    def fingerprints(*texts: bytes) -> tuple[str, ...]:
+        return tuple(method.fingerprint(text.decode()) for text in texts)
+
+    schema = ", ".join(f"`{name}` STRING" for name in names.values())
+    return with_computed(docs, [whole_text(column) for column in names], fingerprints, schema)
 
 
 def likeness(first: Column, second: Column) -> Column:

@@ -49,7 +49,7 @@ def near_duplicate_groups(
     but for the ``document`` key.
     """
     keyed = docs.select(document_key().alias("document"), "text")
-    hashed = with_computed(keyed, whole_text(), lambda text: (simhash(text, shingle_words),), "key BIGINT")
+    hashed = with_computed(keyed, [whole_text()], lambda text: (simhash(text, shingle_words),), "key BIGINT")
     members = stored(hashed.drop("text"), "fingerprints")
     keys = stored(members.groupBy("key").agg(F.min("document").alias("first")), "distinct-fingerprints")
 

@@ -1,8 +1,8 @@
-"""Running a Python function over a column inside Spark's tasks."""
+"""Running a Python function over columns inside Spark's tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,10 @@ from chainring.workspace import ship_package
 _ROWS_AT_A_TIME = 256
 
 
-def with_computed(rows: DataFrame, source: Column, compute: Callable[[bytes], tuple], schema: str) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` makes of the bytes of ``source``; null counts as no bytes.
+def with_computed(rows: DataFrame, sources: Sequence[Column], compute: Callable[..., tuple], schema: str) -> DataFrame:
+    """Add the columns of ``schema``, which ``compute`` makes of the bytes of each source; null counts as no bytes.
 
-    Only that column travels to Python, and only a few of its rows are Python objects at a time.
+    Only the sources travel to Python, and only a few of their rows are Python objects at a time.
     """
     ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema)
@@ -29,7 +29,8 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[bytes], tu
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_A_TIME):
-                values = batch.slice(start, _ROWS_AT_A_TIME).to_pylist()
-                yield pa.array([compute(value or b"") for value in values], arrow_type)
+                arguments = batch.slice(start, _ROWS_AT_A_TIME).to_pylist()
+                yield pa.array([compute(*values) for values in arguments], arrow_type)
 
-    return with_fields(rows, computed(source.cast("binary")))
+    as_bytes = (F.coalesce(source.cast("binary"), F.lit(b"")) for source in sources)
+    return with_fields(rows, computed(F.array(*as_bytes)))
