@@ -8,15 +8,21 @@ similarity joins for near duplicate detection", 2008; Sandes et al., "Bitmap fil
 
 from __future__ import annotations
 
+import json
+import struct
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chainring.functions.columns import sum_of
 from chainring.llm.corpus import document_key, read_documents, whole_text, with_results, words_of
 from chainring.llm.scratch import salt_of, salted_join, stored
 from chainring.llm.spans import let, record
+from chainring.operators.frames import with_costly_column
 
 # Words are counted in 2 ** RARITY_BITS hash buckets, so the table of rarities has that many bytes for any
 # corpus. Words that share a bucket seem commoner than they are, which costs time and changes no result.
@@ -51,17 +57,15 @@ class _Jaccard:
         return overlap.cast("long") * (above + below) >= both_sizes.cast("long") * above
 
     def possible(self) -> Column:
-        """Whether two postings pass the length, positional and bitmap filters. The second's columns are ``other_*``."""
-        size, other_size = F.col("size"), F.col("other_size")
+        """Whether the postings ``own`` and ``other`` pass the length, positional and bitmap filters."""
+        size, other_size = F.col("own.size"), F.col("other.size")
         both_sizes = size + other_size
         # If this is the lines' first common word, all other common words come after it.
-        words_left = F.least(size - F.col("position"), other_size - F.col("other_position"))
-        # Each bit in which the bitmaps differ takes a word that only one of the lines has.
-        low, high = (F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in ("low_bits", "high_bits"))
+        words_left = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
         return (
             self.reached(F.least(size, other_size), both_sizes)
             & self.reached(words_left, both_sizes)
-            & self.reached(F.shiftright(both_sizes - low - high, 1), both_sizes)
+            & self.reached(F.shiftright(both_sizes - _bitmap_distance(), 1), both_sizes)
         )
 
     def verified(self, line: Column, other_line: Column) -> Column:
@@ -95,9 +99,9 @@ def deduplicated_texts(spark: SparkSession, data_dir: str, threshold: float = 0.
     return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"), threshold)
 
 
-def _rarity_levels(texts: DataFrame) -> bytes:
-    """The level of every word bucket, from counts over all texts."""
-    words = texts.select(F.explode(words_of(F.col("text"))).alias("word"))
+def _rarity_levels(texts: DataFrame) -> Column:
+    """The level of every word bucket, from counts over all texts: a constant array with eight in each number."""
+    words = _lines(texts).select(F.explode(F.split("text", " ")).alias("word"))
     counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count()
     entry = F.col("bucket") * 256 + _level(F.col("count"))
     pages = counts.groupBy(F.floor(F.col("bucket") / _BUCKETS_PER_PAGE)).agg(F.collect_list(entry).alias("entries"))
@@ -105,7 +109,14 @@ def _rarity_levels(texts: DataFrame) -> bytes:
     for page in pages.collect():
         for packed in page.entries:
             levels[packed // 256] = packed % 256
-    return bytes(levels)
+    return F.from_json(F.lit(json.dumps(struct.unpack(f"<{len(levels) // 8}q", levels))), "ARRAY<BIGINT>")
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    """Each line's ``place`` and ``text``, with plain spaces for all white space, at which Spark splits fastest."""
+    spaced = reduce(lambda text, other: F.replace(text, F.lit(other), F.lit(" ")), "\t\v\f\r", F.col("text"))
+    lines = texts.select("document", F.posexplode(F.split(spaced, "\n")).alias("number", "text"))
+    return lines.select(F.struct("document", "number").alias("place"), "text")
 
 
 def _bucket(word_hash: Column) -> Column:
@@ -116,25 +127,22 @@ def _level(count: Column) -> Column:
     return F.floor(F.log2(count) * _LEVELS_PER_DOUBLING)
 
 
-def _sketches(texts: DataFrame, levels: bytes, jaccard: _Jaccard) -> DataFrame:
+def _sketches(texts: DataFrame, levels: Column, jaccard: _Jaccard) -> DataFrame:
     """For each line with a word: its place, a 128-bit hash of its set, its size, its bitmap and its prefix."""
 
     def token(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(levels), _bucket(word_hash).cast("int") + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+        eight = F.coalesce(F.get(levels, F.shiftright(_bucket(word_hash), 3).cast("int")), F.lit(0))
+        level = F.call_function("shiftright", eight, F.shiftleft(word_hash.bitwiseAND(7), 3).cast("int"))
+        return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _LEVEL_SHIFT))
 
-    def parity_bits(bit_of: Column) -> Column:
+    def parity_bits(bit_of: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, token: Column) -> Column:
             return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token), token.bitwiseAND(63).cast("int")))
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    hashes = F.array_distinct(F.transform(words_of(F.col("text")), lambda word: F.xxhash64(word)))
-    ordered = lines.select(
-        F.struct("document", "number").alias("place"),
-        F.explode(F.array(F.sort_array(F.transform(hashes, token)))).alias("tokens"),
-    )
+    hashes = F.array_remove(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
+    ordered = with_costly_column(_lines(texts), "tokens", F.sort_array(F.transform(F.array_distinct(hashes), token)))
     sketches = ordered.where(F.size("tokens") > 0).select(
         "place",
         F.xxhash64("tokens").alias("set_hash"),
@@ -159,13 +167,15 @@ def _postings_with_partners(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     postings = lines.select("line", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("position", "token"))
     crowded = F.shiftright("token", _LEVEL_SHIFT) >= _level(F.lit(CROWDED_COUNT))
     rare = postings.where(~crowded)
-    partner = (F.col("token") == F.col("other_token")) & (F.col("line") != F.col("other_line")) & jaccard.possible()
-    partnered = rare.join(_as_other(rare), partner, "left_semi")
+    another = (F.col("own.token") == F.col("other.token")) & (F.col("own.line") != F.col("other.line"))
+    partnered = rare.alias("own").join(rare.alias("other"), another & jaccard.possible(), "left_semi")
     return partnered.unionByName(postings.where(crowded)).join(lines.select("line", "place"), "line")
 
 
-def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
-    return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
+def _bitmap_distance() -> Column:
+    """The bits in which two bitmaps differ. Each takes a word that only one of the lines has."""
+    halves = ("low_bits", "high_bits")
+    return sum_of(F.bit_count(F.col(f"own.{half}").bitwiseXOR(F.col(f"other.{half}"))) for half in halves)
 
 
 def _texts_of(postings: DataFrame, texts: DataFrame) -> DataFrame:
@@ -176,7 +186,7 @@ def _texts_of(postings: DataFrame, texts: DataFrame) -> DataFrame:
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda one: record(line=one.line, text=lines[one.number])),
     )
-    return texts.join(wanted, "document").dropDuplicates(["document"]).select(F.inline(picked))
+    return texts.join(wanted, "document").select(F.inline(picked)).distinct()
 
 
 def _matched_lines(postings: DataFrame, line_texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -213,16 +223,16 @@ def _candidates(probes: DataFrame, index: DataFrame, reach: int, jaccard: _Jacca
     own_block = F.floor(F.col("slot") / BLOCK_LINES)
     last_block = F.floor((F.least("list_length", F.lit(reach)) - 1) / BLOCK_LINES)
     visits = probes.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
-    blocks = _as_other(index.where(F.col("slot") < reach).withColumn("block", own_block), "token", "block")
-    pairs = salted_join(visits, blocks, ["token", "block"], own_block)
-    low, high = (F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in ("low_bits", "high_bits"))
-    passing = pairs.where(jaccard.possible() & (F.col("other_place") < F.col("place")))
-    return passing.select("line", "other_line", (low + high).alias("distance"))
+    blocks = index.where(F.col("slot") < reach).withColumn("block", own_block)
+    pairs = salted_join(visits.alias("own"), blocks.alias("other"), ["token", "block"], own_block)
+    passing = pairs.where(jaccard.possible() & (F.col("other.place") < F.col("own.place")))
+    return passing.select("own.line", F.col("other.line").alias("other_line"), _bitmap_distance().alias("distance"))
 
 
 def _verify(pairs: DataFrame, line_texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """For each pair its later ``line``, and whether the two are ``similar``."""
-    pairs = salted_join(stored(pairs, "pairs"), _as_other(line_texts), ["other_line"], salt_of("line"))
+    other_texts = line_texts.toDF("other_line", "other_text")
+    pairs = salted_join(stored(pairs, "pairs"), other_texts, ["other_line"], salt_of("line"))
     similar = jaccard.verified(F.col("text"), F.col("other_text"))
     return stored(pairs.join(line_texts, "line").select("line", similar.alias("similar")), "verdicts")
 
