@@ -49,7 +49,7 @@ def best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
             copies = min(room // size, left)
             n_filled = min(bins.n_bins, left // copies)
             insort(by_room, (room - copies * size, Pattern((*bins.runs, (size, copies)), n_filled)))
-            if n_filled < bins.n_bins:
+            if bins.runs and n_filled < bins.n_bins:
                 insort(by_room, (room, Pattern(bins.runs, bins.n_bins - n_filled)))
             left -= copies * n_filled
     return [bins for _, bins in by_room]
