@@ -40,28 +40,28 @@ class OrderMinHash:
 
     def fingerprint(self, text: str) -> str:
         """Eight hex digits for each tuple. A text shorter than ``k``, even an empty one, is a single k-mer."""
-        kmers = self.kmer_hashes(text)
+        kmers = self.numbered_kmers(text)
         signature = np.arange(self.n_hashes, dtype=np.uint64)
         for members in kmers[self.selected_places(kmers)].T:
             signature = _mixed(signature * _ODD + members)
         return (signature >> 32).astype(">u4").tobytes().hex()
 
-    def kmer_hashes(self, text: str) -> np.ndarray:
-        """A hash of each k-mer, in text order."""
+    def numbered_kmers(self, text: str) -> np.ndarray:
+        """A hash of each k-mer and its occurrence number, in text order."""
         points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64) + 1
         hashes = np.zeros(max(len(points) - self.k + 1, 1), np.uint64)
         for offset in range(min(self.k, len(points))):
             hashes += points[offset : offset + len(hashes)]
             hashes *= _ODD
-        return hashes
+        return _mixed(_mixed(hashes) + occurrence_numbers(hashes))
 
     def selected_places(self, kmers: np.ndarray) -> np.ndarray:
-        """For each random order, the ascending places of its least occurrence-numbered k-mers."""
-        numbered = (_mixed(_mixed(kmers) + occurrence_numbers(kmers)) >> 32).astype(np.uint32) | 1
+        """For each random order, the ascending places of its least numbered k-mers."""
+        keys = (kmers >> 32).astype(np.uint32) | 1
         places = np.empty((self.n_hashes, min(self.tuple_size, len(kmers))), np.intp)
         step = max(_RANKS_AT_A_TIME // len(kmers), 1)
         for first in range(0, self.n_hashes, step):
-            ranks = self._multipliers[first : first + step, None] * numbered
+            ranks = self._multipliers[first : first + step, None] * keys
             for chosen in places[first : first + step].T:
                 chosen[:] = ranks.argmin(axis=1)
                 ranks[np.arange(len(ranks)), chosen] = 2**32 - 1
