@@ -2,12 +2,15 @@
 
 A forest with fewer trees, less depth or more rows needed to split is a part of the fully grown one.
 So one forest per fold is grown, and all 27 settings of the grid are read off it.
+
+Trees are never limited in size, so they grow with the data, and Spark ML holds what it grows in one
+process. So a forest is grown a group of trees at a time, kept in Parquet, and scored group by group.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from typing import NamedTuple
@@ -24,19 +27,18 @@ from chainring.functions.numeric import or_zero
 from chainring.models.features import DURATION_LABEL, FOREST
 from chainring.models.linear import standardization
 from chainring.operators.moments import Moments
-from chainring.operators.reduction import Batches, as_matrix
-from chainring.operators.splits import SEED
-from chainring.workspace import new_folder, ship_package
+from chainring.operators.reduction import Batches, as_lists, as_matrix
+from chainring.operators.splits import FOLDS, SEED
+from chainring.workspace import checkpoint, scratch_folder, ship_package
 
 # The grid: numbers of trees, greatest depths (None for no limit), and rows that a node needs to be split.
 TREE_COUNTS = (50, 100, 200)
 DEPTHS = (10, 20, None)
 MIN_SPLIT_ROWS = (2, 5, 10)
 
-# Without a depth limit a forest would grow with the data, and Spark ML holds it in the memory of one process.
-# So a leaf of such a forest must hold at least one row in this many.
-MAX_LEAVES_SETTING = "spark.chainring.forest.maxLeaves"
-DEFAULT_MAX_LEAVES = 256
+# The most nodes that are grown, collected or broadcast at a time. A job that needs more stops and says so.
+MAX_NODES_SETTING = "spark.chainring.forest.maxNodes"
+DEFAULT_MAX_NODES = 20_000_000
 
 _SPARK_MAX_DEPTH = 30
 # Every partition sends statistics for every open node, so small partitions cost more than they gain.
@@ -98,20 +100,24 @@ class ForestModel:
             level = np.concatenate([self.low[level], self.high[level]])
         return replace(self, roots=roots, feature=feature)
 
-    def to_trees(self) -> list[list[dict]]:
-        """The trees as lists of nodes, root first, in the layout of saved models."""
-        trees = []
-        for root in self.roots:
-            reached, nodes = [root], []
-            for at in reached:
-                if self.feature[at] == _LEAF:
-                    nodes.append({"seconds": self.seconds[at]})
-                else:
-                    children = {"low": len(reached), "high": len(reached) + 1}
-                    nodes.append({"feature": self.feature[at], "threshold": self.threshold[at], **children})
-                    reached += [self.low[at], self.high[at]]
-            trees.append(nodes)
-        return trees
+    def to_trees(self) -> pa.ListArray:
+        """The trees as lists of the nodes that can be reached, root first, in the layout of saved models."""
+        reached, level = np.zeros(len(self.feature), bool), self.roots
+        while len(level):
+            reached[level] = True
+            level = level[self.feature[level] != _LEAF]
+            level = np.concatenate([self.low[level], self.high[level]])
+        kept, new_place = np.flatnonzero(reached), np.cumsum(reached) - 1
+        offsets = np.append(new_place[self.roots], len(kept))
+        own_root, is_leaf = np.repeat(offsets[:-1], np.diff(offsets)), self.feature[kept] == _LEAF
+        fields = {
+            "feature": pa.array(self.feature[kept], pa.int32(), is_leaf),
+            "threshold": pa.array(self.threshold[kept], mask=is_leaf),
+            "low": pa.array(new_place[self.low[kept]] - own_root, pa.int32(), is_leaf),
+            "high": pa.array(new_place[self.high[kept]] - own_root, pa.int32(), is_leaf),
+            "seconds": pa.array(self.seconds[kept], mask=~is_leaf),
+        }
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
     @classmethod
     def from_trees(cls, means: np.ndarray, scales: np.ndarray, trees: pa.ListArray) -> ForestModel:
@@ -124,9 +130,47 @@ class ForestModel:
         return cls(means, scales, roots, feature, threshold, root_of_node + low, root_of_node + high, seconds)
 
 
-def max_leaves(spark: SparkSession) -> int:
-    """The most leaves that a tree without a depth limit can get."""
-    return int(spark.conf.get(MAX_LEAVES_SETTING, str(DEFAULT_MAX_LEAVES)))
+@dataclass(frozen=True)
+class StoredForest:
+    """A fully grown forest whose groups of trees lie in Parquet, one ``folders`` entry each."""
+
+    spark: SparkSession
+    means: np.ndarray
+    scales: np.ndarray
+    folders: Sequence[str]
+
+    def __iter__(self) -> Iterator[ForestModel]:
+        """The groups, read one at a time."""
+        return (_read_nodes(self.spark, f"{folder}/data", self.means, self.scales) for folder in self.folders)
+
+    def load(self, setting: ForestSetting) -> ForestModel:
+        """The forest of one setting. Raises ``ValueError`` if it has more nodes than a process may hold."""
+        trees, n_nodes = [], 0
+        for group in self:
+            wanted = setting.n_trees - sum(map(len, trees))
+            if wanted <= 0:
+                break
+            trees.append(group.cut_to(setting._replace(n_trees=wanted)).to_trees())
+            n_nodes += len(trees[-1].values)
+            require_room(self.spark, n_nodes, f"The forest {setting}")
+        return ForestModel.from_trees(self.means, self.scales, pa.concat_arrays(trees))
+
+
+def require_room(spark: SparkSession, n_nodes: int, what: str) -> int:
+    """How many times so many nodes fit a process. Raises ``ValueError`` if not even once."""
+    limit = int(spark.conf.get(MAX_NODES_SETTING, str(DEFAULT_MAX_NODES)))
+    if n_nodes > limit:
+        raise ValueError(
+            f"{what} needs room for {n_nodes} nodes or more, but {MAX_NODES_SETTING} is {limit}. "
+            "Raise it together with the memory of Spark's processes; the model is never shrunk to fit."
+        )
+    return limit // max(n_nodes, 1)
+
+
+def trees_per_group(spark: SparkSession, n_rows: int, max_depth: int | None = None) -> int:
+    """How many trees can grow at once, beside as many for each fold, even if every row gets its own leaf."""
+    most_nodes = 2 * min(n_rows, 2 ** (max_depth or _SPARK_MAX_DEPTH))
+    return require_room(spark, most_nodes * (FOLDS + 1), f"Growing trees on {n_rows} rows")
 
 
 def fit_spark_forest(
@@ -136,6 +180,7 @@ def fit_spark_forest(
     max_depth: int | None = None,
     min_leaf_rows: int = 1,
     min_partitions: int = _MIN_PARTITIONS,
+    seed: int = SEED,
 ) -> RandomForestRegressionModel:
     """Grow a forest on ``rows``, standardised by their ``moments``. Every feature is eligible at every split."""
     means, scales = (values.tolist() for values in standardization(moments))
@@ -148,52 +193,70 @@ def fit_spark_forest(
         numTrees=n_trees,
         maxDepth=max_depth or _SPARK_MAX_DEPTH,
         minInstancesPerNode=min_leaf_rows,
-        minWeightFractionPerNode=0.0 if max_depth else 1 / max_leaves(rows.sparkSession),
         featureSubsetStrategy="all",
         cacheNodeIds=True,
-        seed=SEED,
+        seed=seed,
     )
     return regressor.fit(arranged.select(array_to_vector(scaled).alias("features"), DURATION_LABEL))
 
 
-def grow_forest(rows: DataFrame, moments: Moments, n_trees: int, **options: int) -> ForestModel:
-    """``fit_spark_forest`` as a model that can be cut back. Spark ML shows its nodes only in saved form."""
-    folder = new_folder(rows.sparkSession, "forest")
-    fit_spark_forest(rows, moments, n_trees, **options).save(folder)
-    return _read_nodes(rows.sparkSession, f"{folder}/data", *standardization(moments))
+def grow_forest(rows: DataFrame, moments: Moments, n_trees: int, group_size: int, **options: int) -> StoredForest:
+    """``fit_spark_forest`` in groups of trees. Spark ML shows their nodes only in saved form."""
+    folder = scratch_folder(rows.sparkSession, "forest")
+    firsts = range(0, n_trees, group_size)
+    for first in firsts:
+        group = fit_spark_forest(rows, moments, min(group_size, n_trees - first), seed=SEED + first, **options)
+        group.save(f"{folder}/{first}")
+    return StoredForest(rows.sparkSession, *standardization(moments), [f"{folder}/{first}" for first in firsts])
+
+
+def held_out_forest_errors(
+    rows: DataFrame, forests: Mapping[int, Iterable[ForestModel]]
+) -> dict[ForestSetting, list[float]]:
+    """Per setting of the grid, the MSE of each ``fold`` of the rows under the forest grown without it.
+
+    The forests come in equal groups. Each row adds up its trees' predictions, so only one group per fold
+    is broadcast at a time.
+    """
+    scored = rows.select("fold", "features", DURATION_LABEL, F.array_repeat(F.lit(0.0), len(FOREST_GRID)).alias("sums"))
+    n_trees = 0
+    for groups in zip(*forests.values(), strict=True):
+        scored = _with_trees_added(scored, dict(zip(forests, groups)), n_trees)
+        n_trees += len(groups[0].roots)
+    errors = (
+        F.col("sums")[place] / min(setting.n_trees, n_trees) - F.col(DURATION_LABEL)
+        for place, setting in enumerate(FOREST_GRID)
+    )
+    mses = dict(scored.groupBy("fold").agg(F.array(*(F.avg(error * error) for error in errors))).collect())
+    return {setting: [mses[fold][place] for fold in forests] for place, setting in enumerate(FOREST_GRID)}
 
 
-def held_out_forest_errors(rows: DataFrame, forests: Mapping[int, ForestModel]) -> dict[ForestSetting, list[float]]:
-    """Per setting of the grid, the MSE of each ``fold`` of the rows under the forest grown without it."""
-    ship_package(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(forests)
+def _with_trees_added(scored: DataFrame, groups: Mapping[int, ForestModel], n_before: int) -> DataFrame:
+    """Add to each row's ``sums`` what its fold's group predicts under each setting. ``n_before`` trees came before."""
+    ship_package(scored.sparkSession)
+    shared = scored.sparkSession.sparkContext.broadcast(groups)
 
-    def squared_errors(batches: Batches) -> Batches:
+    def add(batches: Batches) -> Batches:
         for batch in batches:
             for fold in pc.unique(batch["fold"]).to_pylist():
                 part = batch.filter(pc.equal(batch["fold"], fold))
-                sums = _squared_errors(shared.value[fold], as_matrix(part["features"]), part[DURATION_LABEL].to_numpy())
-                found = [{"setting": i, "fold": fold, "n": len(part), "error": error} for i, error in enumerate(sums)]
-                yield pa.RecordBatch.from_pylist(found)
+                sums = as_matrix(part["sums"]) + _tree_sums(shared.value[fold], as_matrix(part["features"]), n_before)
+                yield part.drop_columns("sums").append_column("sums", as_lists(sums))
 
-    partial = rows.select("fold", "features", DURATION_LABEL).mapInArrow(
-        squared_errors, "setting BIGINT, fold BIGINT, n BIGINT, error DOUBLE"
-    )
-    found = partial.groupBy("setting", "fold").agg((F.sum("error") / F.sum("n")).alias("mse")).collect()
-    mses = {(row.setting, row.fold): row.mse for row in found}
-    return {setting: [mses[i, fold] for fold in forests] for i, setting in enumerate(FOREST_GRID)}
+    try:
+        return checkpoint(scored.mapInArrow(add, scored.schema))
+    finally:
+        shared.unpersist()
 
 
-def _squared_errors(forest: ForestModel, features: np.ndarray, labels: np.ndarray) -> list[float]:
-    sums = dict.fromkeys(FOREST_GRID, 0.0)
+def _tree_sums(group: ForestModel, features: np.ndarray, n_before: int) -> np.ndarray:
+    sums = {}
     for max_depth, min_split_rows in product(DEPTHS, MIN_SPLIT_ROWS):
-        cut = forest.cut_to(ForestSetting(max(TREE_COUNTS), max_depth, min_split_rows))
-        for chunk, actual in zip(_chunks(features), _chunks(labels)):
-            by_tree = cut.by_tree(chunk)
-            for n_trees in TREE_COUNTS:
-                errors = by_tree[:, :n_trees].mean(axis=1) - actual
-                sums[ForestSetting(n_trees, max_depth, min_split_rows)] += float(errors @ errors)
-    return list(sums.values())
+        cut = group.cut_to(ForestSetting(len(group.roots), max_depth, min_split_rows))
+        by_tree = np.concatenate([cut.by_tree(chunk) for chunk in _chunks(features)])
+        for n_trees in TREE_COUNTS:
+            sums[n_trees, max_depth, min_split_rows] = by_tree[:, : max(n_trees - n_before, 0)].sum(axis=1)
+    return np.column_stack([sums[setting] for setting in FOREST_GRID])
 
 
 def _read_nodes(spark: SparkSession, path: str, means: np.ndarray, scales: np.ndarray) -> ForestModel:

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from chainring.models.features import DURATION_FEATURES, FOREST
-from chainring.models.forest import ForestModel
+from chainring.models.forest import ForestModel, require_room
 from chainring.models.linear import LinearModel
-from chainring.operators.frames import small_frame
 from chainring.operators.reduction import Batches, as_matrix
 from chainring.sources.tables import MODEL_SCHEMA
 from chainring.workspace import ship_package
@@ -25,23 +26,25 @@ DurationModel = LinearModel | ForestModel
 _SCHEMA = f"{MODEL_SCHEMA}, feature_names ARRAY<STRING>"
 
 
-def model_record(model: DurationModel) -> dict:
-    """A model as a row in the layout of saved models."""
-    record = {"model": model.name, "means": model.means, "scales": model.scales}
-    if isinstance(model, ForestModel):
-        return record | {"trees": model.to_trees()}
-    return record | {"intercept": model.intercept, "weights": model.weights}
+def model_record(model: LinearModel) -> dict:
+    """A linear model as a row in the layout of saved models."""
+    return _scaler_record(model) | {"intercept": model.intercept, "weights": model.weights}
 
 
 def save_models(spark: SparkSession, models: Sequence[DurationModel], folder: str) -> None:
     """Write the models, with their scalers and feature order, to ``folder/models``."""
-    records = [model_record(model) | {"feature_names": DURATION_FEATURES} for model in models]
-    small_frame(spark, records, _SCHEMA).write.parquet(f"{folder}/models")
+    struct = StructType.fromDDL(_SCHEMA)
+    schema = to_arrow_schema(struct)
+    rows = pa.concat_tables([schema.empty_table(), *(_as_row(model, schema) for model in models)])
+    spark.createDataFrame(rows.combine_chunks(), struct).write.parquet(f"{folder}/models")
 
 
 def load_models(spark: SparkSession, folder: str) -> list[DurationModel]:
-    """The models that ``save_models`` wrote. Models made for another feature order are refused."""
-    stored = spark.read.schema(_SCHEMA).parquet(f"{folder}/models").toArrow().sort_by("model")
+    """The models that ``save_models`` wrote. Those for another feature order, or too large to hold, are refused."""
+    saved = spark.read.schema(_SCHEMA).parquet(f"{folder}/models")
+    n_nodes = saved.select(F.explode("trees").alias("tree")).agg(F.sum(F.size("tree"))).first()[0]
+    require_room(spark, n_nodes or 0, f"The forest in {folder}")
+    stored = saved.toArrow().sort_by("model")
     models = []
     for row in stored.to_struct_array() if len(stored) else []:
         name = row["model"].as_py()
@@ -69,3 +72,15 @@ def score_with_models(rows: DataFrame, models: Sequence[DurationModel]) -> DataF
 
     added = [StructField("model", StringType()), StructField("predicted_seconds", DoubleType())]
     return rows.mapInArrow(score, StructType([*rows.schema, *added]))
+
+
+def _scaler_record(model: DurationModel) -> dict:
+    return {"model": model.name, "means": model.means, "scales": model.scales, "feature_names": DURATION_FEATURES}
+
+
+def _as_row(model: DurationModel, schema: pa.Schema) -> pa.Table:
+    if isinstance(model, LinearModel):
+        return pa.Table.from_pylist([model_record(model)], schema)
+    trees = pa.ListArray.from_arrays([0, len(model.roots)], model.to_trees()).cast(schema.field("trees").type)
+    row = pa.Table.from_pylist([_scaler_record(model)], schema)
+    return row.set_column(schema.get_field_index("trees"), "trees", trees)

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from chainring.functions.errors import error_measures
 from chainring.jobs import job
 from chainring.models.features import DURATION_FEATURES, DURATION_LABEL
-from chainring.models.forest import TREE_COUNTS, fit_spark_forest, grow_forest, held_out_forest_errors, max_leaves
+from chainring.models.forest import (
+    TREE_COUNTS,
+    ForestSetting,
+    fit_spark_forest,
+    grow_forest,
+    held_out_forest_errors,
+    trees_per_group,
+)
 from chainring.models.linear import LINEAR_GRIDS, fit_linear, fold_scores, held_out_errors, lasso, other_folds, ridge
 from chainring.models.pooled import DurationModel, save_models, score_with_models
 from chainring.operators.frames import small_frame
@@ -56,12 +63,12 @@ def tune_models(rows: DataFrame) -> list[TunedModel]:
         return []
     moments = Moments.merge(folds.values())
 
-    grow = partial(grow_forest, n_trees=max(TREE_COUNTS), min_partitions=2)
+    group_size = trees_per_group(rows.sparkSession, moments.n)
+    grow = partial(grow_forest, n_trees=max(TREE_COUNTS), group_size=group_size, min_partitions=2)
     per_fold = [partial(grow, rows.where(F.col("fold") != fold), others) for fold, others in other_folds(folds).items()]
     forest, *fold_forests = run_together(rows.sparkSession, partial(grow, rows, moments), *per_fold)
     setting, mses = _lowest_mean(held_out_forest_errors(rows, dict(zip(folds, fold_forests))))
-    params = setting._asdict() | {"max_leaves": max_leaves(rows.sparkSession)}
-    tuned = [TunedModel(forest.cut_to(setting), moments.n, params, fold_scores(folds, mses))]
+    tuned = [TunedModel(forest.load(setting), moments.n, setting._asdict(), fold_scores(folds, mses))]
 
     for grid in LINEAR_GRIDS:
         penalty, mses = _lowest_mean(held_out_errors(folds, grid))
@@ -75,8 +82,10 @@ def fit_timing_models(rows: DataFrame) -> list[DurationModel]:
     if moments is None:
         return []
     # With five rows in each leaf, a node needs ten to be split.
-    forest = grow_forest(rows, moments, n_trees=50, max_depth=10, min_leaf_rows=5)
-    return [forest, fit_linear(moments, lasso(1.0)), fit_linear(moments, ridge(1.0))]
+    setting = ForestSetting(n_trees=50, max_depth=10, min_split_rows=10)
+    group_size = trees_per_group(rows.sparkSession, moments.n, setting.max_depth)
+    forest = grow_forest(rows, moments, setting.n_trees, group_size, max_depth=setting.max_depth, min_leaf_rows=5)
+    return [forest.load(setting), fit_linear(moments, lasso(1.0)), fit_linear(moments, ridge(1.0))]
 
 
 def save_run(spark: SparkSession, tuned: Sequence[TunedModel], trained_at: dt.datetime, folder: str) -> None:

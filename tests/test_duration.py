@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from chainring.models.features import DURATION_FEATURES
 from chainring.models.forest import (
-    DEFAULT_MAX_LEAVES,
     FOREST_GRID,
+    MAX_NODES_SETTING,
+    MIN_SPLIT_ROWS,
     ForestSetting,
     fit_spark_forest,
     grow_forest,
     held_out_forest_errors,
+    trees_per_group,
 )
 from chainring.models.linear import LINEAR_GRIDS, fit_linear
 from chainring.models.personal import score_with_own_models, unusable_models, usable_models
@@ -56,7 +58,8 @@ def moments(table) -> Moments:
 
 @pytest.fixture(scope="module")
 def forest(rows, moments):
-    return grow_forest(rows, moments, n_trees=4)
+    [only_group] = grow_forest(rows, moments, n_trees=4, group_size=4)
+    return only_group
 
 
 def as_arrays(table: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -162,13 +165,35 @@ def test_cutting_a_forest_stops_splits_of_small_nodes(forest):
 
 
 def test_every_forest_setting_is_scored_on_every_fold(rows, forest, table):
-    errors = held_out_forest_errors(rows.withColumn("fold", F.col("activity_id") % 2), {0: forest, 1: forest})
+    errors = held_out_forest_errors(rows.withColumn("fold", F.col("activity_id") % 2), {0: [forest], 1: [forest]})
     assert list(errors) == FOREST_GRID and len(errors) == 27
     for setting, found in errors.items():
         folds = [as_arrays(table[table.activity_id % 2 == fold]) for fold in (0, 1)]
         assert found == pytest.approx([np.mean((forest.cut_to(setting).predict(x) - y) ** 2) for x, y in folds])
 
 
+def test_trees_grow_in_full_on_many_rows_and_are_scored_group_by_group(spark, configure):
+    # Made-up rides whose labels all differ, so that only a leaf of one ride is pure.
+    features = F.array(*(F.xxhash64("id", F.lit(place)) / 2.0**63 for place in range(14)))
+    keys = (F.col("id").alias(name) for name in ("activity_id", "ride_date", "athlete_id"))
+    many = spark.range(2000).select(*keys, features.alias("features"), (features[0] + features[1]).alias("duration_seconds"))
+    x, y = as_arrays(many.toPandas())
+    grown = grow_forest(many, Moments.of(np.column_stack([x, y])), n_trees=3, group_size=2)
+    assert [len(group.roots) for group in grown] == [2, 1]
+
+    errors, leaves = held_out_forest_errors(many.withColumn("fold", F.lit(0)), {0: grown}), []
+    for setting in (ForestSetting(50, None, n) for n in MIN_SPLIT_ROWS):
+        model = grown.load(setting)
+        assert errors[setting] == pytest.approx([np.mean((model.predict(x) - y) ** 2)])
+        leaves.append((model.feature < 0).sum() / 3)
+    assert leaves[0] > 1100 > leaves[1] > leaves[2] > 256
+
+    configure({MAX_NODES_SETTING: 3000})
+    for too_large in (lambda: grown.load(ForestSetting(3, None, 2)), lambda: trees_per_group(spark, 2000)):
+        with pytest.raises(ValueError, match="never shrunk"):
+            too_large()
+
+
 def test_reloaded_models_predict_as_before_in_python_and_in_sql(spark, rows, moments, forest, out):
     table = rows.toArrow().to_pandas().sort_values(["ride_date", "activity_id"])
     models = [fit_linear(moments, LINEAR_GRIDS[0][0]), forest.cut_to(ForestSetting(3, 10, 5))]
@@ -185,8 +210,10 @@ def test_training_publishes_models_that_time_a_gpx_file(spark, data_dir, tmp_pat
     metrics = by_key(duration_training(spark, data_dir, out), "model")
     assert metrics.keys() == {"RandomForest", "Lasso", "Ridge", "ElasticNet"}
     assert len({row["trained_at"] for row in metrics.values()}) == 1
-    choices = [setting._asdict() | {"max_leaves": DEFAULT_MAX_LEAVES} for setting in FOREST_GRID]
-    assert json.loads(metrics["RandomForest"]["best_params"]) in choices
+    chosen = ForestSetting(**json.loads(metrics["RandomForest"]["best_params"]))
+    saved = spark.read.parquet(f"{current(spark, f'{out}/duration_models')}/models").where("trees IS NOT NULL")
+    n_trees, levels = usable_models(saved).select(F.size("trees"), "levels").first()
+    assert chosen in FOREST_GRID and n_trees == chosen.n_trees and levels <= (chosen.max_depth or 30) + 1
     for row in metrics.values():
         assert row["n_rows"] == len(table)
         assert 0.6 < row["r2_score_mean"] < 0.99
