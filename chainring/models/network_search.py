@@ -29,6 +29,8 @@ class NetworkSearch:
     Every trial has its own checkpoints under ``checkpoint_path``, from which the next rung goes on.
     """
 
+    n_rungs = len(_RUNG_EPOCHS)
+
     def __init__(self, data: TrainingSet, checkpoint_path: str, max_layers: int, max_units: int, seed: int = SEED):
         self.data = data
         self.checkpoint_path = checkpoint_path
