@@ -12,6 +12,7 @@ from chainring.functions.columns import ColumnOrName
 from chainring.workspace import checkpoint
 
 MAX_BROADCAST_KEYS = 1_000_000
+SALTS = 256
 
 
 def broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
     shuffles both sides as usual.
     """
     stored = checkpoint(narrow_rows)
-    return _hinted(stored, stored.count())
+    return hinted(stored, stored.count())
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class KeySet:
         keys = checkpoint(rows.select(id_column, *other_columns).distinct())
         id_name = keys.columns[0]
         size, least, greatest = keys.agg(F.count("*"), F.min(id_name), F.max(id_name)).first()
-        return cls(_hinted(keys, size), F.col(id_name).between(least, greatest))
+        return cls(hinted(keys, size), F.col(id_name).between(least, greatest))
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
@@ -67,5 +68,22 @@ def aggregate_joined(joined: DataFrame, keys: Sequence[str], *measures: Column)
     return joined.groupBy(F.struct(*keys).alias("_key")).agg(*measures).select("_key.*", "*").drop("_key")
 
 
-def _hinted(rows: DataFrame, n_rows: int) -> DataFrame:
+def salt_of(*columns: ColumnOrName) -> Column:
+    """One of ``SALTS`` numbers, the same each time a task runs."""
+    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
+    """Join rows of which very many may share a key with a table that has few rows per key.
+
+    The rows of a key are spread by ``salt``, and the table's rows are copied only to the salts that
+    occur with their key. ``rows`` is read twice, so it should be stored or cheap.
+    """
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def hinted(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Narrow rows that have been counted, marked for a broadcast if they are few."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_KEYS else rows

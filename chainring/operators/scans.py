@@ -89,6 +89,19 @@ class FirstKnown(Scan):
         return carried
 
 
+class Greatest(Scan):
+    """The greatest value of the whole series."""
+
+    def over(self, in_order: WindowSpec) -> Column:
+        return F.max(self.column).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def summary(self) -> Column:
+        return F.max(self.column)
+
+    def completed(self, own: Column, carried: Column) -> Column:
+        return carried
+
+
 def place_if_known(column: str) -> Column:
     """A row's ``place`` in its series, or null if it has no value in ``column``."""
     return F.when(F.isnotnull(column), F.col("place"))

@@ -16,15 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chainring.functions.columns import aliased
+from chainring.functions.columns import aliased, sum_of
 from chainring.functions.numeric import floor_div, or_zero
 from chainring.operators.ranking import number_rows
-from chainring.operators.scans import RunningSum, Scan
+from chainring.operators.scans import Scan
 from chainring.operators.skew import RowsByKey, Step, max_key_rows
 
 # Pieces are this much smaller than a task could take, so that they hash evenly over the tasks.
 _PIECES_PER_TASK = 8
-# Spark sums a sliding frame anew for every row. Longer frames are taken as a difference of two running sums.
+# Spark sums a sliding frame anew for every row. Longer frames are put together from two running sums.
 _MAX_SLIDING_SECONDS = 30
 _SECOND_MICROS = 1_000_000
 
@@ -56,6 +56,14 @@ class Series(RowsByKey):
 
         return self._look_back(changes, reach=1)
 
+    def with_earlier(self, **lists: tuple[str, int]) -> Series:
+        """Add lists of the non-null values of ``(column, n)`` in the n rows before each row, oldest first."""
+
+        def earlier(in_order: WindowSpec) -> dict[str, Column]:
+            return {name: F.collect_list(column).over(in_order.rowsBetween(-n, -1)) for name, (column, n) in lists.items()}
+
+        return self._look_back(earlier, reach=max(n for _, n in lists.values()))
+
     def with_row_means(self, **means: tuple[str, int]) -> Series:
         """Add means of ``(column, n)`` over the last n rows, the current one included. Nulls are skipped."""
 
@@ -67,12 +75,23 @@ class Series(RowsByKey):
     def with_time_means(self, time: str, **means: tuple[str, int]) -> Series:
         """Add means of ``(column, seconds)`` over the rows later than that long before a row and not later than it."""
         by_time = Window.partitionBy(self.key).orderBy("_micros")
-        direct = {name: _time_mean(column, seconds, by_time) for name, (column, seconds) in means.items()}
-        with_means = self.with_columns(_micros=F.unix_micros(time)).transform(
-            lambda light: light.withColumns(direct),
-            lambda heavy: heavy.join(self._swept_means(heavy, means), [self.key, "_piece", "_micros"]),
-        )
-        return with_means.drop("_micros")
+        sliding = {
+            name: F.avg(column).over(by_time.rangeBetween(1 - seconds * _SECOND_MICROS, 0))
+            for name, (column, seconds) in means.items()
+            if seconds <= _MAX_SLIDING_SECONDS
+        }
+
+        def of_rows(light: DataFrame) -> DataFrame:
+            light = light.withColumns(sliding)
+            for name, (column, seconds) in means.items():
+                if name not in sliding:
+                    light = self._with_span_mean(light, name, F.col(column), F.isnotnull(column).cast("int"), seconds)
+            return light
+
+        def of_instants(heavy: DataFrame) -> DataFrame:
+            return heavy.join(self._means_by_instant(heavy, means), [self.key, "_piece", "_micros"])
+
+        return self.with_columns(_micros=F.unix_micros(time)).transform(of_rows, of_instants).drop("_micros")
 
     def with_scans(self, **scans: Scan) -> Series:
         """Add running sums and nearest known values, however far away those lie."""
@@ -92,7 +111,7 @@ class Series(RowsByKey):
     def _piece_rows(self) -> int:
         """The rows in a piece. With very many heavy rows they grow until there are no more pieces than rows in each."""
         usual = math.ceil(max_key_rows(self.light.sparkSession) / _PIECES_PER_TASK)
-        return max(usual, math.isqrt(sum(self.heavy_counts.values())))
+        return max(usual, math.isqrt(self.heavy_keys.n_rows))
 
     def _cut_into_pieces(self, heavy: DataFrame, order: Sequence[str]) -> DataFrame:
         numbered = number_rows(heavy, order, within=[self.key]).drop("n_places")
@@ -100,7 +119,7 @@ class Series(RowsByKey):
 
     def _by_piece(self, heavy: DataFrame) -> DataFrame:
         """Shuffle by piece into a stated number of tasks, which keeps adaptive execution from merging them again."""
-        n_tasks = math.ceil(sum(self.heavy_counts.values()) / self._piece_rows / _PIECES_PER_TASK)
+        n_tasks = math.ceil(self.heavy_keys.n_rows / self._piece_rows / _PIECES_PER_TASK)
         return heavy.repartition(max(n_tasks, heavy.sparkSession.sparkContext.defaultParallelism), self.key, "_piece")
 
     def _look_back(self, columns: Callable[[WindowSpec], dict[str, Column]], reach: int) -> Series:
@@ -126,41 +145,36 @@ class Series(RowsByKey):
         scanned = self._by_piece(heavy).withColumns(own)
         return scanned.join(pieces, [self.key, "_piece"], "left").withColumns(completed).drop(*carried)
 
-    def _swept_means(self, heavy: DataFrame, means: Mapping[str, tuple[str, int]]) -> DataFrame:
-        """Time means per piece and instant: a value enters running sums at its time and leaves them a span later."""
-        delays = sorted({0, *(seconds for _, seconds in means.values())})
-        events = heavy.withColumn("_delay", F.explode(F.lit(delays)))
-        delay = F.col("_delay").cast("long")
-        changes, results = {}, {}
-        for name, (column, seconds) in means.items():
-            sign = F.when(delay == 0, 1).when(delay == seconds, -1).otherwise(0)
-            changes[f"{name}_sum"] = F.sum(sign * or_zero(column))
-            changes[f"{name}_count"] = F.sum(sign * F.isnotnull(column).cast("int"))
-            results[name] = F.try_divide(f"{name}_sum", f"{name}_count")
-        # With a stuck clock one instant spans many pieces, and each of them gets its own copy of the means.
-        piece = F.when(delay == 0, F.col("_piece"))
-        instants = events.groupBy(self.key, (F.col("_micros") + delay * _SECOND_MICROS).alias("_micros")).agg(
-            *aliased(changes), F.min(piece).alias("_first_piece"), F.max(piece).alias("_last_piece")
-        )
-        sums = {name: RunningSum(name) for name in changes}
-        swept = self._scan_pieces(self._cut_into_pieces(instants, ["_micros"]), sums)
-        spanned = F.explode(F.sequence("_first_piece", "_last_piece"))
-        return swept.select(self.key, spanned.alias("_piece"), "_micros", *aliased(results))
+    def _means_by_instant(self, heavy: DataFrame, means: Mapping[str, tuple[str, int]]) -> DataFrame:
+        """Time means per piece and instant. With a stuck clock one instant spans many pieces, which each get a copy."""
+        sums = {name: F.struct(F.sum(of).alias("total"), F.count(of).alias("n")) for name, (of, _) in means.items()}
+        pieces = F.sequence(F.min("_piece"), F.max("_piece")).alias("_pieces")
+        instants = heavy.groupBy(self.key, "_micros").agg(*aliased(sums), pieces)
+        for name, (_, seconds) in means.items():
+            instants = self._with_span_mean(instants, name, F.col(name).total, F.col(name).n, seconds)
+        return instants.withColumn("_piece", F.explode("_pieces")).drop("_pieces")
 
+    def _with_span_mean(self, rows: DataFrame, name: str, total: Column, n: Column, seconds: int) -> DataFrame:
+        """Add the sum of ``total`` over the sum of ``n`` in the span of time that ends with each row.
 
-def pieces_reached(piece_rows: int, reach: int) -> Column:
-    """The pieces that need the row at ``place``: its own, and those that start within ``reach`` rows after it."""
-    place = F.col("place")
-    return F.sequence(floor_div(place, piece_rows), floor_div(place + reach, piece_rows))
+        With time cut into slots as long as the span, that is the start of the row's slot and the end of
+        the one before. Nothing is ever subtracted, so a huge reading spoils no mean outside its span.
+        """
+        micros = seconds * _SECOND_MICROS
+        slots_ahead, phase = F.col("_slots_ahead"), F.pmod("_micros", F.lit(micros))
+        slot = Window.partitionBy(self.key, "_slot")
+        sides = {0: slot.orderBy(phase), 1: slot.orderBy(-phase).rangeBetween(Window.unboundedPreceding, -1)}
 
+        def within_span(value: Column) -> Column:
+            return sum_of(or_zero(F.sum(F.when(slots_ahead == ahead, value)).over(side)) for ahead, side in sides.items())
 
-def _time_mean(column: str, seconds: int, by_time: WindowSpec) -> Column:
-    micros = seconds * _SECOND_MICROS
-    if seconds <= _MAX_SLIDING_SECONDS:
-        return F.avg(column).over(by_time.rangeBetween(1 - micros, 0))
-    until_now, until_then = (by_time.rangeBetween(Window.unboundedPreceding, end) for end in (0, -micros))
+        twice = rows.withColumn("_slots_ahead", F.explode(F.lit(list(sides))))
+        twice = twice.withColumn("_slot", floor_div("_micros", micros) + slots_ahead)
+        with_mean = twice.withColumn(name, F.try_divide(within_span(total), within_span(n)))
+        return with_mean.where(slots_ahead == 0).drop("_slots_ahead", "_slot")
 
-    def within_span(total: Column) -> Column:
-        return total.over(until_now) - or_zero(total.over(until_then))
 
-    return F.try_divide(within_span(F.sum(column)), within_span(F.count(column)))
+def pieces_reached(piece_rows: int, reach: int) -> Column:
+    """The pieces that need the row at ``place``: its own, and those that start within ``reach`` rows after it."""
+    place = F.col("place")
+    return F.sequence(floor_div(place, piece_rows), floor_div(place + reach, piece_rows))

@@ -9,20 +9,20 @@ and heavy keys take their own way. If there are none, that way is not in the pla
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import all_of
+from chainring.operators.joins import hinted, salt_of, salted_join
+from chainring.workspace import checkpoint
 
 # A key with more rows than this is heavy. The default is a little over a day at one sample per second.
 MAX_KEY_ROWS_SETTING = "spark.chainring.maxRowsPerKey"
 DEFAULT_MAX_KEY_ROWS = 100_000
-# Only so many of the heaviest keys are set apart. Any further one holds less than one row in as many, and stays light.
-MAX_HEAVY_KEYS = 10_000
 
 type Step = Callable[[DataFrame], DataFrame]
 
@@ -32,6 +32,19 @@ def max_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_KEY_ROWS_SETTING, str(DEFAULT_MAX_KEY_ROWS)))
 
 
+@dataclass(frozen=True)
+class HeavyKeys:
+    """All heavy keys, however many, as a stored table; with their number and that of their rows."""
+
+    keys: DataFrame
+    n_keys: int
+    n_rows: int
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """The rows joined with the keys, which are broadcast if they are few."""
+        return rows.join(hinted(self.keys, self.n_keys), self.keys.columns, how).select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class RowsByKey:
     """Rows in two parts: those of ``light`` keys, which fit one task each, and those of ``heavy`` keys, if any."""
@@ -39,7 +52,7 @@ class RowsByKey:
     key: str
     light: DataFrame
     heavy: DataFrame | None = None
-    heavy_counts: Mapping[int, int] = field(default_factory=dict)
+    heavy_keys: HeavyKeys | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -69,11 +82,11 @@ class RowsByKey:
     def join(self, others: DataFrame, how: str = "inner") -> Self:
         """Join on the key with ``others``, which has one narrow row per key at most.
 
-        Heavy rows stay where they are: they receive the at most ``MAX_HEAVY_KEYS`` rows that can match.
+        If the heavy keys are few, their rows stay where they are and receive the rows that can match.
         """
 
         def in_place(heavy: DataFrame) -> DataFrame:
-            return heavy.join(F.broadcast(others.where(F.col(self.key).isin(*self.heavy_counts))), self.key, how)
+            return heavy.join(hinted(self.heavy_keys.join(others, "left_semi"), self.heavy_keys.n_keys), self.key, how)
 
         return self.transform(lambda light: light.join(others, self.key, how), in_place)
 
@@ -98,10 +111,25 @@ def split_by_key(rows: DataFrame, key: str, census: DataFrame | None = None) ->
     Heavy keys are found by counting the key column of ``census``. It defaults to ``rows``; pass the
     table that ``rows`` were filtered from, and the count reads that one column only.
     """
-    counts = (rows if census is None else census).groupBy(key).count()
-    heaviest = counts.where(F.col("count") > max_key_rows(rows.sparkSession)).orderBy(F.desc("count"), key)
-    heavy_counts = dict(heaviest.take(MAX_HEAVY_KEYS))
-    if not heavy_counts:
+    return split_by_counts(rows, (rows if census is None else census).groupBy(key).count())
+
+
+def split_by_counts(rows: DataFrame, counts: DataFrame) -> RowsByKey:
+    """``split_by_key`` for a table of each key and its ``count``."""
+    key, _ = counts.columns
+    over_limit = checkpoint(counts.where(F.col("count") > max_key_rows(rows.sparkSession)))
+    if over_limit.isEmpty():
         return RowsByKey(key, rows)
-    is_heavy = F.col(key).isin(*heavy_counts)
-    return RowsByKey(key, rows.where(~is_heavy), rows.where(is_heavy), heavy_counts)
+    heavy = HeavyKeys(over_limit.select(key), *over_limit.agg(F.count("*"), F.sum("count")).first())
+    return RowsByKey(key, heavy.join(rows, "left_anti"), heavy.join(rows, "left_semi"), heavy)
+
+
+def join_spread(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", census: DataFrame | None = None
+) -> DataFrame:
+    """Join with a table that has a few rows of any width per key. Rows whose first key is heavy are salted."""
+    parts = split_by_key(rows, keys[0], census)
+    return parts.transform(
+        lambda light: light.join(table, list(keys), how),
+        lambda heavy: salted_join(heavy, table, keys, salt_of(*heavy.columns), how),
+    ).rows

@@ -13,7 +13,7 @@ from chainring.jobs import job
 from chainring.operators.frames import latest
 from chainring.operators.joins import broadcast_if_few
 from chainring.operators.scans import EarlierKnown, FirstKnown
-from chainring.operators.skew import RowsByKey
+from chainring.operators.skew import RowsByKey, split_by_counts
 from chainring.plans.periods import DEFAULT_LOAD_BORDERS, Season, plan_loads
 from chainring.sources.commits import publish
 from chainring.sources.stored import KeyedTable
@@ -89,22 +89,24 @@ def look_up_wellness(samples: DataFrame, wellness: DataFrame, values: Sequence[s
     return samples.join(broadcast_if_few(days), list(_RIDE_DAY), "left")
 
 
-def with_wellness(samples: RowsByKey, wellness: DataFrame, values: Sequence[str] = WELLNESS_VALUES) -> RowsByKey:
-    """``join_wellness`` for samples that are about to be shuffled by their key, without a second shuffle by day.
+def with_wellness(samples: DataFrame, wellness: DataFrame, values: Sequence[str] = WELLNESS_VALUES) -> RowsByKey:
+    """``join_wellness`` for samples that are about to be shuffled by activity, without a second shuffle by day.
 
-    Wellness joins the days on which a key has samples, which are hundreds of times fewer than the
-    samples, and reaches the samples as one small map per key.
+    Wellness joins the days on which an activity has samples, which are hundreds of times fewer than the
+    samples, and reaches the samples as one small map per activity. One count of the samples gives both
+    these days and the heavy activities.
     """
+    days = checkpoint(samples.groupBy("activity_id", *_RIDE_DAY).count())
     day = F.struct(*_RIDE_DAY)
     wellness_by_day = F.map_from_entries(F.collect_list(F.struct(day, F.struct(*values))))
 
     def by_way_of_key(light: DataFrame) -> DataFrame:
-        days = light.select(*sorted({samples.key, *_RIDE_DAY})).distinct()
-        by_key = join_wellness(days, wellness, values).groupBy(samples.key).agg(wellness_by_day.alias("_wellness"))
-        looked_up = light.join(by_key, samples.key, "left").withColumn("_wellness", F.col("_wellness")[day])
+        by_key = join_wellness(days, wellness, values).groupBy("activity_id").agg(wellness_by_day.alias("_wellness"))
+        looked_up = light.join(by_key, "activity_id", "left").withColumn("_wellness", F.col("_wellness")[day])
         return looked_up.select(*light.columns, "_wellness.*")
 
-    return samples.transform(by_way_of_key, lambda heavy: look_up_wellness(heavy, wellness, values))
+    rides = split_by_counts(samples, days.groupBy("activity_id").agg(F.sum("count").alias("count")))
+    return rides.transform(by_way_of_key, lambda heavy: look_up_wellness(heavy, wellness, values))
 
 
 def latest_fitness(days: DataFrame) -> DataFrame:
@@ -159,7 +161,7 @@ def wellness_upsert(
     """
     out = out or new_folder(spark, "wellness")
     store = wellness_store(spark, f"{out}/wellness")
-    initial, *later = plan_loads(read_table(spark, data_dir, "wellness_days"), "fetched_at", borders)
+    initial, *later = plan_loads(read_table(spark, data_dir, "wellness_days"), store.key, "fetched_at", borders)
     for load in (initial, *reversed(later)):
         if not store.has(load.label):
             landing = f"{out}/landing/wellness-{load.number}"

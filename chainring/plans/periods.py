@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -40,8 +41,8 @@ class Season:
 class Load(NamedTuple):
     """A part of a backlog: its number from 1, its ``own`` rows, and all rows that had arrived by its end.
 
-    The ``label`` under which it is recorded holds the number of those rows. So a load is applied
-    again once it or an earlier one has grown, as the last one does whenever more arrives.
+    The ``label`` under which it is recorded holds a hash of its borders and of the keys and versions
+    of those rows. So a load is applied again once it or an earlier one holds any other row.
     """
 
     number: int
@@ -50,15 +51,18 @@ class Load(NamedTuple):
     so_far: DataFrame
 
 
-def plan_loads(backlog: DataFrame, arrived_at: str, borders: Sequence[str]) -> list[Load]:
+def plan_loads(backlog: DataFrame, key: Sequence[str], arrived_at: str, borders: Sequence[str]) -> list[Load]:
     """Cut a backlog into loads at the given UTC dates or times: before the first, between them, and the rest."""
-    ends = [*(F.col(arrived_at) < border for border in sorted(map(_parse_instant, borders))), F.lit(True)]
+    instants = sorted(map(_parse_instant, borders))
+    ends = [*(F.col(arrived_at) < instant for instant in instants), F.lit(True)]
     spans = [by_end & ~by_start for by_start, by_end in pairwise([F.lit(False), *ends])]
-    sizes = backlog.agg(*map(F.count_if, ends)).first()
-    return [
-        Load(number, f"load-{number}-rows-{size}", backlog.where(span), backlog.where(by_end))
-        for number, (span, by_end, size) in enumerate(zip(spans, ends, sizes, strict=True), start=1)
-    ]
+    row_hash = F.xxhash64(*key, arrived_at).cast("decimal(38, 0)")
+    contents = backlog.agg(*(F.sum(F.when(by_end, row_hash)) for by_end in ends)).first()
+    loads = []
+    for number, (span, by_end, content) in enumerate(zip(spans, ends, contents, strict=True), start=1):
+        digest = hashlib.sha256(" ".join(map(str, [*instants[:number], content])).encode()).hexdigest()
+        loads.append(Load(number, f"load-{number}-{digest[:16]}", backlog.where(span), backlog.where(by_end)))
+    return loads
 
 
 def _parse_instant(text: str) -> dt.datetime:

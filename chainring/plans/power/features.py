@@ -18,7 +18,7 @@ from chainring.operators.fills import carry_over_gaps, interpolate_gaps
 from chainring.operators.joins import KeySet
 from chainring.operators.scans import FirstKnown, RunningSum
 from chainring.operators.series import Series
-from chainring.operators.skew import RowsByKey, split_by_key
+from chainring.operators.skew import RowsByKey
 from chainring.plans.athletes.wellness import FITNESS_FEATURES, prepare_wellness, with_wellness
 from chainring.plans.ingest.feeds import paired_activities
 from chainring.plans.rides.samples import SAMPLE_KEY, SAMPLE_ORDER, read_samples, timed_samples
@@ -31,10 +31,12 @@ log = logging.getLogger(__name__)
 
 type Fill = Callable[[Series, Sequence[str]], Series]
 
-_FILLED = ("distance_meters", "distance_diff", "grade", "power", "temperature", *FITNESS_FEATURES)
+FILLED = ("distance_meters", "distance_diff", "grade", "power", "temperature", *FITNESS_FEATURES)
 # Despite their names these means run over rows, which are seconds only at one sample per second.
 _GRADE_MEANS = {"grade_5s_avg": ("grade", 5), "grade_30s_avg": ("grade", 30)}
-_FEATURE_ROW = (*SAMPLE_KEY, "athlete_id", "place", "seconds_from_start", *POWER_COLUMNS)
+ROW_MEANS = {"power_5s_avg": ("power", 5), **_GRADE_MEANS}
+CHANGES = {"distance_diff": "distance", "altitude_diff": "altitude", "grade_diff": "grade"}
+FEATURE_ROW = (*SAMPLE_KEY, "athlete_id", "place", "seconds_from_start", *POWER_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -54,20 +56,20 @@ def sample_features(raw: Series, fill: Fill = carry_over_gaps) -> Series:
     never has stays null on all its rows.
     """
     unfilled = (
-        raw.with_changes(distance_diff="distance", altitude_diff="altitude", grade_diff="grade")
+        raw.with_changes(**CHANGES)
         .with_columns(distance_meters=F.col("distance"), climb=positive_part("altitude_diff"))
         .with_scans(ascent_meters=RunningSum("climb"), start=FirstKnown("ts"))
     )
     return (
-        fill(unfilled, _FILLED)
-        .with_row_means(power_5s_avg=("power", 5), **_GRADE_MEANS)
+        fill(unfilled, FILLED)
+        .with_row_means(**ROW_MEANS)
         .with_columns(grade_diff=or_zero("grade_diff"), seconds_from_start=seconds_between("start", "ts"))
     )
 
 
 def ride_features(rides: RowsByKey, fill: Fill = carry_over_gaps) -> DataFrame:
     """``sample_features`` with each activity as its own series, so that nothing leaks from ride to ride."""
-    return sample_features(Series.of(rides, SAMPLE_ORDER), fill).rows.select(*_FEATURE_ROW)
+    return sample_features(Series.of(rides, SAMPLE_ORDER), fill).rows.select(*FEATURE_ROW)
 
 
 def usable_rows(features: DataFrame) -> DataFrame:
@@ -80,9 +82,9 @@ def drop_planned(rows: DataFrame, paired: DataFrame) -> DataFrame:
     return KeySet.of(paired, "activity_id").omit(rows)
 
 
-def route_features(route_files: DataFrame, rider: Rider = Rider()) -> DataFrame:
+def route_features(route_files: DataFrame, rider: Rider = Rider(), reverse: bool = False) -> DataFrame:
     """The features of every route point for one rider, in the meaning that they have in training."""
-    points = trace_routes(route_files).select(
+    points = trace_routes(route_files, reverse).select(
         "route_id",
         F.col("point_no").alias("place"),
         F.col("slope").alias("grade"),
@@ -111,7 +113,7 @@ def store_features(rides: RowsByKey, paired: DataFrame, fill: Fill, out: str) ->
     marked = rides.join(paired.withColumn("is_planned", F.lit(True)), "left")
     outcome = F.when(F.col("is_planned"), "planned").when(_is_usable(), "kept").otherwise("incomplete")
     features = sample_features(Series.of(marked, SAMPLE_ORDER), fill).rows
-    stored = publish(features.select(*_FEATURE_ROW, outcome.alias("outcome")), f"{out}/features")
+    stored = publish(features.select(*FEATURE_ROW, outcome.alias("outcome")), f"{out}/features")
     report = stored.groupBy("outcome").agg(
         F.count_if(F.col("place") == 0).alias("n_activities"),
         F.count("*").alias("n_rows"),
@@ -122,14 +124,14 @@ def store_features(rides: RowsByKey, paired: DataFrame, fill: Fill, out: str) ->
     return stored.where(F.col("outcome") == "kept").drop("outcome")
 
 
-def raw_of_tables(spark: SparkSession, data_dir: str, key: str = "activity_id", only: int | None = None) -> RowsByKey:
-    """The timed samples of a data folder with their day's fitness, by key: of all keys, or of ``only`` one."""
+def raw_of_tables(spark: SparkSession, data_dir: str, only: int | None = None) -> RowsByKey:
+    """The timed samples of a data folder with their day's fitness, by activity: of all, or of ``only`` one."""
     samples, feed = read_samples(spark, data_dir, POWER_READINGS), read_table(spark, data_dir, "wellness_days")
     if only is not None:
-        samples = samples.where(F.col(key) == only)
+        samples = samples.where(F.col("activity_id") == only)
         feed = KeySet.of(samples, "athlete_id").pick(feed)
-    by_key = split_by_key(timed_samples(samples), key, census=samples)
-    return with_wellness(by_key, prepare_wellness(feed), FITNESS_FEATURES).drop("ride_date", "hour_of_day")
+    rides = with_wellness(timed_samples(samples), prepare_wellness(feed), FITNESS_FEATURES)
+    return rides.drop("ride_date", "hour_of_day")
 
 
 def training_features(spark: SparkSession, data_dir: str, fill: Fill = carry_over_gaps) -> DataFrame:
@@ -158,14 +160,6 @@ def power_features_interpolated(spark: SparkSession, data_dir: str, out: str | N
     return features.drop("athlete_id", "place")
 
 
-@job
-def power_features_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the features over each athlete's whole history as one series, for models that were trained that way."""
-    histories = Series.of(raw_of_tables(spark, data_dir, "athlete_id"), ("activity_id", *SAMPLE_ORDER))
-    features = sample_features(histories).rows.select(*_FEATURE_ROW).drop("place")
-    return usable_rows(drop_planned(features, paired_activities(read_table(spark, data_dir, "planned_workouts"))))
-
-
 @job
 def route_power_features(spark: SparkSession, data_dir: str, gpx_folder: str | None = None) -> DataFrame:
     """Build the power model's features for every point of every route."""

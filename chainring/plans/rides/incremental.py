@@ -11,7 +11,7 @@ from chainring.jobs import job
 from chainring.operators.joins import KeySet
 from chainring.plans.athletes.wellness import wellness_of_tables
 from chainring.plans.periods import DEFAULT_LOAD_BORDERS, Load, plan_loads
-from chainring.plans.rides.samples import only_readings, ride_series
+from chainring.plans.rides.samples import SAMPLE_KEY, only_readings, ride_series
 from chainring.plans.rides.summary import SUMMARY_READINGS, SUMMARY_SCHEMA, summarize_rides
 from chainring.sources.stored import KeyedTable
 from chainring.sources.tables import read_table
@@ -44,6 +44,6 @@ def summary_incremental(
     """Build the stored summary load by load in order of arrival, resuming after the last finished load."""
     store = summary_store(spark, f"{out or new_folder(spark, 'summary')}/live_summary")
     wellness = checkpoint(wellness_of_tables(spark, data_dir))
-    for load in plan_loads(read_table(spark, data_dir, "ride_samples"), "landed_at", borders):
+    for load in plan_loads(read_table(spark, data_dir, "ride_samples"), SAMPLE_KEY, "landed_at", borders):
         apply_load(store, load, wellness)
     return store.read()

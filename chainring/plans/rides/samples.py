@@ -12,7 +12,7 @@ from chainring.functions.times import utc_date, utc_hour
 from chainring.jobs import job
 from chainring.operators.series import Series
 from chainring.operators.skew import RowsByKey, split_by_key
-from chainring.plans.athletes.wellness import WELLNESS_VALUES, wellness_of_tables, with_wellness
+from chainring.plans.athletes.wellness import WELLNESS_VALUES, look_up_wellness, wellness_of_tables
 from chainring.session import run_together
 from chainring.sources.commits import publish
 from chainring.sources.tables import POSITIONS, READINGS, SCHEMAS, SENSOR_SCHEMA, column_names, read_table
@@ -90,8 +90,13 @@ def store_clean_samples(spark: SparkSession, csv_path: str, out: str) -> DataFra
 
 
 def export_raw(raw: DataFrame, path: str) -> None:
-    """Publish distinct ``timed_samples`` that carry their day's wellness, as CSV sorted across all files."""
-    publish_csv(raw.select(*column_names(RAW_SCHEMA)).orderBy("activity_id", *SAMPLE_ORDER), path)
+    """Publish ``timed_samples`` that carry their day's wellness, each once, as CSV sorted across all files.
+
+    The sort brings the copies of a sample together, so dropping them needs no shuffle of its own.
+    """
+    order = ("activity_id", *SAMPLE_ORDER)
+    ranged = raw.select(*column_names(RAW_SCHEMA)).repartitionByRange(*order)
+    publish_csv(ranged.dropDuplicates(list(order)).sortWithinPartitions(*order), path)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -111,6 +116,6 @@ def clean_samples(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def raw_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export every sample with its day's wellness, in place of the previous export, and read it back."""
     path = f"{out or new_folder(spark, 'export')}/raw"
-    raw = with_wellness(timed_rides(read_samples(spark, data_dir)), wellness_of_tables(spark, data_dir))
-    export_raw(raw.distinct(SAMPLE_ORDER).rows, path)
+    samples = timed_samples(read_samples(spark, data_dir))
+    export_raw(look_up_wellness(samples, wellness_of_tables(spark, data_dir)), path)
     return read_raw(spark, path)

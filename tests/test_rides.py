@@ -107,6 +107,19 @@ def test_a_later_run_takes_in_what_arrived_since(spark, tiny_dir, tmp_path, out,
     assert_same(job(spark, tiny_dir, out), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "key"),
+    [(incremental.summary_incremental, "ride_samples", "activity_id"), (wellness_upsert, "wellness_days", "athlete_id")],
+)
+def test_a_later_run_takes_in_other_rows_of_equal_number(spark, tiny_dir, tmp_path, out, job, name, key):
+    tables = {table: read_records(tiny_dir, table) for table in ("ride_samples", "wellness_days")}
+    tables[name] = [row | {key: -1 - row[key]} for row in tables[name]]
+    for table, records in tables.items():
+        write_table(tmp_path, table, records)
+    first = set(column(job(spark, tiny_dir, out, borders=[]), key))
+    assert set(column(job(spark, str(tmp_path), out, borders=[]), key)) == first | {-1 - value for value in first}
+
+
 def test_quantile_estimates_are_within_half_a_percent_in_rank(spark, data_dir, many_tasks):
     samples = run_sql("clean_samples", data_dir).to_pandas().merge(run_sql("sample_slopes", data_dir).to_pandas())
     estimates = by_key(sensor_quantiles(spark, data_dir), "slope_color", "measure", "percent")

@@ -79,7 +79,12 @@ def test_interpolating_gaps(series, table, direction):
     check(interpolate_gaps(series, ["x"], fill_start=direction == "both"), table, x=expected)
 
 
-def test_time_means_include_equal_times_and_exclude_the_far_end(series, table):
+@pytest.mark.parametrize("spike", [None, 1e20])
+def test_time_means_include_equal_times_and_exclude_the_far_end(series, table, spike):
+    if spike:
+        table.loc[table.i == 2, "x"] = spike
+        series = series.with_columns(x=F.when(F.col("i") == 2, spike).otherwise(F.col("x")))
+
     def means(span: int) -> list[float]:
         return [
             table.x[(table.k == row.k) & (table.second > row.second - span) & (table.second <= row.second)].mean()
