@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainring.functions.columns import ColumnOrName, sum_of
+from chainring.functions.columns import sum_of
 from chainring.functions.numeric import or_zero, positive_part
 from chainring.functions.terrain import BANDS, SHARE_COLUMNS, band_shares, band_sums, slope_band, slope_percent
 from chainring.functions.times import seconds_between, utc_hour
 from chainring.jobs import job
 from chainring.operators.fills import carry_over_gaps
-from chainring.operators.scans import FirstKnown
+from chainring.operators.scans import FirstKnown, RunningSum
 from chainring.operators.series import Series
 from chainring.plans.athletes.wellness import (
     FITNESS_FEATURES,
@@ -30,9 +30,11 @@ SLOPE_READINGS = ("distance", "altitude")
 SUMMARY_READINGS = (*SLOPE_READINGS, "temperature")
 
 SUMMARY_KEY = ("athlete_id", "activity_id", "ride_date")
-SUMMARY_SCHEMA = f"""athlete_id BIGINT, activity_id BIGINT, ride_date DATE, distance_meters DOUBLE,
-    elevation_gain DOUBLE, duration_seconds DOUBLE, hour_of_day INT, atl_start DOUBLE, ctl_start DOUBLE,
-    watt_kg DOUBLE, avg_temperature DOUBLE, {", ".join(f"{share} DOUBLE" for share in SHARE_COLUMNS)}"""
+_EFFORT = """athlete_id BIGINT, activity_id BIGINT, ride_date DATE, distance_meters DOUBLE, elevation_gain DOUBLE,
+    duration_seconds DOUBLE, hour_of_day INT"""
+_CONDITIONS = ", ".join(f"{name} DOUBLE" for name in ("avg_temperature", *SHARE_COLUMNS))
+RIDE_DAY_SCHEMA = f"{_EFFORT}, {_CONDITIONS}"
+SUMMARY_SCHEMA = f"{_EFFORT}, atl_start DOUBLE, ctl_start DOUBLE, watt_kg DOUBLE, {_CONDITIONS}"
 
 
 def with_slopes(rides: Series) -> Series:
@@ -50,17 +52,24 @@ def with_slopes(rides: Series) -> Series:
     )
 
 
-def summarize_rides(rides: Series, wellness: DataFrame, share_weight: ColumnOrName = "distance") -> DataFrame:
+def summarize_rides(rides: Series, wellness: DataFrame) -> DataFrame:
     """One row per athlete, activity and UTC date that has temperature and fitness values.
 
     Duration counts from the ride's start, and the band shares describe the whole ride, also on its
-    second day. Shares weigh each sample by ``share_weight``: by default its cumulative distance
-    reading, as existing duration models expect. Wellness joins the daily rows, not the samples,
-    which are shuffled once.
+    second day. Shares weigh each sample by its cumulative distance reading, as existing duration
+    models expect. Wellness joins the daily rows, not the samples, which are shuffled once.
+    """
+    return with_fitness(measure_ride_days(rides), wellness)
+
+
+def measure_ride_days(rides: Series, share_weight: str = "distance", reached: str = "distance") -> DataFrame:
+    """All of the summary that follows from a ride's own samples, for each of its dates.
+
+    The distance is the greatest value of the column ``reached``, and shares weigh samples by ``share_weight``.
     """
     days = with_slopes(rides).per_key(
         lambda samples: samples.groupBy("activity_id", "athlete_id", "ride_date").agg(
-            F.max("distance").alias("distance_meters"),
+            F.max(reached).alias("distance_meters"),
             F.sum(positive_part("altitude_diff")).alias("elevation_gain"),
             F.avg("temperature").alias("avg_temperature"),
             F.min("ts").alias("first_ts"),
@@ -76,7 +85,12 @@ def summarize_rides(rides: Series, wellness: DataFrame, share_weight: ColumnOrNa
             **{band: F.sum(band).over(whole_ride) for band in BANDS},
         }
     )
-    days = join_wellness(days.select("*", *band_shares(sum_of(BANDS))), wellness, FITNESS_FEATURES)
+    return days.select("*", *band_shares(sum_of(BANDS))).select(*column_names(RIDE_DAY_SCHEMA))
+
+
+def with_fitness(ride_days: DataFrame, wellness: DataFrame) -> DataFrame:
+    """The summary of ``measure_ride_days``: those that have a temperature and their day's fitness values."""
+    days = join_wellness(ride_days, wellness, FITNESS_FEATURES)
     return days.dropna(subset=["avg_temperature", *FITNESS_FEATURES]).select(*column_names(SUMMARY_SCHEMA))
 
 
@@ -121,9 +135,18 @@ def activity_summary(spark: SparkSession, data_dir: str, out: str | None = None)
 
 @job
 def activity_summary_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise rides the way routes are measured: dropouts add no climb, and shares are of the metres ridden."""
-    rides = carry_over_gaps(ride_series(read_samples(spark, data_dir, SUMMARY_READINGS)), SLOPE_READINGS)
-    return summarize_rides(rides, wellness_of_tables(spark, data_dir), share_weight=positive_part("distance_diff"))
+    """Summarise rides the way routes are measured: dropouts add no climb, and shares are of the metres ridden.
+
+    Distance is the sum of the forward steps since the ride began, so an odometer that restarts loses none.
+    """
+    rides = (
+        carry_over_gaps(ride_series(read_samples(spark, data_dir, SUMMARY_READINGS)), SLOPE_READINGS)
+        .with_changes(step="distance")
+        .with_columns(step=positive_part("step"))
+        .with_scans(ridden=RunningSum("step"))
+    )
+    days = measure_ride_days(rides, share_weight="step", reached="ridden")
+    return with_fitness(days, wellness_of_tables(spark, data_dir))
 
 
 @job

@@ -9,6 +9,7 @@ times however long a stream runs.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,11 @@ MERGE_AFTER = 32
 _MERGED = re.compile(r"merged-(?P<level>\d+)-replaces-(?P<count>\d+)")
 
 
+def new_label(purpose: str) -> str:
+    """A label that no change has yet, for one that is worked out from the table and so is safe to make again."""
+    return f"{purpose}-{uuid.uuid4().hex[:8]}"
+
+
 class _StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self.spark = spark
@@ -129,6 +135,12 @@ class KeyedTable(_StoredTable):
             rows = rows.join(stored, self.key, "left").where(F.isnull("_stored") | (F.col(version) > F.col("_stored")))
         self.upsert(rows, label)
 
+    def insert_unknown(self, rows: DataFrame) -> None:
+        """Store those of ``rows`` whose key the table has never held. If there are none, nothing is written."""
+        unknown = rows.join(self.versions().select(*self.key), self.key, "left_anti")
+        if not unknown.isEmpty():
+            self.upsert(unknown, new_label("copy"))
+
     def read(self, among: KeySet | None = None) -> DataFrame:
         """The current rows: all, or those ``among`` a set of some or all key columns.
 
@@ -148,6 +160,11 @@ class KeyedTable(_StoredTable):
             rows = rows.join(replaced, self.key, "left_anti").unionByName(newest)
         return rows.where("_present").select(*self.columns)
 
+    def read_change(self, label: str) -> DataFrame:
+        """The rows that the newest change wrote, given its label. No other file is read."""
+        own = [commit for commit in self._live_commits() if commit.label == label]
+        return self._scan(own).where("_present").select(*self.columns)
+
     def versions(self) -> DataFrame:
         """The current rows and some that were replaced, as a plain scan: enough to find keys worth a ``read``."""
         return self._scan(self._live_commits()).where("_present").select(*self.columns)

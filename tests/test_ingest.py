@@ -8,7 +8,7 @@ import pytest
 
 from chainring.operators.frames import small_frame
 from chainring.plans.ingest import cache as cache_module
-from chainring.plans.ingest import nightly
+from chainring.plans.ingest import nightly, rides
 from chainring.plans.ingest.cache import cache_refresh, open_cache, refresh_cache
 from chainring.plans.ingest.feeds import list_activities, listed_activities, planned_export, read_planned
 from chainring.plans.ingest.recordings import activity_combine
@@ -80,6 +80,38 @@ def test_a_second_ingest_needs_no_download_and_changes_nothing(spark, odd_dir, t
     assert_same(ride_ingest(spark, str(without_downloads), out), first)
 
 
+def test_a_second_night_redoes_only_the_rides_that_changed(spark, odd_dir, tmp_path, out, monkeypatch):
+    first_night = shutil.copytree(odd_dir, tmp_path / "tables")
+    for name, is_late in {
+        "fit_files": lambda row: row["activity_id"] == 28,
+        "ride_samples": lambda row: row["activity_id"] == 1 and row["seq"] == 3,
+    }.items():
+        write_table(first_night, name, [row for row in read_records(odd_dir, name) if not is_late(row)])
+    feed = read_records(odd_dir, "activity_feed")
+    withdrawn = [row | {"start_date_local": "2025-04-10T09:00:00"} if row["activity_id"] == 10 else row for row in feed]
+    write_table(first_night, "activity_feed", withdrawn)
+    ride_ingest(spark, str(first_night), out)
+
+    fresh = f"{tmp_path}/fresh"
+    expected, worked_on = ride_ingest(spark, odd_dir, fresh), {}
+
+    def watch(name: str, rows_of) -> None:
+        function = getattr(rides, name)
+
+        def watched(argument):
+            worked_on[name] = set(column(rows_of(argument).select("activity_id"), "activity_id"))
+            return function(argument)
+
+        monkeypatch.setattr(rides, name, watched)
+
+    watch("unpack_documents", lambda documents: documents)
+    watch("measure_ride_days", lambda series: series.rows)
+    assert_same(ride_ingest(spark, odd_dir, out), expected)
+    assert worked_on == {"unpack_documents": {28}, "measure_ride_days": {1, 28}}
+    assert_same(read_raw(spark, f"{out}/raw"), read_raw(spark, f"{fresh}/raw"))
+    assert_same(read_published(spark, f"{out}/skipped"), read_published(spark, f"{fresh}/skipped"))
+
+
 def test_the_cache_gains_only_what_it_lacks(spark, odd_dir, out):
     described = by_key(cache_refresh(spark, odd_dir, out), "activity_id")
     changed = {key: (row["outcome"], row["n_samples"]) for key, row in described.items() if row["outcome"] != "kept"}
@@ -104,6 +136,8 @@ def test_documents_that_turn_up_later_enter_the_cache_but_replace_none(spark, ou
 
     assert open_with({1: "first"}) == {1: "first"}
     assert open_with({1: "second", 2: "new"}) == {1: "first", 2: "new"}
+    assert open_with({2: "as many", 3: "as before"}) == {1: "first", 2: "new", 3: "as before"}
+    assert open_with({3: "nothing new"}).keys() == {1, 2, 3} and len(Commits(spark, out).finished()) == 3
 
 
 def test_a_stopped_refresh_keeps_its_finished_waves(spark, odd_dir, out, monkeypatch):
