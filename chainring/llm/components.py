@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainring.llm.scratch import salt_of, salted_join, stored
+from chainring.llm.scratch import stored
+from chainring.operators.joins import salt_of, salted_join
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from chainring.functions.columns import sum_of
 from chainring.llm.corpus import document_key, read_documents, whole_text, with_results, words_of
-from chainring.llm.scratch import salt_of, salted_join, stored
+from chainring.llm.scratch import stored
 from chainring.llm.spans import let, record
 from chainring.operators.frames import with_costly_column
+from chainring.operators.joins import salt_of, salted_join
 
 # Words are counted in 2 ** RARITY_BITS hash buckets, so the table of rarities has that many bytes for any
 # corpus. Words that share a bucket seem commoner than they are, which costs time and changes no result.

@@ -1,17 +1,11 @@
-"""Intermediate tables in the shared folder, and joins that spread a hot key."""
+"""Intermediate tables in the shared folder."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from chainring.functions.columns import ColumnOrName
 from chainring.workspace import scratch_folder
 
-SALTS = 256
-
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,19 +23,3 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def salt_of(*columns: ColumnOrName) -> Column:
-    """One of ``SALTS`` numbers, the same each time a task runs."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
-
-
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
-    """Join rows of which very many may share a key with a table that has few rows per key.
-
-    The rows of a key are spread by ``salt``, and the table's rows are copied only to the salts that
-    occur with their key. ``rows`` is read twice, so it should be stored or cheap.
-    """
-    salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

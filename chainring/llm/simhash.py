@@ -12,8 +12,9 @@ from xxhash import xxh64_intdigest
 from chainring.llm.components import component_roots
 from chainring.llm.corpus import column_named, document_key, read_documents, unused_name, whole_text
 from chainring.llm.hamming_trie import KEY_BITS, TASK_KEYS, close_pairs
-from chainring.llm.scratch import salt_of, salted_join, stored
+from chainring.llm.scratch import stored
 from chainring.llm.tasks import with_computed
+from chainring.operators.joins import salt_of, salted_join
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2

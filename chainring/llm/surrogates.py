@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from chainring.llm.corpus import document_key, read_documents, whole_text, with_results
 from chainring.llm.pii_patterns import FULL_NAME, GIVEN_NAMES, IDENTIFIERS, LETTERS, STEM_AND_ENDING
-from chainring.llm.scratch import salt_of, salted_join, stored
+from chainring.llm.scratch import stored
 from chainring.llm.spans import find_all, let, record, replace_spans
 from chainring.operators.frames import union_all
+from chainring.operators.joins import salt_of, salted_join
 
 log = logging.getLogger(__name__)
 
