@@ -34,7 +34,7 @@ class Landed:
         """All stored samples of each ``key`` and date that has a fresh one."""
         if self.earlier is None:
             return self.fresh
-        return self.fresh.unionByName(_on_days(self.earlier, KeySet.of(self.fresh, key, "ride_date")))
+        return self.fresh.unionByName(on_days(self.earlier, KeySet.of(self.fresh, key, "ride_date")))
 
 
 class SampleStore:
@@ -50,7 +50,7 @@ class SampleStore:
             return
         fresh = timed_rides(batch).distinct(["seq"]).rows
         if not self.table.is_new():
-            seen = _on_days(self.table.read(), KeySet.of(timed_samples(batch), "activity_id", "ride_date"))
+            seen = on_days(self.table.read(), KeySet.of(timed_samples(batch), "activity_id", "ride_date"))
             fresh = fresh.join(seen.select(*SAMPLE_KEY), list(SAMPLE_KEY), "left_anti")
         self.table.append(fresh, label)
 
@@ -93,6 +93,13 @@ def file_receipts(decoded: DataFrame) -> DataFrame:
     )
 
 
+def unseen_files(downloads: DataFrame, receipts: AppendTable) -> DataFrame:
+    """One download for each activity without a receipt. Ids decide that, so only repeated files are shuffled."""
+    unseen = checkpoint(receipts.unseen(downloads.groupBy("activity_id").count(), ["activity_id"]))
+    single, repeated = (KeySet.of(unseen.where(times), "activity_id") for times in ("count = 1", "count > 1"))
+    return single.pick(downloads).unionByName(repeated.pick(downloads).dropDuplicates(["activity_id"]))
+
+
 @job
 def stream_sample_landing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land arriving samples once each in a table by day, or in quarantine without a time; report both per ride."""
@@ -117,7 +124,7 @@ def stream_fit_ingest(spark: SparkSession, data_dir: str, out: str | None = None
     receipts = AppendTable(spark, f"{out}/receipts", _RECEIPT_SCHEMA)
 
     def step(batch: DataFrame, label: str) -> None:
-        decoded = checkpoint(decode_files(receipts.unseen(batch, ["activity_id"])))
+        decoded = checkpoint(decode_files(unseen_files(batch, receipts)))
         records.append(file_records(decoded), label)
         quarantine.append(rejected_files(decoded), label)
         # Receipts come last: a file counts as seen only when all else about it is stored.
@@ -127,7 +134,7 @@ def stream_fit_ingest(spark: SparkSession, data_dir: str, out: str | None = None
     return receipts.read()
 
 
-def _on_days(stored: DataFrame, days: KeySet) -> DataFrame:
-    """The stored samples of some keys and dates. Dates are few, and as literals they prune the folders."""
+def on_days(stored: DataFrame, days: KeySet) -> DataFrame:
+    """The stored rows of some keys and dates. Dates are few, and as literals they prune the folders."""
     dates = [row[0] for row in days.keys.select(F.unix_date("ride_date")).distinct().collect()]
     return days.pick(stored.where(F.unix_date("ride_date").isin(dates)))

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainring.functions.columns import is_true
+from chainring.functions.columns import aliased, is_true
 from chainring.functions.numeric import or_zero, positive_part
-from chainring.functions.times import seconds_between, slot_start
+from chainring.functions.times import seconds_between, slot_start, utc_date
 from chainring.jobs import job
 from chainring.operators.joins import KeySet, aggregate_joined, broadcast_if_few
 from chainring.plans.athletes.wellness import look_up_wellness, wellness_of_tables
 from chainring.plans.rides.samples import ride_series
 from chainring.sources.stored import AppendTable, KeyedTable
-from chainring.streaming.landing import SampleStore
+from chainring.streaming.landing import SampleStore, on_days
 from chainring.streaming.runner import arrivals, run_stream
 from chainring.workspace import checkpoint, new_folder
 
@@ -27,11 +27,13 @@ _TOTALS_SCHEMA = """activity_id BIGINT, n_samples BIGINT, distance_meters DOUBLE
     duration_seconds DOUBLE, avg_power DOUBLE"""
 _WINDOW_SCHEMA = """activity_id BIGINT, window_start TIMESTAMP, n_samples BIGINT, avg_power DOUBLE, max_power DOUBLE,
     avg_grade DOUBLE"""
-_SPAN_SCHEMA = "athlete_id BIGINT, activity_id BIGINT, slot TIMESTAMP, first_ts TIMESTAMP, last_ts TIMESTAMP, n BIGINT"
+_SPAN_SCHEMA = """athlete_id BIGINT, activity_id BIGINT, slot TIMESTAMP, first_ts TIMESTAMP, last_ts TIMESTAMP,
+    n BIGINT, ride_date DATE"""
 _SESSION_SCHEMA = """athlete_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, n_samples BIGINT,
     n_activities BIGINT"""
 _EFFORT_SCHEMA = """athlete_id BIGINT, ride_date DATE, n_samples BIGINT, avg_power DOUBLE, eftp DOUBLE,
-    n_above_eftp BIGINT, power_per_kg DOUBLE"""
+    n_above_eftp BIGINT, power_per_kg DOUBLE, weight DOUBLE, power_sum DOUBLE, n_power BIGINT"""
+_ATHLETE_DAY = ["athlete_id", "ride_date"]
 
 
 def summarize_ride_days(samples: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def power_windows(samples: DataFrame) -> DataFrame:
 
 def activity_spans(samples: DataFrame) -> DataFrame:
     """Each ride's samples per slot of time. A slot is as long as the session gap, so no session ends inside one."""
-    return samples.groupBy("athlete_id", "activity_id", slot_start("ts", SESSION_GAP_SECONDS).alias("slot")).agg(
+    return samples.groupBy(*_ATHLETE_DAY, "activity_id", slot_start("ts", SESSION_GAP_SECONDS).alias("slot")).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n")
     )
 
@@ -103,27 +105,44 @@ def join_into_sessions(spans: DataFrame) -> DataFrame:
     )
 
 
-def near_in_time(periods: DataFrame, others: DataFrame, seconds: int = 0) -> DataFrame:
-    """The ``periods`` that come within ``seconds`` of the time from their athlete's first to last of ``others``.
+def sessions_in_reach(sessions: DataFrame, fresh_spans: DataFrame) -> DataFrame:
+    """The sessions that come within the session gap of their athlete's fresh spans of any one date."""
+    extents = fresh_spans.groupBy(*_ATHLETE_DAY).agg(F.min("first_ts").alias("since"), F.max("last_ts").alias("until"))
+    gap = F.greatest(seconds_between("session_end", "since"), seconds_between("until", "session_start"))
+    by_date = _by_date(sessions, SESSION_GAP_SECONDS).join(broadcast_if_few(extents), _ATHLETE_DAY)
+    return by_date.where(gap <= SESSION_GAP_SECONDS).select(*sessions.columns).distinct()
 
-    Both run from ``first_ts`` to ``last_ts``.
-    """
-    extents = others.groupBy("athlete_id").agg(F.min("first_ts").alias("since"), F.max("last_ts").alias("until"))
-    is_near = (seconds_between("last_ts", "since") <= seconds) & (seconds_between("until", "first_ts") <= seconds)
-    return periods.join(broadcast_if_few(extents), "athlete_id").where(is_near).drop("since", "until")
+
+def spans_of_sessions(spans: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The stored spans that make up some sessions. Only the folders of the sessions' dates are read."""
+    periods = _by_date(sessions).groupBy(*_ATHLETE_DAY).agg(
+        F.collect_list(F.struct("session_start", "session_end")).alias("periods")
+    )
+    is_inside = F.exists("periods", lambda period: F.col("first_ts").between(period.session_start, period.session_end))
+    return on_days(spans, KeySet.of(periods, *_ATHLETE_DAY)).join(periods, _ATHLETE_DAY).where(is_inside).drop("periods")
 
 
-def daily_effort(samples: DataFrame, wellness: DataFrame) -> DataFrame:
-    """Per athlete and date: the mean power, also per kilo, and how many samples exceed that day's threshold."""
+def daily_effort(samples: DataFrame, wellness: DataFrame, so_far: DataFrame) -> DataFrame:
+    """Per athlete and date: the mean power, also per kilo, and how many samples exceed that day's threshold.
+
+    The samples are added to the sums and counts that these days have ``so_far``.
+    """
+    day = [*_ATHLETE_DAY, "eftp", "weight"]
     is_above = F.when(F.isnotnull("eftp"), is_true(F.col("power") > F.col("eftp")))
-    days = aggregate_joined(
-        look_up_wellness(samples, wellness, ["eftp", "weight"]),
-        ["athlete_id", "ride_date", "eftp", "weight"],
-        F.count("*").alias("n_samples"),
-        F.avg("power").alias("avg_power"),
-        F.sum(is_above.cast("int")).alias("n_above_eftp"),
+    sums = {
+        "n_samples": F.count("*"),
+        "power_sum": F.sum("power"),
+        "n_power": F.count("power"),
+        "n_above_eftp": F.sum(is_above.cast("int")),
+    }
+    added = aggregate_joined(look_up_wellness(samples, wellness, ["eftp", "weight"]), day, *aliased(sums))
+    both = added.withColumn("is_fresh", F.lit(True)).unionByName(so_far, allowMissingColumns=True)
+    days = both.groupBy(*_ATHLETE_DAY).agg(
+        *(F.max_by(name, "is_fresh").alias(name) for name in ("eftp", "weight")),
+        *(F.sum(name).alias(name) for name in sums),
     )
-    return days.withColumn("power_per_kg", F.try_divide("avg_power", "weight")).drop("weight")
+    avg_power = F.try_divide("power_sum", "n_power")
+    return days.withColumns({"avg_power": avg_power, "power_per_kg": F.try_divide(avg_power, "weight")})
 
 
 @job
@@ -161,11 +180,11 @@ def stream_power_windows(spark: SparkSession, data_dir: str, out: str | None = N
 def stream_ride_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep each athlete's outings: samples with no break of over half an hour. A late sample may merge two.
 
-    A batch redoes only the sessions that lie within reach of its samples.
+    A batch redoes only the sessions that lie within reach of its samples, and reads only their dates.
     """
     out = out or new_folder(spark, "sessions")
     samples = SampleStore(spark, f"{out}/samples")
-    spans = AppendTable(spark, f"{out}/spans", _SPAN_SCHEMA)
+    spans = AppendTable(spark, f"{out}/spans", _SPAN_SCHEMA, partition_by="ride_date")
     sessions = KeyedTable(spark, f"{out}/sessions", _SESSION_SCHEMA, key=["athlete_id", "session_start"])
 
     def step(batch: DataFrame, label: str) -> None:
@@ -175,10 +194,8 @@ def stream_ride_sessions(spark: SparkSession, data_dir: str, out: str | None = N
         if sessions.is_new():
             sessions.upsert(join_into_sessions(fresh), label)
             return
-        known = sessions.read(KeySet.of(fresh, "athlete_id"))
-        known = known.withColumns({"first_ts": F.col("session_start"), "last_ts": F.col("session_end")})
-        replaced = checkpoint(near_in_time(known, fresh, SESSION_GAP_SECONDS))
-        affected = near_in_time(stored, replaced.unionByName(fresh, allowMissingColumns=True))
+        replaced = checkpoint(sessions_in_reach(sessions.read(KeySet.of(fresh, "athlete_id")), fresh))
+        affected = fresh.unionByName(spans_of_sessions(stored.where(F.col("label") != label), replaced))
         sessions.upsert(join_into_sessions(affected), label, touched=replaced)
 
     run_stream(arrivals(spark, data_dir, "ride_samples"), out, step)
@@ -187,14 +204,26 @@ def stream_ride_sessions(spark: SparkSession, data_dir: str, out: str | None = N
 
 @job
 def stream_wellness_join(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep each athlete's daily effort beside their threshold power and weight of that day."""
+    """Keep each athlete's daily effort beside their threshold power and weight of that day.
+
+    A batch adds its own samples to the stored sums, and never reads a day's earlier power again.
+    """
     out = out or new_folder(spark, "effort")
     wellness = checkpoint(wellness_of_tables(spark, data_dir))
     samples = SampleStore(spark, f"{out}/samples", ["power DOUBLE"])
     efforts = KeyedTable(spark, f"{out}/daily_effort", _EFFORT_SCHEMA, key=["athlete_id", "ride_date"])
 
     def step(batch: DataFrame, label: str) -> None:
-        efforts.upsert(daily_effort(samples.land(batch, label).touched_days("athlete_id"), wellness), label)
+        fresh = samples.land(batch, label).fresh
+        so_far = efforts.read(None if efforts.is_new() else KeySet.of(fresh, *_ATHLETE_DAY))
+        efforts.upsert(daily_effort(fresh, wellness, so_far), label)
 
     run_stream(arrivals(spark, data_dir, "ride_samples"), out, step)
-    return efforts.read()
+    return efforts.read().drop("weight", "power_sum", "n_power")
+
+
+def _by_date(sessions: DataFrame, margin_seconds: int = 0) -> DataFrame:
+    """Each session once for every ``ride_date`` that it touches, with a margin at both ends."""
+    margin = F.make_dt_interval(secs=F.lit(margin_seconds))
+    dates = F.sequence(utc_date(F.col("session_start") - margin), utc_date(F.col("session_end") + margin))
+    return sessions.withColumn("ride_date", F.explode(dates))

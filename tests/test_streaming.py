@@ -15,10 +15,11 @@ from chainring.plans.ingest.recordings import fit_decode
 from chainring.sources import files, stored
 from chainring.sources.commits import Commits
 from chainring.sources.tables import table_path
+from chainring.streaming import rides
 from chainring.streaming.landing import stream_fit_ingest, stream_sample_landing
-from chainring.streaming.rides import stream_ride_sessions
+from chainring.streaming.rides import stream_ride_sessions, stream_wellness_join
 from chainring.streaming.runner import FILES_PER_BATCH_SETTING
-from tests.building import at, table_of
+from tests.building import at, table_of, write_table
 from tests.comparing import assert_same, by_key, column, run_sql
 
 # Job: the statement of its final result, the table that it writes last, and the tables that it reads as streams.
@@ -124,6 +125,22 @@ def test_in_order_of_arrival_with_merged_commits(spark, tiny_dir, tmp_path, out,
     assert_same(result, run_sql(STREAMS[name][0], tiny_dir))
 
 
+def test_a_batch_reads_only_its_own_dates_and_adds_only_its_own_rows(spark, tmp_path, out, monkeypatch):
+    write_table(tmp_path, "wellness_days", [])
+    look_up, n_added = rides.look_up_wellness, []
+    monkeypatch.setattr(rides, "look_up_wellness", lambda rows, *rest: n_added.append(rows.count()) or look_up(rows, *rest))
+    for seq, ts in enumerate(["2025-01-05T10:00", "2025-01-09T10:00", "2025-01-09T10:20", "2025-01-09T10:40"]):
+        sample = {"activity_id": 1, "athlete_id": 1, "seq": seq, "ts": at(ts), "power": 100.0 * seq}
+        table_of(spark, "ride_samples", [sample]).write.mode("append").parquet(str(tmp_path / "ride_samples.parquet"))
+        sessions = stream_ride_sessions(spark, str(tmp_path), f"{out}/sessions")
+        efforts = stream_wellness_join(spark, str(tmp_path), f"{out}/efforts")
+        # The first day's files are corrupted on purpose, so a batch that read them would fail.
+        spoiled = [part.write_text("") for part in Path(out).glob("*/*/*/ride_date=2025-01-05/*.parquet")]
+        assert len(spoiled) == 3
+    assert column(sessions, "n_samples") == column(efforts, "n_samples") == [1, 3]
+    assert column(efforts, "avg_power") == [0, 200] and n_added == [1] * 4
+
+
 def test_a_file_counts_however_old_it_is(spark, odd_dir, tmp_path, out):
     arriving = deliver_in_parts(odd_dir, tmp_path / "tables", ["ride_samples"])
     backfill = Path(table_path(arriving, "ride_samples")) / "1.parquet"
