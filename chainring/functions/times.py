@@ -47,7 +47,8 @@ def strict_timestamp(text: ColumnOrName) -> Column:
 
 
 def iso_timestamp(text: ColumnOrName) -> Column:
-    """An ISO 8601 time with optional fraction and zone; no zone means UTC. Anything else is null."""
-    text, local = as_column(text), rf"^{_DATE}[T ]{_CLOCK}(\.\d+)?"
+    """An ISO 8601 time with optional seconds, fraction and zone; no zone means UTC. Anything else is null."""
+    text = F.regexp_replace(text, r"^(.{10}[T ]\d\d:\d\d)(?![:.\d])", "$1:00")
+    local = rf"^{_DATE}[T ]{_CLOCK}(\.\d+)?"
     zoned = F.when(text.rlike(rf"{local}{_ZONE}\z"), text).when(text.rlike(rf"{local}\z"), F.concat(text, F.lit("Z")))
     return zoned.try_cast("timestamp")

@@ -9,6 +9,7 @@ from chainring.functions.columns import is_true, sum_of
 from chainring.functions.numeric import is_finite
 from chainring.models.features import DURATION_FEATURES, FOREST
 from chainring.operators.frames import with_costly_column
+from chainring.operators.skew import join_spread
 
 _WIDTH = len(DURATION_FEATURES)
 
@@ -29,9 +30,8 @@ def check_models(saved_models: DataFrame) -> DataFrame:
 
 
 def usable_models(saved_models: DataFrame) -> DataFrame:
-    """The models that can be evaluated. A scale of 0, which a constant feature leaves, becomes 1."""
-    scales = F.transform("scales", lambda scale: F.when(scale == 0, 1.0).otherwise(scale))
-    return check_models(saved_models).where(F.isnull("problem")).drop("problem").withColumn("scales", scales)
+    """The models that can be evaluated, with their ``levels``."""
+    return check_models(saved_models).where(F.isnull("problem")).drop("problem")
 
 
 def unusable_models(saved_models: DataFrame) -> DataFrame:
@@ -39,13 +39,20 @@ def unusable_models(saved_models: DataFrame) -> DataFrame:
     return check_models(saved_models).where(F.isnotnull("problem")).select("athlete_id", "model", "problem")
 
 
-def score_with_own_models(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Each row once per model of its athlete among the ``usable_models``, with ``predicted_seconds``."""
+def score_with_own_models(rows: DataFrame, models: DataFrame, census: DataFrame | None = None) -> DataFrame:
+    """Each row once per model of its athlete among the ``usable_models``, with ``predicted_seconds``.
+
+    A busy athlete, found by counting ``census`` or else the rows, is salted before any tree is walked.
+    Spark judges forests by their well compressed files, so the join is told not to broadcast them.
+    """
     weights = F.col("weights")
     linear = sum_of(["intercept", *(weights[place] * _scaled_feature(place) for place in range(_WIDTH))])
     forest = F.aggregate("trees", F.lit(0.0), lambda total, tree: total + _leaf(tree)["seconds"]) / F.size("trees")
     predicted = F.when(F.col("model") == FOREST, forest).otherwise(linear)
-    scored = rows.join(models, "athlete_id").withColumn("predicted_seconds", predicted)
+    # A constant feature leaves a scale of 0, which counts as 1.
+    models = models.withColumn("scales", F.transform("scales", lambda scale: F.when(scale == 0, 1.0).otherwise(scale)))
+    joined = join_spread(rows, models.hint("merge"), ["athlete_id"], census=census)
+    scored = joined.withColumn("predicted_seconds", predicted)
     return scored.drop("means", "scales", "intercept", "weights", "trees", "levels")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import asdict
 from statistics import fmean
 
@@ -28,7 +27,7 @@ from chainring.operators.frames import small_frame
 from chainring.operators.moments import Moments, merge_by_key, moments_by_fold, partial_moments, total_moments
 from chainring.operators.splits import FOLDS, consecutive_folds
 from chainring.plans.duration.rows import features_and_label, model_rows_of_tables
-from chainring.sources.stored import KeyedTable
+from chainring.sources.stored import KeyedTable, new_label
 from chainring.sources.tables import SCHEMAS
 from chainring.workspace import checkpoint, new_folder
 
@@ -37,12 +36,13 @@ _MIN_PERSONAL_DEVIATION = 1e-9
 
 
 def fit_personal_models(rows: DataFrame) -> DataFrame:
-    """Tune and fit one ridge model per athlete, in the layout of saved models plus ``n_rows``, ``alpha``, ``mse_mean``.
+    """Tune and fit one ridge model per athlete, in the layout of saved models plus ``n_rows``, ``alpha`` and scores.
 
     Folds are blocks of time. An athlete's task receives only their folds' moments, never the rides,
     so an account with very many rides costs it little more than any other.
     """
-    schema = StructType.fromDDL(f"{SCHEMAS['saved_models']}, n_rows BIGINT, alpha DOUBLE, mse_mean DOUBLE")
+    scores = ", ".join(f"{name}_mean DOUBLE, {name}_std DOUBLE" for name in ("r2_score", "mse", "rmse"))
+    schema = StructType.fromDDL(f"{SCHEMAS['saved_models']}, n_rows BIGINT, alpha DOUBLE, {scores}")
     arrow_schema = to_arrow_schema(schema)
 
     def fit(partials: pa.Table) -> pa.Table:
@@ -91,17 +91,17 @@ def athlete_duration_models(spark: SparkSession, data_dir: str, out: str | None
     """Tune, fit and store a personal ridge model for every athlete, replacing their earlier one."""
     fitted = checkpoint(fit_personal_models(model_rows_of_tables(spark, data_dir)))
     store = personal_model_store(spark, f"{out or new_folder(spark, 'duration')}/personal_models")
-    store.upsert(fitted, f"run-{uuid.uuid4().hex[:8]}")
+    store.upsert(fitted, new_label("run"))
     return fitted.select("athlete_id", "n_rows", "alpha", "mse_mean", "intercept", "weights")
 
 
 def _tune_ridge(folds: dict[int, Moments]) -> dict:
     """The record of the best ridge model. With too few rows for every fold, alpha is 1 and there is no score."""
-    penalty, mse_mean = ridge(1.0), None
+    penalty, scores = ridge(1.0), {}
     if len(folds) == FOLDS:
         errors = held_out_errors(folds, [ridge(alpha) for alpha in ALPHAS], _MIN_PERSONAL_DEVIATION)
         penalty = min(errors, key=lambda setting: fmean(errors[setting]))
-        mse_mean = fmean(errors[penalty])
+        scores = fold_scores(folds, errors[penalty])
     moments = Moments.merge(folds.values())
     model = fit_linear(moments, penalty, _MIN_PERSONAL_DEVIATION)
-    return model_record(model) | {"n_rows": moments.n, "alpha": penalty.alpha, "mse_mean": mse_mean}
+    return model_record(model) | {"n_rows": moments.n, "alpha": penalty.alpha} | scores

@@ -20,7 +20,7 @@ from chainring.sources import files
 from chainring.sources.commits import publish
 from chainring.sources.tables import SCHEMAS, read_table, read_table_if_any
 from chainring.sources.text import publish_csv, read_csv
-from chainring.workspace import new_folder
+from chainring.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def best_runs(metrics: DataFrame) -> DataFrame:
 
 def score_rides(summary: DataFrame, saved_models: DataFrame) -> DataFrame:
     """Each complete summary row once per usable model of its athlete, with predicted and real seconds."""
-    scored = score_with_own_models(model_rows(summary), usable_models(saved_models))
+    scored = score_with_own_models(checkpoint(model_rows(summary)), usable_models(saved_models))
     return scored.select(*SUMMARY_KEY, "model", "predicted_seconds", DURATION_LABEL)
 
 

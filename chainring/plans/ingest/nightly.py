@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +44,8 @@ def nightly_refresh(
     if not releases.latest(night):
         tuned = tune_models(model_rows(summary))
         if tuned:
-            midnight = dt.datetime.combine(season.run_day + dt.timedelta(days=1), dt.time(), dt.UTC)
             with releases.write(night) as folder:
-                save_run(spark, tuned, midnight, folder)
+                save_run(spark, tuned, season.midnight, folder)
 
     release = releases.latest(night)
     metrics = read_metrics(spark, f"{release}/metrics") if release else small_frame(spark, [], METRICS_SCHEMA)

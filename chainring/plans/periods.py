@@ -33,6 +33,11 @@ class Season:
             raise ValueError(f"The start date {start_date} lies after the run day {run_day}.")
         return season
 
+    @property
+    def midnight(self) -> dt.datetime:
+        """The end of the run day, which is the time that a night's models are stamped with."""
+        return dt.datetime.combine(self.run_day + dt.timedelta(days=1), dt.time(), dt.UTC)
+
     def includes(self, day: Column, days_after: int = 0) -> Column:
         """Whether a date lies in the season, or up to ``days_after`` past its end."""
         return day.between(self.start, self.run_day + dt.timedelta(days=days_after))

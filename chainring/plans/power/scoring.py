@@ -11,6 +11,7 @@ from chainring.jobs import job
 from chainring.models.attribution import explain_predictions
 from chainring.models.features import POWER_FEATURES, POWER_TARGET, WINDOW_LENGTH
 from chainring.models.power import PowerModel, TrainingSet, ride_blocks
+from chainring.operators.frames import small_frame
 from chainring.operators.sequences import cut_blocks
 from chainring.operators.splits import TEST, in_split
 from chainring.plans.ingest.feeds import paired_activities
@@ -98,6 +99,8 @@ def power_activity_scoring(spark: SparkSession, data_dir: str, out: str | None =
     """Train and save a power model on the unplanned rides, then replay all rides through the saved model."""
     out = out or new_folder(spark, "power")
     blocks = checkpoint(blocks_to_score(spark, data_dir, WINDOW_LENGTH))
+    if blocks.where(F.size("steps") > WINDOW_LENGTH).isEmpty():
+        return small_frame(spark, [], "activity_id BIGINT, seq BIGINT, actual_power DOUBLE, predicted_power DOUBLE")
     paired = paired_activities(read_table(spark, data_dir, "planned_workouts"))
     train_standard_model(TrainingSet.of_blocks(drop_planned(blocks, paired)), out)
     return replay_rides(load_model(spark, out), blocks)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainring.functions.columns import all_of, array_of, is_true
 from chainring.jobs import job
 from chainring.models.features import DURATION_FEATURES
+from chainring.operators.skew import join_spread
 from chainring.plans.athletes.wellness import current_fitness
 from chainring.plans.routes.geometry import DIRECTED_ROUTE, describe_prefixes, read_routes, route_points, trace
 from chainring.session import run_together
@@ -30,18 +31,21 @@ LIMITS = {
 
 def complete_requests(requests: DataFrame, fitness: DataFrame) -> DataFrame:
     """One scenario per request: nulls replaced by defaults, watts per kilo, and whether all numbers are valid."""
+    usual = F.col("usual")
     defaults = {
         "reversed": F.lit(False),
         "hour_of_day": F.lit(DEFAULT_HOUR),
         "avg_temperature": F.lit(DEFAULT_TEMPERATURE),
-        "watts": fitness["ftp"],
-        "kilos": fitness["weight_kg"],
-        "atl": fitness["atl"],
-        "ctl": fitness["ctl"],
+        "watts": usual["ftp"],
+        "kilos": usual["weight_kg"],
+        "atl": usual["atl"],
+        "ctl": usual["ctl"],
     }
     asked = requests.dropDuplicates(["request_id"])
-    completed = [F.coalesce(asked[name], default).alias(name) for name, default in defaults.items()]
-    scenarios = asked.join(fitness, "athlete_id", "left").select("request_id", "route_id", "athlete_id", *completed)
+    fitness = fitness.select("athlete_id", F.struct("ftp", "weight_kg", "atl", "ctl").alias("usual"))
+    completed = [F.coalesce(name, default).alias(name) for name, default in defaults.items()]
+    with_fitness = join_spread(asked, fitness, ["athlete_id"], "left", census=requests)
+    scenarios = with_fitness.select("request_id", "route_id", "athlete_id", *completed)
     within_limits = all_of(F.col(name).between(low, high) for name, (low, high) in LIMITS.items())
     return scenarios.withColumns({"watt_kg": F.try_divide("watts", "kilos"), "is_valid": is_true(within_limits)})
 
@@ -63,14 +67,15 @@ def rideable_prefixes(route_files: DataFrame) -> DataFrame:
 def prepare_requests(requests: DataFrame, route_files: DataFrame, fitness: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The scenarios, and the prefixes of the routes they ask for. Each route is measured once for all requests.
 
-    Fitness and prefixes are stored before they are joined. Spark can split the partition of a busy
-    athlete or a popular route only if the other side is not the open end of an aggregate.
+    Both are stored, as they are counted and joined several times.
     """
     requested = route_files.join(requests.select("route_id").distinct(), "route_id", "left_semi")
-    fitness, prefixes = run_together(
-        requests.sparkSession, lambda: checkpoint(fitness), lambda: checkpoint(rideable_prefixes(requested))
+    scenarios, prefixes = run_together(
+        requests.sparkSession,
+        lambda: checkpoint(complete_requests(requests, fitness)),
+        lambda: checkpoint(rideable_prefixes(requested)),
     )
-    return complete_requests(requests, fitness), prefixes
+    return scenarios, prefixes
 
 
 def with_features(rows: DataFrame) -> DataFrame:
@@ -80,8 +85,8 @@ def with_features(rows: DataFrame) -> DataFrame:
 
 
 def with_route_features(scenarios: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Each valid scenario with each prefix of its route and direction, and their ``features``."""
-    return with_features(scenarios.where("is_valid").join(prefixes, list(DIRECTED_ROUTE)))
+    """Each valid scenario with each prefix of its route and direction, and their ``features``. A popular route is salted."""
+    return with_features(join_spread(scenarios.where("is_valid"), prefixes, DIRECTED_ROUTE))
 
 
 def requests_of_tables(
@@ -95,8 +100,7 @@ def requests_of_tables(
 @job
 def request_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each route request with the rider's defaults and check its values."""
-    fitness = checkpoint(current_fitness(spark, data_dir))
-    return complete_requests(read_table(spark, data_dir, "route_requests"), fitness)
+    return complete_requests(read_table(spark, data_dir, "route_requests"), current_fitness(spark, data_dir))
 
 
 @job

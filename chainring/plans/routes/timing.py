@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from chainring.models.personal import score_with_own_models, usable_models
 from chainring.models.pooled import load_models, save_models, score_with_models
 from chainring.operators.frames import latest, rows_at_max
 from chainring.operators.joins import flag_matches
+from chainring.operators.skew import Step
 from chainring.plans.athletes.wellness import current_fitness
 from chainring.plans.duration.rows import model_rows_of_tables
 from chainring.plans.duration.training import fit_timing_models, read_metrics
@@ -55,17 +54,18 @@ _TIME_COLUMNS = (
 )
 
 
-def timing_models(saved_models: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Each athlete's usable timing models from the latest run that scored any, with ``r2_score`` and ``trained_at``.
+def timing_models(saved_models: DataFrame, metrics: DataFrame, choose: Step | None = None) -> DataFrame:
+    """Each athlete's usable timing models from the latest run that scored any, or those that ``choose`` keeps of them.
 
-    The choice depends on the athlete alone, so it is made before any request is joined.
+    They carry that run's ``r2_score``, ``mse_mean`` and ``trained_at``. The choice depends on the athlete
+    alone, so it is made before any request is joined, and on narrow rows: the trees are attached last.
     """
-    times_routes = F.col("model").isin(*TIMING_MODELS)
+    key, times_routes = ["athlete_id", "model"], F.col("model").isin(*TIMING_MODELS)
     r2_score = nan_as_null("r2_score_mean").alias("r2_score")
-    runs = metrics.where(times_routes).select("athlete_id", "model", r2_score, "trained_at")
-    models = usable_models(saved_models.where(times_routes))
-    scored = models.join(latest(runs, ["athlete_id", "model"], "trained_at"), ["athlete_id", "model"])
-    return rows_at_max(scored, ["athlete_id"], "trained_at")
+    runs = latest(metrics.where(times_routes).select(*key, r2_score, "mse_mean", "trained_at"), key, "trained_at")
+    models = saved_models.where(times_routes)
+    chosen = rows_at_max(usable_models(models).select(*key, "levels").join(runs, key), ["athlete_id"], "trained_at")
+    return (choose(chosen) if choose else chosen).join(models.hint("merge"), key)
 
 
 def top_scoring_models(models: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def with_times(scored: DataFrame) -> DataFrame:
 
 def time_requests(scenarios: DataFrame, prefixes: DataFrame, models: DataFrame) -> DataFrame:
     """One row per valid scenario, prefix of its route and model of its athlete, with the predicted time."""
-    return with_times(score_with_own_models(with_route_features(scenarios, prefixes), models))
+    return with_times(score_with_own_models(with_route_features(scenarios, prefixes), models, census=scenarios))
 
 
 def with_status(scenarios: DataFrame, prefixes: DataFrame, models: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def predict_route_times(
     unanswered = with_status(scenarios, prefixes, models).where(F.col("status") != ANSWERED)
     reasons = unanswered.select("request_id", "route_id", "athlete_id", F.col("status").alias("reason"))
     publish(reasons, f"{out}/unanswered")
-    return time_requests(scenarios, prefixes, models).select("request_id", *_TIME_COLUMNS)
+    return time_requests(scenarios, prefixes, models)
 
 
 def time_with_pooled_models(rows: DataFrame, release: str) -> DataFrame:
@@ -150,19 +150,18 @@ def time_with_pooled_models(rows: DataFrame, release: str) -> DataFrame:
     return with_times(score_with_models(rows, models))
 
 
-def timing_models_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def timing_models_of_tables(spark: SparkSession, data_dir: str, choose: Step) -> DataFrame:
     """``timing_models`` for the saved models and metrics of a data folder."""
-    return timing_models(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_metrics"))
+    saved_models, metrics = (read_table(spark, data_dir, name) for name in ("saved_models", "model_metrics"))
+    return timing_models(saved_models, metrics, choose)
 
 
-def time_with_chosen_models(
-    spark: SparkSession, data_dir: str, gpx_folder: str | None, choose: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def time_with_chosen_models(spark: SparkSession, data_dir: str, gpx_folder: str | None, choose: Step) -> DataFrame:
     """Time the requests of a data folder with those of the athletes' ``timing_models`` that ``choose`` keeps."""
     (scenarios, prefixes), models = run_together(
         spark,
         lambda: requests_of_tables(spark, data_dir, gpx_folder),
-        lambda: checkpoint(choose(timing_models_of_tables(spark, data_dir))),
+        lambda: checkpoint(timing_models_of_tables(spark, data_dir, choose)),
     )
     return time_requests(scenarios, prefixes, models)
 
@@ -179,7 +178,7 @@ def route_time_prediction(
         read_table(spark, data_dir, "saved_models"),
         read_table(spark, data_dir, "model_metrics"),
         out or new_folder(spark, "timing"),
-    )
+    ).select("request_id", *_TIME_COLUMNS)
 
 
 @job
@@ -197,7 +196,7 @@ def route_what_if(spark: SparkSession, data_dir: str, gpx_folder: str | None = N
     scenarios, prefixes = requests_of_tables(spark, data_dir, gpx_folder)
     rows = with_route_features(vary_scenarios(scenarios), whole_routes(prefixes))
     ridge = usable_models(read_table(spark, data_dir, "saved_models").where(F.col("model") == "Ridge"))
-    scored = score_with_own_models(rows, ridge)
+    scored = score_with_own_models(rows, ridge, census=scenarios)
     return scored.select("request_id", "reversed", "watts_change", "watt_kg", "predicted_seconds", "as_requested")
 
 

@@ -19,6 +19,8 @@ _FILE = f"gpx ARRAY<STRUCT<trk ARRAY<STRUCT<trkseg ARRAY<STRUCT<trkpt ARRAY<{_PO
 _FILLER = r"\s++|<!--.*?-->|<\?.*?\?>"
 _PROLOG = rf"(?s)\A\x{{FEFF}}?(?:{_FILLER}|<!DOCTYPE[^>\[]*(?:\[.*?\])?\s*>)*+(?=<gpx[\s/>])"
 _ENDING = rf"(?s)</gpx\s*>(?:{_FILLER})*+\z"
+# What opens one of the names above if it is written with a capital. To XML that is another name, but not to Spark.
+_MISCASED = r"(?:</?|\s)(?=[a-z]{0,5}+[A-Z])(?i:(?<!\s)(?=(?:trk|trkseg|trkpt|ele|time)[\s/>])|(?=(?:lat|lon)\s*=))"
 
 
 def read_gpx_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +39,9 @@ def read_gpx_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_routes(route_files: DataFrame) -> DataFrame:
     """One row per file: ``route_id``, its track ``points`` in order, and the ``reason`` if it is unreadable."""
+    exact = F.regexp_replace("gpx", _MISCASED, "$0other-")
     # The parser stops at the end of the root element. Inside an outer element it has to read the whole text.
-    enclosed = F.concat(F.regexp_replace("gpx", _PROLOG, "$0<file>"), F.lit("</file>"))
+    enclosed = F.concat(F.regexp_replace(exact, _PROLOG, "$0<file>"), F.lit("</file>"))
     parsed = with_costly_column(route_files, "file", F.from_xml(enclosed, _FILE))
     tracks = F.get("file.gpx", 0)["trk"]
     has_one_root = F.isnull("file._corrupt_record") & (F.size("file.gpx") == 1)

@@ -35,7 +35,7 @@ def stream_route_times(spark: SparkSession, data_dir: str, out: str | None = Non
         spark,
         lambda: checkpoint(current_fitness(spark, data_dir)),
         lambda: checkpoint(whole_routes(rideable_prefixes(read_routes(spark, data_dir)))),
-        lambda: checkpoint(best_timing_model(timing_models_of_tables(spark, data_dir))),
+        lambda: checkpoint(timing_models_of_tables(spark, data_dir, best_timing_model)),
     )
     answers = AppendTable(spark, f"{out}/answers", _ANSWER_SCHEMA)
 

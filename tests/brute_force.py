@@ -10,7 +10,8 @@ from xml.etree import ElementTree
 import numpy as np
 
 from chainring.sources.tables import POSITIONS, READINGS, RECORD_COLUMNS
-from tests.building import at, crc16
+from tests.building import at, crc16, read_records
+from tests.comparing import run_sql
 
 _FIT_FIELDS = {
     253: ("ts", False, lambda stored: at("1989-12-31") + dt.timedelta(seconds=stored)),
@@ -128,3 +129,23 @@ def block_fold_errors(features: np.ndarray, labels: np.ndarray, *setting) -> lis
         predict, _ = fit_penalized(np.delete(features, held_out, axis=0), np.delete(labels, held_out), *setting)
         errors.append(np.mean((predict(features[held_out]) - labels[held_out]) ** 2))
     return errors
+
+
+def combine_by_hand(folder: str) -> list[dict]:
+    """Each listed activity's records from the first source that has any."""
+    decoded = {}
+    for row in read_records(folder, "ride_samples"):
+        decoded.setdefault(row["activity_id"], {})[row["seq"]] = row
+    sources = {
+        "cache": {row["activity_id"]: unpack_document(row["body"]) for row in read_records(folder, "activity_blobs")},
+        "fit": {row["activity_id"]: decode_fit(row["content"]) for row in read_records(folder, "fit_files")},
+        "decoded": {key: list(rows.values()) for key, rows in decoded.items()},
+    }
+    combined = []
+    for listing in run_sql("listed_activities", folder).select(["activity_id", "athlete_id"]).to_pylist():
+        for origin, source in sources.items():
+            if records := source.get(listing["activity_id"]):
+                added = listing | {"origin": origin}
+                combined += [row | added | {"hour_of_day": row["ts"] and row["ts"].hour} for row in records]
+                break
+    return combined

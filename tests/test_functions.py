@@ -76,6 +76,8 @@ def test_iso_times_keep_fraction_and_zone(evaluate):
     texts = ["2025-01-01T10:00:00.25", "2025-01-01T10:00:00Z", "2025-01-01T10:00:00-02:30", "2025", "10:00:00"]
     expected = [at("2025-01-01T10:00:00.25"), at("2025-01-01T10:00:00"), at("2025-01-01T12:30:00"), None, None]
     assert evaluate(times.iso_timestamp("x"), "STRING", texts) == expected
+    without_seconds = ["2025-01-01T10:00Z", "2025-01-01T10:00", "2025-01-01T11:00+01:00"]
+    assert evaluate(times.iso_timestamp("x"), "STRING", without_seconds) == [at("2025-01-01T10:00:00")] * 3
 
 
 def test_date_hour_and_slot_are_those_of_utc(evaluate):

@@ -18,31 +18,11 @@ from chainring.plans.periods import Season
 from chainring.plans.rides.samples import finite_readings, read_raw
 from chainring.sources.commits import Commits, current, read_published
 from chainring.sources.tables import read_table
-from tests.brute_force import decode_fit, unpack_document
+from tests.brute_force import combine_by_hand
 from tests.building import read_records, table_of, write_table
 from tests.comparing import assert_same, by_key, column, run_sql
 
 
-def combine_by_hand(folder: str) -> list[dict]:
-    """Each listed activity's records from the first source that has any."""
-    decoded = {}
-    for row in read_records(folder, "ride_samples"):
-        decoded.setdefault(row["activity_id"], {})[row["seq"]] = row
-    sources = {
-        "cache": {row["activity_id"]: unpack_document(row["body"]) for row in read_records(folder, "activity_blobs")},
-        "fit": {row["activity_id"]: decode_fit(row["content"]) for row in read_records(folder, "fit_files")},
-        "decoded": {key: list(rows.values()) for key, rows in decoded.items()},
-    }
-    combined = []
-    for listing in run_sql("listed_activities", folder).select(["activity_id", "athlete_id"]).to_pylist():
-        for origin, source in sources.items():
-            if records := source.get(listing["activity_id"]):
-                added = listing | {"origin": origin}
-                combined += [row | added | {"hour_of_day": row["ts"] and row["ts"].hour} for row in records]
-                break
-    return combined
-
-
 @pytest.fixture(params=["data_dir", "odd_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
