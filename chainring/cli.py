@@ -6,18 +6,18 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from chainring.jobs import all_jobs
 from chainring.session import build_session, size_shuffles
 from chainring.sources.commits import publish
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job, made from the job's signature and docstring."""
     parser = argparse.ArgumentParser(prog="chainring", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function)
@@ -28,9 +28,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run the job that the command line names: one of ``jobs``, or of all ride jobs."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     function, save = options.pop("function"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chainring").setLevel(logging.INFO)

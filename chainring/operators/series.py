@@ -60,7 +60,7 @@ class Series(RowsByKey):
         """Add lists of the non-null values of ``(column, n)`` in the n rows before each row, oldest first."""
 
         def earlier(in_order: WindowSpec) -> dict[str, Column]:
-            return {name: F.collect_list(column).over(in_order.rowsBetween(-n, -1)) for name, (column, n) in lists.items()}
+            return {name: F.collect_list(of).over(in_order.rowsBetween(-n, -1)) for name, (of, n) in lists.items()}
 
         return self._look_back(earlier, reach=max(n for _, n in lists.values()))
 
@@ -166,7 +166,8 @@ class Series(RowsByKey):
         sides = {0: slot.orderBy(phase), 1: slot.orderBy(-phase).rangeBetween(Window.unboundedPreceding, -1)}
 
         def within_span(value: Column) -> Column:
-            return sum_of(or_zero(F.sum(F.when(slots_ahead == ahead, value)).over(side)) for ahead, side in sides.items())
+            parts = (F.sum(F.when(slots_ahead == ahead, value)).over(side) for ahead, side in sides.items())
+            return sum_of(map(or_zero, parts))
 
         twice = rows.withColumn("_slots_ahead", F.explode(F.lit(list(sides))))
         twice = twice.withColumn("_slot", floor_div("_micros", micros) + slots_ahead)

@@ -119,7 +119,8 @@ def spans_of_sessions(spans: DataFrame, sessions: DataFrame) -> DataFrame:
         F.collect_list(F.struct("session_start", "session_end")).alias("periods")
     )
     is_inside = F.exists("periods", lambda period: F.col("first_ts").between(period.session_start, period.session_end))
-    return on_days(spans, KeySet.of(periods, *_ATHLETE_DAY)).join(periods, _ATHLETE_DAY).where(is_inside).drop("periods")
+    same_days = on_days(spans, KeySet.of(periods, *_ATHLETE_DAY))
+    return same_days.join(periods, _ATHLETE_DAY).where(is_inside).drop("periods")
 
 
 def daily_effort(samples: DataFrame, wellness: DataFrame, so_far: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def tables(tmp_path):
         "route_files": [{"route_id": 1, "gpx": ROUTE}],
         "route_requests": [{"request_id": 1, "route_id": 1, "athlete_id": 1, "reversed": True}],
         "saved_models": [linear_model(1, "Ridge"), linear_model(1, "Lasso", intercept=0.0)],
-        "model_metrics": [run | {"model": "Ridge", "r2_score_mean": 0.9}, run | {"model": "Lasso", "r2_score_mean": 0.5}],
+        "model_metrics": [run | {"model": name, "r2_score_mean": r2} for name, r2 in (("Ridge", 0.9), ("Lasso", 0.5))],
     }
 
     def write(**given: list[dict]) -> str:
@@ -50,7 +50,8 @@ def ride(activity_id: int, seconds: list[int], **readings: list) -> list[dict]:
     """Samples at so many seconds after ten o'clock. Readings that are not given are 1."""
     usual = dict.fromkeys(("distance", "altitude", "grade", "power", "temperature"), 1.0)
     return [
-        {"activity_id": activity_id, "athlete_id": 1, "seq": seq, "ts": at("2025-06-02T10:00") + dt.timedelta(0, second)}
+        {"activity_id": activity_id, "athlete_id": 1, "seq": seq}
+        | {"ts": at("2025-06-02T10:00") + dt.timedelta(seconds=second)}
         | usual
         | {name: values[seq] for name, values in readings.items()}
         for seq, second in enumerate(seconds)
@@ -80,13 +81,15 @@ def test_a_history_runs_across_rides_even_planned_ones(spark, tables):
         "grade_5s_avg": [2, 2, 4, 4],
         "power_5s_avg": [100, 150, 225, 240],
     }
-    assert features.sort_by([("activity_id", "ascending"), ("seq", "ascending")]).select(list(expected)).to_pydict() == expected
+    in_order = features.sort_by([("activity_id", "ascending"), ("seq", "ascending")])
+    assert in_order.select(list(expected)).to_pydict() == expected
 
 
 def test_a_power_curve(spark, tables):
     samples = ride(1, [0, 2, 5, 30], power=[900, 200, 400, 0]) + ride(2, [0, 5, 6], power=[0, 350, None])
-    listing = {"athlete_id": 1, "sport": "Ride", "start_date_local": "2025-06-02T10:00:00", "fetched_at": at("2025-06-03")}
-    curve = power_curves(spark, tables(ride_samples=samples, activity_feed=[listing | {"activity_id": n} for n in (1, 2)]))
+    listing = {"athlete_id": 1, "sport": "Ride", "start_date_local": "2025-06-02T10:00:00"}
+    feed = [listing | {"activity_id": key, "fetched_at": at("2025-06-03")} for key in (1, 2)]
+    curve = power_curves(spark, tables(ride_samples=samples, activity_feed=feed))
     assert sorted(curve.collect()) == [(1, 5, 350, 2), (1, 30, 200, 1)]
 
 

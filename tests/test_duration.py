@@ -176,7 +176,8 @@ def test_trees_grow_in_full_on_many_rows_and_are_scored_group_by_group(spark, co
     # Made-up rides whose labels all differ, so that only a leaf of one ride is pure.
     features = F.array(*(F.xxhash64("id", F.lit(place)) / 2.0**63 for place in range(14)))
     keys = (F.col("id").alias(name) for name in ("activity_id", "ride_date", "athlete_id"))
-    many = spark.range(2000).select(*keys, features.alias("features"), (features[0] + features[1]).alias("duration_seconds"))
+    label = (features[0] + features[1]).alias("duration_seconds")
+    many = spark.range(2000).select(*keys, features.alias("features"), label)
     x, y = as_arrays(many.toPandas())
     grown = grow_forest(many, Moments.of(np.column_stack([x, y])), n_trees=3, group_size=2)
     assert [len(group.roots) for group in grown] == [2, 1]

@@ -47,7 +47,8 @@ def test_power_is_trained_on_all_that_the_ingest_stored(spark, tiny_dir, tmp_pat
     report = by_key(ingest_and_train_power(spark, tiny_dir, out, n_trials=3), "activity_id")
     combined = combine_by_hand(tiny_dir)
     days = [day for day in read_records(tiny_dir, "wellness_days") if "2025-01-01" <= day["date_text"] <= "2025-06-30"]
-    planned = [row | {"fetched_at": at("2025-07-01"), "start_date_local": None} for row in run_sql("planned_export", tiny_dir).to_pylist()]
+    exported = run_sql("planned_export", tiny_dir).select(["workout_id", "athlete_id", "paired_activity_id"])
+    planned = [row | {"fetched_at": at("2025-07-01")} for row in exported.to_pylist()]
     for name, records in {"ride_samples": combined, "wellness_days": days, "planned_workouts": planned}.items():
         write_table(tmp_path, name, records)
     features = run_sql("power_features", str(tmp_path)).to_pandas().sort_values(["seconds_from_start", "seq"])
@@ -69,10 +70,10 @@ def test_power_is_trained_on_all_that_the_ingest_stored(spark, tiny_dir, tmp_pat
 
 def test_each_request_is_scored_in_its_own_direction_and_form(spark, data_dir, tmp_path, out):
     found = request_power_prediction(spark, data_dir, out).toPandas().sort_values("start_no")
-    points = run_sql("gpx_points", data_dir).to_pandas().sort_values("point_no", ascending=False).replace({np.nan: None})
+    points = run_sql("gpx_points", data_dir).to_pandas().sort_values("point_no", ascending=False)
     backwards = [
         {"route_id": key, "gpx": gpx_text(*map(gpx_point, own.latitude, own.longitude, own.altitude))}
-        for key, own in points.groupby("route_id")
+        for key, own in points.replace({np.nan: None}).groupby("route_id")
     ]
     write_table(tmp_path, "route_files", backwards)
     terrain = {
@@ -86,8 +87,9 @@ def test_each_request_is_scored_in_its_own_direction_and_form(spark, data_dir, t
         if not asked.is_valid or len(rows) < 60:
             reasons[asked.request_id] = "invalid" if not asked.is_valid else "short_route" if len(rows) else "no_route"
             continue
-        rows = rows.assign(atl_start=asked.atl, ctl_start=asked.ctl, watt_kg=asked.watt_kg, temperature=asked.avg_temperature)
-        values, answer = model.feature_scaler.apply(rows[list(POWER_FEATURES)].to_numpy()), answers.pop(asked.request_id)
+        form = {"atl_start": asked.atl, "ctl_start": asked.ctl, "watt_kg": asked.watt_kg}
+        rows, answer = rows.assign(**form, temperature=asked.avg_temperature), answers.pop(asked.request_id)
+        values = model.feature_scaler.apply(rows[list(POWER_FEATURES)].to_numpy())
         assert answer.start_no.tolist() == list(range(len(rows) - 59))
         watts = model.watts(np.stack([values[start : start + 60] for start in answer.start_no]))
         np.testing.assert_allclose(answer.predicted_power, watts, atol=1e-2)

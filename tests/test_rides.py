@@ -109,7 +109,10 @@ def test_a_later_run_takes_in_what_arrived_since(spark, tiny_dir, tmp_path, out,
 
 @pytest.mark.parametrize(
     ("job", "name", "key"),
-    [(incremental.summary_incremental, "ride_samples", "activity_id"), (wellness_upsert, "wellness_days", "athlete_id")],
+    [
+        (incremental.summary_incremental, "ride_samples", "activity_id"),
+        (wellness_upsert, "wellness_days", "athlete_id"),
+    ],
 )
 def test_a_later_run_takes_in_other_rows_of_equal_number(spark, tiny_dir, tmp_path, out, job, name, key):
     tables = {table: read_records(tiny_dir, table) for table in ("ride_samples", "wellness_days")}

@@ -128,7 +128,12 @@ def test_in_order_of_arrival_with_merged_commits(spark, tiny_dir, tmp_path, out,
 def test_a_batch_reads_only_its_own_dates_and_adds_only_its_own_rows(spark, tmp_path, out, monkeypatch):
     write_table(tmp_path, "wellness_days", [])
     look_up, n_added = rides.look_up_wellness, []
-    monkeypatch.setattr(rides, "look_up_wellness", lambda rows, *rest: n_added.append(rows.count()) or look_up(rows, *rest))
+
+    def count_and_look_up(samples, *rest):
+        n_added.append(samples.count())
+        return look_up(samples, *rest)
+
+    monkeypatch.setattr(rides, "look_up_wellness", count_and_look_up)
     for seq, ts in enumerate(["2025-01-05T10:00", "2025-01-09T10:00", "2025-01-09T10:20", "2025-01-09T10:40"]):
         sample = {"activity_id": 1, "athlete_id": 1, "seq": seq, "ts": at(ts), "power": 100.0 * seq}
         table_of(spark, "ride_samples", [sample]).write.mode("append").parquet(str(tmp_path / "ride_samples.parquet"))
