@@ -75,6 +75,5 @@ def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *nee
     others = F.struct(docs.colRegex("`(?!(?:text|n_chars)$).*`")).alias("others")
     result = operator(docs.select("doc_id", "text", *needed, others))
     fresh = {"text": F.col("text"), "n_chars": F.when(F.isnotnull("text"), F.length(whole_text()))}
-    return result.select(
-        *(fresh.get(field.name, F.col("others")[field.name]).cast(field.dataType).alias(field.name) for field in docs.schema)
-    )
+    columns = {name: fresh.get(name, F.col("others")[name]) for name in docs.columns}
+    return result.select(*(columns[field.name].cast(field.dataType).alias(field.name) for field in docs.schema))
