@@ -98,7 +98,9 @@ def _dominant_set(items: _Items, size: int, capacity: int) -> tuple[int, ...] |
     if third := items.largest(room - partner, size, partner):
         # Any other two fit in place of these, unless both are larger than the third.
         return None if items.fit_together(2, third, room, size) else (size, partner, third)
+    # The partner alone dominates unless two others fill the room better.
     for smaller in items.sizes[: bisect_right(items.sizes, room // 2)]:
-        if items.counts[smaller] > (smaller == size) and smaller + items.largest(room - smaller, size, smaller) > partner:
+        is_free = items.counts[smaller] > (smaller == size)
+        if is_free and smaller + items.largest(room - smaller, size, smaller) > partner:
             return None
     return size, partner

@@ -98,7 +98,8 @@ class Codec:
         vocabulary = spec["model"]["vocab"]
         self._word_end = spec["model"]["end_of_word_suffix"] or ""
         self._added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-        self._added_pattern = re.compile(b"|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or b"(?!)")
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._added_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self._spellings = [""] * (max(*vocabulary.values(), *self._added.values()) + 1)
         for spelling, token in chain(vocabulary.items(), ((raw.decode(), n) for raw, n in self._added.items())):
             self._spellings[token] = spelling

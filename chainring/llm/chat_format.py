@@ -90,7 +90,10 @@ class ChatTemplate:
 
 
 def format_chats(
-    records: DataFrame, column: str = "record", template: ChatTemplate = ChatTemplate(), layouts: Sequence[Layout] = LAYOUTS
+    records: DataFrame,
+    column: str = "record",
+    template: ChatTemplate = ChatTemplate(),
+    layouts: Sequence[Layout] = LAYOUTS,
 ) -> DataFrame:
     """Add the columns of ``canonical_turns``, and each record's ``formatted`` text with its ``loss_spans``.
 

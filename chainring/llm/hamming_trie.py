@@ -94,7 +94,8 @@ def _members_of_small_pairs(paths: DataFrame, max_distance: int, task_keys: int)
         budget = F.lit([budgets[depth] for budgets in error_budgets(max_distance)])[F.col("trie")]
         pairs = stored(_descend(pairs, paths.groupBy("trie", "node").count(), budget), "node-pairs")
         small = F.col("n_paths") <= task_keys
-        yield paths.join(broadcast_if_few(_by_node(pairs.where(small))), ["trie", "node"]).withColumn("depth", F.lit(depth))
+        ready = broadcast_if_few(_by_node(pairs.where(small)))
+        yield paths.join(ready, ["trie", "node"]).withColumn("depth", F.lit(depth))
         pairs = pairs.where(~small)
         if pairs.isEmpty():
             return
@@ -106,7 +107,8 @@ def _descend(pairs: DataFrame, nodes: DataFrame, budget: Column) -> DataFrame:
     """The pairs of ``nodes`` one stride below ``pairs`` that stay within the budget, with their number of paths."""
     for side in ("first", "second"):
         parent = F.shiftrightunsigned("node", _STRIDE).alias(side)
-        pairs = pairs.join(nodes.select("trie", parent, F.struct("node", "count").alias(f"{side}_child")), ["trie", side])
+        children = nodes.select("trie", parent, F.struct("node", "count").alias(f"{side}_child"))
+        pairs = pairs.join(children, ["trie", side])
     first, second = F.col("first_child"), F.col("second_child")
     below = pairs.select(
         "trie",
@@ -124,4 +126,5 @@ def _unsigned_at_most(first: Column, second: Column) -> Column:
 
 def _by_node(pairs: DataFrame) -> DataFrame:
     """Each pair once for each of its nodes."""
-    return pairs.select("trie", "first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("node"))
+    node = F.explode(F.array_distinct(F.array("first", "second")))
+    return pairs.select("trie", "first", "second", node.alias("node"))

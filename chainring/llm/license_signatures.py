@@ -24,7 +24,7 @@ class Signature(NamedTuple):
 _SHORTHANDS = {
     "<license>": "licen[cs]e",
     "<v>": "(?:version |ver |v ?)?",
-    "<under>": "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?",
+    "<under>": "(?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of (?:the )?)?",
     "<later>": "or (?:at your option )?(?:any )?later(?: version)?",
     "<fsf>": "as published by the free software foundation",
     "<cc>": "creative commons (?:licen[cs]e )?attribution",
@@ -57,17 +57,17 @@ gfdl               invariant     with no invariant sections no front cover texts
 apache-2.0         asf           licensed to the apache software foundation asf under one or more contributor
 apache-2.0         apache        apache license version 2 0 the license you may not use this file except in compliance
 apache-1.1         apache        this product includes software developed by the apache software foundation
-mit                hereby        permission is hereby granted free of charge to any person obtaining a copy of this software
-mit                substantial   this permission notice shall be included in all copies or substantial portions of the software
+mit                hereby        permission is hereby granted free of charge to any person obtaining a copy of this
+mit                substantial   this permission notice shall be included in all copies or substantial portions
 x11                consortium    the name of the x consortium shall not be used in advertising
 bsl-1.0            organization  granted free of charge to any person or organization obtaining a copy of the software
 ofl-1.1            font          free of charge to any person obtaining a copy of the font software
 unicode            unicode       to any person obtaining a copy of the unicode data files
 ncsa               deal          to deal with the software without restriction
-bsd                binary        redistribution and use in source and binary forms with or without modification are permitted
+bsd                binary        redistribution and use in source and binary forms with or without modification
 bsd-3-clause       endorse       neither the names? of (?:[^ ]+ ){1,16}may be used to endorse or promote products
 bsd-4-clause       advertising   all advertising materials mentioning features or use of this software must display
-isc                fee           for any purpose with or without fee is hereby granted provided that the above copyright notice
+isc                fee           for any purpose with or without fee is hereby granted provided that the above
 0bsd               fee           for any purpose with or without fee is hereby granted the software is provided
 hpnd               fee           and its documentation for any purpose and without fee is hereby granted
 postgresql         agreement     for any purpose without fee and without a written agreement is hereby granted
@@ -76,14 +76,14 @@ mpl-2.0            mozilla       this source code form is subject to the terms o
 mpl-1.1            mozilla       the contents of this file are subject to the mozilla public license version 1 1
 unlicense          unencumbered  this is free and unencumbered software released into the public domain
 cc0-1.0            waived        (?:has|have) waived all copyright and related or neighbou?ring rights
-cc0-1.0            dedicated     dedicated all copyright and related and neighbou?ring rights to this software to the public domain
+cc0-1.0            dedicated     dedicated all copyright and related and neighbou?ring rights
 beerware           beer          you can buy me a beer in return
 json               evil          the software shall be used for good not evil
 fsfap              royalty       are permitted in any medium without royalty provided the copyright notice
 fsful              unlimited     free software foundation gives unlimited permission to copy
 blessing           blessing      in place of a legal notice here is a blessing
 openssl            openssl       this product includes software developed by the openssl project
-proprietary        prohibited    unauthori[sz]ed (?:copying|use|distribution|reproduction) (?:[^ ]+ ){1,10}is strictly prohibited
+proprietary        prohibited    unauthori[sz]ed (?:copying|use|distribution) (?:[^ ]+ ){1,10}is strictly prohibited
 proprietary        reproduced    no part of this (?:book|publication|document|work) may be reproduced
 """
 

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainring.llm.corpus import whole_text
+from chainring.llm.corpus import read_documents, whole_text
 from chainring.llm.tasks import with_computed
 
 _DIGITS_PER_HASH = 8
@@ -102,6 +102,11 @@ def likeness(first: Column, second: Column) -> Column:
     return F.size(F.filter(starts, agree)) / F.size(starts)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its Order MinHash fingerprint."""
+    return fingerprint_documents(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def occurrence_numbers(values: np.ndarray) -> np.ndarray:
     """How many equal values come before each value."""
     size = len(values)

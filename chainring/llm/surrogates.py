@@ -11,6 +11,7 @@ import hashlib
 import hmac
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,12 +77,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """Each mention's ``document`` key, ``text`` and ``byte_end``, and its entity: a ``kind`` and a ``canonical`` form."""
+    """Each mention's ``document`` key, ``text`` and ``byte_end``, and its entity's ``kind`` and ``canonical`` form."""
     identifier = "|".join(IDENTIFIERS.values())
 
     def mentions_in(text: Column, full_names: Column) -> Column:
         names = F.array_join(F.array_distinct(F.split(F.array_join(full_names, " "), " ")), "|")
-        own_names = F.when(F.size(full_names) > 0, F.concat(F.lit(r"(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L}|-\p{Lu})")))
+        own_names = F.when(F.size(full_names) > 0, F.format_string(r"(?<!\p{L})(?:%s)(?!\p{L}|-\p{Lu})", names))
         found = find_all(text, F.concat_ws("|", F.lit(identifier), own_names), byte_end=F.octet_length)
         return F.when((F.size(full_names) > 0) | text.rlike("[@0-9]"), found)
 
@@ -140,25 +141,7 @@ def _drawn(key: str, draw: int) -> Column:
     growth = draw // DRAWS_PER_FORMAT
 
     def from_seed(seed: Column) -> Column:
-        def pick(choices: str, place: Column | int) -> Column:
-            return F.substring(F.lit(choices), F.pmod(F.xxhash64(seed, F.lit(place)), len(choices)).cast("int") + 1, 1)
-
-        def like(template: Column) -> Column:
-            """Digits for digits, and letters of the same script that alternate so as to end in a consonant."""
-
-            def character(own: Column, place: Column) -> Column:
-                consonant = (F.length(template) - place) % 2 == 1
-                by_script = {name: F.when(consonant, pick(c, place)).otherwise(pick(v, place)) for name, (c, v) in LETTERS.items()}
-                letter = F.coalesce(*(F.when(own.rlike(rf"\p{{Is{name}}}"), by_script[name]) for name in LETTERS), by_script["Latin"])
-                return F.when(own.rlike(r"\p{N}"), pick("0123456789", place)).when(own.rlike(r"\p{L}"), letter).otherwise(own)
-
-            return _each_character(template, character)
-
-        def octet(own: Column, place: Column) -> Column:
-            width = F.length(own) - 1
-            least, count = (F.lit(1), F.lit(254)) if growth else (F.lit([1, 10, 100])[width], F.lit([9, 90, 124])[width])
-            return least + F.pmod(F.xxhash64(seed, place), count)
-
+        pick, like = partial(_pick, seed), partial(_drawn_like, seed)
         first, domain = F.left(canonical, F.lit(1)), F.substring_index(canonical, ".", -1)
         later_digits = like(F.repeat(F.lit("0"), F.length(canonical) - 1 + growth))
         stem_length = F.greatest(F.length(canonical), F.lit(_LEAST_STEM)) + growth
@@ -170,16 +153,46 @@ def _drawn(key: str, draw: int) -> Column:
             phone=F.concat(F.when(first == "0", first).otherwise(pick("23456789", -1)), later_digits),
             ssn=F.concat(pick("123457", -1), later_digits),
             card=let(F.concat(first, F.substr(later_digits, F.lit(2))), _with_check_digit),
-            ip=F.concat_ws(".", F.transform(F.split(canonical, r"\."), octet).cast("array<string>")),
+            ip=_drawn_address(seed, canonical, same_widths=not growth),
         )
 
     return let(seed, from_seed)
 
 
+def _pick(seed: Column, choices: str, place: Column | int) -> Column:
+    return F.substring(F.lit(choices), F.pmod(F.xxhash64(seed, F.lit(place)), len(choices)).cast("int") + 1, 1)
+
+
+def _drawn_like(seed: Column, template: Column) -> Column:
+    """Digits for digits, and for letters those of the same script, which alternate so as to end in a consonant."""
+
+    def character(own: Column, place: Column) -> Column:
+        is_consonant = (F.length(template) - place) % 2 == 1
+        letters = {
+            script: F.when(is_consonant, _pick(seed, consonants, place)).otherwise(_pick(seed, vowels, place))
+            for script, (consonants, vowels) in LETTERS.items()
+        }
+        by_class = {"N": _pick(seed, "0123456789", place), **letters, "L": letters["Latin"]}
+        return F.coalesce(*(F.when(own.rlike(rf"\p{{Is{name}}}"), drawn) for name, drawn in by_class.items()), own)
+
+    return _each_character(template, character)
+
+
+def _drawn_address(seed: Column, address: Column, same_widths: bool) -> Column:
+    def part(own: Column, place: Column) -> Column:
+        draw, width = F.xxhash64(seed, place), F.length(own) - 1
+        if same_widths:
+            return F.lit([1, 10, 100])[width] + F.pmod(draw, F.lit([9, 90, 124])[width])
+        return 1 + F.pmod(draw, 254)
+
+    return F.concat_ws(".", F.transform(F.split(address, r"\."), part).cast("array<string>"))
+
+
 def _next_given_names(key: str) -> Column:
     """A map from each given name to the next of its gender and script, in a ring that the key orders."""
     rings = [sorted(pool, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256")) for pool in _POOLS]
-    return F.str_to_map(F.lit(",".join(f"{ring[place - 1]}:{name}" for ring in rings for place, name in enumerate(ring))))
+    steps = (f"{ring[place - 1]}:{name}" for ring in rings for place, name in enumerate(ring))
+    return F.str_to_map(F.lit(",".join(steps)))
 
 
 def _with_check_digit(digits: Column) -> Column:

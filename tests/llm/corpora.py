@@ -36,7 +36,8 @@ def documents(spark: SparkSession, rows: Iterable[str | None | Sequence]) -> Dat
     records = []
     for number, row in enumerate(rows):
         doc_id, text, source = (*(row if isinstance(row, tuple) else (number, row)), None)[:3]
-        records.append({"doc_id": doc_id, "text": text, "source": source, "n_chars": None if text is None else len(text)})
+        n_chars = None if text is None else len(text)
+        records.append({"doc_id": doc_id, "text": text, "source": source, "n_chars": n_chars})
     return small_frame(spark, records, SCHEMA).coalesce(2)
 
 

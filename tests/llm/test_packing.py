@@ -89,7 +89,8 @@ def test_on_a_realistic_table(spark, tiny_dir, library_tokenizer):
 
 
 def test_odd_rows_and_their_sequences(spark, library_tokenizer):
-    rows = [*odd_rows(), *((100 + n, "a " * n) for n in (62, 63, 64, 127)), *((200 + n, "same text") for n in range(90))]
+    rows = [*odd_rows(), *((100 + n, "a " * n) for n in (62, 63, 64, 127))]
+    rows += [(200 + n, "same text") for n in range(90)]
     packed = pack_documents(with_clashing_columns(documents(spark, rows)), capacity=64)
     pieces = rows_of(packed)
     assert_packed(pieces, rows, library_tokenizer, 64)

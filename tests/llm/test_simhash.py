@@ -62,8 +62,9 @@ def test_a_walk_finds_exactly_the_close_pairs(budget):
 def test_the_distributed_join_finds_exactly_the_close_pairs(spark, max_distance, task_keys):
     keys = clustered_keys(7)
     frame = small_frame(spark, [{"key": key - (key >> 63 << 64)} for key in keys], "key BIGINT")
-    found = {frozenset(key % 2**64 for key in row.values()) for row in rows_of(close_pairs(frame, max_distance, task_keys))}
-    assert found == {frozenset(pair) for pair in combinations(keys, 2) if (pair[0] ^ pair[1]).bit_count() <= max_distance}
+    pairs = rows_of(close_pairs(frame, max_distance, task_keys))
+    found = {tuple(sorted(key % 2**64 for key in row.values())) for row in pairs}
+    assert found == {(a, b) for a, b in combinations(keys, 2) if (a ^ b).bit_count() <= max_distance}
 
 
 def test_components_of_a_shuffled_chain_and_a_hub(spark):

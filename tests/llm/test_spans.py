@@ -27,7 +27,8 @@ def test_matches_are_located_in_code_points_and_bytes(spark):
 
 
 def test_overlapping_edits_are_replaced_together(spark):
-    cases = {"éabcdef": [], "<abc>": [(0, 2, "<"), (5, 8, ">")], "é12": [(2, 5, "1"), (3, 4, "x"), (4, 7, "y"), (7, 8, "2")]}
+    cases = {"éabcdef": [], "<abc>": [(0, 2, "<"), (5, 8, ">")]}
+    cases["é12"] = [(2, 5, "1"), (3, 4, "x"), (4, 7, "y"), (7, 8, "2")]
     schema = "edits ARRAY<STRUCT<byte_start INT, byte_end INT, replacement STRING>>"
     frame = small_frame(spark, [{"edits": edits} for edits in cases.values()], schema)
     replaced = frame.select(replace_spans(F.lit("éabcdef"), F.col("edits")).alias("text"))
