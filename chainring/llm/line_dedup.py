@@ -8,8 +8,6 @@ similarity joins for near duplicate detection", 2008; Sandes et al., "Bitmap fil
 
 from __future__ import annotations
 
-import json
-import struct
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -31,7 +29,7 @@ RARITY_BITS = 20
 # A word's level is the logarithm of its count, in this many steps per doubling. It leads the word's token.
 _LEVELS_PER_DOUBLING = 2
 _LEVEL_SHIFT = 56
-_BUCKETS_PER_PAGE = 1024
+_BUCKETS_PER_PAGE = 16_384
 
 # The lines of a word that may occur this often are never brought into one task.
 CROWDED_COUNT = 1024
@@ -100,17 +98,16 @@ def deduplicated_texts(spark: SparkSession, data_dir: str, threshold: float = 0.
     return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"), threshold)
 
 
-def _rarity_levels(texts: DataFrame) -> Column:
-    """The level of every word bucket, from counts over all texts: a constant array with eight in each number."""
-    words = _lines(texts).select(F.explode(F.split("text", " ")).alias("word"))
-    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count()
-    entry = F.col("bucket") * 256 + _level(F.col("count"))
-    pages = counts.groupBy(F.floor(F.col("bucket") / _BUCKETS_PER_PAGE)).agg(F.collect_list(entry).alias("entries"))
-    levels = bytearray(2**RARITY_BITS)
-    for page in pages.collect():
-        for packed in page.entries:
-            levels[packed // 256] = packed % 256
-    return F.from_json(F.lit(json.dumps(struct.unpack(f"<{len(levels) // 8}q", levels))), "ARRAY<BIGINT>")
+def _rarity_levels(texts: DataFrame) -> DataFrame:
+    """One row with the level of every word bucket, from counts over all texts."""
+    words = texts.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    # Every bucket counts once more, so that none is missing.
+    buckets = words.select(_bucket(F.xxhash64("word")).alias("bucket")).union(texts.sparkSession.range(2**RARITY_BITS))
+    entries = F.sort_array(F.collect_list(F.col("bucket") * 256 + _level(F.col("count"))))
+    levels = F.transform(entries, lambda entry: (entry % 256).cast("tinyint")).alias("levels")
+    page = F.floor(F.col("bucket") / _BUCKETS_PER_PAGE).alias("page")
+    pages = buckets.groupBy("bucket").count().groupBy(page).agg(levels)
+    return pages.agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "levels"))).levels))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -128,12 +125,11 @@ def _level(count: Column) -> Column:
     return F.floor(F.log2(count) * _LEVELS_PER_DOUBLING)
 
 
-def _sketches(texts: DataFrame, levels: Column, jaccard: _Jaccard) -> DataFrame:
+def _sketches(texts: DataFrame, levels: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """For each line with a word: its place, a 128-bit hash of its set, its size, its bitmap and its prefix."""
 
     def token(word_hash: Column) -> Column:
-        eight = F.coalesce(F.get(levels, F.shiftright(_bucket(word_hash), 3).cast("int")), F.lit(0))
-        level = F.call_function("shiftright", eight, F.shiftleft(word_hash.bitwiseAND(7), 3).cast("int"))
+        level = F.coalesce(F.get("levels", _bucket(word_hash).cast("int")).cast("long"), F.lit(0))
         return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _LEVEL_SHIFT))
 
     def parity_bits(bit_of: Callable[[Column], Column]) -> Column:
@@ -143,7 +139,10 @@ def _sketches(texts: DataFrame, levels: Column, jaccard: _Jaccard) -> DataFrame:
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
     hashes = F.array_remove(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
-    ordered = with_costly_column(_lines(texts), "tokens", F.sort_array(F.transform(F.array_distinct(hashes), token)))
+    tokens = F.sort_array(F.transform(F.array_distinct(hashes), token))
+    # A function over an array takes no subquery, but it takes a column, which Catalyst then inlines.
+    lines = _lines(texts).withColumn("levels", levels.scalar())
+    ordered = with_costly_column(lines.withColumn("tokens", tokens), "tokens", F.col("tokens"))
     sketches = ordered.where(F.size("tokens") > 0).select(
         "place",
         F.xxhash64("tokens").alias("set_hash"),
