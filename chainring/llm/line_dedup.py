@@ -164,7 +164,8 @@ def _first_of_each_set(sketches: DataFrame) -> DataFrame:
 
 def _postings_with_partners(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The prefix words under which another line passes the filters, and all crowded ones. No pair is formed."""
-    postings = lines.select("line", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("position", "token"))
+    # With the columns in their stored order both sides of the join are one plan, and share one shuffle.
+    postings = lines.select("*", F.posexplode("prefix").alias("position", "token")).drop("place", "prefix")
     crowded = F.shiftright("token", _LEVEL_SHIFT) >= _level(F.lit(CROWDED_COUNT))
     rare = postings.where(~crowded)
     another = (F.col("own.token") == F.col("other.token")) & (F.col("own.line") != F.col("other.line"))

@@ -1,6 +1,7 @@
 """Line dedup gives what comparing every line with every earlier one gives."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -68,6 +69,24 @@ def test_with_crowded_words_in_small_blocks(spark, monkeypatch, threshold, crowd
     assert cleaned(dedup_lines(documents(spark, texts), float(threshold))) == by_all_pairs(texts, threshold)
 
 
+def test_the_rarities_stay_out_of_the_rows_and_the_self_join_shuffles_once(spark, configure, monkeypatch, capsys):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1})
+    store = line_dedup.stored
+
+    def explain_up_to_the_postings(rows, purpose):
+        rows.explain()
+        if purpose == "postings":
+            raise InterruptedError
+        return store(rows, purpose)
+
+    monkeypatch.setattr(line_dedup, "stored", explain_up_to_the_postings)
+    with pytest.raises(InterruptedError):
+        dedup_lines(documents(spark, ["a b"]))
+    plans = capsys.readouterr().out
+    assert not re.search(r"Project .*levels#|Python", plans)
+    assert re.search(r"ReusedExchange .* hashpartitioning\(token#", plans)
+
+
 def test_odd_rows(spark):
     given = odd_rows()
     result = rows_of(dedup_lines(with_clashing_columns(documents(spark, [*given, (0, dict(given)[None])]))))
