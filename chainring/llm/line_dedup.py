@@ -32,7 +32,7 @@ _LEVEL_SHIFT = 56
 _BUCKETS_PER_PAGE = 16_384
 
 # The lines of a word that may occur this often are never brought into one task.
-CROWDED_COUNT = 1024
+CROWDED_COUNT = 8192
 # They meet in blocks of about this many.
 BLOCK_LINES = 256
 # Each pass looks at this many times more of a word's lines than the one before.
@@ -245,7 +245,8 @@ def _rebuilt(staying: Column) -> Column:
     def of_lines(lines: Column, blank: Column) -> Column:
         text = F.array_join(F.transform(F.sort_array(F.concat(numbers, blank)), lambda number: lines[number]), "\n")
         n_lines = (F.size(lines) - F.size(blank)).cast("long")
-        return record(text=F.when(F.isnotnull("text"), text), n_lines=n_lines, n_removed_lines=n_lines - F.size(numbers))
+        counts = {"n_lines": n_lines, "n_removed_lines": n_lines - F.size(numbers)}
+        return record(text=F.when(F.isnotnull("text"), text), **counts)
 
     def with_blank(lines: Column) -> Column:
         blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(r"\S"), number)))
