@@ -117,7 +117,10 @@ class Codec:
         self._ids_of_word = _Memo(self._encode_word).__getitem__
 
     def encode(self, text: bytes) -> Iterator[bytes]:
-        """The ids of UTF-8 text, block by block. The spelling of a special token gives that token."""
+        """The ids of UTF-8 text, block by block. The spelling of a special token gives that token.
+
+        A block ends at white space, so the only input that is ever held whole is one run without any.
+        """
         start = 0
         for added in self._added_pattern.finditer(text):
             yield from self._encode_between(text, start, added.start())

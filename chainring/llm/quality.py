@@ -35,10 +35,16 @@ RULES = {
     "some_repeated_words": "100 * n_repeat_words > 25 * n_words",
     "unfinished_lines": "100 * n_finished_lines < 12 * n_lines",
     "too_many_words": "n_words > 100000",
+    "insults": "200 * n_insults > n_words",
 }
 BITS = {rule: 1 << place for place, rule in enumerate(RULES)}
 
 _WINDOW_WORDS = 3
+# Everyday insults in English, German, French and Spanish.
+_INSULTS = """bastard disgusting dumb idiot idiots imbecile jerk loser moron morons pathetic scum stupid worthless
+    abschaum arschloch blöd depp dumm dummkopf erbärmlich trottel versager wertlos widerlich
+    abruti connard crétin débile dégoûtant imbécile minable ordure salaud stupide
+    asqueroso basura escoria estúpido gilipollas idiota imbécil inútil patético tonto""".split()
 
 
 @dataclass(frozen=True)
@@ -76,7 +82,9 @@ STANDARD = BASE.extended(
     "broken_encoding",
     "filler_text",
 )
-STRICT = STANDARD.extended("v3", "many_duplicate_lines", "some_repeated_words", "unfinished_lines", "too_many_words")
+STRICT = STANDARD.extended(
+    "v3", "many_duplicate_lines", "some_repeated_words", "unfinished_lines", "too_many_words", "insults"
+)
 POLICIES = {policy.version: policy for policy in (BASE, STANDARD, STRICT)}
 
 
@@ -151,6 +159,7 @@ def _measurements(text: Column) -> Column:
             ends = F.transform(lines, lambda line: F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(3)))
             return F.size(F.filter(ends, lambda end: end.rlike(f"(?:{pattern})$")))
 
+        insults = [spelling for word in _INSULTS for spelling in (word, word.title(), word.upper())]
         word_chars = F.length(F.concat_ws("", words))
         counts = {
             "n_words": F.size(words),
@@ -165,6 +174,7 @@ def _measurements(text: Column) -> Column:
             "n_bullet_lines": n_lines_like(r"^\s*+[-*•‣◦▪]\s"),
             "n_ellipsis_lines": n_lines_ending(r"\.\.\.|…"),
             "n_finished_lines": n_lines_ending("[.!?\"'”»。！？]"),
+            "n_insults": F.size(F.filter(words, lambda word: F.rtrim(word, F.lit(".,;:!?")).isin(insults))),
         }
         has_filler = text.contains("orem ipsum") | text.contains("orem Ipsum")
         return record(**{name: count.cast("long") for name, count in counts.items()}, has_filler=has_filler)

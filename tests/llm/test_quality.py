@@ -37,6 +37,7 @@ SPOILED = {
     "some_repeated_words": CLEAN + "\n" + prose(0, 20).replace(".", "!"),
     "unfinished_lines": CLEAN.replace(".", ""),
     "too_many_words": prose(0, 100_001),
+    "insults": CLEAN + " Idiot!",
 }
 
 
@@ -59,8 +60,12 @@ def test_on_a_realistic_table(spark, data_dir, out):
         assert row["base_failed"] == (n_words < 50 or 2 * n_repeat_words > n_words)
         assert not (row["base_failed"] and row["kept"])
 
-    labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{data_dir}/labels.parquet").to_pylist()}
-    judged = Counter((labels.get(row["doc_id"]), row["kept"]) for row in result if not row["base_failed"])
+    labels = {row["doc_id"]: row for row in pq.read_table(f"{data_dir}/labels.parquet").to_pylist()}
+    labelled = [row | labels[row["doc_id"]] for row in result if row["doc_id"] in labels and not row["base_failed"]]
+    # Some documents are labelled toxic without holding any insult, so no word list can find them all.
+    flagged = Counter((row["toxic"], bool(row["failed_bits"] & BITS["insults"])) for row in labelled if row["kept"])
+    assert flagged[0, True] == 0 and flagged[1, True] > flagged[1, False]
+    judged = Counter((row["quality"], row["kept"]) for row in labelled)
     assert judged[1, False] <= 0.02 * judged[1, True] and judged[0, False] > judged[0, True]
 
     for line in rows_of(quality.quality_ablations(spark, out)):
