@@ -10,7 +10,7 @@ from chainring.operators.frames import small_frame
 from chainring.plans.duration.rows import model_rows
 from chainring.plans.duration.training import METRICS_SCHEMA, read_metrics, save_run, tune_models
 from chainring.plans.ingest.run import ride_ingest
-from chainring.plans.periods import DEFAULT_RUN_DAY, DEFAULT_START_DATE, Season
+from chainring.plans.periods import DEFAULT_RUN_DAY, DEFAULT_START_DATE, Season, midnight_after
 from chainring.plans.rides.summary import read_summary
 from chainring.sources import files
 from chainring.sources.commits import Commits, current
@@ -45,7 +45,7 @@ def nightly_refresh(
         tuned = tune_models(model_rows(summary))
         if tuned:
             with releases.write(night) as folder:
-                save_run(spark, tuned, season.midnight, folder)
+                save_run(spark, tuned, midnight_after(season.run_day), folder)
 
     release = releases.latest(night)
     metrics = read_metrics(spark, f"{release}/metrics") if release else small_frame(spark, [], METRICS_SCHEMA)

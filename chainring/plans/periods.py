@@ -27,22 +27,26 @@ class Season:
     @classmethod
     def parse(cls, start_date: str = DEFAULT_START_DATE, run_day: str = DEFAULT_RUN_DAY) -> Season:
         """Read a day/month/year start date and a year-month-day run day or ``today``. Raises ``ValueError``."""
-        run_day = dt.datetime.now(dt.UTC).date().isoformat() if run_day == "today" else run_day
-        season = cls(_parse_day(start_date, "%d/%m/%Y", "start date"), _parse_day(run_day, "%Y-%m-%d", "run day"))
+        season = cls(_parse_day(start_date, "%d/%m/%Y", "start date"), parse_run_day(run_day))
         if season.start > season.run_day:
             raise ValueError(f"The start date {start_date} lies after the run day {run_day}.")
         return season
 
-    @property
-    def midnight(self) -> dt.datetime:
-        """The end of the run day, which is the time that a night's models are stamped with."""
-        return dt.datetime.combine(self.run_day + dt.timedelta(days=1), dt.time(), dt.UTC)
-
     def includes(self, day: Column, days_after: int = 0) -> Column:
         """Whether a date lies in the season, or up to ``days_after`` past its end."""
         return day.between(self.start, self.run_day + dt.timedelta(days=days_after))
 
 
+def parse_run_day(text: str) -> dt.date:
+    """Read a year-month-day date or ``today``. Raises ``ValueError``."""
+    return dt.datetime.now(dt.UTC).date() if text == "today" else _parse_day(text, "%Y-%m-%d", "run day")
+
+
+def midnight_after(day: dt.date) -> dt.datetime:
+    """The end of a day, which is the time that its night's models are stamped with."""
+    return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.UTC)
+
+
 class Load(NamedTuple):
     """A part of a backlog: its number from 1, its ``own`` rows, and all rows that had arrived by its end.
 

@@ -13,7 +13,7 @@ from chainring.operators.splits import FOLDS
 from chainring.plans.athletes.wellness import current_fitness
 from chainring.plans.duration.linear import fit_personal_models, personal_model_store
 from chainring.plans.duration.rows import model_rows_of_tables
-from chainring.plans.periods import DEFAULT_RUN_DAY, Season
+from chainring.plans.periods import DEFAULT_RUN_DAY, midnight_after, parse_run_day
 from chainring.plans.routes.geometry import read_routes
 from chainring.plans.routes.timing import predict_route_times
 from chainring.session import run_together
@@ -43,7 +43,7 @@ def personal_route_times(
     with a ride for each fold gets a new ridge model, scored as of the midnight after ``run_day``, which
     displaces their older models. All others keep their answers.
     """
-    trained_at = Season.parse("01/01/0001", run_day).midnight
+    trained_at = midnight_after(parse_run_day(run_day))
     out = out or new_folder(spark, "personal")
     models = personal_model_store(spark, f"{out}/personal_models")
     metrics = metrics_store(spark, f"{out}/personal_metrics")
