@@ -89,23 +89,25 @@ def look_up_wellness(samples: DataFrame, wellness: DataFrame, values: Sequence[s
     return samples.join(broadcast_if_few(days), list(_RIDE_DAY), "left")
 
 
-def with_wellness(samples: DataFrame, wellness: DataFrame, values: Sequence[str] = WELLNESS_VALUES) -> RowsByKey:
-    """``join_wellness`` for samples that are about to be shuffled by activity, without a second shuffle by day.
-
-    Wellness joins the days on which an activity has samples, which are hundreds of times fewer than the
-    samples, and reaches the samples as one small map per activity. One count of the samples gives both
-    these days and the heavy activities.
+def with_wellness(
+    samples: DataFrame, wellness: DataFrame, values: Sequence[str] = WELLNESS_VALUES, key: str = "activity_id"
+) -> RowsByKey:
+    """``join_wellness`` for samples that are about to be shuffled by a key, without a second shuffle by day.
+
+    Wellness joins the days on which a key has samples, which are hundreds of times fewer than the
+    samples, and reaches the samples as one small map per key. One count of the samples gives both
+    these days and the heavy keys.
     """
-    days = checkpoint(samples.groupBy("activity_id", *_RIDE_DAY).count())
+    days = checkpoint(samples.groupBy(key, *_RIDE_DAY).count())
     day = F.struct(*_RIDE_DAY)
     wellness_by_day = F.map_from_entries(F.collect_list(F.struct(day, F.struct(*values))))
 
     def by_way_of_key(light: DataFrame) -> DataFrame:
-        by_key = join_wellness(days, wellness, values).groupBy("activity_id").agg(wellness_by_day.alias("_wellness"))
-        looked_up = light.join(by_key, "activity_id", "left").withColumn("_wellness", F.col("_wellness")[day])
+        by_key = join_wellness(days, wellness, values).groupBy(key).agg(wellness_by_day.alias("_wellness"))
+        looked_up = light.join(by_key, key, "left").withColumn("_wellness", F.col("_wellness")[day])
         return looked_up.select(*light.columns, "_wellness.*")
 
-    rides = split_by_counts(samples, days.groupBy("activity_id").agg(F.sum("count").alias("count")))
+    rides = split_by_counts(samples, days.groupBy(key).agg(F.sum("count").alias("count")))
     return rides.transform(by_way_of_key, lambda heavy: look_up_wellness(heavy, wellness, values))
 
 

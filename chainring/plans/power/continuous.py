@@ -13,15 +13,18 @@ from chainring.functions.columns import aliased
 from chainring.functions.numeric import or_zero, positive_part
 from chainring.functions.times import seconds_between
 from chainring.jobs import job
+from chainring.models.features import POWER_READINGS
 from chainring.operators.scans import EarlierKnown, FirstKnown, Greatest, RunningSum
 from chainring.operators.series import Series
 from chainring.operators.skew import RowsByKey, split_by_key
+from chainring.plans.athletes.wellness import FITNESS_FEATURES, wellness_of_tables, with_wellness
 from chainring.plans.ingest.feeds import paired_activities
-from chainring.plans.power.features import CHANGES, FEATURE_ROW, FILLED, ROW_MEANS, raw_of_tables, usable_rows
-from chainring.plans.rides.samples import SAMPLE_ORDER
+from chainring.plans.power.features import CHANGES, FEATURE_ROW, FILLED, ROW_MEANS, usable_rows
+from chainring.plans.rides.samples import SAMPLE_ORDER, read_samples, timed_samples
 from chainring.sources.tables import read_table
 from chainring.workspace import checkpoint
 
+_RIDE = ("activity_id", "athlete_id")
 _SMOOTHED = sorted({column for column, _ in ROW_MEANS.values()})
 _TAIL_ROWS = max(n for _, n in ROW_MEANS.values()) - 1
 
@@ -29,12 +32,17 @@ _TAIL_ROWS = max(n for _, n in ROW_MEANS.values()) - 1
 def continuous_features(raw: RowsByKey, left_out: DataFrame) -> DataFrame:
     """The features of samples with wellness, as if each athlete's rides were one series in the order of their ids.
 
-    The activities in ``left_out`` take part in that series but give no rows.
+    ``raw`` is keyed by ``ride``, a struct of activity and athlete, as one activity may hold samples of two
+    athletes. The activities in ``left_out`` take part in the series but give no rows.
     """
     rides = (
         Series.of(raw, SAMPLE_ORDER)
         .with_changes(**CHANGES)
-        .with_columns(distance_meters=F.col("distance"), climb=positive_part("altitude_diff"))
+        .with_columns(
+            readings=F.struct(*CHANGES.values()),
+            distance_meters=F.col("distance"),
+            climb=positive_part("altitude_diff"),
+        )
         .with_scans(
             own_ascent=RunningSum("climb"),
             last_place=Greatest("place"),
@@ -42,7 +50,8 @@ def continuous_features(raw: RowsByKey, left_out: DataFrame) -> DataFrame:
         )
         .with_columns(**{name: F.coalesce(name, f"before_{name}") for name in FILLED})
     )
-    carries = _carried_in(checkpoint(rides.per_key(_ride_ends))).join(left_out, "activity_id", "left_anti")
+    carries = _carried_in(checkpoint(rides.per_key(_ride_ends)))
+    carries = carries.join(left_out, "activity_id", "left_anti").drop("activity_id")
     carry, is_first = F.col("carry"), F.col("place") == 0
     completed = (
         rides.join(carries)
@@ -64,18 +73,18 @@ def continuous_features(raw: RowsByKey, left_out: DataFrame) -> DataFrame:
 def power_features_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the features over each athlete's whole history as one series, for models that were trained that way."""
     paired = paired_activities(read_table(spark, data_dir, "planned_workouts"))
-    return usable_rows(continuous_features(raw_of_tables(spark, data_dir), left_out=paired))
+    samples = timed_samples(read_samples(spark, data_dir, POWER_READINGS)).withColumn("ride", F.struct(*_RIDE))
+    raw = with_wellness(samples, wellness_of_tables(spark, data_dir), FITNESS_FEATURES, key="ride")
+    return usable_rows(continuous_features(raw, left_out=paired))
 
 
 def _ride_ends(samples: DataFrame) -> DataFrame:
     """One row per ride, with all that other rides need of it."""
-    readings = F.struct(*CHANGES.values())
     in_tail = F.col("last_place") - F.col("place") < _TAIL_ROWS
-    return samples.groupBy("activity_id").agg(
-        F.min_by("athlete_id", "place").alias("athlete_id"),
+    return samples.groupBy("ride", *_RIDE).agg(
         F.min("ts").alias("first_ts"),
-        F.min_by(readings, "place").alias("opening"),
-        F.max_by(readings, "place").alias("closing"),
+        F.min_by("readings", "place").alias("opening"),
+        F.max_by("readings", "place").alias("closing"),
         F.sum("climb").alias("climb"),
         F.sort_array(F.collect_list(F.when(in_tail, F.struct("place", *_SMOOTHED)))).alias("tail"),
         *(FirstKnown(name).summary().alias(f"first_{name}") for name in FILLED),
@@ -112,7 +121,7 @@ def _carried_in(ride_ends: DataFrame) -> DataFrame:
         .with_columns(lead_in=F.slice(F.reverse(F.flatten("tails")), 1, _TAIL_ROWS))
     )
     carry = F.struct(*FILLED, "grade_diff", "ascent", "start", "lead_in")
-    return checkpoint(history.rows.select("activity_id", carry.alias("carry")))
+    return checkpoint(history.rows.select("ride", "activity_id", carry.alias("carry")))
 
 
 def _lead_in(newest_first: Column, n: int) -> Column:

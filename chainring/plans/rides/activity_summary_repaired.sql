@@ -1,16 +1,15 @@
 -- The summary with distance and altitude carried over gaps, and distance and band shares of the forward steps.
 -- needs: activity_summary, clean_samples, sample_gap_fill
 WITH steps AS (
-    SELECT athlete_id, activity_id, ride_date,
+    SELECT athlete_id, activity_id, ride_date, sample_no,
         coalesce(f.distance - lag(f.distance) OVER ride, 0) AS run,
         coalesce(f.altitude - lag(f.altitude) OVER ride, 0) AS rise
     FROM clean_samples JOIN sample_gap_fill f USING (activity_id, seq)
     WINDOW ride AS (PARTITION BY activity_id ORDER BY sample_no)
 ), days AS (
-    SELECT athlete_id, activity_id, ride_date, sum(greatest(rise, 0)) AS gain,
-        sum(sum(greatest(run, 0))) OVER (PARTITION BY activity_id ORDER BY ride_date) AS reached
-    FROM steps
-    GROUP BY athlete_id, activity_id, ride_date
+    SELECT athlete_id, activity_id, ride_date, max(ridden) AS reached, sum(greatest(rise, 0)) AS gain
+    FROM (SELECT *, sum(greatest(run, 0)) OVER (PARTITION BY activity_id ORDER BY sample_no) AS ridden FROM steps)
+    GROUP BY ALL
 ), shares AS (
     SELECT activity_id,
         sum(IF(slope <= -15, run, 0)) / sum(run) AS dh_extreme_pct,

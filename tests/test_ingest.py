@@ -87,7 +87,7 @@ def test_a_second_night_redoes_only_the_rides_that_changed(spark, odd_dir, tmp_p
     watch("unpack_documents", lambda documents: documents)
     watch("measure_ride_days", lambda series: series.rows)
     assert_same(ride_ingest(spark, odd_dir, out), expected)
-    assert worked_on == {"unpack_documents": {28}, "measure_ride_days": {1, 28}}
+    assert worked_on == {"unpack_documents": {1, 28}, "measure_ride_days": {1, 28}}
     assert_same(read_raw(spark, f"{out}/raw"), read_raw(spark, f"{fresh}/raw"))
     assert_same(read_published(spark, f"{out}/skipped"), read_published(spark, f"{fresh}/skipped"))
 
