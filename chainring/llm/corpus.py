@@ -50,9 +50,11 @@ def with_results(docs: DataFrame, results: DataFrame, fields: Callable[[Column],
 
     ``results`` holds at most one row for each ``document`` key.
     """
-    name = unused_name(docs)
-    joined = docs.join(results.select(F.struct("*").alias(name)), document_key() == F.col(name).document, "left")
-    return with_fields(joined, fields(F.col(name))).drop(name)
+    key = unused_name(docs)
+    own = f"{key}_results"
+    # As a column the key is computed once. As an expression, the join's sort would hash texts at every comparison.
+    keyed, boxed = docs.withColumn(key, document_key()), results.select("document", F.struct("*")).toDF(key, own)
+    return with_fields(keyed.join(boxed, key, "left"), fields(F.col(own))).drop(key, own)
 
 
 def column_named(name: str) -> Column:

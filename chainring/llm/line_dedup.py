@@ -86,7 +86,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("The threshold must be above 0 and at most 1.")
     jaccard = _Jaccard(Fraction(threshold).limit_denominator(10_000))
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    lines = stored(_first_of_each_set(_sketches(texts, _rarity_levels(texts), jaccard)), "lines")
+    lines = stored(_first_of_each_set(_sketches(texts, _rarity_levels(docs), jaccard)), "lines")
     postings = stored(_postings_with_partners(lines, jaccard), "postings")
     matched = _matched_lines(postings, stored(_texts_of(postings, texts), "line-texts"), jaccard)
     staying = lines.join(matched, "line", "left_anti").select("place.*")
@@ -98,15 +98,17 @@ def deduplicated_texts(spark: SparkSession, data_dir: str, threshold: float = 0.
     return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"), threshold)
 
 
-def _rarity_levels(texts: DataFrame) -> DataFrame:
+def _rarity_levels(docs: DataFrame) -> DataFrame:
     """One row with the level of every word bucket, from counts over all texts."""
-    words = texts.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
-    # Every bucket counts once more, so that none is missing.
-    buckets = words.select(_bucket(F.xxhash64("word")).alias("bucket")).union(texts.sparkSession.range(2**RARITY_BITS))
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
+    seen = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count()
+    every_bucket = docs.sparkSession.range(2**RARITY_BITS).withColumn("count", F.lit(1))
+    counts = seen.union(every_bucket).groupBy("bucket").agg(F.max("count").alias("count"))
     entries = F.sort_array(F.collect_list(F.col("bucket") * 256 + _level(F.col("count"))))
     levels = F.transform(entries, lambda entry: (entry % 256).cast("tinyint")).alias("levels")
     page = F.floor(F.col("bucket") / _BUCKETS_PER_PAGE).alias("page")
-    pages = buckets.groupBy("bucket").count().groupBy(page).agg(levels)
+    pages = counts.groupBy(page).agg(levels)
     return pages.agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "levels"))).levels))
 
 
