@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.llm.corpus import read_documents, whole_text
+from chainring.llm.spans import let
 from chainring.llm.tasks import with_computed
 
 _DIGITS_PER_HASH = 8
@@ -84,9 +85,14 @@ def fingerprint_documents(
     rows, empty tables and other columns follow the package's rules.
     """
     names = names or {"text": "fingerprint"}
+    previous_row: dict[bytes, str] = {}
 
     def fingerprints(*texts: bytes) -> tuple[str, ...]:
-        return tuple(method.fingerprint(text.decode()) for text in texts)
+        # Where rows pair a text with its neighbours, it comes again right away and is not hashed twice.
+        found = tuple(previous_row.get(text) or method.fingerprint(text.decode()) for text in texts)
+        previous_row.clear()
+        previous_row.update(zip(texts, found, strict=True))
+        return found
 
     schema = ", ".join(f"`{name}` STRING" for name in names.values())
     return with_computed(docs, [whole_text(column) for column in names], fingerprints, schema)
@@ -94,12 +100,16 @@ def fingerprint_documents(
 
 def likeness(first: Column, second: Column) -> Column:
     """The share of tuples on which two fingerprints agree: 1 for equal texts, about 0 for unrelated ones."""
-    starts = F.sequence(F.lit(1), F.length(first), F.lit(_DIGITS_PER_HASH))
+    starts = F.sequence(F.lit(1), F.octet_length(first), F.lit(_DIGITS_PER_HASH))
 
-    def agree(start: Column) -> Column:
-        return F.substring(first, start, _DIGITS_PER_HASH) == F.substring(second, start, _DIGITS_PER_HASH)
+    def n_agreeing(both: Column) -> Column:
+        def agree(start: Column) -> Column:
+            return F.substring(both[0], start, _DIGITS_PER_HASH) == F.substring(both[1], start, _DIGITS_PER_HASH)
 
-    return F.size(F.filter(starts, agree)) / F.size(starts)
+        return F.size(F.filter(starts, agree))
+
+    # A slice of bytes is found at once, while one of a string is counted out from its start.
+    return let(F.array(first, second).cast("array<binary>"), n_agreeing) / F.size(starts)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
