@@ -14,7 +14,7 @@ from chainring.operators.skew import MAX_KEY_ROWS_SETTING, split_by_key
 from chainring.operators.splits import split_rows
 from chainring.sources import files
 from chainring.sources.commits import publish
-from chainring.workspace import checkpoint, shared_folder
+from chainring.workspace import checkpoint, scratch_folder, shared_folder
 from tests.comparing import assert_same
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -53,6 +53,13 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert stored.count() == 10
 
 
+def test_only_a_new_folder_is_ever_marked_for_removal(spark):
+    folder = scratch_folder(spark, "test")
+    assert folder.startswith(f"{shared_folder(spark)}/") and files.exists(spark, folder)
+    with pytest.raises(FileExistsError):
+        files.make_temporary_folder(spark, folder)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     on_a_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

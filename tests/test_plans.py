@@ -48,6 +48,13 @@ def test_wellness_reaches_the_power_features_without_a_second_shuffle_of_the_sam
     assert shuffles(above_the_readings) == ["hashpartitioning(activity_id, 8)"]
 
 
+def test_continuous_features_order_samples_within_rides_only(plan_of):
+    plan = plan_of("power_features_continuous")
+    windows = set(re.findall(r"windowspecdefinition\((\w+)#\d+L?, (\w+)#", plan))
+    assert windows == {("ride", "ts"), ("athlete_id", "wellness_date")}
+    assert len(re.findall(r"FileScan parquet .*power#", plan)) == 1
+
+
 @pytest.mark.parametrize("name", ["route_geometry", "route_summary", "route_prefixes", "route_sequences"])
 def test_a_route_is_shuffled_and_parsed_once(plan_of, name):
     plan = plan_of(name)
