@@ -51,6 +51,7 @@ _LOWER_CASE_WORDS = [
 _WORDS_WITH_SPACES = [{"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}]
 
 _find_words = regex.compile(_WORD_PATTERN).findall
+_find_non_latin = re.compile("[^\0-\u024f]").search
 # Neither kind looks across the border between a visible ASCII character and the white space after it.
 _BORDER = re.compile(rb"(?<=[!-~])(?=\s)")
 _SPACE = re.compile(rb"\s")
@@ -155,10 +156,12 @@ class Codec:
     def _encode_run(self, run: bytes) -> bytes:
         text = run.decode()
         # Latin text is in normal form already, and no version of Unicode differs about its letters.
-        if self._drops_spaces and (run.isascii() or max(text) < "\u0250"):
+        if self._drops_spaces and (run.isascii() or not _find_non_latin(text)):
             text = text.lower()
             if text.isalpha():
                 return self._ids_of_word(text.encode())
+            if text[-1] in ".,;:!?" and text[:-1].isalpha():
+                return self._ids_of_word(text[:-1].encode()) + self._ids_of_word(run[-1:])
             return b"".join(map(self._ids_of_word, map(str.encode, _find_words(text))))
         if self._splitter.normalizer:
             text = self._splitter.normalizer.normalize_str(text)
@@ -166,8 +169,11 @@ class Codec:
         return b"".join(self._ids_of_word(bytes(map(_BYTE_OF.get, word))) for word, _ in words)
 
     def _encode_word(self, word: bytes) -> bytes:
-        symbols = chain(map(self._inner_symbols.__getitem__, word[:-1]), [self._last_symbols[word[-1]]])
-        return b"".join(map(_packed, self.transducer.stream(symbols)))
+        inner, last = map(self._inner_symbols.__getitem__, word[:-1]), self._last_symbols[word[-1]]
+        if len(word) < self.transducer.buffer_size:
+            # The word ends before the buffer is full, and its end makes all its tokens stable.
+            return _packed(self.transducer.merge([*inner, last]))
+        return b"".join(map(_packed, self.transducer.stream(chain(inner, [last]))))
 
     @cached_property
     def _spaced_spellings(self) -> np.ndarray:
