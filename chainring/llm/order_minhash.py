@@ -54,11 +54,12 @@ class OrderMinHash:
         for offset in range(min(self.k, len(points))):
             hashes += points[offset : offset + len(hashes)]
             hashes *= _ODD
-        return _mixed(_mixed(hashes) + occurrence_numbers(hashes))
+        hashes = _mixed(hashes)
+        return hashes + occurrence_numbers(hashes) * _ODD
 
     def selected_places(self, kmers: np.ndarray) -> np.ndarray:
         """For each random order, the ascending places of its least numbered k-mers."""
-        keys = (kmers >> 32).astype(np.uint32) | 1
+        keys = (_mixed(kmers) >> 32).astype(np.uint32) | 1
         places = np.empty((self.n_hashes, min(self.tuple_size, len(kmers))), np.intp)
         step = max(_RANKS_AT_A_TIME // len(kmers), 1)
         for first in range(0, self.n_hashes, step):
@@ -117,15 +118,18 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprint_documents(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
 
 
-def occurrence_numbers(values: np.ndarray) -> np.ndarray:
-    """How many equal values come before each value."""
-    size = len(values)
-    steps = np.arange(size)
-    _, kinds, counts = np.unique(values, return_inverse=True, return_counts=True)
-    # Sorting kind and place as one number is stable, and much faster than a stable sort.
-    by_kind_then_place = np.sort(kinds * size + steps) % size
-    numbers = np.empty(size, np.uint64)
-    numbers[by_kind_then_place] = steps - np.repeat(counts.cumsum() - counts, counts)
+def occurrence_numbers(hashes: np.ndarray) -> np.ndarray:
+    """How many equal hashes come before each hash.
+
+    A hash's last bits give way to its place, so one plain sort orders by both, much faster than a stable one.
+    """
+    steps = np.arange(len(hashes), dtype=np.uint64)
+    place_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    ordered = np.sort(hashes & ~place_mask | steps)
+    run_starts = steps.copy()
+    run_starts[1:] *= (ordered[1:] ^ ordered[:-1]) > place_mask
+    numbers = np.empty_like(steps)
+    numbers[(ordered & place_mask).view(np.int64)] = steps - np.maximum.accumulate(run_starts)
     return numbers
 
 

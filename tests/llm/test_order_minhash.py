@@ -35,7 +35,7 @@ def exact_collision_chance(first: str, second: str, k: int) -> float:
 @given(st.lists(st.integers(0, 5), min_size=1))
 def test_occurrence_numbers(values):
     expected = [values[:place].count(value) for place, value in enumerate(values)]
-    assert occurrence_numbers(np.array(values, np.uint64)).tolist() == expected
+    assert occurrence_numbers(np.array(values, np.uint64) << 61).tolist() == expected
 
 
 @pytest.mark.parametrize(
