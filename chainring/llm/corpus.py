@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
+def plainly_spaced(text: Column, white_space: str = "\t\n\v\f\r") -> Column:
+    """The text with a plain space, at which Spark splits fastest, for each of these characters."""
+    return reduce(lambda spaced, other: F.replace(spaced, F.lit(other), F.lit(" ")), white_space, text)
+
+
 def document_key() -> Column:
     """What tells documents apart and orders them. It is never null, so it can be joined on."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

@@ -11,13 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import sum_of
-from chainring.llm.corpus import document_key, read_documents, whole_text, with_results, words_of
+from chainring.llm.corpus import document_key, plainly_spaced, read_documents, whole_text, with_results, words_of
 from chainring.llm.scratch import stored
 from chainring.llm.spans import let, record
 from chainring.operators.frames import with_costly_column
@@ -113,8 +112,8 @@ def _rarity_levels(docs: DataFrame) -> DataFrame:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Each line's ``place`` and ``text``, with plain spaces for all white space, at which Spark splits fastest."""
-    spaced = reduce(lambda text, other: F.replace(text, F.lit(other), F.lit(" ")), "\t\v\f\r", F.col("text"))
+    """Each line's ``place`` and ``text``, with plain spaces for all white space."""
+    spaced = plainly_spaced(F.col("text"), "\t\v\f\r")
     lines = texts.select("document", F.posexplode(F.split(spaced, "\n")).alias("number", "text"))
     return lines.select(F.struct("document", "number").alias("place"), "text")
 

@@ -6,13 +6,15 @@ The rules follow those published for the Gopher and C4 corpora. No Python runs i
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainring.functions.columns import sum_of
-from chainring.llm.corpus import read_documents, whole_text, with_fields, words_of
+from chainring.functions.columns import any_of, sum_of
+from chainring.llm.corpus import plainly_spaced, read_documents, unused_name, whole_text, with_fields
 from chainring.llm.scratch import stored
 from chainring.llm.spans import let, record
 from chainring.sources.commits import publish, read_published
@@ -40,6 +42,8 @@ RULES = {
 BITS = {rule: 1 << place for place, rule in enumerate(RULES)}
 
 _WINDOW_WORDS = 3
+# A window's key holds its start in this many low bits, and a hash of its words above them.
+_START_BITS = 32
 # Everyday insults in English, German, French and Spanish.
 _INSULTS = """bastard disgusting dumb idiot idiots imbecile jerk loser moron morons pathetic scum stupid worthless
     abschaum arschloch blöd depp dumm dummkopf erbärmlich trottel versager wertlos widerlich
@@ -95,7 +99,7 @@ def with_ledger(docs: DataFrame) -> DataFrame:
     0 throughout and fails ``too_few_words`` alone. A value right on a rule's limit passes. Null ids,
     repeated rows, empty tables and other columns follow the package's rules.
     """
-    measured = with_fields(docs, _measurements(whole_text()))
+    measured = _with_measurements(docs)
     failed = sum_of(F.when(F.expr(RULES[rule]), bit).otherwise(0).cast("long") for rule, bit in BITS.items())
     return with_fields(measured, record(failed_bits=failed))
 
@@ -150,47 +154,92 @@ def quality_ablations(spark: SparkSession, ledger_dir: str, policy: str = STANDA
     return ablations(read_published(spark, ledger_dir), POLICIES[policy])
 
 
-def _measurements(text: Column) -> Column:
-    def measured(text: Column, words: Column, lines: Column) -> Column:
-        def n_lines_like(pattern: str) -> Column:
-            return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+def _with_measurements(docs: DataFrame) -> DataFrame:
+    """Add the measurements. Their inputs are working columns, which generated code computes once per text."""
+    names = [f"{unused_name(docs)}_{part}" for part in ("text", "words", "lines", "marks", "hashes", "keys", "pairs")]
+    text, words, lines, marks, hashes, keys, pairs = names
+    parts = (
+        docs.withColumn(text, whole_text())
+        .withColumn(words, F.array_remove(F.split(plainly_spaced(F.col(text)), " "), ""))
+        .withColumn(lines, F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")))
+        .withColumn(marks, F.regexp_replace(text, r"[a-z\s\p{Ll}\p{Lo}]+", ""))
+        .withColumn(hashes, F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn(keys, _sorted_window_keys(F.col(hashes)))
+        .withColumn(pairs, F.arrays_zip(F.col(keys).alias("key"), F.slice(keys, 2, F.size(keys)).alias("next_key")))
+    )
+    return with_fields(parts, _measurements(*map(F.col, (text, words, lines, marks, pairs)))).drop(*names)
+
 
-        def n_lines_ending(pattern: str) -> Column:
-            ends = F.transform(lines, lambda line: F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(3)))
-            return F.size(F.filter(ends, lambda end: end.rlike(f"(?:{pattern})$")))
+def _measurements(text: Column, words: Column, lines: Column, marks: Column, key_pairs: Column) -> Column:
+    """All measurements of a text. Its ``marks`` are what is left without white space and small or caseless letters."""
 
-        insults = [spelling for word in _INSULTS for spelling in (word, word.title(), word.upper())]
-        word_chars = F.length(F.concat_ws("", words))
+    def measured(word_chars: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": word_chars,
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_symbols": F.regexp_count(marks, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _n_repeat_words(words),
+            "n_repeat_words": _n_repeat_words(words, key_pairs),
             "n_lines": F.size(lines),
-            "n_letters": word_chars - F.regexp_count(text, F.lit(r"[^a-z\s\p{L}\p{M}]")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_broken_chars": F.regexp_count(text, F.lit("\ufffd")),
-            "n_bullet_lines": n_lines_like(r"^\s*+[-*•‣◦▪]\s"),
-            "n_ellipsis_lines": n_lines_ending(r"\.\.\.|…"),
-            "n_finished_lines": n_lines_ending("[.!?\"'”»。！？]"),
-            "n_insults": F.size(F.filter(words, lambda word: F.rtrim(word, F.lit(".,;:!?")).isin(insults))),
+            "n_letters": word_chars - F.regexp_count(marks, F.lit(r"[^\p{L}\p{M}]")),
+            "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
+            "n_broken_chars": F.regexp_count(marks, F.lit("\ufffd")),
+            "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*+[-*•‣◦▪]\s"))),
+            "n_ellipsis_lines": _n_lines_ending(lines, ("...", "…")),
+            "n_finished_lines": _n_lines_ending(lines, ".!?\"'”»。！？"),
+            "n_insults": _n_insults(words),
         }
         has_filler = text.contains("orem ipsum") | text.contains("orem Ipsum")
         return record(**{name: count.cast("long") for name, count in counts.items()}, has_filler=has_filler)
 
-    def parts_of(text: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-        return record(text=text, words=words_of(text), lines=lines)
+    return let(F.length(F.concat_ws("", words)), measured)
+
+
+def _n_lines_ending(lines: Column, endings: Iterable[str]) -> Column:
+    """How many lines have one of the endings before any padding. Trimming walks a whole line, so few are trimmed."""
+    padding = " \t\r"
+
+    def trimmed(line: Column) -> Column:
+        return F.when(any_of(map(line.endswith, padding)), F.rtrim(line, F.lit(padding))).otherwise(line)
+
+    return F.size(F.filter(F.transform(lines, trimmed), lambda line: any_of(map(line.endswith, endings))))
+
+
+def _n_insults(words: Column) -> Column:
+    """How many words are insults, closing punctuation aside. Only words that begin like one are trimmed."""
+    spellings = [spelling for word in _INSULTS for spelling in (word, word.title(), word.upper())]
+    shortest = min(map(len, spellings))
+    beginnings = sorted({spelling[:shortest] for spelling in spellings})
 
-    return let(let(text, parts_of), lambda parts: measured(parts.text, parts.words, parts.lines))
+    def is_insult(word: Column) -> Column:
+        return word.substr(1, shortest).isin(beginnings) & F.rtrim(word, F.lit(".,;:!?")).isin(spellings)
 
+    return F.size(F.filter(words, is_insult))
 
-def _n_repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Sorting brings equal windows together."""
 
-    def window(word: Column, start: Column) -> Column:
-        return record(text=F.concat_ws(" ", word, *(words[start + n] for n in range(1, _WINDOW_WORDS))), start=start)
+def _sorted_window_keys(word_hashes: Column) -> Column:
+    """One number for each window of words, in an order that brings windows with equal hashes together."""
+
+    def key(first: Column, start: Column) -> Column:
+        later = (F.shiftright(word_hashes[start + n], n) for n in range(1, _WINDOW_WORDS))
+        window_hash = reduce(lambda mixed, more: mixed.bitwiseXOR(more), later, first)
+        # Spark sorts an array as plain numbers only if it knows that none is null.
+        return F.coalesce(F.shiftleft(window_hash, _START_BITS).bitwiseOR(start.cast("long")), F.lit(0))
+
+    n_windows = F.greatest(F.size(word_hashes) - (_WINDOW_WORDS - 1), F.lit(0))
+    return F.sort_array(F.transform(F.slice(word_hashes, 1, n_windows), key))
+
+
+def _n_repeat_words(words: Column, key_pairs: Column) -> Column:
+    """How many words lie in a window that occurs more than once.
+
+    ``key_pairs`` holds each sorted window ``key`` with the ``next_key``. Equal hashes there only name
+    the suspects: their words decide.
+    """
+
+    def window(key: Column) -> Column:
+        start = key.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return record(text=F.concat_ws(" ", *(words[start + n] for n in range(_WINDOW_WORDS))), start=start)
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
@@ -202,5 +251,6 @@ def _n_repeat_words(words: Column) -> Column:
         new_words = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(_WINDOW_WORDS)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
-    return let(let(F.sort_array(F.transform(first_words, window)), repeated_starts), n_covered)
+    alike = F.filter(key_pairs, lambda pair: F.shiftright(pair.key.bitwiseXOR(pair.next_key), _START_BITS) == 0)
+    suspects = let(alike, lambda pairs: F.array_union(pairs.key, pairs.next_key))
+    return let(let(F.sort_array(F.transform(suspects, window)), repeated_starts), n_covered)

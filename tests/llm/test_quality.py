@@ -1,10 +1,12 @@
 """The ledger's measurements equal plain counts, and policies and ablations follow from its bits."""
 
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
 
 from chainring.llm import quality
+from chainring.llm.corpus import read_documents
 from chainring.llm.quality import BITS, STANDARD, STRICT, ablations, apply_policy, keep_passing, with_ledger
 from tests.llm.corpora import (
     assert_passed_on,
@@ -88,6 +90,29 @@ def test_each_rule_sets_its_bit_and_policies_differ(spark):
     assert [row["failed_bits"] for row in strict[len(SPOILED) :]] == [0, 0]
 
 
+def test_windows_whose_hashes_collide_are_told_apart_by_their_words(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_START_BITS", 60)
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices("abcd", k=n_words)) for n_words in range(60)] + ["a b " * 50_000]
+    result = rows_of(with_ledger(documents(spark, texts)))
+    assert [row["n_repeat_words"] for row in result] == [plain_counts(row["text"])[-1] for row in result]
+
+
+def test_characters_line_ends_and_insults_worked_by_hand(spark):
+    # Made up for the test: several scripts, a combining accent, a broken character, padded lines and insults.
+    text = "Ab ЖЯ 文字 e\u0301 7\ufffd#. \t\r\nso…\nwait... \n Idiot!, idiotic dumb"
+    (row,) = rows_of(with_ledger(documents(spark, [text])))
+    assert (row["n_letters"], row["n_capitals"], row["n_symbols"], row["n_broken_chars"]) == (30, 4, 1, 1)
+    assert (row["n_lines"], row["n_ellipsis_lines"], row["n_finished_lines"], row["n_insults"]) == (4, 2, 2, 2)
+
+
+def test_a_filter_on_the_verdict_splits_each_text_once(spark, tiny_dir, capsys):
+    keep_passing(read_documents(spark, tiny_dir)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("array_remove(") == plan.count("xxhash64(") == 1
+    assert "Exchange" not in plan and "Python" not in plan
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (20, "a a a a"), (21, "a b c\n \n \na b c\nx a b")]))
     result = rows_of(with_ledger(docs))
