@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainring.functions.columns import any_of
 from chainring.sources.tables import table_path
 
 
@@ -31,9 +32,14 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
-def plainly_spaced(text: Column, white_space: str = "\t\n\v\f\r") -> Column:
-    """The text with a plain space, at which Spark splits fastest, for each of these characters."""
-    return reduce(lambda spaced, other: F.replace(spaced, F.lit(other), F.lit(" ")), white_space, text)
+def plainly_spaced(text: Column) -> Column:
+    """The text with a plain space, at which Spark splits fastest, for all ASCII white space but line feeds.
+
+    Most texts have none, and looking for a character is cheaper than replacing it.
+    """
+    others = "\t\v\f\r"
+    replaced = reduce(lambda spaced, other: F.replace(spaced, F.lit(other), F.lit(" ")), others, text)
+    return F.when(any_of(map(text.contains, others)), replaced).otherwise(text)
 
 
 def document_key() -> Column:

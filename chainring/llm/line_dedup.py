@@ -55,15 +55,16 @@ class _Jaccard:
         return overlap.cast("long") * (above + below) >= both_sizes.cast("long") * above
 
     def possible(self) -> Column:
-        """Whether the postings ``own`` and ``other`` pass the length, positional and bitmap filters."""
+        """Whether the postings ``own`` and ``other`` pass the bitmap, length and positional filters."""
         size, other_size = F.col("own.size"), F.col("other.size")
         both_sizes = size + other_size
         # If this is the lines' first common word, all other common words come after it.
         words_left = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
+        # The bitmaps rule out nearly every pair, so they are asked first.
         return (
-            self.reached(F.least(size, other_size), both_sizes)
+            self.reached(F.shiftright(both_sizes - _bitmap_distance(), 1), both_sizes)
+            & self.reached(F.least(size, other_size), both_sizes)
             & self.reached(words_left, both_sizes)
-            & self.reached(F.shiftright(both_sizes - _bitmap_distance(), 1), both_sizes)
         )
 
     def verified(self, line: Column, other_line: Column) -> Column:
@@ -98,12 +99,11 @@ def deduplicated_texts(spark: SparkSession, data_dir: str, threshold: float = 0.
 
 
 def _rarity_levels(docs: DataFrame) -> DataFrame:
-    """One row with the level of every word bucket, from counts over all texts."""
+    """One row with the level of every word bucket, from counts over all texts that start at one."""
     lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
     words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    seen = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count()
-    every_bucket = docs.sparkSession.range(2**RARITY_BITS).withColumn("count", F.lit(1))
-    counts = seen.union(every_bucket).groupBy("bucket").agg(F.max("count").alias("count"))
+    seen, every_bucket = words.select(_bucket(F.xxhash64("word"))), docs.sparkSession.range(2**RARITY_BITS)
+    counts = seen.union(every_bucket).toDF("bucket").groupBy("bucket").count()
     entries = F.sort_array(F.collect_list(F.col("bucket") * 256 + _level(F.col("count"))))
     levels = F.transform(entries, lambda entry: (entry % 256).cast("tinyint")).alias("levels")
     page = F.floor(F.col("bucket") / _BUCKETS_PER_PAGE).alias("page")
@@ -113,7 +113,7 @@ def _rarity_levels(docs: DataFrame) -> DataFrame:
 
 def _lines(texts: DataFrame) -> DataFrame:
     """Each line's ``place`` and ``text``, with plain spaces for all white space."""
-    spaced = plainly_spaced(F.col("text"), "\t\v\f\r")
+    spaced = plainly_spaced(F.col("text"))
     lines = texts.select("document", F.posexplode(F.split(spaced, "\n")).alias("number", "text"))
     return lines.select(F.struct("document", "number").alias("place"), "text")
 
@@ -140,11 +140,12 @@ def _sketches(texts: DataFrame, levels: DataFrame, jaccard: _Jaccard) -> DataFra
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
     hashes = F.array_remove(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
-    tokens = F.sort_array(F.transform(F.array_distinct(hashes), token))
+    # As a column of its own the set is built by generated code. As the argument of a transform it would be interpreted.
+    sets = _lines(texts).select("place", F.array_distinct(hashes).alias("hashes"))
+    sets = with_costly_column(sets, "hashes", F.col("hashes")).where(F.size("hashes") > 0)
     # A function over an array takes no subquery, but it takes a column, which Catalyst then inlines.
-    lines = _lines(texts).withColumn("levels", levels.scalar())
-    ordered = with_costly_column(lines.withColumn("tokens", tokens), "tokens", F.col("tokens"))
-    sketches = ordered.where(F.size("tokens") > 0).select(
+    ranked = sets.withColumn("levels", levels.scalar()).withColumn("tokens", F.sort_array(F.transform("hashes", token)))
+    sketches = ranked.select(
         "place",
         F.xxhash64("tokens").alias("set_hash"),
         F.xxhash64(F.lit(1), "tokens").alias("set_check"),

@@ -158,9 +158,10 @@ def _with_measurements(docs: DataFrame) -> DataFrame:
     """Add the measurements. Their inputs are working columns, which generated code computes once per text."""
     names = [f"{unused_name(docs)}_{part}" for part in ("text", "words", "lines", "marks", "hashes", "keys", "pairs")]
     text, words, lines, marks, hashes, keys, pairs = names
+    one_line = F.replace(plainly_spaced(F.col(text)), F.lit("\n"), F.lit(" "))
     parts = (
         docs.withColumn(text, whole_text())
-        .withColumn(words, F.array_remove(F.split(plainly_spaced(F.col(text)), " "), ""))
+        .withColumn(words, F.array_remove(F.split(one_line, " "), ""))
         .withColumn(lines, F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")))
         .withColumn(marks, F.regexp_replace(text, r"[a-z\s\p{Ll}\p{Lo}]+", ""))
         .withColumn(hashes, F.transform(words, lambda word: F.xxhash64(word)))

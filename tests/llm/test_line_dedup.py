@@ -56,6 +56,11 @@ def test_worked_by_hand(spark):
     assert [(row["n_lines"], row["n_removed_lines"]) for row in result] == [(2, 1), (2, 1), (1, 1), (1, 0)]
 
 
+def test_each_kind_of_white_space_parts_words_on_its_own(spark):
+    texts = ["a b c", *(f"a{space}b c" for space in "\t\v\f\r"), "a\xa0b c"]
+    assert cleaned(dedup_lines(documents(spark, texts))) == ["a b c", "", "", "", "", "a\xa0b c"]
+
+
 def test_on_a_realistic_table(spark, tiny_dir):
     texts = [text for _, text in sorted(table_texts(tiny_dir).items())]
     assert cleaned(deduplicated_texts(spark, tiny_dir)) == by_all_pairs(texts) != texts
