@@ -5,6 +5,7 @@ So one forest per fold is grown, and all 27 settings of the grid are read off it
 
 Trees are never limited in size, so they grow with the data, and Spark ML holds what it grows in one
 process. So a forest is grown a group of trees at a time, kept in Parquet, and scored group by group.
+That suits trees of limited depth; ``deep_forest`` grows deep ones much faster.
 """
 
 from __future__ import annotations
@@ -40,7 +41,9 @@ MIN_SPLIT_ROWS = (2, 5, 10)
 MAX_NODES_SETTING = "spark.chainring.forest.maxNodes"
 DEFAULT_MAX_NODES = 20_000_000
 
-_SPARK_MAX_DEPTH = 30
+# An unlimited depth ends here, as it does in Spark ML.
+MAX_DEPTH = 30
+
 # Every partition sends statistics for every open node, so small partitions cost more than they gain.
 _ROWS_PER_PARTITION = 200_000
 _MIN_PARTITIONS = 4
@@ -94,7 +97,7 @@ class ForestModel:
         """The forest that growing with this setting would have given."""
         feature = np.full_like(self.feature, _LEAF)
         level = roots = self.roots[: setting.n_trees]
-        for _ in range(setting.max_depth or _SPARK_MAX_DEPTH):
+        for _ in range(setting.max_depth or MAX_DEPTH):
             level = level[(self.feature[level] != _LEAF) & (self.n_rows[level] >= setting.min_split_rows)]
             feature[level] = self.feature[level]
             level = np.concatenate([self.low[level], self.high[level]])
@@ -169,7 +172,7 @@ def require_room(spark: SparkSession, n_nodes: int, what: str) -> int:
 
 def trees_per_group(spark: SparkSession, n_rows: int, max_depth: int | None = None) -> int:
     """How many trees can grow at once, beside as many for each fold, even if every row gets its own leaf."""
-    most_nodes = 2 * min(n_rows, 2 ** (max_depth or _SPARK_MAX_DEPTH))
+    most_nodes = 2 * min(n_rows, 2 ** (max_depth or MAX_DEPTH))
     return require_room(spark, most_nodes * (FOLDS + 1), f"Growing trees on {n_rows} rows")
 
 
@@ -191,7 +194,7 @@ def fit_spark_forest(
     regressor = RandomForestRegressor(
         labelCol=DURATION_LABEL,
         numTrees=n_trees,
-        maxDepth=max_depth or _SPARK_MAX_DEPTH,
+        maxDepth=max_depth or MAX_DEPTH,
         minInstancesPerNode=min_leaf_rows,
         featureSubsetStrategy="all",
         cacheNodeIds=True,

@@ -1,7 +1,7 @@
 """Duration models trained on all athletes: storing them, and applying them to any rows.
 
 They are stored in the layout of the athletes' own models, so each carries its scaler and takes
-unscaled features.
+unscaled features. A forest that is too large for one row takes several, which each hold some of its trees.
 """
 
 from __future__ import annotations
@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from chainring.models.deep_forest import ForestTable
 from chainring.models.features import DURATION_FEATURES, FOREST
 from chainring.models.forest import ForestModel, require_room
 from chainring.models.linear import LinearModel
+from chainring.operators.frames import union_all
 from chainring.operators.reduction import Batches, as_matrix
 from chainring.sources.tables import MODEL_SCHEMA
 from chainring.workspace import ship_package
 
 DurationModel = LinearModel | ForestModel
 
-_SCHEMA = f"{MODEL_SCHEMA}, feature_names ARRAY<STRING>"
+_SCHEMA = f"{MODEL_SCHEMA}, feature_names ARRAY<STRING>, first_tree BIGINT"
+_ROW_NODES = 500_000
 
 
 def model_record(model: LinearModel) -> dict:
@@ -31,12 +34,15 @@ def model_record(model: LinearModel) -> dict:
     return _scaler_record(model) | {"intercept": model.intercept, "weights": model.weights}
 
 
-def save_models(spark: SparkSession, models: Sequence[DurationModel], folder: str) -> None:
+def save_models(spark: SparkSession, models: Sequence[DurationModel | ForestTable], folder: str) -> None:
     """Write the models, with their scalers and feature order, to ``folder/models``."""
     struct = StructType.fromDDL(_SCHEMA)
     schema = to_arrow_schema(struct)
-    rows = pa.concat_tables([schema.empty_table(), *(_as_row(model, schema) for model in models)])
-    spark.createDataFrame(rows.combine_chunks(), struct).write.parquet(f"{folder}/models")
+    held = [_as_row(model, schema) for model in models if not isinstance(model, ForestTable)]
+    rows = spark.createDataFrame(pa.concat_tables([schema.empty_table(), *held]).combine_chunks(), struct)
+    forests = [_forest_rows(model) for model in models if isinstance(model, ForestTable)]
+    # Parquet is written and read many rows at a time, so each of these large rows gets a file of its own.
+    union_all([rows, *forests]).write.option("maxRecordsPerFile", 1).parquet(f"{folder}/models")
 
 
 def load_models(spark: SparkSession, folder: str) -> list[DurationModel]:
@@ -44,17 +50,17 @@ def load_models(spark: SparkSession, folder: str) -> list[DurationModel]:
     saved = spark.read.schema(_SCHEMA).parquet(f"{folder}/models")
     n_nodes = saved.select(F.explode("trees").alias("tree")).agg(F.sum(F.size("tree"))).first()[0]
     require_room(spark, n_nodes or 0, f"The forest in {folder}")
-    stored = saved.toArrow().sort_by("model")
+    stored = saved.toArrow().sort_by([("model", "ascending"), ("first_tree", "ascending")])
     models = []
     for row in stored.to_struct_array() if len(stored) else []:
         name = row["model"].as_py()
         if tuple(row["feature_names"].as_py()) != DURATION_FEATURES:
             raise ValueError(f"The model {name} in {folder} was trained on other features. Train it again.")
         means, scales = row["means"].values.to_numpy(), row["scales"].values.to_numpy()
-        if name == FOREST:
-            models.append(ForestModel.from_trees(means, scales, row["trees"].values))
-        else:
+        if name != FOREST:
             models.append(LinearModel(name, means, scales, row["intercept"].as_py(), row["weights"].values.to_numpy()))
+        elif not row["first_tree"].as_py():
+            models.append(ForestModel.from_trees(means, scales, stored["trees"].combine_chunks().flatten()))
     return models
 
 
@@ -78,6 +84,16 @@ def _scaler_record(model: DurationModel) -> dict:
     return {"model": model.name, "means": model.means, "scales": model.scales, "feature_names": DURATION_FEATURES}
 
 
+def _forest_rows(forest: ForestTable) -> DataFrame:
+    per_row = max(_ROW_NODES // forest.trees.agg(F.max(F.size("nodes"))).first()[0], 1)
+    first_tree = (F.col("tree") - F.col("tree") % per_row).alias("first_tree")
+    in_order = F.array_sort(F.collect_list(F.struct("tree", "nodes")), lambda a, b: (a.tree - b.tree).cast("int"))
+    scaler = {"means": forest.means.tolist(), "scales": forest.scales.tolist()}
+    shared = {"model": forest.name, "feature_names": list(DURATION_FEATURES), **scaler}
+    rows = forest.trees.groupBy(first_tree).agg(in_order.nodes.alias("trees"))
+    return rows.withColumns({name: F.lit(value) for name, value in shared.items()})
+
+
 def _as_row(model: DurationModel, schema: pa.Schema) -> pa.Table:
     if isinstance(model, LinearModel):
         return pa.Table.from_pylist([model_record(model)], schema)

@@ -15,15 +15,9 @@ from pyspark.sql import functions as F
 
 from chainring.functions.errors import error_measures
 from chainring.jobs import job
+from chainring.models.deep_forest import ForestTable, fold_errors, grow_deep_forest
 from chainring.models.features import DURATION_FEATURES, DURATION_LABEL
-from chainring.models.forest import (
-    TREE_COUNTS,
-    ForestSetting,
-    fit_spark_forest,
-    grow_forest,
-    held_out_forest_errors,
-    trees_per_group,
-)
+from chainring.models.forest import FOREST_GRID, ForestSetting, fit_spark_forest, grow_forest, trees_per_group
 from chainring.models.linear import LINEAR_GRIDS, fit_linear, fold_scores, held_out_errors, lasso, other_folds, ridge
 from chainring.models.pooled import DurationModel, save_models, score_with_models
 from chainring.operators.frames import small_frame
@@ -45,7 +39,7 @@ _IMPORTANCE_SCHEMA = "feature STRING, feature_no INT, importance DOUBLE, importa
 class TunedModel:
     """A model refitted on all rows with its best setting, and that setting's held-out scores."""
 
-    model: DurationModel
+    model: DurationModel | ForestTable
     n_rows: int
     params: dict[str, Any]
     scores: dict[str, float | None]
@@ -54,8 +48,7 @@ class TunedModel:
 def tune_models(rows: DataFrame) -> list[TunedModel]:
     """Tune the forest and the three linear models on five shuffled folds; nothing with fewer rows than folds.
 
-    All linear settings and folds come from one pass over the rows. The forests, one per fold and
-    one on all rows, grow side by side.
+    All linear settings and folds come from one pass over the rows. The folds' forests grow side by side.
     """
     rows = split_rows(rows, SUMMARY_KEY)
     folds = moments_by_fold(rows, features_and_label())
@@ -63,12 +56,11 @@ def tune_models(rows: DataFrame) -> list[TunedModel]:
         return []
     moments = Moments.merge(folds.values())
 
-    group_size = trees_per_group(rows.sparkSession, moments.n)
-    grow = partial(grow_forest, n_trees=max(TREE_COUNTS), group_size=group_size, min_partitions=2)
-    per_fold = [partial(grow, rows.where(F.col("fold") != fold), others) for fold, others in other_folds(folds).items()]
-    forest, *fold_forests = run_together(rows.sparkSession, partial(grow, rows, moments), *per_fold)
-    setting, mses = _lowest_mean(held_out_forest_errors(rows, dict(zip(folds, fold_forests))))
-    tuned = [TunedModel(forest.load(setting), moments.n, setting._asdict(), fold_scores(folds, mses))]
+    per_fold = (partial(fold_errors, rows, fold, others) for fold, others in other_folds(folds).items())
+    errors = run_together(rows.sparkSession, *per_fold)
+    setting, mses = _lowest_mean({setting: [of_fold[setting] for of_fold in errors] for setting in FOREST_GRID})
+    forest = grow_deep_forest(rows, moments, setting)
+    tuned = [TunedModel(forest, moments.n, setting._asdict(), fold_scores(folds, mses))]
 
     for grid in LINEAR_GRIDS:
         penalty, mses = _lowest_mean(held_out_errors(folds, grid))

@@ -21,8 +21,9 @@ RECORD_COLUMNS = ("ts", *READINGS, *POSITIONS)
 SENSOR_SCHEMA = ", ".join([*(f"{name} DOUBLE" for name in READINGS), *(f"{name} INT" for name in POSITIONS)])
 RECORD_SCHEMA = f"ts TIMESTAMP, {SENSOR_SCHEMA}"
 
-MODEL_SCHEMA = """model STRING, means ARRAY<DOUBLE>, scales ARRAY<DOUBLE>, intercept DOUBLE, weights ARRAY<DOUBLE>,
-    trees ARRAY<ARRAY<STRUCT<feature INT, threshold DOUBLE, low INT, high INT, seconds DOUBLE>>>"""
+TREE_TYPE = "ARRAY<STRUCT<feature INT, threshold DOUBLE, low INT, high INT, seconds DOUBLE>>"
+MODEL_SCHEMA = f"""model STRING, means ARRAY<DOUBLE>, scales ARRAY<DOUBLE>, intercept DOUBLE, weights ARRAY<DOUBLE>,
+    trees ARRAY<{TREE_TYPE}>"""
 
 SCHEMAS = {
     "ride_samples": f"activity_id BIGINT, athlete_id BIGINT, seq BIGINT, {RECORD_SCHEMA}, landed_at TIMESTAMP",
