@@ -9,6 +9,7 @@ and heavy keys take their own way. If there are none, that way is not in the pla
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -17,12 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import all_of
+from chainring.functions.numeric import or_zero
 from chainring.operators.joins import hinted, salt_of, salted_join
 from chainring.workspace import checkpoint
 
 # A key with more rows than this is heavy. The default is a little over a day at one sample per second.
 MAX_KEY_ROWS_SETTING = "spark.chainring.maxRowsPerKey"
 DEFAULT_MAX_KEY_ROWS = 100_000
+# A task that sorts samples is given about this many.
+TASK_ROWS_SETTING = "spark.chainring.rowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
 
 type Step = Callable[[DataFrame], DataFrame]
 
@@ -32,6 +37,16 @@ def max_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_KEY_ROWS_SETTING, str(DEFAULT_MAX_KEY_ROWS)))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks should sort so many rows; None if the session gives them enough tasks by itself.
+
+    Adaptive execution sizes tasks by compressed bytes, which says little of what samples take in a sort.
+    """
+    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    given = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return needed if needed > given else None
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
     """All heavy keys, however many, as a stored table; with their number and that of their rows."""
@@ -53,6 +68,8 @@ class RowsByKey:
     light: DataFrame
     heavy: DataFrame | None = None
     heavy_keys: HeavyKeys | None = None
+    n_light_rows: int = 0
+    n_tasks: int | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -71,6 +88,19 @@ class RowsByKey:
         heavy = None if self.heavy is None else (on_heavy or on_light)(self.heavy)
         return replace(self, light=on_light(self.light), heavy=heavy)
 
+    def in_small_tasks(self) -> Self:
+        """Shuffle the light keys into tasks that grow in number with the rows, not in size.
+
+        Later windows, aggregates and inner or outer joins by key share this shuffle. Catalyst moves a
+        semi or anti join ahead of it, which pays only if the other side is broadcast.
+        """
+        sized = replace(self, n_tasks=tasks_for(self.light.sparkSession, self.n_light_rows))
+        return replace(sized, light=sized.in_same_tasks(self.light))
+
+    def in_same_tasks(self, others: DataFrame) -> DataFrame:
+        """Rows to join with the light keys, which would otherwise take over their number of tasks."""
+        return others.repartition(self.n_tasks, self.key) if self.n_tasks else others
+
     def with_columns(self, **columns: Column) -> Self:
         """Add or replace columns that depend on their own row only."""
         return self.transform(lambda rows: rows.withColumns(columns))
@@ -88,7 +118,7 @@ class RowsByKey:
         def in_place(heavy: DataFrame) -> DataFrame:
             return heavy.join(hinted(self.heavy_keys.join(others, "left_semi"), self.heavy_keys.n_keys), self.key, how)
 
-        return self.transform(lambda light: light.join(others, self.key, how), in_place)
+        return self.transform(lambda light: light.join(self.in_same_tasks(others), self.key, how), in_place)
 
     def distinct(self, identity: Sequence[str]) -> Self:
         """Keep one of the rows that are equal in the key and the non-null ``identity`` columns.
@@ -117,11 +147,13 @@ def split_by_key(rows: DataFrame, key: str, census: DataFrame | None = None) ->
 def split_by_counts(rows: DataFrame, counts: DataFrame) -> RowsByKey:
     """``split_by_key`` for a table of each key and its ``count``."""
     key, _ = counts.columns
-    over_limit = checkpoint(counts.where(F.col("count") > max_key_rows(rows.sparkSession)))
-    if over_limit.isEmpty():
-        return RowsByKey(key, rows)
-    heavy = HeavyKeys(over_limit.select(key), *over_limit.agg(F.count("*"), F.sum("count")).first())
-    return RowsByKey(key, heavy.join(rows, "left_anti"), heavy.join(rows, "left_semi"), heavy)
+    counts, is_heavy = checkpoint(counts), F.col("count") > max_key_rows(rows.sparkSession)
+    sizes = (or_zero(F.sum(F.when(side, F.col("count")))) for side in (is_heavy, ~is_heavy))
+    n_keys, n_heavy_rows, n_light_rows = counts.agg(F.count_if(is_heavy), *sizes).first()
+    if not n_keys:
+        return RowsByKey(key, rows, n_light_rows=n_light_rows)
+    heavy = HeavyKeys(counts.where(is_heavy).select(key), n_keys, n_heavy_rows)
+    return RowsByKey(key, heavy.join(rows, "left_anti"), heavy.join(rows, "left_semi"), heavy, n_light_rows)
 
 
 def join_spread(

@@ -64,7 +64,7 @@ def distinct_samples(samples: DataFrame) -> RowsByKey:
 
 def timed_rides(samples: DataFrame) -> RowsByKey:
     """The ``timed_samples`` by activity."""
-    return split_by_key(timed_samples(samples), "activity_id", census=samples)
+    return split_by_key(timed_samples(samples), "activity_id", census=samples).in_small_tasks()
 
 
 def ride_series(samples: DataFrame, among: DataFrame | None = None) -> Series:

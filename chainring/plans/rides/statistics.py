@@ -13,7 +13,7 @@ from chainring.operators.scans import FirstKnown
 from chainring.operators.series import Series
 from chainring.plans.ingest.feeds import list_activities
 from chainring.plans.periods import DEFAULT_RUN_DAY, DEFAULT_START_DATE, Season
-from chainring.plans.rides.samples import read_samples, ride_series, timed_samples
+from chainring.plans.rides.samples import SAMPLE_ORDER, read_samples, ride_series, timed_rides, timed_samples
 from chainring.plans.rides.summary import SLOPE_READINGS, with_slopes
 from chainring.sources.tables import read_table
 
@@ -89,7 +89,8 @@ def power_curves(
     is_recent = utc_date("start_time").between(season.run_day - dt.timedelta(days=CURVE_DAYS - 1), season.run_day)
     listed = list_activities(read_table(spark, data_dir, "activity_feed"), season)
     counted = listed.where(F.col("sport").isin(*CURVE_SPORTS) & is_recent).select("activity_id", "athlete_id")
-    efforts = best_efforts(ride_series(read_samples(spark, data_dir, ["power"]), among=counted))
+    rides = timed_rides(read_samples(spark, data_dir, ["power"])).join(counted.select("activity_id"))
+    efforts = best_efforts(Series.of(rides, SAMPLE_ORDER))
     strongest_first = F.struct(-F.col("power"), "activity_id")
     return (
         efforts.join(counted, "activity_id")
