@@ -104,10 +104,10 @@ def with_wellness(
 
     def by_way_of_key(light: DataFrame) -> DataFrame:
         by_key = join_wellness(days, wellness, values).groupBy(key).agg(wellness_by_day.alias("_wellness"))
-        looked_up = light.join(by_key, key, "left").withColumn("_wellness", F.col("_wellness")[day])
-        return looked_up.select(*light.columns, "_wellness.*")
+        looked_up = light.join(rides.in_same_tasks(by_key), key, "left")
+        return looked_up.withColumn("_wellness", F.col("_wellness")[day]).select(*light.columns, "_wellness.*")
 
-    rides = split_by_counts(samples, days.groupBy(key).agg(F.sum("count").alias("count")))
+    rides = split_by_counts(samples, days.groupBy(key).agg(F.sum("count").alias("count"))).in_small_tasks()
     return rides.transform(by_way_of_key, lambda heavy: look_up_wellness(heavy, wellness, values))
 
 

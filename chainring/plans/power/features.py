@@ -137,7 +137,9 @@ def raw_of_tables(spark: SparkSession, data_dir: str, only: int | None = None) -
 def training_features(spark: SparkSession, data_dir: str, fill: Fill = carry_over_gaps) -> DataFrame:
     """The usable feature rows of a data folder's unplanned rides. Planned ones leave before any window."""
     paired = paired_activities(read_table(spark, data_dir, "planned_workouts"))
-    return usable_rows(ride_features(raw_of_tables(spark, data_dir).join(paired, "left_anti"), fill))
+    marked = raw_of_tables(spark, data_dir).join(paired.withColumn("is_planned", F.lit(True)), "left")
+    unplanned = marked.transform(lambda rows: rows.where(F.isnull("is_planned")).drop("is_planned"))
+    return usable_rows(ride_features(unplanned, fill))
 
 
 def reported_features(spark: SparkSession, data_dir: str, out: str, fill: Fill) -> DataFrame:

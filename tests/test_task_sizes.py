@@ -27,3 +27,7 @@ def check(spark, odd_dir, configure, capsys):
 
 def test_power_curves_take_as_many_tasks_as_the_samples_need(check):
     check("power_curves", "activity_id")
+
+
+def test_continuous_features_take_as_many_tasks_as_the_samples_need(check):
+    check("power_features_continuous", "ride")
