@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 from chainring.models import pooled
 from chainring.models.branches import LEAF, ROOT, grow_branch, paths
 from chainring.models.deep_forest import fold_errors, grow_deep_forest
-from chainring.models.forest import FOREST_GRID, ForestSetting
+from chainring.models.features import DURATION_FEATURES
+from chainring.models.forest import FOREST_GRID, MAX_NODES_SETTING, ForestSetting
 from chainring.operators.moments import Moments
 from chainring.operators.skew import MAX_KEY_ROWS_SETTING
+from chainring.plans.ingest import nightly
+from chainring.plans.rides.summary import SUMMARY_SCHEMA
+from chainring.sources.tables import column_names
+from chainring.sources.text import publish_csv
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +74,13 @@ def test_a_fold_is_scored_as_by_a_forest_that_never_saw_it(rows, tmp_path):
     predicted = grown(others, setting, tmp_path).predict(held_out[:, :-1])
     assert list(errors) == FOREST_GRID
     assert errors[setting] == pytest.approx(np.mean((predicted - held_out[:, -1]) ** 2))
+
+
+def test_a_night_publishes_a_forest_that_no_process_has_room_for(spark, rows, out, configure, monkeypatch):
+    named = {name: F.col("features")[place] for place, name in enumerate(DURATION_FEATURES)}
+    summary = rows.withColumns(named | {"hour_of_day": F.lit(9), "ride_date": F.lit("2025-06-01")})
+    publish_csv(summary.select(*column_names(SUMMARY_SCHEMA)), f"{out}/summary")
+    monkeypatch.setattr(nightly, "ride_ingest", lambda *arguments: None)
+    configure({MAX_NODES_SETTING: 1000})
+    scores = dict(nightly.nightly_refresh(spark, "", out).select("model", "r2_score_mean").collect())
+    assert len(scores) == 4 and scores["RandomForest"] > 0.9
