@@ -55,6 +55,10 @@ _find_non_latin = re.compile("[^\0-\u024f]").search
 # Neither kind looks across the border between a visible ASCII character and the white space after it.
 _BORDER = re.compile(rb"(?<=[!-~])(?=\s)")
 _SPACE = re.compile(rb"\s")
+# The characters up to U+027F are made of these bytes, and none of them combines with the one before.
+_UNCOMBINING_BYTES = bytes(range(0xCA))
+# After a letter, a full stop or a comma always begins a new word.
+_CLOSING_MARKS = [(re.compile(rb"\%b(?<=[a-z].)" % mark), b" " + mark) for mark in (b".", b",")]
 
 
 class _Memo(dict):
@@ -146,7 +150,7 @@ class Codec:
         yield machine.feed(b"", last=True)
 
     def _encode_between(self, text: bytes, start: int, end: int) -> Iterator[bytes]:
-        border, split = (_SPACE, bytes.split) if self._drops_spaces else (_BORDER, _BORDER.split)
+        border, split = (_SPACE, _plain_runs) if self._drops_spaces else (_BORDER, _BORDER.split)
         while start < end:
             cut = border.search(text, start + _BLOCK_BYTES, end)
             stop = cut.start() if cut else end
@@ -159,9 +163,10 @@ class Codec:
         if self._drops_spaces and (run.isascii() or not _find_non_latin(text)):
             text = text.lower()
             if text.isalpha():
-                return self._ids_of_word(text.encode())
+                word = text.encode()
+                return self._encode_word(word) if word == run else self._ids_of_word(word)
             if text[-1] in ".,;:!?" and text[:-1].isalpha():
-                return self._ids_of_word(text[:-1].encode()) + self._ids_of_word(run[-1:])
+                return self._ids_of_run(run[:-1]) + self._ids_of_word(run[-1:])
             return b"".join(map(self._ids_of_word, map(str.encode, _find_words(text))))
         if self._splitter.normalizer:
             text = self._splitter.normalizer.normalize_str(text)
@@ -268,5 +273,14 @@ def _preparation(spec: dict) -> list[dict]:
     return steps
 
 
+def _plain_runs(block: bytes) -> list[bytes]:
+    """The runs of a block for a tokenizer that ignores case and spaces, written so that a word recurs in one form."""
+    if not block.translate(None, _UNCOMBINING_BYTES):
+        block = block.lower()
+        for mark, spaced in _CLOSING_MARKS:
+            block = mark.sub(spaced, block)
+    return block.split()
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

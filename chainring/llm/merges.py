@@ -8,7 +8,7 @@ is stable and can be emitted, so a word of any length is tokenized in a buffer o
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, repeat
+from itertools import islice, pairwise
 
 
 class MergeTransducer:
@@ -58,7 +58,7 @@ class MergeTransducer:
         """Merge a buffer in place as if the word ended with it: the earliest rule first, and the leftmost place."""
         rank_after, merged = self._rank_after, self._merged
         never = len(merged)
-        ranks = list(map(dict.get, map(rank_after.__getitem__, tokens), tokens[1:], repeat(never)))
+        ranks = [rank_after[left].get(right, never) for left, right in pairwise(tokens)]
         while ranks and (rank := min(ranks)) < never:
             place = ranks.index(rank)
             tokens[place] = token = merged[rank]
