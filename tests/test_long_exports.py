@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from chainring.operators.skew import TASK_ROWS_SETTING
+from chainring.plans.ingest.run import ride_ingest
 from chainring.plans.rides import samples
 from chainring.sources.commits import current
 from tests.comparing import assert_same, run_sql
@@ -26,3 +27,14 @@ def test_a_long_export_is_sorted_across_many_compressed_files(spark, odd_dir, ou
     lines = [line for text in texts for line in csv.DictReader(text.splitlines())]
     order = [(int(line["activity_id"]), line["ts"], int(line["seq"])) for line in lines]
     assert len(parts) > 8 and len(order) == len(expected) and order == sorted(order)
+
+
+def test_a_long_ingest_stores_its_raw_table_compressed(spark, odd_dir, out, monkeypatch):
+    def stored_raw(suffix: str):
+        ride_ingest(spark, odd_dir, out)
+        assert {part.suffix for part in Path(current(spark, f"{out}/raw")).glob("part-*")} == {suffix}
+        return samples.read_raw(spark, f"{out}/raw")
+
+    compressed = stored_raw(".gz")
+    monkeypatch.undo()
+    assert_same(compressed, stored_raw(".csv"))
