@@ -10,12 +10,14 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from tokenizers import Tokenizer
 
 from chainring.llm.corpus import read_documents, whole_text
 from chainring.llm.merges import MergeTransducer
-from chainring.llm.tasks import with_computed
+from chainring.llm.tasks import with_computed, with_computed_together
 from chainring.sources import files
 
 ID_BYTES = 4
@@ -33,6 +35,9 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _BLOCK_BYTES = 2**16
 _MEMO_ENTRIES = 400_000
 _MEMO_KEY_BYTES = 32
+_BYTES_AT_A_TIME = 2**20
+# No UTF-8 text has this byte. A run that begins with it stands for the special token whose id follows.
+_SPECIAL = b"\xff"
 
 # Byte-level vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -52,6 +57,9 @@ _WORDS_WITH_SPACES = [{"type": "ByteLevel", "add_prefix_space": False, "trim_off
 
 _find_words = regex.compile(_WORD_PATTERN).findall
 _find_non_latin = re.compile("[^\0-\u024f]").search
+# A short run of small Latin letters is one word as it stands.
+_SMALL_LETTERS = "".join(letter for letter in map(chr, range(0x250)) if letter.isalpha() and letter == letter.lower())
+_SHORT_WORD = f"^[{_SMALL_LETTERS}]{{1,{_MEMO_KEY_BYTES}}}$"
 # Neither kind looks across the border between a visible ASCII character and the white space after it.
 _BORDER = re.compile(rb"(?<=[!-~])(?=\s)")
 _SPACE = re.compile(rb"\s")
@@ -75,6 +83,11 @@ class _Memo(dict):
             self[key] = value
         return value
 
+    def remember(self, keys: list[bytes], values: list[bytes]) -> None:
+        if len(self) + len(keys) > _MEMO_ENTRIES:
+            self.clear()
+        self.update(zip(keys, values, strict=True))
+
 
 class Utf8Decoder:
     """An incremental state machine from bytes to text. Its state is an unfinished character of up to 3 bytes."""
@@ -118,7 +131,8 @@ class Codec:
 
         without_model = spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._splitter = Tokenizer.from_str(json.dumps(without_model))
-        self._ids_of_run = _Memo(self._encode_run).__getitem__
+        self._known_runs = _Memo(self._encode_run)
+        self._ids_of_run = self._known_runs.__getitem__
         self._ids_of_word = _Memo(self._encode_word).__getitem__
 
     def encode(self, text: bytes) -> Iterator[bytes]:
@@ -126,12 +140,16 @@ class Codec:
 
         A block ends at white space, so the only input that is ever held whole is one run without any.
         """
-        start = 0
-        for added in self._added_pattern.finditer(text):
-            yield from self._encode_between(text, start, added.start())
-            yield _packed([self._added[added[0]]])
-            start = added.end()
-        yield from self._encode_between(text, start, len(text))
+        split = bytes.split if self._drops_spaces else _BORDER.split
+        return (b"".join(map(self._ids_of_run, split(block))) for block in self._blocks(text))
+
+    def encode_all(self, texts: Sequence[bytes]) -> list[list[bytes]]:
+        """What ``encode`` gives for each text. Where spaces are dropped, many blocks are worked out together."""
+        if not self._drops_spaces:
+            return [list(self.encode(text)) for text in texts]
+        blocks = [list(self._blocks(text)) for text in texts]
+        found = chain.from_iterable(map(self._encode_blocks, _portions(chain.from_iterable(blocks))))
+        return [list(islice(found, len(own))) for own in blocks]
 
     def decode(self, blocks: Iterable[bytes], readable: bool = False) -> Iterator[str]:
         """The text of blocks of ids, piece by piece. Special tokens are spelled out, and unknown ids skipped.
@@ -149,15 +167,50 @@ class Codec:
                 to_skip = 0
         yield machine.feed(b"", last=True)
 
-    def _encode_between(self, text: bytes, start: int, end: int) -> Iterator[bytes]:
-        border, split = (_SPACE, _plain_runs) if self._drops_spaces else (_BORDER, _BORDER.split)
+    def _blocks(self, text: bytes) -> Iterator[bytes]:
+        start = 0
+        for added in self._added_pattern.finditer(text):
+            yield from self._blocks_between(text, start, added.start())
+            yield b"%b%d" % (_SPECIAL, self._added[added[0]])
+            start = added.end()
+        yield from self._blocks_between(text, start, len(text))
+
+    def _blocks_between(self, text: bytes, start: int, end: int) -> Iterator[bytes]:
+        border, prepare = (_SPACE, _plainly_written) if self._drops_spaces else (_BORDER, bytes)
         while start < end:
             cut = border.search(text, start + _BLOCK_BYTES, end)
             stop = cut.start() if cut else end
-            yield b"".join(map(self._ids_of_run, split(text[start:stop])))
+            yield prepare(text[start:stop])
             start = stop
 
+    def _encode_blocks(self, blocks: list[bytes]) -> list[bytes]:
+        """The ids of each block. A run is looked up once however often it occurs, and new words are merged together."""
+        split = pc.ascii_split_whitespace(pa.array(blocks, pa.binary()).view(pa.string()))
+        coded = split.flatten().view(pa.binary()).dictionary_encode()
+        runs = coded.dictionary
+        ids = pa.array(list(map(self._known_runs.get, _listed(runs))), pa.binary())
+
+        is_new_word = pc.and_(ids.is_null(), pc.match_substring_regex(runs.view(pa.string()), _SHORT_WORD))
+        words = _listed(runs.filter(is_new_word))
+        merged = self._encode_words(words)
+        self._known_runs.remember(words, _listed(merged))
+        ids = pc.replace_with_mask(ids, is_new_word, merged)
+
+        others = [run and self._ids_of_run(run) for run in _listed(runs.filter(ids.is_null()))]
+        ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(others, pa.binary()))
+        return _listed(pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), b""))
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        lengths, letters = np.fromiter(map(len, words), np.int64), np.frombuffer(b"".join(words), np.uint8)
+        symbols, lasts = np.array(self._inner_symbols, np.int32)[letters], np.cumsum(lengths) - 1
+        symbols[lasts] = np.array(self._last_symbols)[letters[lasts]]
+        tokens, counts = self.transducer.merge_all(symbols, lengths)
+        parts = np.append(0, np.cumsum(counts) * ID_BYTES).astype(np.int32), tokens.astype("<u4")
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, parts)])
+
     def _encode_run(self, run: bytes) -> bytes:
+        if run.startswith(_SPECIAL):
+            return _packed([int(run[1:])])
         text = run.decode()
         # Latin text is in normal form already, and no version of Unicode differs about its letters.
         if self._drops_spaces and (run.isascii() or not _find_non_latin(text)):
@@ -202,11 +255,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     """
     definition = _shared_definition(docs.sparkSession, tokenizer_path)
 
-    def encode(text: bytes) -> tuple[bytes, int]:
-        ids = b"".join(_codec(definition.value).encode(text))
-        return ids, len(ids) // ID_BYTES
+    def encode(texts: Sequence[bytes]) -> list[tuple[bytes, int]]:
+        return [(ids, len(ids) // ID_BYTES) for ids in map(b"".join, _codec(definition.value).encode_all(texts))]
 
-    return with_computed(docs, [whole_text()], encode, "token_ids BINARY, n_tokens BIGINT")
+    return with_computed_together(docs, [whole_text()], encode, "token_ids BINARY, n_tokens BIGINT")
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str | None = None, readable: bool = False) -> DataFrame:
@@ -228,12 +280,15 @@ def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """The columns of ``encode_texts`` and then ``decode_ids``, from one visit to Python."""
     definition = _shared_definition(docs.sparkSession, tokenizer_path)
 
-    def there_and_back(text: bytes) -> tuple[bytes, int, str]:
+    def there_and_back(texts: Sequence[bytes]) -> list[tuple[bytes, int, str]]:
         codec = _codec(definition.value)
-        blocks = list(codec.encode(text))
-        return b"".join(blocks), sum(map(len, blocks)) // ID_BYTES, "".join(codec.decode(blocks))
+        return [
+            (b"".join(blocks), sum(map(len, blocks)) // ID_BYTES, "".join(codec.decode(blocks)))
+            for blocks in codec.encode_all(texts)
+        ]
 
-    return with_computed(docs, [whole_text()], there_and_back, "token_ids BINARY, n_tokens BIGINT, decoded STRING")
+    schema = "token_ids BINARY, n_tokens BIGINT, decoded STRING"
+    return with_computed_together(docs, [whole_text()], there_and_back, schema)
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -273,13 +328,29 @@ def _preparation(spec: dict) -> list[dict]:
     return steps
 
 
-def _plain_runs(block: bytes) -> list[bytes]:
-    """The runs of a block for a tokenizer that ignores case and spaces, written so that a word recurs in one form."""
+def _plainly_written(block: bytes) -> bytes:
+    """A block for a tokenizer that ignores case and spaces, written so that a word recurs in one form."""
     if not block.translate(None, _UNCOMBINING_BYTES):
         block = block.lower()
         for mark, spaced in _CLOSING_MARKS:
             block = mark.sub(spaced, block)
-    return block.split()
+    return block
+
+
+def _portions(blocks: Iterable[bytes]) -> Iterator[list[bytes]]:
+    portion, size = [], 0
+    for block in blocks:
+        if size >= _BYTES_AT_A_TIME:
+            yield portion
+            portion, size = [], 0
+        portion.append(block)
+        size += len(block)
+    yield portion
+
+
+def _listed(values: pa.Array) -> list[bytes]:
+    # Several times faster than ``to_pylist``.
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -10,6 +10,38 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice, pairwise
 
+import numpy as np
+
+from chainring.functions.draws import GOLDEN_GAMMA
+
+_SLOT_BITS = 18
+
+
+class _PairRanks:
+    """The ranks of many pairs of tokens at once. Rules are sorted by a hash, whose first bits tell where to look."""
+
+    def __init__(self, rank_after: Sequence[dict[int, int]], never: int) -> None:
+        rules = [(left, *rule) for left, after in enumerate(rank_after) for rule in after.items()]
+        lefts, rights, ranks = np.array(rules, np.int32).reshape(-1, 3).T
+        keys = self._key(lefts, rights)
+        order = np.argsort(keys)
+        self._keys, self._ranks = np.append(keys[order], np.uint64(2**64 - 1)), np.append(ranks[order], np.int32(never))
+        self._firsts = np.searchsorted(self._keys, np.arange(2**_SLOT_BITS, dtype=np.uint64) << 64 - _SLOT_BITS)
+
+    def of(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        keys = self._key(lefts, rights).ravel()
+        at = self._firsts.take((keys >> 64 - _SLOT_BITS).view(np.int64))
+        short = np.flatnonzero(self._keys.take(at) < keys)
+        while len(short):
+            at[short] += 1
+            short = short[self._keys.take(at[short]) < keys[short]]
+        return np.where(self._keys.take(at) == keys, self._ranks.take(at), self._ranks[-1]).reshape(lefts.shape)
+
+    @staticmethod
+    def _key(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        # The factor is odd, so no two pairs share a key.
+        return (lefts.astype(np.int64) << 32 | rights).view(np.uint64) * GOLDEN_GAMMA
+
 
 class MergeTransducer:
     """Turns a word's symbols into tokens by rules ``(left, right, merged)``, of which earlier ones bind first."""
@@ -24,6 +56,8 @@ class MergeTransducer:
                 raise ValueError(f"Merge {rank} uses a token that a later merge makes, so no lookahead is sufficient.")
             self._rank_after[left][right] = rank
             self._widths[merged] = self._widths[left] + self._widths[right]
+        self._pair_ranks = _PairRanks(self._rank_after, len(rules))
+        self._merged_by_rank = np.array(self._merged, np.int32)
         self.lookahead = self._sufficient_lookahead(rules)
         self.buffer_size = 2 * (self.lookahead + max(self._widths))
 
@@ -68,3 +102,36 @@ class MergeTransducer:
             if place < len(ranks):
                 ranks[place] = rank_after[token].get(tokens[place + 1], never)
         return tokens
+
+    def merge_all(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``merge`` for many short words that lie end to end: their tokens, likewise, and how many each has.
+
+        Words with equally many tokens take a step together. That makes them one shorter, and they join those.
+        """
+        firsts, never = np.cumsum(lengths) - lengths, len(self._merged)
+        first_ranks = self._pair_ranks.of(symbols, np.roll(symbols, -1))
+        first_ranks[firsts + lengths - 1] = never
+        found, counts = np.full_like(symbols, -1), np.zeros_like(lengths)
+        words, tokens, ranks = firsts[:0], symbols[:0], first_ranks[:0]
+        for length in range(lengths.max(initial=0), 0, -1):
+            joining = np.flatnonzero(lengths == length)
+            cells = (firsts[joining, None] + np.arange(length)).ravel()
+            words = np.append(words, joining)
+            tokens = np.append(tokens, symbols[cells]).reshape(-1, length)
+            ranks = np.append(ranks, first_ranks[cells]).reshape(-1, length)
+
+            places = ranks.argmin(axis=1)
+            is_done = ranks[np.arange(len(words)), places] == never
+            found[firsts[words[is_done], None] + np.arange(length)], counts[words[is_done]] = tokens[is_done], length
+            going = np.flatnonzero(~is_done)
+            words, places = words[going], places[going]
+            tokens[going, places] = self._merged_by_rank[ranks[going, places]]
+            stays = np.repeat(~is_done, length)
+            stays[going * length + places + 1] = False
+            tokens, ranks = tokens.ravel()[stays], ranks.ravel()[stays]
+
+            made = np.arange(len(words)) * (length - 1) + places
+            ranks[made] = never
+            changed = np.append(made[places > 0] - 1, made[places < length - 2])
+            ranks[changed] = self._pair_ranks.of(tokens[changed], tokens[changed + 1])
+        return found[found >= 0], counts

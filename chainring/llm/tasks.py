@@ -21,6 +21,13 @@ def with_computed(rows: DataFrame, sources: Sequence[Column], compute: Callable[
 
     Only the sources travel to Python, and only a few of their rows are Python objects at a time.
     """
+    return with_computed_together(rows, sources, lambda *columns: list(map(compute, *columns)), schema)
+
+
+def with_computed_together(
+    rows: DataFrame, sources: Sequence[Column], compute: Callable[..., list[tuple]], schema: str
+) -> DataFrame:
+    """As ``with_computed``, but ``compute`` takes each source's values in a few rows and gives those rows' results."""
     ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct)
@@ -30,7 +37,7 @@ def with_computed(rows: DataFrame, sources: Sequence[Column], compute: Callable[
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_A_TIME):
                 arguments = batch.slice(start, _ROWS_AT_A_TIME).to_pylist()
-                yield pa.array([compute(*values) for values in arguments], arrow_type)
+                yield pa.array(compute(*zip(*arguments)), arrow_type)
 
     as_bytes = (F.coalesce(source.cast("binary"), F.lit(b"")) for source in sources)
     return with_fields(rows, computed(F.array(*as_bytes)))
