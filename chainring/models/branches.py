@@ -6,6 +6,8 @@ so parts of a tree that were grown apart fit together by their numbers.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 N_BINS = 32
@@ -28,21 +30,36 @@ def histogram(bins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.n
 def best_bins(weights: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For histograms with the bins on the first axis: the most squared error that a split removes, and its bin."""
     low_weight, low_sum = weights.copy(), sums.copy()
-    for place in range(1, N_BINS):
-        low_weight[place] += low_weight[place - 1]
-        low_sum[place] += low_sum[place - 1]
+    for earlier, own in (*pairwise(low_weight), *pairwise(low_sum)):
+        own += earlier
     weight, total = low_weight[-1], low_sum[-1]
     # With an empty side the numerator is 0. Weights are whole numbers, so no other denominator is below 1.
-    gains = (low_sum * weight - total * low_weight) ** 2 / np.maximum(low_weight * (weight - low_weight), 1)
+    gains, sizes = low_sum * weight, total * low_weight
+    gains -= sizes
+    gains *= gains
+    np.subtract(weight, low_weight, out=sizes)
+    sizes *= low_weight
+    gains /= sizes.clip(1, np.inf, out=sizes)
     best = gains.max(axis=0)
     return best / np.maximum(weight, 1), (gains == best).argmax(axis=0)
 
 
 def grow_branch(
-    root: int, bins: np.ndarray, labels: np.ndarray, weights: np.ndarray, max_depth: int, min_split_rows: int
+    root: int,
+    bins: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    max_depth: int,
+    min_split_rows: int,
+    to_score: np.ndarray | None = None,
 ) -> np.ndarray:
-    """The nodes from ``root`` down, level by level. Every feature is eligible at every split."""
+    """The nodes from ``root`` down, level by level. Every feature is eligible at every split.
+
+    A branch that serves only ``to_score`` rows with some bins is split only where they pass. They get the
+    same predictions as from the whole branch.
+    """
     levels, numbers, at = [], np.array([root]), np.zeros(len(labels), np.intp)
+    scored_at = None if to_score is None else np.zeros(len(to_score), np.intp)
     while len(numbers):
         level = np.zeros(len(numbers), NODE)
         level["number"], level["feature"], level["n_rows"] = numbers, LEAF, np.bincount(at)
@@ -52,18 +69,21 @@ def grow_branch(
         firsts = np.cumsum(level["n_rows"]) - level["n_rows"]
         varies = np.maximum.reduceat(labels, firsts) > np.minimum.reduceat(labels, firsts)
         is_open = varies & (level["n_rows"] >= min_split_rows) & (numbers < 2**max_depth)
+        if to_score is not None:
+            is_open &= np.bincount(scored_at, minlength=len(level)) > 0
         rows = np.flatnonzero(is_open[at])
         residuals = (weights * (labels - level["seconds"][at]))[rows]
         splits = _best_splits(level["n_rows"][is_open], bins.take(rows, axis=0), weights[rows], residuals)
         level["feature"][is_open], level["bin"][is_open] = splits
 
-        is_split = level["feature"] != LEAF
-        rows = np.flatnonzero(is_split[at])
-        at = at[rows]
-        at = 2 * (np.cumsum(is_split) - 1)[at] + (bins[rows, level["feature"][at]] > level["bin"][at])
-        by_node = np.argsort(at, kind="stable")
-        bins, labels, weights = (values.take(rows[by_node], axis=0) for values in (bins, labels, weights))
-        numbers, at = (2 * numbers[is_split, None] + [0, 1]).ravel(), at[by_node]
+        if to_score is not None:
+            rows, scored_at = _step_down(level, to_score, scored_at)
+            to_score = to_score.take(rows, axis=0)
+        rows, at = _step_down(level, bins, at)
+        by_node = np.argsort(at.astype(np.min_scalar_type(2 * len(level))), kind="stable")
+        rows, at = rows[by_node], at[by_node]
+        bins, labels, weights = (values.take(rows, axis=0) for values in (bins, labels, weights))
+        numbers = (2 * numbers[level["feature"] != LEAF, None] + [0, 1]).ravel()
     return np.concatenate(levels)
 
 
@@ -82,6 +102,15 @@ def children(nodes: np.ndarray) -> np.ndarray:
     return np.searchsorted(nodes["number"], 2 * nodes["number"][:, None] + [0, 1]).clip(max=len(nodes) - 1)
 
 
+def _step_down(level: np.ndarray, bins: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that are ``at`` a split node of a level, and the places of their nodes in the next."""
+    is_split = level["feature"] != LEAF
+    rows = np.flatnonzero(is_split.take(at))
+    at = at.take(rows)
+    goes_high = bins.take(rows * bins.shape[1] + level["feature"].take(at)) > level["bin"].take(at)
+    return rows, (2 * np.cumsum(is_split) - 2).take(at) + goes_high
+
+
 def _best_splits(sizes: np.ndarray, bins: np.ndarray, weights: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     """The feature and bin of consecutive nodes of these ``sizes``. The feature is ``LEAF`` if no split gains."""
     splits, firsts = np.zeros((2, len(sizes)), np.intp), np.cumsum(sizes) - sizes
@@ -106,23 +135,27 @@ def _by_histogram(
     at: np.ndarray, bins: np.ndarray, weights: np.ndarray, residuals: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """``best_bins`` by feature and node, for rows that are sorted by the node they are ``at``."""
-    width, n_nodes = bins.shape[1], at[-1] + 1
-    cells = bins.T.astype(np.intp, order="C") * (width * n_nodes)
-    cells += np.arange(width)[:, None] * n_nodes
-    cells += at
-    sums = (np.bincount(cells.ravel(), np.tile(of, width), N_BINS * width * n_nodes) for of in (weights, residuals))
+    width, n_nodes = bins.shape[1], int(at[-1]) + 1
+    n_cells = N_BINS * width * n_nodes
+    # Narrow numbers are worked out several times faster.
+    cells = bins.T.astype(np.min_scalar_type(n_cells), order="C")
+    cells *= width * n_nodes
+    cells += np.arange(width, dtype=cells.dtype)[:, None] * n_nodes
+    cells += at.astype(cells.dtype)
+    cells = cells.ravel().astype(np.intp)
+    sums = (np.bincount(cells, np.tile(of, width), n_cells) for of in (weights, residuals))
     return best_bins(*(flat.reshape(N_BINS, width, n_nodes) for flat in sums))
 
 
 def _by_rows(bins: np.ndarray, weights: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The same for equally small nodes, laid out by row and node. A node's residuals add up to 0."""
     bins = bins.swapaxes(1, 2).copy()
-    low_weight, low_sum = np.zeros((2, *bins.shape))
+    low_weight, low_sum, goes_low, share = np.zeros((4, *bins.shape))
     for own_bins, weight, residual in zip(bins, weights, residuals):
-        goes_low = (own_bins <= bins).astype(np.float64)
-        low_weight += goes_low * weight
-        low_sum += goes_low * residual
+        goes_low[:] = own_bins <= bins
+        low_weight += np.multiply(goes_low, weight, out=share)
+        low_sum += np.multiply(goes_low, residual, out=share)
     weight = weights.sum(axis=0)
     gains = (low_weight < weight) * low_sum**2 / np.maximum(low_weight * (weight - low_weight), 1)
     best = gains.max(axis=0)
-    return best * weight, np.where(gains == best, bins, N_BINS).min(axis=0)
+    return best * weight, (bins + (gains != best) * np.uint8(N_BINS)).min(axis=0)

@@ -99,7 +99,7 @@ def fold_errors(rows: DataFrame, fold: int, others: Moments) -> dict[ForestSetti
     shards, _ = _binned(rows.withColumn("is_held_out", F.col("fold") == fold), others)
 
     def score(pieces: pa.Table) -> pa.Table:
-        tree, branch, held_out = _branch_of(pieces, _FULL)
+        tree, branch, held_out = _branch_of(pieces, _FULL, only_to_score=True)
         seconds = _predictions(_grafted(crowns.value[tree], branch), held_out["bins"])
         own = {"row": held_out["row"].copy(), "label": held_out["label"].copy(), "tree": np.full(len(held_out), tree)}
         return pa.table(own | {"seconds": as_lists(seconds)})
@@ -214,16 +214,19 @@ def _by_branch(shards: DataFrame, crowns: Broadcast, n_rows: int) -> GroupedData
     return shards.mapInArrow(pack, _PIECE_SCHEMA).repartition(n_tasks, "tree", "node").groupBy("tree", "node")
 
 
-def _branch_of(pieces: pa.Table, setting: ForestSetting) -> tuple[int, np.ndarray, np.ndarray]:
+def _branch_of(
+    pieces: pa.Table, setting: ForestSetting, only_to_score: bool = False
+) -> tuple[int, np.ndarray, np.ndarray]:
     """A group's tree, its branch and its held-out rows. A tree whose bootstrap is empty stays a bare root."""
     rows = _unpacked(pieces["part"], _ROW)
     rows = rows.take(np.argsort(rows["row"], kind="stable"))
-    drawn, branch = rows.compress(rows["weight"] > 0), np.zeros(0, NODE)
+    drawn, held_out, branch = rows.compress(rows["weight"] > 0), rows.compress(rows["weight"] == 0), np.zeros(0, NODE)
     if len(drawn):
         columns = drawn["bins"].copy(), drawn["label"].copy(), drawn["weight"].astype(np.float64)
         limits = setting.max_depth or MAX_DEPTH, setting.min_split_rows
-        branch = grow_branch(pieces["node"][0].as_py(), *columns, *limits)
-    return pieces["tree"][0].as_py(), branch, rows.compress(rows["weight"] == 0)
+        to_score = held_out["bins"].copy() if only_to_score else None
+        branch = grow_branch(pieces["node"][0].as_py(), *columns, *limits, to_score)
+    return pieces["tree"][0].as_py(), branch, held_out
 
 
 def _predictions(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:

@@ -57,6 +57,16 @@ def test_every_split_is_the_best_and_only_pure_nodes_are_leaves():
         assert chosen == pytest.approx(min(others))
 
 
+@pytest.mark.parametrize("n_scored", [0, 1, 100])
+def test_a_branch_that_only_scores_rows_is_smaller_and_gives_them_the_same_paths(n_scored):
+    random = np.random.default_rng(0)
+    bins, scored = (random.integers(0, 32, (size, 4), np.uint8) for size in (400, n_scored))
+    arguments = ROOT, bins, random.normal(size=400), random.integers(1, 4, 400).astype(float), 60, 2
+    whole, needed = grow_branch(*arguments), grow_branch(*arguments, scored)
+    assert len(needed) < 0.8 * len(whole)
+    assert needed[paths(needed, scored)].tolist() == whole[paths(whole, scored)].tolist()
+
+
 def test_a_forest_is_the_same_in_small_branches_and_saved_in_several_rows(
     spark, rows, tmp_path, configure, monkeypatch
 ):
