@@ -89,6 +89,11 @@ def look_up_wellness(samples: DataFrame, wellness: DataFrame, values: Sequence[s
     return samples.join(broadcast_if_few(days), list(_RIDE_DAY), "left")
 
 
+def counted_days(samples: DataFrame, wellness: DataFrame) -> DataFrame:
+    """Each ``athlete_id`` and ``ride_date`` of some samples, with their ``count`` and the day's wellness."""
+    return join_wellness(samples.groupBy(*_RIDE_DAY).count(), wellness)
+
+
 def with_wellness(
     samples: DataFrame, wellness: DataFrame, values: Sequence[str] = WELLNESS_VALUES, key: str = "activity_id"
 ) -> RowsByKey:

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainring.functions.numeric import finite
+from chainring.functions.numeric import finite, or_zero
 from chainring.functions.times import utc_date, utc_hour
 from chainring.jobs import job
+from chainring.operators.joins import MAX_BROADCAST_KEYS, hinted
 from chainring.operators.series import Series
 from chainring.operators.skew import RowsByKey, split_by_key, tasks_for
-from chainring.plans.athletes.wellness import WELLNESS_VALUES, look_up_wellness, wellness_of_tables
+from chainring.plans.athletes.wellness import WELLNESS_VALUES, counted_days, wellness_of_tables
 from chainring.session import run_together
 from chainring.sources.commits import publish
 from chainring.sources.tables import POSITIONS, READINGS, SCHEMAS, SENSOR_SCHEMA, column_names, read_table
@@ -28,6 +29,8 @@ RAW_SCHEMA = f"""activity_id BIGINT, seq BIGINT, athlete_id BIGINT, ts TIMESTAMP
     {SENSOR_SCHEMA}, {", ".join(f"{name} DOUBLE" for name in WELLNESS_VALUES)}"""
 # An export that a spreadsheet can open stays plain text. A longer one is read by programs, and is compressed.
 MAX_PLAIN_ROWS = 2**20
+# As text, a day's wellness takes about twice the room in a broadcast.
+MAX_TEXT_DAYS = MAX_BROADCAST_KEYS // 2
 
 
 def only_readings(samples: DataFrame, readings: Sequence[str]) -> DataFrame:
@@ -95,13 +98,24 @@ def export_raw(samples: DataFrame, wellness: DataFrame, path: str) -> None:
     """Publish the ``timed_samples`` with their day's wellness, each once, as CSV sorted across all files.
 
     The sort brings the copies of a sample together, so dropping them needs no shuffle of its own.
+    If the days are few, their wellness stays out of that shuffle and is turned into text once per day.
     """
-    order, timed = ("activity_id", *SAMPLE_ORDER), timed_samples(samples)
-    raw, n_rows = look_up_wellness(timed, wellness).select(*column_names(RAW_SCHEMA)), timed.count()
+    order, day = ("activity_id", *SAMPLE_ORDER), ["athlete_id", "ride_date"]
+    days = checkpoint(counted_days(timed_samples(samples), wellness))
+    n_days, n_rows = days.agg(F.count("*"), or_zero(F.sum("count"))).first()
     n_tasks = tasks_for(samples.sparkSession, n_rows)
-    ranged = raw.repartitionByRange(n_tasks, *order) if n_tasks else raw.repartitionByRange(*order)
-    distinct = ranged.dropDuplicates(list(order)).sortWithinPartitions(*order)
-    publish_csv(distinct, path, compressed=n_rows > MAX_PLAIN_ROWS)
+
+    def each_once(rows: DataFrame) -> DataFrame:
+        ranged = rows.repartitionByRange(n_tasks, *order) if n_tasks else rows.repartitionByRange(*order)
+        return ranged.dropDuplicates(list(order))
+
+    if n_days <= MAX_TEXT_DAYS:
+        as_text = days.withColumns({name: F.col(name).cast("string") for name in WELLNESS_VALUES})
+        raw = timed_samples(each_once(samples)).join(F.broadcast(as_text), day, "left")
+    else:
+        raw = each_once(timed_samples(samples).join(hinted(days, n_days), day, "left"))
+    in_order = raw.select(*column_names(RAW_SCHEMA)).sortWithinPartitions(*order)
+    publish_csv(in_order, path, compressed=n_rows > MAX_PLAIN_ROWS)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import re
 from pathlib import Path
 
 import pytest
@@ -38,3 +39,23 @@ def test_a_long_ingest_stores_its_raw_table_compressed(spark, odd_dir, out, monk
     compressed = stored_raw(".gz")
     monkeypatch.undo()
     assert_same(compressed, stored_raw(".csv"))
+
+
+def test_wellness_stays_out_of_the_sort_and_is_written_as_it_is_for_many_days(spark, odd_dir, out, monkeypatch, capsys):
+    publish = samples.publish_csv
+
+    def explain_and_publish(rows, *arguments, **options):
+        rows.explain()
+        publish(rows, *arguments, **options)
+
+    def exported() -> tuple[bool, list[bytes]]:
+        samples.raw_export(spark, odd_dir, out)
+        joins_last = re.search(r"Join|rangepartitioning", capsys.readouterr().out)[0] == "Join"
+        parts = sorted(Path(current(spark, f"{out}/raw")).glob("*.csv.gz"))
+        return joins_last, [line for part in parts for line in gzip.decompress(part.read_bytes()).splitlines()[1:]]
+
+    monkeypatch.setattr(samples, "publish_csv", explain_and_publish)
+    joins_last, lines = exported()
+    assert joins_last and lines
+    monkeypatch.setattr(samples, "MAX_TEXT_DAYS", 0)
+    assert exported() == (False, lines)
