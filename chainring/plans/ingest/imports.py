@@ -15,7 +15,7 @@ from chainring.jobs import job
 from chainring.models.features import DURATION_FEATURES, DURATION_LABEL
 from chainring.plans.athletes.wellness import WELLNESS_VALUES
 from chainring.plans.ingest.feeds import UNPAIRED_TEXT, read_planned
-from chainring.plans.rides.samples import export_raw, read_raw, timed_samples
+from chainring.plans.rides.samples import publish_raw, read_raw, timed_samples
 from chainring.plans.rides.summary import SUMMARY_SCHEMA, read_summary
 from chainring.sources.tables import POSITIONS, READINGS, column_names
 from chainring.sources.text import publish_csv, read_csv_by_name
@@ -46,7 +46,7 @@ def import_raw(spark: SparkSession, csv_path: str, athlete_id: int, out: str) ->
         {name: whole(name) for name in POSITIONS}
         | {"athlete_id": F.lit(athlete_id), "ts": F.col("timestamp"), "seq": F.monotonically_increasing_id()}
     )
-    export_raw(timed_samples(checkpoint(samples)), f"{out}/raw")
+    publish_raw(timed_samples(checkpoint(samples)), f"{out}/raw")
     return read_raw(spark, f"{out}/raw")
 
 

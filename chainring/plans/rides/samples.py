@@ -23,6 +23,7 @@ from chainring.workspace import checkpoint, new_folder
 SAMPLE_KEY = ("activity_id", "seq")
 # The device's record number breaks ties in time.
 SAMPLE_ORDER = ("ts", "seq")
+_RAW_ORDER = ("activity_id", *SAMPLE_ORDER)
 REQUIRED_SAMPLE_COLUMNS = ("activity_id", "athlete_id", "seq", "ts", "distance", "altitude")
 
 RAW_SCHEMA = f"""activity_id BIGINT, seq BIGINT, athlete_id BIGINT, ts TIMESTAMP, ride_date DATE, hour_of_day INT,
@@ -100,21 +101,31 @@ def export_raw(samples: DataFrame, wellness: DataFrame, path: str) -> None:
     The sort brings the copies of a sample together, so dropping them needs no shuffle of its own.
     If the days are few, their wellness stays out of that shuffle and is turned into text once per day.
     """
-    order, day = ("activity_id", *SAMPLE_ORDER), ["athlete_id", "ride_date"]
-    days = checkpoint(counted_days(timed_samples(samples), wellness))
+    day, days = ["athlete_id", "ride_date"], checkpoint(counted_days(timed_samples(samples), wellness))
     n_days, n_rows = days.agg(F.count("*"), or_zero(F.sum("count"))).first()
-    n_tasks = tasks_for(samples.sparkSession, n_rows)
-
-    def each_once(rows: DataFrame) -> DataFrame:
-        ranged = rows.repartitionByRange(n_tasks, *order) if n_tasks else rows.repartitionByRange(*order)
-        return ranged.dropDuplicates(list(order))
-
     if n_days <= MAX_TEXT_DAYS:
         as_text = days.withColumns({name: F.col(name).cast("string") for name in WELLNESS_VALUES})
-        raw = timed_samples(each_once(samples)).join(F.broadcast(as_text), day, "left")
+        raw = timed_samples(_each_once(samples, n_rows)).join(F.broadcast(as_text), day, "left")
     else:
-        raw = each_once(timed_samples(samples).join(hinted(days, n_days), day, "left"))
-    in_order = raw.select(*column_names(RAW_SCHEMA)).sortWithinPartitions(*order)
+        raw = _each_once(timed_samples(samples).join(hinted(days, n_days), day, "left"), n_rows)
+    _publish_sorted(raw, n_rows, path)
+
+
+def publish_raw(raw: DataFrame, path: str) -> None:
+    """As ``export_raw``, for ``timed_samples`` that carry their wellness already."""
+    n_rows = raw.count()
+    _publish_sorted(_each_once(raw, n_rows), n_rows, path)
+
+
+def _each_once(samples: DataFrame, n_rows: int) -> DataFrame:
+    """The samples without their copies, dealt to tasks in the order of the raw table."""
+    n_tasks = tasks_for(samples.sparkSession, n_rows)
+    ranged = samples.repartitionByRange(n_tasks, *_RAW_ORDER) if n_tasks else samples.repartitionByRange(*_RAW_ORDER)
+    return ranged.dropDuplicates(list(_RAW_ORDER))
+
+
+def _publish_sorted(raw: DataFrame, n_rows: int, path: str) -> None:
+    in_order = raw.select(*column_names(RAW_SCHEMA)).sortWithinPartitions(*_RAW_ORDER)
     publish_csv(in_order, path, compressed=n_rows > MAX_PLAIN_ROWS)
 
 
