@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import sum_of
-from chainring.llm.corpus import document_key, plainly_spaced, read_documents, whole_text, with_results, words_of
+from chainring.llm.corpus import document_key, plainly_spaced, read_documents, whole_text, with_results
 from chainring.llm.scratch import stored
 from chainring.llm.spans import let, record
-from chainring.operators.frames import with_costly_column
 from chainring.operators.joins import salt_of, salted_join
 
 # Words are counted in 2 ** RARITY_BITS hash buckets, so the table of rarities has that many bytes for any
@@ -29,6 +28,8 @@ RARITY_BITS = 20
 _LEVELS_PER_DOUBLING = 2
 _LEVEL_SHIFT = 56
 _BUCKETS_PER_PAGE = 16_384
+# A task passes on one count per bucket however much it reads, so where cores allow it counts several partitions.
+_PARTITIONS_PER_COUNT = 8
 
 # The lines of a word that may occur this often are never brought into one task.
 CROWDED_COUNT = 8192
@@ -52,24 +53,25 @@ class _Jaccard:
     def reached(self, overlap: Column, both_sizes: Column) -> Column:
         """Whether two sets with this overlap and this sum of sizes are similar."""
         above, below = self.least.as_integer_ratio()
-        return overlap.cast("long") * (above + below) >= both_sizes.cast("long") * above
+        # Doubles hold these whole numbers exactly, and spare every pair the overflow checks of integers.
+        return overlap.cast("double") * (above + below) >= both_sizes.cast("double") * above
 
     def possible(self) -> Column:
         """Whether the postings ``own`` and ``other`` pass the bitmap, length and positional filters."""
-        size, other_size = F.col("own.size"), F.col("other.size")
+        size, other_size = F.col("own.size").cast("double"), F.col("other.size").cast("double")
         both_sizes = size + other_size
         # If this is the lines' first common word, all other common words come after it.
         words_left = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
         # The bitmaps rule out nearly every pair, so they are asked first.
         return (
-            self.reached(F.shiftright(both_sizes - _bitmap_distance(), 1), both_sizes)
+            self.reached((both_sizes - _bitmap_distance()) * 0.5, both_sizes)
             & self.reached(F.least(size, other_size), both_sizes)
             & self.reached(words_left, both_sizes)
         )
 
     def verified(self, line: Column, other_line: Column) -> Column:
-        """Whether the words of two lines are similar."""
-        own, other = (F.array_distinct(words_of(text)) for text in (line, other_line))
+        """Whether the words of two plainly spaced lines are similar."""
+        own, other = (F.array_remove(F.array_distinct(F.split(text, " ")), "") for text in (line, other_line))
         return self.reached(F.size(F.array_intersect(own, other)), F.size(own) + F.size(other))
 
 
@@ -86,10 +88,13 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("The threshold must be above 0 and at most 1.")
     jaccard = _Jaccard(Fraction(threshold).limit_denominator(10_000))
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    lines = stored(_first_of_each_set(_sketches(texts, _rarity_levels(docs), jaccard)), "lines")
+    # The counts and the sketches read the same shuffle of these sets, so the corpus is split into words once.
+    sets = _first_of_copies(_word_sets(texts))
+    lines = stored(_sketches(sets, _rarity_levels(sets), jaccard), "lines")
     postings = stored(_postings_with_partners(lines, jaccard), "postings")
     matched = _matched_lines(postings, stored(_texts_of(postings, texts), "line-texts"), jaccard)
-    staying = lines.join(matched, "line", "left_anti").select("place.*")
+    # A document's lines lie in many tasks, so collecting them before the shuffle would sort them for nothing.
+    staying = lines.join(matched, "line", "left_anti").select("place.*").repartition("document")
     return with_results(docs, staying.groupBy("document").agg(F.collect_list("number").alias("numbers")), _rebuilt)
 
 
@@ -98,11 +103,12 @@ def deduplicated_texts(spark: SparkSession, data_dir: str, threshold: float = 0.
     return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"), threshold)
 
 
-def _rarity_levels(docs: DataFrame) -> DataFrame:
-    """One row with the level of every word bucket, from counts over all texts that start at one."""
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
-    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    seen, every_bucket = words.select(_bucket(F.xxhash64("word"))), docs.sparkSession.range(2**RARITY_BITS)
+def _rarity_levels(sets: DataFrame) -> DataFrame:
+    """One row with the level of every word bucket, from counts over all sets that start at one."""
+    spark = sets.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_COUNT
+    words = sets.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism)).select(F.explode("hashes").alias("word"))
+    seen, every_bucket = words.select(_bucket(F.col("word"))), spark.range(2**RARITY_BITS)
     counts = seen.union(every_bucket).toDF("bucket").groupBy("bucket").count()
     entries = F.sort_array(F.collect_list(F.col("bucket") * 256 + _level(F.col("count"))))
     levels = F.transform(entries, lambda entry: (entry % 256).cast("tinyint")).alias("levels")
@@ -118,6 +124,20 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.select(F.struct("document", "number").alias("place"), "text")
 
 
+def _word_sets(texts: DataFrame) -> DataFrame:
+    """For each line with a word: its place, and the distinct ``hashes`` of its words."""
+    hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
+    worded = _lines(texts).where(F.ltrim("text") != "")
+    return worded.select("place", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
+
+
+def _first_of_copies(sets: DataFrame) -> DataFrame:
+    """The earliest of the lines that bring the same words in the same order. Each task drops its own copies first."""
+    keyed = sets.withColumns({"set_hash": F.xxhash64("hashes"), "set_check": F.xxhash64(F.lit(1), "hashes")})
+    rank = F.row_number().over(Window.partitionBy("set_hash", "set_check").orderBy("place"))
+    return keyed.withColumn("rank", rank).where(F.col("rank") == 1).select("place", "hashes")
+
+
 def _bucket(word_hash: Column) -> Column:
     return word_hash.bitwiseAND(2**RARITY_BITS - 1)
 
@@ -126,11 +146,11 @@ def _level(count: Column) -> Column:
     return F.floor(F.log2(count) * _LEVELS_PER_DOUBLING)
 
 
-def _sketches(texts: DataFrame, levels: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """For each line with a word: its place, a 128-bit hash of its set, its size, its bitmap and its prefix."""
+def _sketches(sets: DataFrame, levels: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """For each set: its place, its size, its bitmap, its prefix and a short id."""
 
     def token(word_hash: Column) -> Column:
-        level = F.coalesce(F.get("levels", _bucket(word_hash).cast("int")).cast("long"), F.lit(0))
+        level = F.coalesce(F.col("levels")[_bucket(word_hash)].cast("long"), F.lit(0))
         return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _LEVEL_SHIFT))
 
     def parity_bits(bit_of: Callable[[Column], Column]) -> Column:
@@ -139,57 +159,51 @@ def _sketches(texts: DataFrame, levels: DataFrame, jaccard: _Jaccard) -> DataFra
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
-    hashes = F.array_remove(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
-    # As a column of its own the set is built by generated code. As the argument of a transform it would be interpreted.
-    sets = _lines(texts).select("place", F.array_distinct(hashes).alias("hashes"))
-    sets = with_costly_column(sets, "hashes", F.col("hashes")).where(F.size("hashes") > 0)
     # A function over an array takes no subquery, but it takes a column, which Catalyst then inlines.
     ranked = sets.withColumn("levels", levels.scalar()).withColumn("tokens", F.sort_array(F.transform("hashes", token)))
     sketches = ranked.select(
         "place",
-        F.xxhash64("tokens").alias("set_hash"),
-        F.xxhash64(F.lit(1), "tokens").alias("set_check"),
         F.size("tokens").alias("size"),
         parity_bits(lambda token: F.lit(1).cast("long")).alias("low_bits"),
         parity_bits(lambda token: F.shiftright(token, 6).bitwiseAND(1)).alias("high_bits"),
         F.slice("tokens", 1, jaccard.prefix_length(F.size("tokens"))).alias("prefix"),
     )
-    return sketches.withColumn("low_bits", F.col("low_bits").bitwiseXOR(F.col("high_bits")))
-
-
-def _first_of_each_set(sketches: DataFrame) -> DataFrame:
-    """The earliest line with each set of words, under a short id. Each task drops its own later copies first."""
-    rank = F.row_number().over(Window.partitionBy("set_hash", "set_check").orderBy("place"))
-    firsts = sketches.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank", "set_hash", "set_check")
-    return firsts.withColumn("line", F.monotonically_increasing_id())
+    low_bits = F.col("low_bits").bitwiseXOR(F.col("high_bits"))
+    return sketches.withColumns({"low_bits": low_bits, "line": F.monotonically_increasing_id()})
 
 
 def _postings_with_partners(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The prefix words under which another line passes the filters, and all crowded ones. No pair is formed."""
+    """The prefix words under which another line passes the filters, and all crowded ones. No pair is formed.
+
+    The join leaves a word's lines in one task, which adds their ``list_length``. A crowded word's is null.
+    """
     # With the columns in their stored order both sides of the join are one plan, and share one shuffle.
     postings = lines.select("*", F.posexplode("prefix").alias("position", "token")).drop("place", "prefix")
     crowded = F.shiftright("token", _LEVEL_SHIFT) >= _level(F.lit(CROWDED_COUNT))
     rare = postings.where(~crowded)
     another = (F.col("own.token") == F.col("other.token")) & (F.col("own.line") != F.col("other.line"))
     partnered = rare.alias("own").join(rare.alias("other"), another & jaccard.possible(), "left_semi")
-    return partnered.unionByName(postings.where(crowded)).join(lines.select("line", "place"), "line")
+    counted = partnered.withColumn("list_length", F.count("*").over(Window.partitionBy("token")))
+    kept = counted.unionByName(postings.where(crowded), allowMissingColumns=True)
+    return kept.join(lines.select("line", "place"), "line")
 
 
 def _bitmap_distance() -> Column:
     """The bits in which two bitmaps differ. Each takes a word that only one of the lines has."""
-    halves = ("low_bits", "high_bits")
-    return sum_of(F.bit_count(F.col(f"own.{half}").bitwiseXOR(F.col(f"other.{half}"))) for half in halves)
+    halves = (F.col(f"own.{half}").bitwiseXOR(F.col(f"other.{half}")) for half in ("low_bits", "high_bits"))
+    return sum_of(F.bit_count(half).cast("double") for half in halves)
 
 
 def _texts_of(postings: DataFrame, texts: DataFrame) -> DataFrame:
-    """The text of each line that has a posting."""
+    """The plainly spaced text of each line that has a posting."""
     places = postings.select("line", "place.*").distinct()
     wanted = places.groupBy("document").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
     picked = let(
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda one: record(line=one.line, text=lines[one.number])),
     )
-    return texts.join(wanted, "document").select(F.inline(picked)).distinct()
+    found = texts.join(wanted, "document").select(F.inline(picked))
+    return found.withColumn("text", plainly_spaced(F.col("text"))).distinct()
 
 
 def _matched_lines(postings: DataFrame, line_texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -199,20 +213,23 @@ def _matched_lines(postings: DataFrame, line_texts: DataFrame, jaccard: _Jaccard
     first tries its likeliest partner among a few of its words' lines, then among more. Only a line
     that is still open after that is verified against all its candidates.
     """
-    lengths = postings.groupBy("token").agg(F.count("*").alias("list_length"))
+    crowded = postings.where(F.isnull("list_length")).drop("list_length")
+    lengths = crowded.groupBy("token").agg(F.count("*").alias("list_length"))
+    crowded = salted_join(crowded, lengths, ["token"], salt_of("line"))
     # A line stands at the same random share of all its words' lists, so they offer the same few partners.
     slot = F.floor(F.shiftrightunsigned(F.xxhash64("place"), 16) / 2.0**48 * F.col("list_length"))
-    index = stored(salted_join(postings, lengths, ["token"], salt_of("line")).withColumn("slot", slot), "index")
+    index = stored(postings.where(F.isnotnull("list_length")).unionByName(crowded).withColumn("slot", slot), "index")
     longest = index.agg(F.max("list_length")).first()[0] or 0
 
-    verdicts, probes, reach = None, index, REACH_GROWTH
+    verdicts, probes, unfinished, reach = None, index, index, REACH_GROWTH
     while verdicts is None or reach < longest:
-        likeliest = _candidates(probes, index, reach, jaccard).groupBy("line").agg(
+        likeliest = _candidates(probes, unfinished, reach, jaccard).groupBy("line").agg(
             F.min_by("other_line", "distance").alias("other_line")
         )
         tried = _verify(likeliest, line_texts, jaccard)
         verdicts = tried if verdicts is None else verdicts.unionByName(tried)
-        probes = index.where(F.col("list_length") > reach).join(verdicts.where("similar"), "line", "left_anti")
+        unfinished = index.where(F.col("list_length") > reach)
+        probes = unfinished.join(verdicts.where("similar"), "line", "left_anti")
         reach *= REACH_GROWTH
 
     misled = verdicts.groupBy("line").agg(F.bool_or("similar").alias("similar")).where(~F.col("similar"))
@@ -227,7 +244,13 @@ def _candidates(probes: DataFrame, index: DataFrame, reach: int, jaccard: _Jacca
     last_block = F.floor((F.least("list_length", F.lit(reach)) - 1) / BLOCK_LINES)
     visits = probes.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
     blocks = index.where(F.col("slot") < reach).withColumn("block", own_block)
-    pairs = salted_join(visits.alias("own"), blocks.alias("other"), ["token", "block"], own_block)
+    if probes is index:
+        # Every block of a list has probes, so there is no need to find out which do.
+        every_block = F.explode(F.sequence(F.lit(0), F.floor((F.col("list_length") - 1) / BLOCK_LINES)))
+        visits, blocks = visits.withColumn("visitors", own_block), blocks.withColumn("visitors", every_block)
+        pairs = visits.alias("own").join(blocks.alias("other"), ["token", "block", "visitors"])
+    else:
+        pairs = salted_join(visits.alias("own"), blocks.alias("other"), ["token", "block"], own_block)
     passing = pairs.where(jaccard.possible() & (F.col("other.place") < F.col("own.place")))
     return passing.select("own.line", F.col("other.line").alias("other_line"), _bitmap_distance().alias("distance"))
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import permutations
 
 import pytest
 
@@ -92,6 +93,24 @@ def test_the_rarities_stay_out_of_the_rows_and_the_self_join_shuffles_once(spark
     assert re.search(r"ReusedExchange .* hashpartitioning\(token#", plans)
 
 
+def test_the_corpus_is_split_into_words_once(spark, configure, monkeypatch, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def explain_the_sketches(rows, purpose):
+        rows.explain("formatted")
+        raise InterruptedError
+
+    monkeypatch.setattr(line_dedup, "stored", explain_the_sketches)
+    with pytest.raises(InterruptedError):
+        dedup_lines(documents(spark, ["a b"]))
+    assert len(re.findall(r"split\(\w+#\d+,  , -1\)", capsys.readouterr().out)) == 1
+
+
+def test_the_same_words_in_any_order_repeat_a_line(spark):
+    texts = [*map(" ".join, permutations("abcd")), "a b c d e"]
+    assert cleaned(dedup_lines(documents(spark, texts), 1)) == ["a b c d", *[""] * 23, "a b c d e"]
+
+
 def test_odd_rows(spark):
     given = odd_rows()
     result = rows_of(dedup_lines(with_clashing_columns(documents(spark, [*given, (0, dict(given)[None])]))))
